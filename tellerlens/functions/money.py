@@ -51,8 +51,12 @@ def exact_mean(total: str, count: str) -> Column:
 
 
 def to_cents(amount: Column | str) -> Column:
-    """Rounded to two decimals, halves away from zero."""
-    return F.round(amount, 2)
+    """Rounded to two decimals, halves away from zero.
+
+    Spark rounds a double by way of its text, which whole cents are spared.
+    """
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    return F.when(F.rint(amount * 100) / 100 == amount, amount).otherwise(F.round(amount, 2))
 
 
 def _in_decimal(left: str, operator: str, right: str, types: tuple[str, str]) -> Column:

@@ -29,15 +29,16 @@ def parse_instant(column: str) -> Column:
     """An ISO date with optional time, fraction and zone. No zone means UTC.
 
     The text must open with a four-digit year, because Spark's cast alone would put a bare
-    '10:11:12' on today's date. A session outside UTC has the zone spelled out for it; in a UTC
-    session Catalyst folds those branches away.
+    '10:11:12' on today's date. A session outside UTC has the zone spelled out for it. A UTC session
+    is spared looking up the 'Z' of the commonest form. Catalyst keeps only the branch that applies.
     """
     text = identifier(column)
     return F.expr(
         rf"""
         CASE WHEN instr(ltrim({text}), '-') = 5 OR {text} RLIKE r'^\s*\d{{4}}-' THEN try_cast(
             CASE
-                WHEN current_timezone() IN ('UTC', 'Etc/UTC') THEN {text}
+                WHEN current_timezone() IN ('UTC', 'Etc/UTC') THEN
+                    IF(octet_length({text}) = 20 AND {text} LIKE '%Z', left({text}, 19), {text})
                 WHEN trim({text}) RLIKE r'^\s*[\d-]+$' THEN trim({text}) || 'T00:00:00Z'
                 WHEN trim({text}) RLIKE r'[T ][\d:.]+$' THEN trim({text}) || 'Z'
                 ELSE {text}

@@ -10,8 +10,8 @@ from tellerlens.models import clusters
 from tellerlens.models.clusters import CLUSTERS, SEED, ClusterModel
 from tellerlens.models.features import USABLE
 from tellerlens.operators.kpis import CUSTOMER_MEASURES, RFM
-from tellerlens.operators.quality import union_all
 from tellerlens.operators.ranking import top_within
+from tellerlens.operators.rows import union_all, where_present
 from tellerlens.operators.targeting import customer_share
 
 # Business labels by cluster number.
@@ -71,7 +71,7 @@ def with_summary(profiles: DataFrame) -> DataFrame:
 def centre_report(rfm: DataFrame, model: ClusterModel) -> DataFrame:
     """Every centre with its number of `customers` and the `cost`, their squared distances."""
     members = (
-        model.assign(rfm)
+        where_present(model.assign(rfm), "cluster")
         .groupBy("cluster")
         .agg(F.count("*").alias("customers"), F.sum("squared_distance").alias("cost"))
     )
@@ -84,7 +84,7 @@ def scatter_points(members: DataFrame, per_cluster: int = 500, seed: int = SEED)
 
     Customers are drawn by a hash of their id, so a rerun draws the same ones.
     """
-    clustered = members.where(F.isnotnull("cluster"))
+    clustered = where_present(members, "cluster")
     sizes = clustered.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
     lottery = [F.xxhash64("customerId", F.lit(seed)), "customerId"]
     drawn = top_within(clustered, ["cluster"], lottery, per_cluster)
@@ -111,7 +111,7 @@ def segment_crosstab(segments: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def compare_cluster_counts(rfm: DataFrame, counts: Iterable[int] = range(2, 9)) -> DataFrame:
-    """The `centre_report` for each number of clusters `k`, and the share of variance it explains."""
+    """The `centre_report` for each number of clusters `k`, with the variance that it explains."""
     counts = list(counts)
     models = clusters.fit_many(rfm, [(k, SEED) for k in counts])
     scaling = models[0].scaling

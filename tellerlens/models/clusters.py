@@ -60,24 +60,19 @@ class ClusterModel:
 
         Both are null for customers who are not usable.
         """
-        distances = {
-            number: " + ".join(
-                f"pow({name} - {double_literal(value)}, 2)"
-                for name, value in zip(STANDARDIZED, self.scaling.scale(centre))
-            )
-            for number, centre in sorted(self.centres.items())
-        }
-        nearest = "".join(f"IF(_to_{n} = squared_distance, {n}, NULL), " for n in distances)
-        candidates = "".join(f"_to_{number}, " for number in distances)
+        candidates = "".join(
+            f"named_struct('squared', {self._squared_distance(centre)}, 'number', {number}), "
+            for number, centre in self.centres.items()
+        )
+        # `least` skips nulls and wants two arguments, however few centres there are.
+        nowhere = "CAST(NULL AS STRUCT<squared: DOUBLE, number: INT>)"
+        nearest = F.expr(f"IF({USABLE}, least({candidates}{nowhere}, {nowhere}), NULL)")
+        found = {cluster: F.col("_nearest.number"), "squared_distance": F.col("_nearest.squared")}
         return (
             self.scaling.transform(rfm)
-            .withColumns({f"_to_{number}": F.expr(sql) for number, sql in distances.items()})
-            .withColumn(
-                "squared_distance",
-                F.expr(f"IF({USABLE}, least({candidates}DOUBLE(NULL), NULL), NULL)"),
-            )
-            .withColumn(cluster, F.expr(f"coalesce({nearest}INT(NULL))"))
-            .drop(*STANDARDIZED, *(f"_to_{number}" for number in distances))
+            .withColumn("_nearest", nearest)
+            .withColumns(found)
+            .drop(*STANDARDIZED, "_nearest")
         )
 
     def centre_table(self, spark: SparkSession) -> DataFrame:
@@ -100,6 +95,12 @@ class ClusterModel:
             scaling = Scaling(first.fitted_customers, tuple(first.means), tuple(first.deviations))
         return cls(scaling, {row.cluster: tuple(row[name] for name in RFM) for row in rows})
 
+    def _squared_distance(self, centre: Point) -> str:
+        return " + ".join(
+            f"pow({name} - {double_literal(value)}, 2)"
+            for name, value in zip(STANDARDIZED, self.scaling.scale(centre))
+        )
+
 
 def fit(rfm: DataFrame, clusters: int = CLUSTERS, seed: int = SEED) -> ClusterModel:
     """Learn scaling and centres from all usable customers.
@@ -125,8 +126,8 @@ def fit_many(rfm: DataFrame, trials: Sequence[tuple[int, int]]) -> list[ClusterM
     def fit_one(trial: tuple[int, int]) -> ClusterModel:
         clusters, seed = trial
         # The last iteration is left to `_settle`.
-        found = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS - 1, tol=TOLERANCE).fit(vectors)
-        centres = dict(enumerate(map(scaling.unscale, found.clusterCenters())))
+        k_means = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS - 1, tol=TOLERANCE)
+        centres = dict(enumerate(map(scaling.unscale, k_means.fit(vectors).clusterCenters())))
         return _by_spend(_settle(rfm, ClusterModel(scaling, centres), clusters))
 
     return concurrently(rfm.sparkSession, fit_one, trials)

@@ -11,8 +11,9 @@ from tellerlens.functions.dates import utc_date
 from tellerlens.functions.quoting import double_literal
 from tellerlens.models.features import USABLE, training_layout, with_vector
 from tellerlens.operators.activity import MEASURES, combined, per_transaction, roll_up
-from tellerlens.operators.enrichment import usable_for_models
+from tellerlens.operators.enrichment import owned
 from tellerlens.operators.kpis import RFM, rfm_columns
+from tellerlens.operators.rows import where_present
 from tellerlens.runtime import materialize
 
 HORIZON_DAYS = 90
@@ -73,14 +74,14 @@ def quality(scored: DataFrame) -> DataFrame:
 
 def _customer_periods(transactions: DataFrame, accounts: DataFrame, ends: list[date]) -> DataFrame:
     """Each customer's activity between consecutive `ends`, so that history is read only once."""
-    activity = per_transaction(*usable_for_models(transactions, accounts), "customerId")
+    activity = per_transaction(transactions, owned(accounts), "customerId")
     period_end = F.coalesce(*(F.when(F.col("day") < end, end) for end in ends))
-    dated = activity.withColumn("day", utc_date("txn_time")).where(F.col("day") < ends[-1])
-    return roll_up(dated, "customerId", period_end.alias("period_end"))
+    dated = activity.withColumn("day", utc_date("txn_time")).withColumn("period_end", period_end)
+    return roll_up(where_present(dated, "period_end"), "customerId", "period_end")
 
 
 def _examples(periods: DataFrame, cut_off: date, horizon: timedelta) -> DataFrame:
-    """The customers known at `cut_off`, with their measures then and whether they `lapsed` after."""
+    """The customers known at `cut_off`, with their measures then, and whether they `lapsed`."""
     is_past = F.col("period_end") <= cut_off
     return (
         periods.where(F.col("period_end") <= cut_off + horizon)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tellerlens.functions.dates import utc_month
 from tellerlens.functions.money import exact_mean, exact_sum
 from tellerlens.operators.enrichment import account_attributes
-from tellerlens.operators.joins import join_skewed
+from tellerlens.operators.joins import join_skewed, with_match_count
 
 MEASURES = ("transactions", "amounts", "total_amount", "last_txn_time")
 
@@ -61,13 +61,13 @@ def account_totals(transactions: DataFrame) -> DataFrame:
 
 
 def with_accounts(totals: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Account totals once per matching account row, with its `customerId` and `branchNumber`."""
-    listings = account_attributes(accounts, "customerId", "branchNumber")
+    """Account totals once per matching account row, with its owner, branch and currency."""
+    listings = account_attributes(accounts, "customerId", "branchNumber", "currency")
     return join_skewed(listings, totals, "accountId")
 
 
 def per_account(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Activity for reports by customer or branch.
+    """Activity for reports by customer, branch or currency.
 
     Transactions are totalled before the join, in the one shuffle that the join needs anyway, so
     the busiest account arrives there as a single row.
@@ -75,8 +75,14 @@ def per_account(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     return with_accounts(account_totals(transactions), accounts)
 
 
+def matched(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Activity for reports that need no account column, only the number of matching rows."""
+    counted = with_match_count(transactions, account_attributes(accounts), "accountId", "copies")
+    return of(counted.where("copies > 0"), "copies")
+
+
 def per_transaction(transactions: DataFrame, accounts: DataFrame, *attributes: str) -> DataFrame:
-    """Activity for reports by month, merchant or any other column of the transactions.
+    """Activity for reports by account `attributes` and month, merchant or the like together.
 
     Account rows that agree in `attributes` are counted first and weight the measures, so a
     repeated account multiplies numbers instead of rows.

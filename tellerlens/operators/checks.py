@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tellerlens.functions.dates import age_in_years, utc_date
 from tellerlens.functions.money import to_cents
 from tellerlens.operators import quality
-from tellerlens.operators.cleaning import CONVERTED_COLUMNS, typed
+from tellerlens.operators.cleaning import CONVERTED_COLUMNS, clean_transactions, typed
 from tellerlens.operators.quality import extremes
+from tellerlens.operators.rows import by_table, where_present
 from tellerlens.sources.tables import RAW_PROVINCE
 
 Layer = Mapping[str, DataFrame]
@@ -74,9 +75,7 @@ def typed_ranges(entity: str) -> list[Column]:
 
 def repeated_ids(layer: Layer) -> DataFrame:
     """The account and customer ids that occur more than once in their table."""
-    return quality.by_table(
-        {entity: quality.duplicates(layer[entity], "id") for entity in KEYED_ENTITIES}
-    )
+    return by_table({entity: quality.duplicates(layer[entity], "id") for entity in KEYED_ENTITIES})
 
 
 def orphan_rows(layer: Layer, entity: str) -> DataFrame:
@@ -95,19 +94,26 @@ def layer_counts(bronze: Layer, silver: Layer) -> DataFrame:
 
 def parse_failures(bronze: Layer) -> DataFrame:
     """Every distinct raw text that cleaning turns into null, and the number of rows holding it."""
-    return quality.by_table({entity: _unreadable_texts(raw) for entity, raw in bronze.items()})
+    return by_table({entity: _unreadable_texts(raw) for entity, raw in bronze.items()})
+
 
+def split_by_defect(raw: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw transactions in two parts: the sound ones typed, and the others raw with three flags.
 
-def flag_defects(raw_transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Raw transactions with `no_account`, `no_amount` and `no_time`, none of them null."""
-    return quality.with_orphan_flag(
-        raw_transactions, "accountId", accounts, "no_account"
-    ).withColumns(
+    `no_account`, `no_amount` and `no_time` tell what is missing, unknown or unreadable.
+    """
+    checked = quality.with_orphan_flag(raw, "accountId", accounts, "no_account")
+    matched = clean_transactions(checked.where("NOT no_account"))
+    flagged = checked.withColumns(
         {
-            "no_amount": F.isnull(typed(raw_transactions, "currencyAmount")),
-            "no_time": F.isnull(typed(raw_transactions, "originationDateTime")),
+            "no_amount": F.isnull(typed(raw, "currencyAmount")),
+            "no_time": F.isnull(typed(raw, "originationDateTime")),
         }
     )
+    return (
+        where_present(where_present(matched, "amount"), "txn_time"),
+        flagged.where("no_account OR no_amount OR no_time"),
+    )
 
 
 def _unreadable_texts(raw: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
-"""Raw transactions from the lines of CSV exports, one record per line."""
+"""Raw transactions from the lines of CSV exports, one record per line.
 
-from pyspark.sql import DataFrame
+Lines are checked and split by pattern, because Spark's CSV parser forgives a quote that never
+closes and alters fields that begin with a NUL character.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlens.operators.ranking import POSITION, with_position
-from tellerlens.sources.tables import BRONZE_TRANSACTIONS, TRANSACTION_COLUMNS, raw_schema
+from tellerlens.sources.tables import TRANSACTION_COLUMNS
 
 LINE_KEY = ("file_name", "line_no")
 
@@ -27,8 +31,7 @@ def numbered_lines(text: DataFrame) -> DataFrame:
 def with_defect(lines: DataFrame) -> DataFrame:
     """The lines that should hold a record, with the `defect` that keeps one from loading, or null.
 
-    Empty lines and headers are skipped wherever they stand. Lines are judged by pattern because
-    Spark's CSV parser forgives a quote that never closes.
+    Empty lines and headers are skipped wherever they stand.
     """
     line = F.col("raw_line")
     digits = F.regexp_extract(line, _ACCOUNT_ID, 2)
@@ -41,15 +44,21 @@ def with_defect(lines: DataFrame) -> DataFrame:
     return lines.where(~line.isin("", _HEADER)).withColumn("defect", defect)
 
 
-def records(judged_lines: DataFrame) -> DataFrame:
+def records(checked_lines: DataFrame) -> DataFrame:
     """The sound lines as raw transactions, with their file and line. Empty fields are null."""
-    record = F.from_csv("raw_line", raw_schema(BRONZE_TRANSACTIONS), {"escape": '"'})
-    return (
-        judged_lines.where(F.isnull("defect"))
-        .select(*LINE_KEY, record.alias("record"))
-        .select(*LINE_KEY, "record.*")
+    fields = F.regexp_extract_all(F.concat("raw_line", F.lit(",")), F.lit(f"({_FIELD}),"))
+    columns = (
+        _unquoted(F.get("fields", number)).cast(kind).alias(name)
+        for number, (name, kind) in enumerate(TRANSACTION_COLUMNS.items())
     )
+    sound = checked_lines.where(F.isnull("defect"))
+    return sound.withColumn("fields", fields).select(*LINE_KEY, *columns)
+
+
+def rejects(checked_lines: DataFrame) -> DataFrame:
+    return checked_lines.where(F.isnotnull("defect")).select(*LINE_KEY, "raw_line", "defect")
 
 
-def rejects(judged_lines: DataFrame) -> DataFrame:
-    return judged_lines.where(F.isnotnull("defect")).select(*LINE_KEY, "raw_line", "defect")
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))

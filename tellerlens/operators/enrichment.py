@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlens.operators.joins import join_skewed
+from tellerlens.operators.rows import where_present
 
-# What an account contributes to its transactions, and the account column it comes from.
+# What an account can tell about its transactions, and the account column it comes from.
 _ACCOUNT_ATTRIBUTES = {
     "customerId": "cust_id",
     "branchNumber": "branchNumber",
     "accountType": "type",
+    "currency": "currency",
 }
 
 
@@ -26,7 +28,7 @@ def account_attributes(accounts: DataFrame, *attributes: str) -> DataFrame:
 
 def enrich(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Transactions with their owner, branch and account type. Those without an account vanish."""
-    lookup = account_attributes(accounts, *_ACCOUNT_ATTRIBUTES)
+    lookup = account_attributes(accounts, "customerId", "branchNumber", "accountType")
     return join_skewed(transactions, lookup, "accountId").select(
         *lookup.columns,
         "amount",
@@ -44,13 +46,13 @@ def with_customer(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     return join_skewed(transactions, owners, "accountId", "left")
 
 
-def usable_for_models(transactions: DataFrame, accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The transactions that have a time and the accounts that have an owner."""
-    return transactions.where(F.isnotnull("txn_time")), accounts.where(F.isnotnull("cust_id"))
+def owned(accounts: DataFrame) -> DataFrame:
+    """The accounts that name a customer, known or not."""
+    return accounts.where(F.isnotnull("cust_id"))
 
 
 def model_features(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Customer, time and amount of the transactions that have the first two."""
-    timed, owned = usable_for_models(transactions, accounts)
-    matched = join_skewed(timed, account_attributes(owned, "customerId"), "accountId")
-    return matched.selectExpr("customerId", "txn_time AS txn_ts", "amount")
+    owners = account_attributes(owned(accounts), "customerId")
+    timed = where_present(join_skewed(transactions, owners, "accountId"), "txn_time")
+    return timed.selectExpr("customerId", "txn_time AS txn_ts", "amount")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tellerlens.functions.money import exact_sum
 from tellerlens.operators.activity import combined, roll_up
 from tellerlens.operators.kpis import rfm_columns
+from tellerlens.operators.rows import where_present
 from tellerlens.operators.scoring import segment_customers
 from tellerlens.operators.targeting import customer_share
 from tellerlens.runtime import materialize
@@ -34,9 +35,8 @@ def rfm_snapshots(activity: DataFrame, month_starts: Sequence[date]) -> DataFram
     first_to_see = F.coalesce(
         *(F.when(F.col("month") < day, number) for number, day in enumerate(days))
     )
-    added = roll_up(
-        activity.withColumn("first", first_to_see).where(F.isnotnull("first")), "customerId", "first"
-    )
+    seen = where_present(activity.withColumn("first", first_to_see), "first")
+    added = roll_up(seen, "customerId", "first")
     so_far = "PARTITION BY customerId ORDER BY first"
     span = F.expr(f"lead(first, 1, {len(days)}) OVER ({so_far}) - first")
     return (
@@ -79,7 +79,7 @@ def cohort_retention(activity: DataFrame) -> DataFrame:
 
     Both windows hold one row per month, however busy a customer or large a cohort is.
     """
-    dated = activity.where("customerId IS NOT NULL AND month IS NOT NULL")
+    dated = where_present(activity.where(F.isnotnull("customerId")), "month")
     cohort_months = (
         roll_up(dated, "customerId", "month")
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customerId")))

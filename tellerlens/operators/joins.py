@@ -1,8 +1,13 @@
-"""An equi-join that stays balanced when a few keys hold much of one side."""
+"""Equi-joins that stay balanced when a few keys hold much of one side."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlens.runtime import materialize
+
+# Keys with a count each, some tens of megabytes in all.
+MAX_BROADCAST_KEYS = 2_000_000
+
 _SALT = "_salt"
 _MIN_SALTS = 64
 _PROBE_FRACTION = 0.01
@@ -26,6 +31,25 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return joined.select(*rows.columns, *added)
 
 
+def with_match_count(
+    rows: DataFrame, others: DataFrame, key: str, name: str, max_keys: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
+    """All `rows`, once each, with the number of `others` that share their key as `name`.
+
+    Nearly every foreign key has exactly one match. So where `others` is too large to broadcast,
+    the keys with none or several are found from the key columns alone. If they are few enough,
+    they are broadcast instead and `rows` stay where they are; if not, `rows` are shuffled.
+    """
+    counts = others.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias(name))
+    if not _fits_broadcast(counts):
+        in_use = rows.select(key).distinct().join(counts, key, "left").fillna(0, name)
+        irregular = materialize(in_use.where(F.col(name) != 1))
+        if irregular.count() <= max_keys:
+            matches = F.coalesce(name, F.isnotnull(key).cast("long")).alias(name)
+            return rows.join(F.broadcast(irregular), key, "left").select(*rows.columns, matches)
+    return join_skewed(rows, counts, key, "left").fillna(0, name)
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The key values, null included, that would each fill half a shuffle partition or more.
 

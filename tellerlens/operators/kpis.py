@@ -7,12 +7,13 @@ a null customer, branch or month is a group like any other.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlens.functions.dates import utc_date, utc_midnight
 from tellerlens.operators.activity import MEASURES, combined, mean_amount, per_account, roll_up
-from tellerlens.operators.enrichment import usable_for_models
+from tellerlens.operators.enrichment import owned
+from tellerlens.operators.rows import where_present
 from tellerlens.runtime import materialize
 
 RFM = ("recency_days", "frequency", "monetary")
@@ -20,7 +21,7 @@ CUSTOMER_MEASURES = (*RFM, "avg_txn_amount")
 SPENDING_DIMENSIONS = ("categoryTags", "merchantId", "locationRegion", "locationCity")
 
 
-def rfm_columns(as_of) -> list:
+def rfm_columns(as_of: date | Column) -> list[Column]:
     """`CUSTOMER_MEASURES` of one customer's activity row, as of a date or a date column."""
     return [
         F.datediff(F.lit(as_of), utc_date("last_txn_time")).alias("recency_days"),
@@ -31,7 +32,7 @@ def rfm_columns(as_of) -> list:
 
 
 def customer_rfm(activity: DataFrame, run_date: date) -> DataFrame:
-    """Per customer: days since the last transaction, their number, and the total and mean amount."""
+    """Per customer: days since the last transaction, their number, total and mean amount."""
     return roll_up(activity, "customerId").select("customerId", *rfm_columns(run_date))
 
 
@@ -41,9 +42,8 @@ def anchored_rfm(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     Unlike `customer_rfm`, they leave out transactions without a customer or a time, and count
     recency from the latest day that remains, so they do not depend on the day of the run.
     """
-    totals = materialize(
-        roll_up(per_account(*usable_for_models(transactions, accounts)), "customerId")
-    )
+    usable = per_account(where_present(transactions, "txn_time"), owned(accounts))
+    totals = materialize(roll_up(usable, "customerId"))
     (anchor,) = totals.agg(F.unix_date(utc_date(F.max("last_txn_time")))).first()
     return totals.select("customerId", *rfm_columns(F.date_from_unix_date(F.lit(anchor))))
 

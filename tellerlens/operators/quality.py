@@ -1,24 +1,12 @@
 """Data-quality checks that apply to any table. They report; none rejects or repairs a row."""
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlens.operators.joins import join_skewed
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name. A column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def by_table(frames: Mapping[str, DataFrame]) -> DataFrame:
-    """The rows of several frames, each led by its key as `table_name`."""
-    return union_all(
-        frame.select(F.lit(name).alias("table_name"), "*") for name, frame in frames.items()
-    )
+from tellerlens.operators.joins import join_skewed, with_match_count
+from tellerlens.operators.rows import by_table, union_all
 
 
 def count_as(rows: DataFrame, name: str) -> DataFrame:
@@ -46,21 +34,37 @@ def duplicates(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("cnt")).where("cnt > 1")
 
 
-def orphans(children: DataFrame, foreign_key: str, parents: DataFrame, key: str = "id") -> DataFrame:
-    """The whole child rows whose foreign key is null or matches no parent."""
-    return join_skewed(children, known_keys(parents, key, foreign_key), foreign_key, "left_anti")
+def conflicts(rows: DataFrame, key: str) -> DataFrame:
+    """The non-null keys whose rows disagree, with the number of `versions` of each such column.
+
+    Null is a version like any other value. Only the rows of repeated keys are compared.
+    """
+    repeated = join_skewed(rows, duplicates(rows, key).select(key), key, "left_semi")
+    values = (F.col(name).cast("string") for name in rows.drop(key).columns)
+    return (
+        repeated.select(key, *values)
+        .unpivot(key, None, "column_name", "value")
+        .distinct()
+        .groupBy(key, "column_name")
+        .agg(F.count("*").alias("versions"))
+        .where("versions > 1")
+    )
 
 
 def with_orphan_flag(
     children: DataFrame, foreign_key: str, parents: DataFrame, flag: str, key: str = "id"
 ) -> DataFrame:
-    """All child rows, once each, with `flag` true for the `orphans`."""
-    known = known_keys(parents, key, foreign_key).withColumn(flag, F.lit(False))
-    return join_skewed(children, known, foreign_key, "left").fillna(True, flag)
+    """All child rows, once each, with `flag` true if the foreign key is null or has no parent."""
+    known = parents.select(F.col(key).alias(foreign_key))
+    return with_match_count(children, known, foreign_key, flag).withColumn(flag, F.col(flag) == 0)
 
 
-def known_keys(parents: DataFrame, key: str, name: str) -> DataFrame:
-    return parents.where(F.isnotnull(key)).select(F.col(key).alias(name)).distinct()
+def orphans(
+    children: DataFrame, foreign_key: str, parents: DataFrame, key: str = "id"
+) -> DataFrame:
+    """The whole child rows whose foreign key is null or matches no parent."""
+    flag = "_is_orphan"
+    return with_orphan_flag(children, foreign_key, parents, flag, key).where(flag).drop(flag)
 
 
 def side_by_side(profiles: Iterable[DataFrame]) -> DataFrame:

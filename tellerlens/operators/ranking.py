@@ -1,9 +1,8 @@
-"""Exact positions, top lists and equal-count tiles, without sorting a whole group in one task."""
+"""Exact positions and top lists, without sorting a whole group in one task."""
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlens.functions.money import to_cents
@@ -62,86 +61,3 @@ def with_position(
     )
     position = (F.col("_row") + F.col("_shift")).cast(data_type)
     return placed.join(shifts, "_run").select(position.alias(POSITION), *rows.columns)
-
-
-def with_tiles(
-    rows: DataFrame,
-    measures: Mapping[str, Column],
-    key: str,
-    tiles: int,
-    within: str | None = None,
-) -> DataFrame:
-    """Add one column per measure that equals `ntile(tiles)` ordered by the measure and `key`.
-
-    Only the rows at which tiles begin are looked for. Every row is then compared with those, so
-    the table is neither sorted nor joined back to itself. It is read several times and should be
-    stored or materialized. `key` must be unique within a group, and `within` must name a column
-    with few values and no nulls, such as a snapshot date.
-    """
-    if tiles < 2:
-        raise ValueError("There must be at least two tiles.")
-    group = F.col(within) if within else F.lit(0)
-    entries = [
-        F.struct(value.cast("double").alias("value"), F.col(key).alias("key"))
-        for value in measures.values()
-    ]
-    series = rows.select(
-        group.alias("group"), F.posexplode(F.array(*entries)).alias("measure", "entry")
-    )
-
-    starts = [defaultdict(list) for _ in measures]
-    for start in _tile_starts(series, tiles):
-        starts[start.measure][start.group].append(F.struct(*map(F.lit, start.entry)))
-
-    entry_list = f"array<{series.schema['entry'].dataType.simpleString()}>"
-    passed = " + ".join(f"IF(_entry >= get(_starts, {n}), 1, 0)" for n in range(tiles - 1))
-    for name, entry, by_group in zip(measures, entries, starts):
-        choices = (F.when(group == value, F.array(*found)) for value, found in by_group.items())
-        rows = (
-            rows.withColumns(
-                {"_entry": entry, "_starts": F.coalesce(*choices, F.array()).cast(entry_list)}
-            )
-            .withColumn(name, F.expr(f"1 + {passed}"))
-            .drop("_entry", "_starts")
-        )
-    return rows
-
-
-def _tile_starts(series: DataFrame, tiles: int) -> list[Row]:
-    """The first entry of every tile after the first: under `tiles` rows per group and measure.
-
-    The entries are range-partitioned and counted, which tells in which slice and at which place in
-    it each tile begins. Only those slices are sorted. The key is part of the range, so a value
-    shared by a third of all rows is sliced like any other.
-    """
-    names = ["group", "measure"]
-    whole = Window.partitionBy(*names)
-    places = f"""
-        filter(
-            transform(
-                sequence(1, {tiles - 1}),
-                tile -> tile * (total DIV {tiles}) + least(tile, total % {tiles}) + 1 - before),
-            place -> place BETWEEN 1 AND size)
-    """
-    slices_with_a_start = (
-        series.repartitionByRange(*names, "entry.value", "entry.key")
-        .groupBy(*names, F.spark_partition_id().alias("slice"))
-        .agg(F.count("*").alias("size"), F.min("entry").alias("low"), F.max("entry").alias("high"))
-        .withColumns(
-            {
-                "before": F.sum("size").over(whole.orderBy("slice")) - F.col("size"),
-                "total": F.sum("size").over(whole),
-            }
-        )
-        .select(*names, "slice", "low", "high", F.expr(places).alias("places"))
-        .where(F.size("places") > 0)
-    )
-    in_slice = Window.partitionBy(*names, "slice").orderBy("entry.value", "entry.key")
-    return (
-        series.join(F.broadcast(slices_with_a_start), names)
-        .where("entry BETWEEN low AND high")
-        .withColumn("place", F.row_number().over(in_slice))
-        .where("array_contains(places, place)")
-        .select(*names, "entry")
-        .collect()
-    )

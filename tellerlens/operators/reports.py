@@ -7,8 +7,8 @@ from tellerlens.functions.dates import utc_date
 from tellerlens.functions.money import to_cents
 from tellerlens.operators.distributions import histogram
 from tellerlens.operators.kpis import RFM
-from tellerlens.operators.quality import union_all
 from tellerlens.operators.ranking import POSITION, by_amount, top, with_position
+from tellerlens.operators.rows import union_all
 
 TOP_SIZE = 20
 

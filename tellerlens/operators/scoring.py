@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlens.functions.money import to_cents
-from tellerlens.operators.ranking import with_tiles
+from tellerlens.operators.tiles import with_tiles
 
 TILES = 5
 AT_RISK = "At Risk (High Value)"

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlens.operators.activity import combined, mean_amount
+from tellerlens.operators.rows import where_present
 
 _LOG2_ENTRIES = 14
 
@@ -38,7 +39,7 @@ def active_customers(activity: DataFrame) -> DataFrame:
         return F.theta_sketch_estimate(F.theta_union_agg("sketch", _LOG2_ENTRIES).over(period))
 
     return (
-        activity.where("customerId IS NOT NULL AND month IS NOT NULL")
+        where_present(activity.where(F.isnotnull("customerId")), "month")
         .groupBy("month")
         .agg(F.sum("transactions").alias("transactions"), _sketch("customerId").alias("sketch"))
         .select(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlens.operators.quality import union_all
+from tellerlens.operators.rows import union_all
 from tellerlens.runtime import small_frame
 from tellerlens.sources import tables
 from tellerlens.sources.warehouse import Warehouse

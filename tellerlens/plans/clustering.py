@@ -5,12 +5,8 @@ from pyspark.sql import DataFrame
 from tellerlens.models import cluster_reports, clusters
 from tellerlens.models.clusters import ClusterModel
 from tellerlens.operators import kpis, reports
-from tellerlens.sources.tables import (
-    GOLD_CLUSTER_PROFILE,
-    GOLD_CUSTOMER_CLUSTERS,
-    SILVER_ACCOUNTS,
-    SILVER_TRANSACTIONS,
-)
+from tellerlens.plans import silver
+from tellerlens.sources.tables import GOLD_CLUSTER_PROFILE, GOLD_CUSTOMER_CLUSTERS
 from tellerlens.sources.warehouse import Warehouse
 
 MODEL = "model_customer_clusters"
@@ -69,4 +65,4 @@ def rescore(warehouse: Warehouse, rfm: DataFrame | None = None) -> DataFrame:
 
 
 def _stored_measures(warehouse: Warehouse) -> DataFrame:
-    return kpis.anchored_rfm(warehouse.read(SILVER_TRANSACTIONS), warehouse.read(SILVER_ACCOUNTS))
+    return kpis.anchored_rfm(*silver.transactions_and_accounts(warehouse))

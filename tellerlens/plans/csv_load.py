@@ -20,8 +20,8 @@ def run(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     `lines` has `file_name`, `line_no` and `raw_line`. A line that is already stored is passed
     over, so loading a file again adds nothing and completes a load that stopped.
     """
-    judged = csv_records.with_defect(lines)
-    incoming = {LOADED: csv_records.records(judged), REJECTED: csv_records.rejects(judged)}
+    checked = csv_records.with_defect(lines)
+    incoming = {LOADED: csv_records.records(checked), REJECTED: csv_records.rejects(checked)}
     concurrently(
         warehouse.spark, lambda table: _append_new(warehouse, table, incoming[table]), incoming
     )

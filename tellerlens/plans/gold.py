@@ -5,16 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tellerlens.operators import activity, kpis, reports
-from tellerlens.operators.quality import by_table
-from tellerlens.plans import analyst, audit
+from tellerlens.operators.rows import by_table
+from tellerlens.plans import analyst, audit, silver
 from tellerlens.runtime import materialize
-from tellerlens.sources.tables import (
-    GOLD_BRANCH_SUMMARY,
-    GOLD_CUSTOMER_RFM,
-    GOLD_MONTHLY_TREND,
-    SILVER_ACCOUNTS,
-    SILVER_TRANSACTIONS,
-)
+from tellerlens.sources.tables import GOLD_BRANCH_SUMMARY, GOLD_CUSTOMER_RFM, GOLD_MONTHLY_TREND
 from tellerlens.sources.warehouse import Warehouse
 
 AGGREGATES = (GOLD_CUSTOMER_RFM, GOLD_BRANCH_SUMMARY, GOLD_MONTHLY_TREND)
@@ -24,7 +18,7 @@ TOP_BRANCHES = "report_top_branches"
 
 def run(warehouse: Warehouse, run_date: date) -> DataFrame:
     """Store the aggregates and the two top lists, and return all stored aggregate rows."""
-    transactions, accounts = warehouse.read(SILVER_TRANSACTIONS), warehouse.read(SILVER_ACCOUNTS)
+    transactions, accounts = silver.transactions_and_accounts(warehouse)
     analyst.offer_enriched(transactions, accounts)
     store(warehouse, transactions, accounts, run_date)
     audit.confirm(warehouse, AGGREGATES)
@@ -43,7 +37,7 @@ def store(
     """Create or replace the three aggregates, first the one that segmentation waits for."""
     by_account = materialize(activity.per_account(transactions, accounts))
     warehouse.replace(GOLD_CUSTOMER_RFM, kpis.customer_rfm(by_account, run_date))
-    by_month = activity.per_transaction(transactions, accounts)
+    by_month = activity.matched(transactions, accounts)
     warehouse.replace_all(
         {
             GOLD_BRANCH_SUMMARY: kpis.branch_summary(by_account),

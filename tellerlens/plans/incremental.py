@@ -11,10 +11,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlens.functions.dates import utc_midnight
+from tellerlens.functions.dates import today, utc_midnight
 from tellerlens.operators import activity, checks, kpis, quality
 from tellerlens.operators.cleaning import clean_transactions
-from tellerlens.sources.tables import SILVER_ACCOUNTS
+from tellerlens.operators.deliveries import delivered
+from tellerlens.operators.rows import union_all
+from tellerlens.sources.tables import BRONZE_TRANSACTIONS, NEW_TRANSACTIONS, SILVER_ACCOUNTS
 from tellerlens.sources.warehouse import Warehouse
 
 _FEED = "tellerlens.feed"
@@ -25,9 +27,11 @@ class LiveTable(ABC):
     """A stored aggregate that takes each batch of one feed exactly once.
 
     The number of the last batch is a property of the table, so it changes together with the rows.
+    `source` names the raw table whose columns the feed must have.
     """
 
     table: str
+    source = BRONZE_TRANSACTIONS
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -50,7 +54,7 @@ class LiveTable(ABC):
         last = self._last_batch(feed)
         if last is None or batch > last:
             parts = [self._stored()] if self.warehouse.exists(self.table) else []
-            merged = self._merged(quality.union_all([*parts, self._contribution(transactions)]))
+            merged = self._merged(union_all([*parts, self._contribution(transactions)]))
             self.warehouse.replace(self.table, merged, {_FEED: feed, _LAST_BATCH: str(batch)})
         self.publish()
 
@@ -60,10 +64,8 @@ class LiveTable(ABC):
         The deliveries of those days must be complete.
         """
         feed = "deliveries"
-        due = deliveries.where(F.col("delivery_date") <= through)
         last = self._last_batch(feed)
-        if last is not None:
-            due = due.where(F.col("delivery_date") > date.fromordinal(last))
+        due = delivered(deliveries, None if last is None else date.fromordinal(last), through)
         self.add(self.prepare(due), feed, through.toordinal())
 
     def publish(self) -> None:
@@ -99,14 +101,15 @@ class LiveTable(ABC):
 
 
 class LiveCustomerRfm(LiveTable):
-    """The customer measures as of `run_date`, with each customer's `last_txn_time`.
+    """The customer measures, with each customer's `last_txn_time`.
 
-    A transaction stays with whoever owned its account when it was added.
+    Recency counts to `run_date`, by default the day of each update. A transaction stays with
+    whoever owned its account when it was added.
     """
 
     table = "live_customer_rfm"
 
-    def __init__(self, warehouse: Warehouse, run_date: date):
+    def __init__(self, warehouse: Warehouse, run_date: date | None = None):
         super().__init__(warehouse)
         self.run_date = run_date
 
@@ -119,7 +122,7 @@ class LiveCustomerRfm(LiveTable):
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return activity.roll_up(rows, "customerId").select(
-            "customerId", *kpis.rfm_columns(self.run_date), "last_txn_time", "amounts"
+            "customerId", *kpis.rfm_columns(self.run_date or today()), "last_txn_time", "amounts"
         )
 
 
@@ -129,7 +132,7 @@ class LiveMonthlyTrend(LiveTable):
     table = "live_monthly_trend"
 
     def _contribution(self, transactions: DataFrame) -> DataFrame:
-        return activity.per_transaction(transactions, self._accounts()).select(
+        return activity.matched(transactions, self._accounts()).select(
             utc_midnight("month").alias("month"),
             *activity.MEASURES,
             F.col("transactions").alias("added_transactions"),
@@ -182,6 +185,7 @@ class LiveDeliveryChecks(LiveTable):
     """The transaction checks (rows, nulls, orphans and ranges) for each `delivery_date`."""
 
     table = "live_delivery_checks"
+    source = NEW_TRANSACTIONS
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         typed = clean_transactions(raw, keep=["delivery_date"])

@@ -2,24 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from tellerlens.operators.checks import flag_defects
-from tellerlens.operators.cleaning import clean_transactions
+from tellerlens.operators.checks import split_by_defect
 from tellerlens.sources.tables import BRONZE_ACCOUNTS, BRONZE_TRANSACTIONS
 from tellerlens.sources.warehouse import Warehouse
 
 ACCEPTED = "accepted_transactions"
 QUARANTINED = "quarantined_transactions"
 
-_DEFECTIVE = "(no_account OR no_amount OR no_time)"
-
 
 def run(warehouse: Warehouse) -> DataFrame:
     """Store the sound rows typed, and the others raw with their flags; return the latter."""
-    flagged = flag_defects(warehouse.read(BRONZE_TRANSACTIONS), warehouse.read(BRONZE_ACCOUNTS))
-    warehouse.replace_all(
-        {
-            ACCEPTED: clean_transactions(flagged.where(f"NOT {_DEFECTIVE}")),
-            QUARANTINED: flagged.where(_DEFECTIVE),
-        }
-    )
+    raw, accounts = warehouse.read(BRONZE_TRANSACTIONS), warehouse.read(BRONZE_ACCOUNTS)
+    accepted, quarantined = split_by_defect(raw, accounts)
+    warehouse.replace_all({ACCEPTED: accepted, QUARANTINED: quarantined})
     return warehouse.read(QUARANTINED)

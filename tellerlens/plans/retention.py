@@ -1,25 +1,38 @@
-"""Store every customer's risk of lapsing, and how well the model foretold what followed."""
+"""Store every customer's risk of lapsing, and how well such a model did in the recent past."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from tellerlens.models import lapse
+from tellerlens.plans import silver
 from tellerlens.sources.warehouse import Warehouse
 
 RISKS = "gold_lapse_risk"
-QUALITY = "report_lapse_model_quality"
+BACKTEST = "report_lapse_backtest"
+QUALITY = "report_lapse_quality"
 
 
-def run(
+def run(warehouse: Warehouse, run_date: date) -> DataFrame:
+    """Store the risks on the run date; return the quality on the latest day whose outcome is in."""
+    transactions, accounts = silver.transactions_and_accounts(warehouse)
+    horizon = timedelta(days=lapse.HORIZON_DAYS)
+    last_known = run_date - horizon
+    backtest(warehouse, transactions, accounts, last_known - horizon, last_known)
+    risks = lapse.lapse_risk(transactions, accounts, last_known, run_date)
+    warehouse.replace(RISKS, risks.drop("lapsed"))
+    return warehouse.read(QUALITY)
+
+
+def backtest(
     warehouse: Warehouse,
     transactions: DataFrame,
     accounts: DataFrame,
     train_at: date,
     score_at: date,
 ) -> DataFrame:
-    """Train on all customers at `train_at`, and score and evaluate those at `score_at`."""
-    warehouse.replace(RISKS, lapse.lapse_risk(transactions, accounts, train_at, score_at))
-    risks = warehouse.read(RISKS)
-    warehouse.replace(QUALITY, lapse.quality(risks))
-    return risks
+    """Train on one past day and score a later one; store risks, outcomes and their agreement."""
+    warehouse.replace(BACKTEST, lapse.lapse_risk(transactions, accounts, train_at, score_at))
+    scored = warehouse.read(BACKTEST)
+    warehouse.replace(QUALITY, lapse.quality(scored))
+    return scored

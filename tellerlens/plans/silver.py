@@ -42,6 +42,11 @@ def store(
     )
 
 
+def transactions_and_accounts(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The two stored tables from which all aggregates and models are built."""
+    return warehouse.read(SILVER["transactions"]), warehouse.read(SILVER["accounts"])
+
+
 def check(warehouse: Warehouse) -> DataFrame:
     """List the stored orphan rows, and report them with both layers' counts, nulls and ranges."""
     silver = warehouse.read_all(SILVER)

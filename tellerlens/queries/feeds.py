@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tellerlens.operators.quality import union_all
+from tellerlens.operators.cleaning import clean_transactions
+from tellerlens.operators.deliveries import delivered, lateness
+from tellerlens.operators.rows import union_all
 from tellerlens.plans import upserts
 from tellerlens.plans.incremental import (
     LiveBranchSummary,
@@ -30,13 +32,19 @@ from tellerlens.streaming import landing, sinks
 NEXT_RUN_DATE = date(2024, 5, 1)
 
 
+def delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days after the fact transactions are delivered, and so when figures are final."""
+    raw = Extract(spark, folder).raw(tables.NEW_TRANSACTIONS)
+    return lateness(clean_transactions(raw, keep=["delivery_date"]))
+
+
 def silver_accounts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The typed accounts after all delivered changes."""
     data = Extract(spark, folder)
     warehouse = data.silver_warehouse("accounts")
     changes = data.raw(tables.ACCOUNT_UPDATES)
     for period in _delivery_periods(changes):
-        upserts.merge_accounts(warehouse, _delivered_in(changes, period))
+        upserts.merge_accounts(warehouse, delivered(changes, *period))
     return warehouse.read(tables.SILVER_ACCOUNTS)
 
 
@@ -46,7 +54,7 @@ def silver_customers_upsert(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = data.silver_warehouse("customers")
     changes = data.raw(tables.CUSTOMER_UPDATES)
     for period in _delivery_periods(changes):
-        upserts.merge_customers(warehouse, _delivered_in(changes, period), RUN_DATE)
+        upserts.merge_customers(warehouse, delivered(changes, *period), RUN_DATE)
     return warehouse.read(tables.SILVER_CUSTOMERS)
 
 
@@ -69,9 +77,9 @@ def branch_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
     live = LiveBranchSummary(data.silver_warehouse("accounts"))
     live.load(data.transactions)
     changes, deliveries = data.raw(tables.ACCOUNT_UPDATES), data.raw(tables.NEW_TRANSACTIONS)
-    for period in _delivery_periods(changes, deliveries):
-        upserts.merge_accounts(live.warehouse, _delivered_in(changes, period))
-        live.catch_up(deliveries, through=period[1])
+    for after, through in _delivery_periods(changes, deliveries):
+        upserts.merge_accounts(live.warehouse, delivered(changes, after, through))
+        live.catch_up(deliveries, through)
     return live.read()
 
 
@@ -109,25 +117,20 @@ def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
     return _after_stream(data, live, tables.NEW_TRANSACTIONS)
 
 
-def _delivery_periods(*feeds: DataFrame) -> list[tuple[date, date]]:
-    """First and last day of the earlier and of the later half of the feeds' delivery dates."""
+def _delivery_periods(*feeds: DataFrame) -> list[tuple[date | None, date]]:
+    """The earlier and the later half of the feeds' delivery dates, each as (after, through)."""
     days = union_all(feed.select("delivery_date") for feed in feeds)
     span = days.agg(F.min("delivery_date"), F.max("delivery_date")).first()
-    first, last = ((day or RUN_DATE).toordinal() for day in span)
-    middle = (first + last) // 2
-    halves = [(first, middle), (middle + 1, last)]
-    return [(date.fromordinal(a), date.fromordinal(b)) for a, b in halves if a <= b]
-
-
-def _delivered_in(feed: DataFrame, period: tuple[date, date]) -> DataFrame:
-    return feed.where(F.col("delivery_date").between(*period))
+    first, last = (day or RUN_DATE for day in span)
+    middle = first + (last - first) // 2
+    return [(None, middle), (middle, last)]
 
 
 def _after_deliveries(data: Extract, live: LiveTable) -> DataFrame:
     live.load(data.transactions)
     deliveries = data.raw(tables.NEW_TRANSACTIONS)
-    for _, last_day in _delivery_periods(deliveries):
-        live.catch_up(deliveries, through=last_day)
+    for _, through in _delivery_periods(deliveries):
+        live.catch_up(deliveries, through)
     return live.read()
 
 

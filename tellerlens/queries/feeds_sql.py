@@ -21,6 +21,17 @@ def _after_changes(table: str, changes: str) -> str:
         SELECT * EXCLUDE (delivery_date, is_deleted) FROM deciding WHERE NOT is_deleted"""
 
 
+DELIVERY_LATENESS = f"""
+    WITH delays AS (
+             SELECT (delivery_date - txn_time::DATE)::INTEGER AS days_late, amount,
+                    IF(days_late IS NULL, NULL,
+                       cume_dist() OVER (PARTITION BY days_late IS NULL ORDER BY days_late))
+                    AS share
+             FROM ({records.typed_transactions("new_transactions", "delivery_date")}))
+    SELECT days_late, count(*) AS transactions, {measures.total("amount")} AS total_amount,
+           max(share) AS arrived_share
+    FROM delays GROUP BY days_late"""
+
 SILVER_ACCOUNTS_UPSERT = _after_changes(
     records.SILVER_ACCOUNTS, records.typed_accounts("account_updates", _CHANGE_COLUMNS)
 )

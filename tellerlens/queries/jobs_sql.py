@@ -150,7 +150,7 @@ BRONZE_CSV_LOAD = r"""
              SELECT *, [nullif(IF(part LIKE '"%', replace(part[2:-2], '""', '"'), part), '')
                         FOR part IN parts] AS fields
              FROM split),
-         judged AS (
+         checked AS (
              SELECT file_name, line_no,
                     IF(array_to_string(parts, ',') = raw_line AND len(parts) = 8
                        AND (fields[1] IS NULL OR regexp_full_match(fields[1], '-?\d+')
@@ -161,4 +161,4 @@ BRONZE_CSV_LOAD = r"""
            f[1]::BIGINT AS accountId, f[2] AS description, f[3] AS currencyAmount,
            f[4] AS originationDateTime, f[5] AS categoryTags, f[6] AS locationRegion,
            f[7] AS locationCity, f[8] AS merchantId
-    FROM judged"""
+    FROM checked"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlens.operators import distributions, history, kpis, reports, sketches
+from tellerlens.operators.activity import matched
 from tellerlens.operators.kpis import CUSTOMER_MEASURES, RFM
 from tellerlens.plans.clustering import TOP_SPENDERS_SIZE
 from tellerlens.queries.extract import Extract
@@ -46,7 +47,8 @@ def rfm_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated percentiles, which show the spread where outliers flatten a histogram."""
-    estimates = distributions.approximate_percentiles(customer_rfm(spark, folder), CUSTOMER_MEASURES)
+    rfm = customer_rfm(spark, folder)
+    estimates = distributions.approximate_percentiles(rfm, CUSTOMER_MEASURES)
     return estimates.withColumnRenamed("count", "customers")
 
 
@@ -91,9 +93,15 @@ def spend_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return kpis.spend_by_dimension(Extract(spark, folder).per_transaction("customerId"))
 
 
+def spend_by_currency(spark: SparkSession, folder: str) -> DataFrame:
+    """The same measures per account currency, to show what the currency-blind totals mix."""
+    return kpis.group_summary(Extract(spark, folder).per_account(), "currency")
+
+
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The number, total and mean of transactions in each calendar month."""
-    return kpis.monthly_trend(Extract(spark, folder).per_transaction())
+    data = Extract(spark, folder)
+    return kpis.monthly_trend(matched(data.transactions, data.accounts))
 
 
 def monthly_spend_series(spark: SparkSession, folder: str) -> DataFrame:

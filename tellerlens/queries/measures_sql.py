@@ -1,6 +1,11 @@
-"""The customer, branch and monthly measures in DuckDB SQL. Money is added and rounded in decimal."""
+"""The customer, branch and monthly measures in DuckDB SQL, with money handled in decimal."""
 
-from tellerlens.queries.records_sql import ENRICHED_TRANSACTIONS, RUN_DATE, TRANSACTION_FEATURES
+from tellerlens.queries.records_sql import (
+    ENRICHED_TRANSACTIONS,
+    RUN_DATE,
+    SILVER_TRANSACTIONS,
+    TRANSACTION_FEATURES,
+)
 
 
 def _decimal_quotient(amount: str, divisor: str) -> str:
@@ -128,6 +133,12 @@ SPEND_BY_DIMENSION = " UNION ALL ".join(
     for column in ("categoryTags", "merchantId", "locationRegion", "locationCity")
 )
 
+SPEND_BY_CURRENCY = per_group(
+    f"""SELECT *, cust_id AS customerId
+        FROM ({SILVER_TRANSACTIONS}) JOIN bronze_accounts ON accountId = id""",
+    "currency",
+)
+
 MONTHLY_TREND = per_month(ENRICHED_TRANSACTIONS)
 
 MONTHLY_SPEND_SERIES = f"""

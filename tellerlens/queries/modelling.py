@@ -100,7 +100,7 @@ def segment_cluster_crosstab(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_count_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """Fits with two to eight clusters and their tightness, to judge whether five suits the data."""
+    """Fits with two to eight clusters and their tightness, to tell whether five suits the data."""
     return cluster_reports.compare_cluster_counts(Extract(spark, folder).anchored_rfm())
 
 
@@ -144,7 +144,7 @@ def cluster_model_rescoring(spark: SparkSession, folder: str) -> DataFrame:
 def lapse_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's predicted chance of 90 days without a transaction, and the outcome."""
     data = Extract(spark, folder)
-    return retention.run(
+    return retention.backtest(
         data.empty_warehouse(), data.transactions, data.accounts, LAPSE_TRAIN_AT, LAPSE_SCORE_AT
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerlens.operators import checks, quality
 from tellerlens.operators.reconciliation import reconcile_amounts
+from tellerlens.operators.rows import by_table
 from tellerlens.queries.extract import RUN_DATE, Extract
 from tellerlens.sources import tables
 from tellerlens.sources.files import read_raw
@@ -31,7 +32,7 @@ def bronze_nulls_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The missing values of all three raw tables, one row per column."""
-    return quality.by_table(
+    return by_table(
         {
             entity: _raw_nulls(spark, folder, entity).unpivot([], None, "metric", "null_count")
             for entity in tables.BRONZE
@@ -54,6 +55,12 @@ def bronze_duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     return checks.repeated_ids(Extract(spark, folder).bronze(*checks.KEYED_ENTITIES))
 
 
+def bronze_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The columns in which records of one id disagree, so that dropping copies is no repair."""
+    keyed = Extract(spark, folder).bronze(*checks.KEYED_ENTITIES)
+    return by_table({entity: quality.conflicts(raw, "id") for entity, raw in keyed.items()})
+
+
 def duplicate_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Transactions loaded more than once. They have no key, so all columns are compared."""
     raw = read_raw(spark, folder, tables.BRONZE_TRANSACTIONS)

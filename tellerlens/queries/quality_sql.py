@@ -39,6 +39,14 @@ def _repeated(columns: str, table: str) -> str:
     return f"SELECT {columns}, count(*) AS cnt FROM {table} GROUP BY ALL HAVING cnt > 1"
 
 
+def _conflicts(table: str) -> str:
+    return f"""
+        SELECT id, column_name, count(DISTINCT [value]) AS versions
+        FROM (SELECT id, COLUMNS(* EXCLUDE (id))::VARCHAR FROM {table})
+        UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (id))))
+        WHERE id IS NOT NULL GROUP BY ALL HAVING versions > 1"""
+
+
 def _orphans(children: str, foreign_key: str, parents: str) -> str:
     return f"""
         SELECT * FROM ({children}) child
@@ -92,6 +100,10 @@ BRONZE_DUPLICATE_KEYS = by_table(
     accounts=BRONZE_DUPLICATE_ACCOUNTS, customers=BRONZE_DUPLICATE_CUSTOMERS
 )
 
+BRONZE_KEY_CONFLICTS = by_table(
+    accounts=_conflicts("bronze_accounts"), customers=_conflicts("bronze_customers")
+)
+
 DUPLICATE_TRANSACTIONS = _repeated("*", "bronze_transactions")
 
 BRONZE_RANGE_BALANCE = _extremes(SILVER_ACCOUNTS, balance="balance")

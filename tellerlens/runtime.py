@@ -15,18 +15,6 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# What the command line sets unless the cluster says otherwise. No result depends on any of them.
-RECOMMENDED_SETTINGS = {
-    # Smaller files than the legacy INT96, and time filters can skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A refresh generates several hundred classes, many of them more than once.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    # Recording the Python call site of every column operation triples the time to build a plan.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Let Spark remove each of its checkpoints once nothing refers to it.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-}
-
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _CONCURRENT_JOBS = 8
 
@@ -62,7 +50,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     """A frame of a few known rows. Through Arrow it is a local relation, with no Python workers."""
     schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pyarrow.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    table = pyarrow.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
 
 
 def concurrently(

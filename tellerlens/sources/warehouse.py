@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerlens.functions.quoting import identifier, string_literal
 from tellerlens.runtime import concurrently
-from tellerlens.sources.files import raw_path
-from tellerlens.sources.tables import raw_schema
+from tellerlens.sources.files import raw_path, read_raw
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +47,13 @@ class Warehouse:
     def attach_raw(self, folder: str, tables: Iterable[str]) -> None:
         """Offer raw Parquet tables of a folder by name. The files stay where and as they are."""
         for table in tables:
+            if self.exists(table):
+                log.warning("Keeping the %s that %s already has", table, self.namespace)
+                continue
+            # Reading fails on a wrong path, whereas a table on it would pass for an empty one.
+            columns = read_raw(self.spark, folder, table).schema.toDDL()
             self.spark.sql(
-                f"CREATE TABLE {self.qualified(table)} ({raw_schema(table)}) USING parquet"
+                f"CREATE TABLE {self.qualified(table)} ({columns}) USING parquet"
                 f" LOCATION {string_literal(raw_path(folder, table))}"
             )
 
@@ -136,7 +140,9 @@ class Warehouse:
         self.spark.sql(f"CREATE TABLE {self.qualified(table)} {' '.join(clauses)}")
 
     def _rename(self, table: str, new_name: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} RENAME TO {self.qualified(new_name)}")
+        schema = self.namespace.rpartition(".")[2]
+        target = f"{identifier(schema)}.{identifier(new_name)}"
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} RENAME TO {target}")
 
     def _drop(self, table: str) -> None:
         if self._listed(table):

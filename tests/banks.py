@@ -79,7 +79,7 @@ SMALL = {
 }
 
 
-def messy(seed: int = 7, non_finite: bool = True) -> dict[str, list[dict]]:
+def messy(seed: int = 7) -> dict[str, list[dict]]:
     """A bank with every defect in quantity, many ties, and a third of its rows on one account."""
     rng = random.Random(seed)
     customer_ids = [-(2**63), 2**63 - 1, *range(1, 70)]
@@ -98,11 +98,13 @@ def messy(seed: int = 7, non_finite: bool = True) -> dict[str, list[dict]]:
 
     def day():
         born = date(1915, 1, 1) + timedelta(days=rng.randrange(41_000))
-        return mostly(f"{born.month}/{born.day}/{born.year}", "", "2/30/2020", "3/4/20", " 3/4/2020")
+        text = f"{born.month}/{born.day}/{born.year}"
+        return mostly(text, "", "2/30/2020", "3/4/20", " 3/4/2020")
 
     def time():
         moment = datetime(2023, 1, 1) + timedelta(hours=12 * rng.randrange(930))
-        text = moment.isoformat(rng.choice("T ")) + rng.choice(["", "Z", ".25Z", "-05:00", "+05:30"])
+        text = moment.isoformat(rng.choice("T "))
+        text += rng.choice(["", "Z", ".25Z", "-05:00", "+05:30"])
         return mostly(text, "", "pending", "5/4/2023 10:11", "1970-01-01", " 1969-12-31 23:59:59 ")
 
     def customer():
@@ -161,7 +163,7 @@ def messy(seed: int = 7, non_finite: bool = True) -> dict[str, list[dict]]:
         text = io.StringIO()
         csv.writer(text, lineterminator="").writerow(transaction().values())
         sound = text.getvalue()
-        broken = [sound + ",extra", sound.replace(",", ";"), '7,"never closed,1,,,,,', "1E+3,,,,,,,"]
+        broken = [sound + ",extra", sound.replace(",", ";"), '7,"unclosed,1,,,,,', "1E+3,,,,,,,"]
         return mostly(sound, ",".join(tables.TRANSACTION_COLUMNS), *broken) or ""
 
     accounts = [account() for _ in range(130)]
@@ -169,8 +171,7 @@ def messy(seed: int = 7, non_finite: bool = True) -> dict[str, list[dict]]:
     transactions = [transaction() for _ in range(900)]
     # Customers of their own whose only transaction lacks a time or an amount, or is not finite.
     oddities = [{"originationDateTime": None}, {"currencyAmount": None}]
-    if non_finite:
-        oddities += [{"currencyAmount": text} for text in ("NaN", "Infinity", "-Infinity")]
+    oddities += [{"currencyAmount": text} for text in ("NaN", "Infinity", "-Infinity")]
     for key, oddity in enumerate(oddities, start=2000):
         accounts.append(account() | {"id": key, "cust_id": key, "branchNumber": str(key)})
         lone = {"accountId": key, "originationDateTime": f"2023-06-0{key - 1999}"}

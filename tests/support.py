@@ -1,9 +1,11 @@
-"""Comparing results, and running a piece of a test under other session settings."""
+"""Comparing results, stopping jobs midway, and changing session settings for a while."""
 
 import importlib
+import io
+import itertools
 import math
 from collections.abc import Iterable
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 import pytest
@@ -21,6 +23,25 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+class Stop(Exception):
+    """Stands for whatever ends a job midway."""
+
+
+@contextmanager
+def stopping(owner: type, method: str, at_call: int = 1):
+    """Expect the block to be stopped just before the given call of a method."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def stop_or_proceed(*arguments, **options):
+        if next(calls) == at_call:
+            raise Stop
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(owner, method, stop_or_proceed)
+        yield
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: dict[str, str]):
     before = {name: spark.conf.get(name) for name in settings}
@@ -45,6 +66,12 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
             assert found == tuple(map(_nearly, wanted)), f"{found} instead of {wanted}"
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def statement_of(query_name: str) -> str | None:
     """The DuckDB SQL beside a query, if it has any."""
     statements = importlib.import_module(f"{QUERIES[query_name].__module__}_sql")
