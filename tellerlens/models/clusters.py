@@ -125,8 +125,10 @@ def fit_many(rfm: DataFrame, trials: Sequence[tuple[int, int]]) -> list[ClusterM
 
     def fit_one(trial: tuple[int, int]) -> ClusterModel:
         clusters, seed = trial
-        # The last iteration is left to `_settle`.
-        k_means = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS - 1, tol=TOLERANCE)
+        # The last iteration is left to `_settle`. The block solver fails on too few customers.
+        k_means = KMeans(
+            k=clusters, seed=seed, maxIter=MAX_ITERATIONS - 1, tol=TOLERANCE, solver="row"
+        )
         centres = dict(enumerate(map(scaling.unscale, k_means.fit(vectors).clusterCenters())))
         return _by_spend(_settle(rfm, ClusterModel(scaling, centres), clusters))
 

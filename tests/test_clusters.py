@@ -107,11 +107,13 @@ def test_the_fit_does_not_depend_on_partitioning(spark, clustered):
 @pytest.mark.parametrize(
     ("points", "numbers"),
     [
+        ([(1, 1, 0.1)], {4}),
+        ([(1, 1, 0.1), (2, 2, 0.2)], {4, 3}),
         ([(1, 1, 0.1)] * 30, {4}),
         ([(1, 1, 0.1), (2, 1, 0.1), (1, 1, 0.7)] * 30, {4, 3, 1}),
         ([(1, 1, 1.0)] * 200 + [(1, 1, 100.0**n) for n in range(1, 5)], {0, 1, 2, 3, 4}),
     ],
-    ids=["one point", "three points", "outliers upon outliers"],
+    ids=["one customer", "two customers", "one point", "three points", "outliers upon outliers"],
 )
 def test_there_are_fewer_centres_only_with_fewer_distinct_customers(spark, points, numbers):
     unusable = [(5, 5, None), (5, 5, math.nan), (5, 5, -math.inf)]
