@@ -13,6 +13,7 @@ from tellerlens.operators.deliveries import delivered
 from tellerlens.plans import (
     analyst,
     audit,
+    campaigns,
     charts,
     clustering,
     csv_load,
@@ -23,10 +24,12 @@ from tellerlens.plans import (
     retention,
     segmentation,
     silver,
+    trends,
     upserts,
     validation,
 )
 from tellerlens.queries.catalog import QUERIES
+from tellerlens.queries.extract import RUN_DATE, RUN_DATE_SETTING
 from tellerlens.sources import tables
 from tellerlens.sources.files import read_text
 from tellerlens.sources.warehouse import Warehouse
@@ -45,6 +48,8 @@ JOBS: dict[str, Callable[[Warehouse, date], DataFrame]] = {
     "charts": lambda warehouse, _: charts.run(warehouse),
     "cluster": lambda warehouse, _: clustering.run(warehouse),
     "rescore": lambda warehouse, _: clustering.rescore(warehouse),
+    "campaigns": lambda warehouse, _: campaigns.run(warehouse),
+    "trends": trends.run,
     "lapse": retention.run,
     "quarantine": lambda warehouse, _: quarantine.run(warehouse),
     "audit": lambda warehouse, _: audit.run(warehouse),
@@ -69,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("tellerlens").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("tellerlens").getOrCreate()
     if options.command == "query":
-        result = QUERIES[options.name](spark, options.folder)
+        result = _query(spark, options)
     else:
         warehouse = Warehouse.create(spark, options.namespace, options.location)
         if options.raw_folder:
@@ -78,6 +83,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(options.rows, truncate=40)
 
 
+def _query(spark: SparkSession, options: Options) -> DataFrame:
+    if options.run_date:
+        spark.conf.set(RUN_DATE_SETTING, str(options.run_date))
+    answer = QUERIES[options.name](spark, options.folder)
+    if options.output is None:
+        return answer
+    answer.write.parquet(options.output)
+    return spark.read.parquet(options.output)
+
+
 def _run(warehouse: Warehouse, options: Options) -> DataFrame:
     """Run batch jobs in the order given, and show the report of the last."""
     run_date = options.run_date or today()
@@ -153,6 +168,8 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[output], help="Show a ready-made query.")
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("folder", help="the folder that holds <table>.parquet")
+    query.add_argument("--run-date", type=day, help=f"YYYY-MM-DD; default: {RUN_DATE}")
+    query.add_argument("--output", help="a new folder for the whole answer, as Parquet")
 
     job_command("run", _run).add_argument("jobs", nargs="+", choices=JOBS)
 

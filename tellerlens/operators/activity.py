@@ -60,19 +60,19 @@ def account_totals(transactions: DataFrame) -> DataFrame:
     return roll_up(of(transactions), "accountId")
 
 
-def with_accounts(totals: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Account totals once per matching account row, with its owner, branch and currency."""
-    listings = account_attributes(accounts, "customerId", "branchNumber", "currency")
+def with_accounts(totals: DataFrame, accounts: DataFrame, *attributes: str) -> DataFrame:
+    """Account totals once per matching account row, with its owner, branch and `attributes`."""
+    listings = account_attributes(accounts, "customerId", "branchNumber", *attributes)
     return join_skewed(listings, totals, "accountId")
 
 
-def per_account(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Activity for reports by customer, branch or currency.
+def per_account(transactions: DataFrame, accounts: DataFrame, *attributes: str) -> DataFrame:
+    """Activity for reports by customer, by branch, or by further account `attributes`.
 
     Transactions are totalled before the join, in the one shuffle that the join needs anyway, so
     the busiest account arrives there as a single row.
     """
-    return with_accounts(account_totals(transactions), accounts)
+    return with_accounts(account_totals(transactions), accounts, *attributes)
 
 
 def matched(transactions: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerlens.functions.dates import month_start
 from tellerlens.functions.money import exact_sum
 from tellerlens.operators.activity import combined, roll_up
 from tellerlens.operators.kpis import rfm_columns
@@ -17,10 +18,12 @@ from tellerlens.operators.scoring import segment_customers
 from tellerlens.operators.targeting import customer_share
 from tellerlens.runtime import materialize
 
+MIGRATION_MONTHS = 6
 
-def month_start(day: date, months_back: int = 0) -> date:
-    year, month = divmod(day.year * 12 + day.month - 1 - months_back, 12)
-    return date(year, month + 1, 1)
+
+def past_year(run_date: date) -> list[date]:
+    """The last twelve month starts."""
+    return [month_start(run_date, -months) for months in range(12)]
 
 
 def rfm_snapshots(activity: DataFrame, month_starts: Sequence[date]) -> DataFrame:

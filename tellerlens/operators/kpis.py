@@ -43,7 +43,11 @@ def anchored_rfm(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     recency from the latest day that remains, so they do not depend on the day of the run.
     """
     usable = per_account(where_present(transactions, "txn_time"), owned(accounts))
-    totals = materialize(roll_up(usable, "customerId"))
+    return rfm_on_latest_day(materialize(roll_up(usable, "customerId")))
+
+
+def rfm_on_latest_day(totals: DataFrame) -> DataFrame:
+    """The customer measures from one activity row per customer, which is read twice."""
     (anchor,) = totals.agg(F.unix_date(utc_date(F.max("last_txn_time")))).first()
     return totals.select("customerId", *rfm_columns(F.date_from_unix_date(F.lit(anchor))))
 

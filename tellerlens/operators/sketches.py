@@ -12,6 +12,9 @@ from tellerlens.operators.rows import where_present
 
 _LOG2_ENTRIES = 14
 
+# Every input partition yields a sketch per month. This many tasks share in merging a month's.
+_MERGERS = 64
+
 
 def branch_summary(activity: DataFrame) -> DataFrame:
     """The branch summary with estimated customers and accounts; the other measures are exact."""
@@ -33,15 +36,19 @@ def active_customers(activity: DataFrame) -> DataFrame:
     Each month is sketched once; the longer periods are unions over that one row per month.
     """
     calendar = Window.orderBy(F.expr("year(month) * 12 + month(month)"))
+    transactions = F.sum("transactions").alias("transactions")
+    union = F.theta_union_agg("sketch", _LOG2_ENTRIES)
 
     def active_since(months_ago: int) -> Column:
         period = calendar.rangeBetween(months_ago, Window.currentRow)
-        return F.theta_sketch_estimate(F.theta_union_agg("sketch", _LOG2_ENTRIES).over(period))
+        return F.theta_sketch_estimate(union.over(period))
 
     return (
         where_present(activity.where(F.isnotnull("customerId")), "month")
+        .groupBy("month", F.pmod(F.spark_partition_id(), F.lit(_MERGERS)))
+        .agg(transactions, _sketch("customerId").alias("sketch"))
         .groupBy("month")
-        .agg(F.sum("transactions").alias("transactions"), _sketch("customerId").alias("sketch"))
+        .agg(transactions, union.alias("sketch"))
         .select(
             "month",
             "transactions",

@@ -22,9 +22,12 @@ def run(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """
     checked = csv_records.with_defect(lines)
     incoming = {LOADED: csv_records.records(checked), REJECTED: csv_records.rejects(checked)}
-    concurrently(
-        warehouse.spark, lambda table: _append_new(warehouse, table, incoming[table]), incoming
-    )
+    files = lines.select("file_name").distinct()
+
+    def append_new(table: str) -> None:
+        warehouse.append(table, _not_yet_stored(warehouse, table, incoming[table], files))
+
+    concurrently(warehouse.spark, append_new, incoming)
     loaded = warehouse.read(LOADED).withColumn("status", F.lit("loaded"))
     rejected = warehouse.read(REJECTED).withColumn("status", F.lit("rejected"))
     return loaded.unionByName(rejected, allowMissingColumns=True).select(
@@ -32,11 +35,12 @@ def run(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     )
 
 
-def _append_new(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
-    """Only files that were seen before need the line-by-line comparison and its shuffle."""
-    if warehouse.exists(table):
-        stored = warehouse.read(table).select(*LINE_KEY)
-        seen = join_skewed(stored, rows.select("file_name").distinct(), "file_name", "left_semi")
-        if not seen.isEmpty():
-            rows = rows.join(seen, list(LINE_KEY), "left_anti")
-    warehouse.append(table, rows)
+def _not_yet_stored(
+    warehouse: Warehouse, table: str, rows: DataFrame, files: DataFrame
+) -> DataFrame:
+    """Only if some of the `files` were seen before are the lines compared one by one."""
+    if not warehouse.exists(table):
+        return rows
+    warehouse.settle(table)
+    seen = join_skewed(warehouse.read(table).select(*LINE_KEY), files, "file_name", "left_semi")
+    return rows if seen.isEmpty() else rows.join(seen, list(LINE_KEY), "left_anti")

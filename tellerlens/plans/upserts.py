@@ -3,7 +3,8 @@
 Beside each table, `<table>_changes` remembers the deciding change of every id, removals included.
 That is what keeps an older change that arrives late from overwriting a newer one or reviving a
 removed id. Both steps of a merge give the same result when repeated, so after a stop the batch is
-simply applied again.
+simply applied again. A refresh rebuilds the table from the raw one; the next merge then restores
+all remembered changes.
 """
 
 from datetime import date

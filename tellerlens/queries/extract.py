@@ -14,14 +14,16 @@ from tellerlens.sources import tables
 from tellerlens.sources.files import read_raw
 from tellerlens.sources.warehouse import Warehouse
 
-# The ready-made queries report as of this day. Jobs and operators take theirs as an argument.
+# The day as of which the ready-made queries report, unless this session setting names another.
 RUN_DATE = date(2024, 4, 1)
+RUN_DATE_SETTING = "spark.tellerlens.runDate"
 
 
 class Extract:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.run_date = date.fromisoformat(spark.conf.get(RUN_DATE_SETTING, str(RUN_DATE)))
 
     def raw(self, table: str) -> DataFrame:
         return read_raw(self.spark, self.folder, table)
@@ -36,20 +38,20 @@ class Extract:
 
     @cached_property
     def customers(self) -> DataFrame:
-        return clean_customers(self.raw(tables.BRONZE_CUSTOMERS), RUN_DATE)
+        return clean_customers(self.raw(tables.BRONZE_CUSTOMERS), self.run_date)
 
     @cached_property
     def transactions(self) -> DataFrame:
         return clean_transactions(self.raw(tables.BRONZE_TRANSACTIONS))
 
-    def per_account(self) -> DataFrame:
-        return activity.per_account(self.transactions, self.accounts)
+    def per_account(self, *attributes: str) -> DataFrame:
+        return activity.per_account(self.transactions, self.accounts, *attributes)
 
     def per_transaction(self, *attributes: str) -> DataFrame:
         return activity.per_transaction(self.transactions, self.accounts, *attributes)
 
     def rfm(self) -> DataFrame:
-        return kpis.customer_rfm(self.per_account(), RUN_DATE)
+        return kpis.customer_rfm(self.per_account(), self.run_date)
 
     def anchored_rfm(self) -> DataFrame:
         return kpis.anchored_rfm(self.transactions, self.accounts)
@@ -57,7 +59,7 @@ class Extract:
     def segments(self, customer_activity: DataFrame | None = None) -> DataFrame:
         """The segmented customers, from activity that the query has anyway if it passes some."""
         source = self.per_account() if customer_activity is None else customer_activity
-        return scoring.segment_customers(materialize(kpis.customer_rfm(source, RUN_DATE)))
+        return scoring.segment_customers(materialize(kpis.customer_rfm(source, self.run_date)))
 
     def empty_warehouse(self) -> Warehouse:
         namespace = f"tellerlens_{uuid.uuid4().hex}"
@@ -72,5 +74,5 @@ class Extract:
     def silver_warehouse(self, *entities: str) -> Warehouse:
         """A new namespace that also holds the typed tables."""
         warehouse = self.bronze_warehouse(*entities)
-        silver.store(warehouse, RUN_DATE, entities or tables.SILVER)
+        silver.store(warehouse, self.run_date, entities or tables.SILVER)
         return warehouse

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tellerlens.functions.dates import month_start
 from tellerlens.operators.cleaning import clean_transactions
 from tellerlens.operators.deliveries import delivered, lateness
 from tellerlens.operators.rows import union_all
@@ -23,14 +24,11 @@ from tellerlens.plans.incremental import (
     LiveMonthlyTrend,
     LiveTable,
 )
-from tellerlens.queries.extract import RUN_DATE, Extract
+from tellerlens.queries.extract import Extract
 from tellerlens.runtime import new_scratch_folder
 from tellerlens.sources import tables
 from tellerlens.streaming import landing, sinks
 
-# The run date once the month of deliveries that follows `RUN_DATE` is in.
-NEXT_RUN_DATE = date(2024, 5, 1)
-
 
 def delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How many days after the fact transactions are delivered, and so when figures are final."""
@@ -54,14 +52,14 @@ def silver_customers_upsert(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = data.silver_warehouse("customers")
     changes = data.raw(tables.CUSTOMER_UPDATES)
     for period in _delivery_periods(changes):
-        upserts.merge_customers(warehouse, delivered(changes, *period), RUN_DATE)
+        upserts.merge_customers(warehouse, delivered(changes, *period), data.run_date)
     return warehouse.read(tables.SILVER_CUSTOMERS)
 
 
 def customer_rfm_incremental(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored customer measures a month on, updated from the deliveries alone."""
+    """The stored customer measures at the next month start, updated from the deliveries alone."""
     data = Extract(spark, folder)
-    live = LiveCustomerRfm(data.silver_warehouse("accounts"), NEXT_RUN_DATE)
+    live = LiveCustomerRfm(data.silver_warehouse("accounts"), month_start(data.run_date, 1))
     return _after_deliveries(data, live).drop("last_txn_time")
 
 
@@ -94,7 +92,7 @@ def stream_silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
     """The customer measures and latest activity, kept current by a stream."""
     data = Extract(spark, folder)
-    return _after_stream(data, LiveCustomerRfm(data.silver_warehouse("accounts"), RUN_DATE))
+    return _after_stream(data, LiveCustomerRfm(data.silver_warehouse("accounts"), data.run_date))
 
 
 def stream_branch_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +119,7 @@ def _delivery_periods(*feeds: DataFrame) -> list[tuple[date | None, date]]:
     """The earlier and the later half of the feeds' delivery dates, each as (after, through)."""
     days = union_all(feed.select("delivery_date") for feed in feeds)
     span = days.agg(F.min("delivery_date"), F.max("delivery_date")).first()
-    first, last = (day or RUN_DATE for day in span)
+    first, last = (day or date.min for day in span)
     middle = first + (last - first) // 2
     return [(None, middle), (middle, last)]
 

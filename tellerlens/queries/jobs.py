@@ -5,7 +5,6 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerlens.operators import kpis
 from tellerlens.plans import (
     analyst,
     audit,
@@ -19,7 +18,7 @@ from tellerlens.plans import (
     silver,
     validation,
 )
-from tellerlens.queries.extract import RUN_DATE, Extract
+from tellerlens.queries.extract import Extract
 from tellerlens.sources import tables
 from tellerlens.sources.warehouse import Warehouse
 
@@ -45,12 +44,8 @@ def table_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_overwrite(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored customer measures, after the run date's have replaced the day before's."""
-    data = Extract(spark, folder)
-    warehouse = data.empty_warehouse()
-    for day in (RUN_DATE - timedelta(days=1), RUN_DATE):
-        warehouse.replace(tables.GOLD_CUSTOMER_RFM, kpis.customer_rfm(data.per_account(), day))
-    return warehouse.read(tables.GOLD_CUSTOMER_RFM)
+    """The customer measures, written over any table of that name and read back."""
+    return _measured_warehouse(Extract(spark, folder)).read(tables.GOLD_CUSTOMER_RFM)
 
 
 def temp_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,32 +69,32 @@ def table_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_validation_job(spark: SparkSession, folder: str) -> DataFrame:
     """All checks on the raw tables, as one report."""
-    return validation.run(Extract(spark, folder).bronze_warehouse(), RUN_DATE)
+    data = Extract(spark, folder)
+    return validation.run(data.bronze_warehouse(), data.run_date)
 
 
 def silver_build_job(spark: SparkSession, folder: str) -> DataFrame:
     """The checks on the typed tables, after storing them."""
-    return silver.run(Extract(spark, folder).bronze_warehouse(), RUN_DATE)
+    data = Extract(spark, folder)
+    return silver.run(data.bronze_warehouse(), data.run_date)
 
 
 def gold_build_job(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of the customer, branch and monthly tables, after storing them."""
-    return gold.run(Extract(spark, folder).silver_warehouse("accounts", "transactions"), RUN_DATE)
+    data = Extract(spark, folder)
+    return gold.run(data.silver_warehouse("accounts", "transactions"), data.run_date)
 
 
 def segmentation_job(spark: SparkSession, folder: str) -> DataFrame:
     """Size, value, standing and uplift of the stored segments."""
-    data = Extract(spark, folder)
-    warehouse = data.empty_warehouse()
-    warehouse.replace(tables.GOLD_CUSTOMER_RFM, data.rfm())
-    return segmentation.run(warehouse)
+    return segmentation.run(_measured_warehouse(Extract(spark, folder)))
 
 
 def bi_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The points of the monthly, branch and distribution charts, from the stored aggregates."""
     data = Extract(spark, folder)
     warehouse = data.empty_warehouse()
-    gold.store(warehouse, data.transactions, data.accounts, RUN_DATE)
+    gold.store(warehouse, data.transactions, data.accounts, data.run_date)
     return charts.run(warehouse)
 
 
@@ -110,7 +105,8 @@ def clustering_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def full_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """The audit of the nine tables that a refresh builds from the raw ones."""
-    return refresh.run(Extract(spark, folder).bronze_warehouse(), RUN_DATE)
+    data = Extract(spark, folder)
+    return refresh.run(data.bronze_warehouse(), data.run_date)
 
 
 def full_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,14 +114,15 @@ def full_refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
 
     The stop comes when the customer measures are new and the segments are still the day before's.
     """
-    warehouse = _aggregated_warehouse(Extract(spark, folder))
+    data = Extract(spark, folder)
+    warehouse = _aggregated_warehouse(data)
     segmentation.store(warehouse)
 
     def stop_after_measures(table: str) -> None:
         if table == tables.GOLD_CUSTOMER_RFM:
             raise _Stopped
 
-    next_day = RUN_DATE + timedelta(days=1)
+    next_day = data.run_date + timedelta(days=1)
     with suppress(_Stopped):
         refresh.run(Warehouse(spark, warehouse.namespace, stop_after_measures), next_day)
     refresh.run(warehouse, next_day)
@@ -143,8 +140,14 @@ def bronze_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     return csv_load.run(data.empty_warehouse(), data.raw(tables.TRANSACTION_LINES))
 
 
+def _measured_warehouse(data: Extract) -> Warehouse:
+    warehouse = data.empty_warehouse()
+    warehouse.replace(tables.GOLD_CUSTOMER_RFM, data.rfm())
+    return warehouse
+
+
 def _aggregated_warehouse(data: Extract) -> Warehouse:
     warehouse = data.silver_warehouse()
     stored = warehouse.read_all(tables.SILVER)
-    gold.store(warehouse, stored["transactions"], stored["accounts"], RUN_DATE)
+    gold.store(warehouse, stored["transactions"], stored["accounts"], data.run_date)
     return warehouse

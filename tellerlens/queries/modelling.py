@@ -1,18 +1,21 @@
 """Behaviour clusters and lapse risk."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerlens.functions.dates import month_start
 from tellerlens.models import cluster_reports, clusters, features, lapse
 from tellerlens.models.clusters import ClusterModel
 from tellerlens.operators import kpis, reports
+from tellerlens.operators.activity import roll_up
 from tellerlens.operators.cleaning import clean_transactions
 from tellerlens.operators.kpis import RFM
 from tellerlens.plans import clustering, retention
 from tellerlens.queries.extract import Extract
+from tellerlens.runtime import materialize
 from tellerlens.sources.tables import NEW_TRANSACTIONS
 
 # A typical customer of each cluster label, as (recency_days, frequency, monetary).
@@ -24,10 +27,6 @@ TYPICAL_CUSTOMERS = {
     4: (8.0, 40.0, 50_000.0),
 }
 
-# The last two quarter starts whose following 90 days are known on the run date.
-LAPSE_TRAIN_AT = date(2023, 10, 1)
-LAPSE_SCORE_AT = date(2024, 1, 1)
-
 
 def feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Each usable customer's model input vector, one row per `slot`, to inspect what models see."""
@@ -95,8 +94,13 @@ def cluster_scatter_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_cluster_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     """Where the rule-based segments and the learned clusters agree and disagree."""
-    segments = Extract(spark, folder).segments()
-    return cluster_reports.segment_crosstab(segments, customer_clusters(spark, folder))
+    data = Extract(spark, folder)
+    # Segments count transactions without a time and clusters do not; one pass serves both.
+    timed = F.isnotnull("txn_time").alias("timed")
+    totals = materialize(roll_up(data.per_transaction("customerId"), "customerId", timed))
+    rfm = kpis.rfm_on_latest_day(totals.where("timed AND customerId IS NOT NULL"))
+    members = cluster_reports.memberships(rfm, clusters.fit(rfm))
+    return cluster_reports.segment_crosstab(data.segments(totals), members)
 
 
 def cluster_count_selection(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,13 +148,19 @@ def cluster_model_rescoring(spark: SparkSession, folder: str) -> DataFrame:
 def lapse_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's predicted chance of 90 days without a transaction, and the outcome."""
     data = Extract(spark, folder)
-    return retention.backtest(
-        data.empty_warehouse(), data.transactions, data.accounts, LAPSE_TRAIN_AT, LAPSE_SCORE_AT
-    )
+    days = _backtest_days(data.run_date)
+    return retention.backtest(data.empty_warehouse(), data.transactions, data.accounts, *days)
 
 
 def lapse_model_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How well the lapse model did on a later quarter, beside recency alone."""
     data = Extract(spark, folder)
-    scored = lapse.lapse_risk(data.transactions, data.accounts, LAPSE_TRAIN_AT, LAPSE_SCORE_AT)
-    return lapse.quality(scored)
+    days = _backtest_days(data.run_date)
+    return lapse.quality(materialize(lapse.lapse_risk(data.transactions, data.accounts, *days)))
+
+
+def _backtest_days(run_date: date) -> tuple[date, date]:
+    """The latest month starts to train and to score at, such that both outcomes are known."""
+    horizon = timedelta(days=lapse.HORIZON_DAYS)
+    score_at = month_start(run_date - horizon)
+    return month_start(score_at - horizon), score_at

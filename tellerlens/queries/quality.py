@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerlens.operators import checks, quality
 from tellerlens.operators.reconciliation import reconcile_amounts
 from tellerlens.operators.rows import by_table
-from tellerlens.queries.extract import RUN_DATE, Extract
+from tellerlens.queries.extract import Extract
 from tellerlens.sources import tables
 from tellerlens.sources.files import read_raw
 
@@ -163,5 +163,6 @@ def _raw_nulls(spark: SparkSession, folder: str, entity: str) -> DataFrame:
 
 
 def _raw_ranges(spark: SparkSession, folder: str, entity: str) -> DataFrame:
-    raw = read_raw(spark, folder, tables.BRONZE[entity])
-    return raw.agg(*checks.raw_ranges(entity, raw, RUN_DATE))
+    data = Extract(spark, folder)
+    raw = data.raw(tables.BRONZE[entity])
+    return raw.agg(*checks.raw_ranges(entity, raw, data.run_date))

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tellerlens.functions.dates import month_start
 from tellerlens.operators import history, reports, scoring, segment_reports, targeting
 from tellerlens.operators.activity import roll_up
-from tellerlens.queries.extract import RUN_DATE, Extract
+from tellerlens.queries.extract import Extract
 from tellerlens.runtime import materialize
 
 
@@ -100,14 +101,15 @@ def at_risk_customers_by_branch(spark: SparkSession, folder: str) -> DataFrame:
 
 def rfm_monthly_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Measures, scores and segments as they stood at each of the last twelve month starts."""
-    activity = Extract(spark, folder).per_transaction("customerId")
-    month_starts = [history.month_start(RUN_DATE, months_back) for months_back in range(12)]
-    return history.segment_snapshots(activity, month_starts)
+    data = Extract(spark, folder)
+    month_starts = history.past_year(data.run_date)
+    return history.segment_snapshots(data.per_transaction("customerId"), month_starts)
 
 
 def segment_migration(spark: SparkSession, folder: str) -> DataFrame:
     """How customers moved between segments in the last six months."""
-    activity = Extract(spark, folder).per_transaction("customerId")
-    earlier, later = history.month_start(RUN_DATE, 6), history.month_start(RUN_DATE)
-    snapshots = history.segment_snapshots(activity, [earlier, later])
+    data = Extract(spark, folder)
+    later = month_start(data.run_date)
+    earlier = month_start(later, -history.MIGRATION_MONTHS)
+    snapshots = history.segment_snapshots(data.per_transaction("customerId"), [earlier, later])
     return history.segment_migration(snapshots, earlier, later)

@@ -116,6 +116,13 @@ class Warehouse:
         target = self._readable(table)
         rows.select(*map(identifier, self.spark.table(target).columns)).write.insertInto(target)
 
+    def settle(self, table: str) -> None:
+        """Bring to light the rows that a killed `append` had already written.
+
+        Spark's file committer would otherwise publish them together with the next append.
+        """
+        self.append(table, self.read(table).limit(0))
+
     def _readable(self, table: str) -> str:
         """The full name to read: the outgoing table stands in if a swap stopped halfway."""
         outgoing = _OUTGOING.format(table)

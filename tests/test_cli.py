@@ -8,6 +8,7 @@ from tellerlens.cli import main
 from tellerlens.plans import csv_load, retention
 from tellerlens.queries import feeds_sql, measures_sql
 from tellerlens.queries.catalog import QUERIES
+from tellerlens.queries.extract import RUN_DATE_SETTING
 from tellerlens.sources import tables
 from tellerlens.sources.files import read_raw
 from tellerlens.sources.warehouse import Warehouse
@@ -40,6 +41,15 @@ def test_a_query_is_shown(spark, small_bank, capsys):
     assert "Champions" in capsys.readouterr().out
 
 
+def test_a_query_is_written_out_for_another_day(spark, small_bank, tmp_path):
+    output = str(tmp_path / "answer")
+    try:
+        main(["query", "customer_rfm", small_bank, "--run-date", "2024-04-11", "--output", output])
+    finally:
+        spark.conf.unset(RUN_DATE_SETTING)
+    assert spark.read.parquet(output).where("customerId = 1").first().recency_days == 12
+
+
 def test_jobs_and_analyst_queries_share_a_namespace(command, namespace, messy_bank):
     command("run", "silver", "gold", "lapse")
     command("sql", "busy", "SELECT customerId, count(*) AS frequency FROM tx_enriched GROUP BY 1")

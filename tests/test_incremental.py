@@ -10,7 +10,6 @@ from tellerlens.plans import segmentation, upserts
 from tellerlens.plans.incremental import LiveBranchSummary, LiveCustomerRfm, LiveMonthlyTrend
 from tellerlens.queries import feeds_sql, segments_sql
 from tellerlens.queries.extract import RUN_DATE, Extract
-from tellerlens.queries.feeds import NEXT_RUN_DATE
 from tellerlens.sources import tables
 from tellerlens.sources.warehouse import Warehouse
 from tests.support import assert_matches_sql, stopping
@@ -28,7 +27,7 @@ def data(spark, messy_bank):
 @pytest.mark.parametrize(
     ("live_table", "statement"),
     [
-        (partial(LiveCustomerRfm, run_date=NEXT_RUN_DATE), feeds_sql.CUSTOMER_RFM_INCREMENTAL),
+        (partial(LiveCustomerRfm, run_date=date(2024, 5, 1)), feeds_sql.CUSTOMER_RFM_INCREMENTAL),
         (LiveMonthlyTrend, feeds_sql.MONTHLY_TREND_INCREMENTAL),
     ],
     ids=["customers", "months"],

@@ -61,6 +61,16 @@ def test_loading_again_adds_only_what_is_missing(spark, warehouse):
     assert_same_rows(stored.select("file_name", "line_no", "status"), expected)
 
 
+def test_files_left_by_a_killed_load_are_not_doubled(spark, warehouse, tmp_path):
+    first, second = export(spark, ["1,,,,,,,"]), export(spark, ["2,,,,,,,", "3,,,,,,,"], "b.csv")
+    csv_load.run(warehouse, first)
+    # One task of the second load had finished when its application was killed.
+    finished_task = tmp_path / "namespace" / csv_load.LOADED / "_temporary" / "0" / "task_1"
+    written = csv_records.records(csv_records.with_defect(second)).where("line_no = 1")
+    written.write.parquet(str(finished_task))
+    assert_same_rows(csv_load.run(warehouse, second).select("accountId"), [(1,), (2,), (3,)])
+
+
 def test_lines_of_files_read_by_many_tasks_keep_their_numbers(spark, tmp_path):
     files = {name: [f"{name} {n}" if n % 7 else "" for n in range(500)] for name in ("a", "b")}
     for name, lines in files.items():

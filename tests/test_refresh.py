@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from tellerlens.plans import (
     audit,
+    campaigns,
     charts,
     clustering,
     gold,
     refresh,
     segmentation,
     silver,
+    trends,
     validation,
 )
 from tellerlens.queries import jobs_sql, measures_sql, quality_sql, records_sql, segments_sql
+from tellerlens.queries.catalog import QUERIES
 from tellerlens.queries.extract import RUN_DATE, Extract
 from tellerlens.sources import tables
 from tellerlens.sources.warehouse import Warehouse
-from tests.support import Stop, assert_matches_sql, assert_same_rows
+from tests.support import Stop, assert_matches_sql, assert_same_rows, statement_of
 
 STATEMENTS = {
     validation.CHECKS: jobs_sql.BRONZE_VALIDATION_JOB,
@@ -97,6 +100,17 @@ def test_charts_deliver_the_measures_and_change_no_table(refreshed, uninterrupte
     assert_tables_are(refreshed, uninterrupted)
 
 
+def test_campaign_and_trend_reports_equal_the_queries_of_their_names(spark, refreshed, messy_bank):
+    audits = campaigns.run(refreshed).union(trends.run(refreshed, RUN_DATE)).collect()
+    assert len(audits) == 12
+    for row in audits:
+        name, stored = row.table_name.removeprefix("report_"), refreshed.read(row.table_name)
+        if statement_of(name):
+            assert_matches_sql(stored, statement_of(name), messy_bank)
+        else:
+            assert_same_rows(stored, QUERIES[name](spark, messy_bank))
+
+
 def test_a_rerun_replaces_every_table_with_the_same_rows(refreshed, uninterrupted):
     assert refresh_and_list(refreshed, RUN_DATE) >= set(audit.EXPECTED_TABLES)
     assert_tables_are(refreshed, uninterrupted)
