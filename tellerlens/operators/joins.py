@@ -10,8 +10,9 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 _SALT = "_salt"
 _MIN_SALTS = 64
-_PROBE_FRACTION = 0.01
-_MIN_SIGHTINGS = 10
+
+# How often the probe for hot keys expects to see a key that is just hot enough to be salted.
+_SIGHTINGS = 100
 
 
 def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -53,22 +54,14 @@ def with_match_count(
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The key values, null included, that would each fill half a shuffle partition or more.
 
-    There are at most twice as many as partitions. They are estimated from the key column alone;
-    a wrong guess costs time, never rows.
+    They are estimated from a probe of the key column, whose size depends on the number of
+    partitions and not on the table. That also bounds the keys found, at about two per partition.
+    A wrong guess costs time, never rows.
     """
-    most = 2 * _shuffle_partitions(rows)
-    counts = (
-        rows.select(key)
-        .sample(_PROBE_FRACTION, seed=0)
-        .rollup(key)
-        .agg(F.grouping(key).alias("is_total"), F.count("*").alias("seen"))
-        .orderBy(F.desc("is_total"), F.desc("seen"))
-        .take(most + 1)
-    )
-    if not counts:
-        return []
-    total, *commonest = counts
-    return [row[key] for row in commonest if row.seen >= max(total.seen / most, _MIN_SIGHTINGS)]
+    probe_size = 2 * _shuffle_partitions(rows) * _SIGHTINGS
+    probe = rows.select(key).sample(probe_size / max(rows.count(), probe_size), seed=0)
+    frequent = probe.groupBy(key).count().where(F.col("count") >= _SIGHTINGS)
+    return [row[key] for row in frequent.collect()]
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: list) -> DataFrame:

@@ -5,11 +5,13 @@ import io
 import itertools
 import math
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
+from functools import cache
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from tellerlens.queries.catalog import QUERIES
 from tellerlens.sources.files import raw_path
@@ -23,6 +25,28 @@ MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
+class Answers:
+    """The results of ready-made queries on one folder. Small queries run well side by side.
+
+    A query that failed raises its error when its result is asked for.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, names: Iterable[str]):
+        def answer(name):
+            result = QUERIES[name](spark, folder)
+            return result.dtypes, result.collect()
+
+        self.folder = folder
+        with ThreadPoolExecutor(6) as pool:
+            self._results = {name: pool.submit(answer, name) for name in names}
+
+    def __getitem__(self, name: str) -> list[Row]:
+        return self._results[name].result()[1]
+
+    def columns(self, name: str) -> list[tuple[str, str]]:
+        return self._results[name].result()[0]
+
+
 class Stop(Exception):
     """Stands for whatever ends a job midway."""
 
@@ -80,12 +104,9 @@ def statement_of(query_name: str) -> str | None:
 
 def run_sql(statement: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows of a statement over a folder of tables."""
-    with duckdb.connect() as connection:
-        for table in RAW_TABLES:
-            connection.read_parquet(raw_path(folder, table)).create_view(table)
-        result = connection.sql(statement)
-        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
-        return list(zip(result.columns, types)), result.fetchall()
+    result = _tables_of(folder).sql(statement)
+    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+    return list(zip(result.columns, types)), result.fetchall()
 
 
 def assert_matches_sql(actual: DataFrame, statement: str, folder: str) -> None:
@@ -94,6 +115,14 @@ def assert_matches_sql(actual: DataFrame, statement: str, folder: str) -> None:
     assert_same_rows(actual, rows)
 
 
+@cache
+def _tables_of(folder: str):
+    connection = duckdb.connect()
+    for table in RAW_TABLES:
+        connection.read_parquet(raw_path(folder, table)).create_view(table)
+    return connection
+
+
 def _nearly(value):
     if isinstance(value, float):
         return pytest.approx(value, rel=1e-12, abs=1e-11, nan_ok=True)

@@ -12,10 +12,10 @@ from tellerlens.models import cluster_reports, clusters
 from tellerlens.models.clusters import ClusterModel
 from tellerlens.models.features import Scaling, standardize
 from tellerlens.operators.kpis import RFM
-from tellerlens.queries import jobs, modelling, segments
+from tellerlens.queries.catalog import QUERIES
 from tellerlens.queries.modelling import TYPICAL_CUSTOMERS
 from tellerlens.runtime import small_frame
-from tests.support import assert_same_rows, configured
+from tests.support import Answers, assert_same_rows, configured
 
 
 def customers(spark, points):
@@ -59,8 +59,15 @@ def planted(spark):
 
 
 @pytest.fixture(scope="module")
-def members(spark, sample_bank):
-    return jobs.clustering_job(spark, sample_bank).collect()
+def sample(spark, sample_bank):
+    """Every query fits its own model, so agreement among them also shows that fits repeat."""
+    names = [name for name in QUERIES if "cluster" in name or "kmeans" in name]
+    return Answers(spark, sample_bank, [*names, "high_value_flag", "rfm_segments"])
+
+
+@pytest.fixture(scope="module")
+def members(sample):
+    return sample["clustering_job"]
 
 
 @pytest.fixture(scope="module")
@@ -139,8 +146,8 @@ def test_a_stored_model_comes_back_unchanged(spark, warehouse, planted):
     assert ClusterModel.from_table(warehouse.read("model")) == model
 
 
-def test_members_belong_to_their_nearest_centre(spark, sample_bank, clustered):
-    centres = sorted(modelling.kmeans_centroids(spark, sample_bank).collect())
+def test_members_belong_to_their_nearest_centre(sample, clustered):
+    centres = sorted(sample["kmeans_centroids"])
     points = matrix(clustered)
     assert assert_sound_centres(points, centres) <= 0.6 * 3 * (len(points) - 1)
     nearest = squared_distances(points, matrix(centres), points).argmin(axis=1)
@@ -149,27 +156,26 @@ def test_members_belong_to_their_nearest_centre(spark, sample_bank, clustered):
         assert (row.cluster, row.cluster_label, row.is_high_value) == expected
 
 
-@pytest.mark.parametrize(
-    "query", [modelling.customer_clusters, modelling.cluster_labels, modelling.high_value_flag]
-)
-def test_customer_lists_agree_with_the_job(spark, sample_bank, members, query):
-    found = query(spark, sample_bank)
-    assert_same_rows(found, [[row[name] for name in found.columns] for row in members])
+@pytest.mark.parametrize("name", ["customer_clusters", "cluster_labels", "high_value_flag"])
+def test_customer_lists_agree_with_the_job(sample, members, name):
+    expected = [[row[column] for column, _ in sample.columns(name)] for row in members]
+    assert_same_rows(sample[name], expected)
 
 
-def test_counts_and_profiles_agree_with_the_job(spark, sample_bank, members):
+def test_counts_and_profiles_agree_with_the_job(sample, members):
     labels = Counter(row.cluster_label for row in members)
-    assert_same_rows(modelling.cluster_label_counts(spark, sample_bank), labels.items())
-    profiles = modelling.cluster_profile(spark, sample_bank)
-    for profile in profiles.collect():
+    assert_same_rows(sample["cluster_label_counts"], labels.items())
+    profiles = sample["cluster_profile"]
+    for profile in profiles:
         own = [row for row in members if row.cluster == profile.cluster]
         assert profile.customers == len(own)
         means = pytest.approx(matrix(own).mean(axis=0), abs=0.0051, nan_ok=True)
         assert matrix([profile], "avg_")[0] == means
-    short_form = profiles.select(
-        "cluster", "customers", "summary_recency_days", "summary_frequency", "avg_monetary"
-    )
-    assert_same_rows(modelling.cluster_summary(spark, sample_bank), short_form)
+    short_form = [
+        (*row[:2], row.summary_recency_days, row.summary_frequency, row.avg_monetary)
+        for row in profiles
+    ]
+    assert_same_rows(sample["cluster_summary"], short_form)
 
 
 def test_the_summary_rounds_the_rounded_mean_again(spark):
@@ -179,20 +185,20 @@ def test_the_summary_rounds_the_rounded_mean_again(spark):
     assert (summary.avg_recency_days, summary.summary_recency_days) == (1.25, 1.3)
 
 
-def test_crosstab_agrees_with_segments_and_clusters(spark, sample_bank, members):
+def test_crosstab_agrees_with_segments_and_clusters(sample, members):
     labels = {row.customerId: row.cluster_label for row in members}
-    known = segments.rfm_segments(spark, sample_bank).where("customerId IS NOT NULL").collect()
+    known = [row for row in sample["rfm_segments"] if row.customerId is not None]
     expected = []
     for cell in {(row.segment, labels.get(row.customerId)) for row in known}:
         own = [row.monetary for row in known if (row.segment, labels.get(row.customerId)) == cell]
         spend = [amount for amount in own if amount is not None]
         share = len(own) / sum(row.segment == cell[0] for row in known)
         expected.append((*cell, len(own), math.fsum(spend) if spend else None, share))
-    assert_same_rows(modelling.segment_cluster_crosstab(spark, sample_bank), expected)
+    assert_same_rows(sample["segment_cluster_crosstab"], expected)
 
 
-def test_scatter_points_agree_with_the_job(spark, sample_bank, clustered):
-    drawn = modelling.cluster_scatter_points(spark, sample_bank).collect()
+def test_scatter_points_agree_with_the_job(sample, clustered):
+    drawn = sample["cluster_scatter_points"]
     sizes = Counter(row.cluster for row in clustered)
     assert Counter(row.cluster for row in set(drawn)) == {n: min(sizes[n], 500) for n in sizes}
     assert set(drawn) <= {
@@ -213,8 +219,8 @@ def test_scatter_points_are_drawn_evenly_and_repeatably(spark):
     assert all(70 <= per_fifth[fifth] <= 130 for fifth in range(5))
 
 
-def test_cluster_counts_are_compared_by_their_true_cost(spark, sample_bank, clustered):
-    rows = sorted(modelling.cluster_count_selection(spark, sample_bank).collect())
+def test_cluster_counts_are_compared_by_their_true_cost(sample, clustered):
+    rows = sorted(sample["cluster_count_selection"])
     points = matrix(clustered)
     for k in range(2, 9):
         centres = [row for row in rows if row.k == k]
@@ -227,7 +233,7 @@ def test_cluster_counts_are_compared_by_their_true_cost(spark, sample_bank, clus
         assert k < 5 or explained >= 0.4
 
 
-def test_warm_start_follows_lloyds_algorithm(spark, sample_bank, clustered):
+def test_warm_start_follows_lloyds_algorithm(sample, clustered):
     points, centres = matrix(clustered), numpy.array(list(TYPICAL_CUSTOMERS.values()))
     iterations, moved = 0, math.inf
     while moved > 1e-4 and iterations < 20:
@@ -238,12 +244,12 @@ def test_warm_start_follows_lloyds_algorithm(spark, sample_bank, clustered):
         iterations += 1
     sizes = numpy.bincount(squared_distances(points, centres, points).argmin(axis=1), minlength=5)
     expected = [(n, *centres[n].tolist(), int(sizes[n]), iterations) for n in range(5)]
-    assert_same_rows(modelling.kmeans_warm_start(spark, sample_bank), expected)
+    assert_same_rows(sample["kmeans_warm_start"], expected)
 
 
-def test_rescoring_keeps_the_centres_and_scale_of_the_fit(spark, sample_bank, members, clustered):
-    centres = matrix(sorted(modelling.kmeans_centroids(spark, sample_bank).collect()))
-    rescored = modelling.cluster_model_rescoring(spark, sample_bank).collect()
+def test_rescoring_keeps_the_centres_and_scale_of_the_fit(sample, members, clustered):
+    centres = matrix(sorted(sample["kmeans_centroids"]))
+    rescored = sample["cluster_model_rescoring"]
     before = {row.customerId: row.cluster for row in members}
     assert {row.customerId for row in rescored} >= set(before)
     assert all(row.previous_cluster == before.get(row.customerId) for row in rescored)
