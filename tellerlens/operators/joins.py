@@ -25,7 +25,7 @@ def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the lookup rows that find no partner.")
-    unshuffled = _fits_broadcast(lookup) or (how == "inner" and _fits_broadcast(rows))
+    unshuffled = fits_broadcast(lookup) or (how == "inner" and fits_broadcast(rows))
     hot = [] if unshuffled else hot_keys(rows, key)
     joined = _salted_join(rows, lookup, key, how, hot) if hot else rows.join(lookup, key, how)
     added = [name for name in joined.columns if name not in rows.columns]
@@ -42,7 +42,7 @@ def with_match_count(
     they are broadcast instead and `rows` stay where they are; if not, `rows` are shuffled.
     """
     counts = others.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias(name))
-    if not _fits_broadcast(counts):
+    if not fits_broadcast(counts):
         in_use = rows.select(key).distinct().join(counts, key, "left").fillna(0, name)
         irregular = materialize(in_use.where(F.col(name) != 1))
         if irregular.count() <= max_keys:
@@ -51,6 +51,26 @@ def with_match_count(
     return join_skewed(rows, counts, key, "left").fillna(0, name)
 
 
+def split_by_keys(
+    rows: DataFrame, others: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS
+) -> tuple[DataFrame, DataFrame]:
+    """`rows` in two parts, without a shuffle: those that `others` may concern, and the rest.
+
+    Null equals null. If `others` has too many rows to broadcast, all of `rows` may be concerned.
+    """
+    if others.count() > max_keys:
+        return rows, rows.limit(0)
+    keys = F.broadcast(others.select(F.col(key).alias("_other_key")))
+    same = F.col(key).eqNullSafe(F.col("_other_key"))
+    return rows.join(keys, same, "left_semi"), rows.join(keys, same, "left_anti")
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """The planner's own test: the estimated size against the session's broadcast threshold."""
+    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def hot_keys(rows: DataFrame, key: str) -> list:
     """The key values, null included, that would each fill half a shuffle partition or more.
 
@@ -80,9 +100,3 @@ def _shuffle_partitions(frame: DataFrame) -> int:
     conf = frame.sparkSession.conf
     initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or conf.get("spark.sql.shuffle.partitions"))
-
-
-def _fits_broadcast(frame: DataFrame) -> bool:
-    """The planner's own test: the estimated size against the session's broadcast threshold."""
-    threshold = frame.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

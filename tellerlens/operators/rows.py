@@ -26,3 +26,8 @@ def where_present(rows: DataFrame, column: str) -> DataFrame:
     it twice to save a few rows. Passing the value through a generator holds the filter in place.
     """
     return rows.withColumn(column, F.explode(F.array(column))).where(F.isnotnull(column))
+
+
+def gathered(rows: DataFrame) -> DataFrame:
+    """A thin selection from a large table in well-filled partitions, so it makes few files."""
+    return rows.hint("rebalance")

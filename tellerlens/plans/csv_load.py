@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tellerlens.operators import csv_records
 from tellerlens.operators.csv_records import LINE_KEY
 from tellerlens.operators.joins import join_skewed
+from tellerlens.operators.rows import gathered
 from tellerlens.runtime import concurrently
 from tellerlens.sources.tables import TRANSACTION_COLUMNS
 from tellerlens.sources.warehouse import Warehouse
@@ -21,7 +22,10 @@ def run(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     over, so loading a file again adds nothing and completes a load that stopped.
     """
     checked = csv_records.with_defect(lines)
-    incoming = {LOADED: csv_records.records(checked), REJECTED: csv_records.rejects(checked)}
+    incoming = {
+        LOADED: csv_records.records(checked),
+        REJECTED: gathered(csv_records.rejects(checked)),
+    }
     files = lines.select("file_name").distinct()
 
     def append_new(table: str) -> None:

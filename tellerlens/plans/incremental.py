@@ -8,14 +8,16 @@ or those of a stream (`streaming.sinks`). Accounts are read from the stored type
 from abc import ABC, abstractmethod
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlens.functions.dates import today, utc_midnight
+from tellerlens.functions.dates import utc_date, utc_midnight
+from tellerlens.functions.money import exact_sum
 from tellerlens.operators import activity, checks, kpis, quality
 from tellerlens.operators.cleaning import clean_transactions
 from tellerlens.operators.deliveries import delivered
-from tellerlens.operators.rows import union_all
+from tellerlens.operators.joins import fits_broadcast, split_by_keys
+from tellerlens.runtime import materialize
 from tellerlens.sources.tables import BRONZE_TRANSACTIONS, NEW_TRANSACTIONS, SILVER_ACCOUNTS
 from tellerlens.sources.warehouse import Warehouse
 
@@ -27,10 +29,11 @@ class LiveTable(ABC):
     """A stored aggregate that takes each batch of one feed exactly once.
 
     The number of the last batch is a property of the table, so it changes together with the rows.
-    `source` names the raw table whose columns the feed must have.
+    The table has one row per `key`, and `source` names the raw table whose columns the feed has.
     """
 
     table: str
+    key: str
     source = BRONZE_TRANSACTIONS
 
     def __init__(self, warehouse: Warehouse):
@@ -53,9 +56,8 @@ class LiveTable(ABC):
         """Merge typed transactions, unless this or a later `batch` of the feed is already in."""
         last = self._last_batch(feed)
         if last is None or batch > last:
-            parts = [self._stored()] if self.warehouse.exists(self.table) else []
-            merged = self._merged(union_all([*parts, self._contribution(transactions)]))
-            self.warehouse.replace(self.table, merged, {_FEED: feed, _LAST_BATCH: str(batch)})
+            progress = {_FEED: feed, _LAST_BATCH: str(batch)}
+            self.warehouse.replace(self.table, self._after(transactions), progress)
         self.publish()
 
     def catch_up(self, deliveries: DataFrame, through: date) -> None:
@@ -72,18 +74,31 @@ class LiveTable(ABC):
         """Rebuild whatever is derived from the table. It also runs for a batch that comes again."""
 
     @abstractmethod
-    def _contribution(self, transactions: DataFrame) -> DataFrame:
-        """What a batch adds, in rows that `_merged` takes."""
+    def _summary(self, transactions: DataFrame) -> DataFrame:
+        """The table as it would be for these transactions alone."""
 
     @abstractmethod
     def _merged(self, rows: DataFrame) -> DataFrame:
-        """The new table from its stored rows and contributions."""
+        """One row per key from rows of several such tables."""
 
     def _opening(self, history: DataFrame) -> DataFrame:
-        return self._merged(self._contribution(history))
-
-    def _stored(self) -> DataFrame:
-        return self.warehouse.read(self.table)
+        return self._summary(history)
+
+    def _carried_over(self, rows: DataFrame) -> DataFrame:
+        """The new form of stored rows to which a batch adds nothing."""
+        return rows
+
+    def _after(self, transactions: DataFrame) -> DataFrame:
+        """The table after a batch. Of a large table, only the rows it touches are shuffled."""
+        added = self._summary(transactions)
+        if not self.warehouse.exists(self.table):
+            return added
+        stored = self.warehouse.read(self.table)
+        if fits_broadcast(stored):
+            return self._merged(stored.unionByName(added))
+        added = materialize(added)
+        touched, untouched = split_by_keys(stored, added, self.key)
+        return self._merged(touched.unionByName(added)).unionByName(self._carried_over(untouched))
 
     def _accounts(self) -> DataFrame:
         return self.warehouse.read(SILVER_ACCOUNTS)
@@ -108,51 +123,57 @@ class LiveCustomerRfm(LiveTable):
     """
 
     table = "live_customer_rfm"
+    key = "customerId"
 
     def __init__(self, warehouse: Warehouse, run_date: date | None = None):
         super().__init__(warehouse)
         self.run_date = run_date
 
-    def _contribution(self, transactions: DataFrame) -> DataFrame:
-        return activity.per_account(transactions, self._accounts())
-
-    def _stored(self) -> DataFrame:
-        as_activity = {"frequency": "transactions", "monetary": "total_amount"}
-        return super()._stored().withColumnsRenamed(as_activity)
+    def _summary(self, transactions: DataFrame) -> DataFrame:
+        by_account = activity.per_account(transactions, self._accounts())
+        return self._measures(activity.roll_up(by_account, self.key))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return activity.roll_up(rows, "customerId").select(
-            "customerId", *kpis.rfm_columns(self.run_date or today()), "last_txn_time", "amounts"
-        )
+        return self._measures(activity.roll_up(self._as_activity(rows), self.key))
+
+    def _carried_over(self, rows: DataFrame) -> DataFrame:
+        return self._measures(self._as_activity(rows))
+
+    def _measures(self, totals: DataFrame) -> DataFrame:
+        # Spark fixes the current time once per write, so all rows agree even across midnight.
+        as_of = self.run_date or utc_date(F.current_timestamp())
+        return totals.select(self.key, *kpis.rfm_columns(as_of), "last_txn_time", "amounts")
+
+    @staticmethod
+    def _as_activity(rows: DataFrame) -> DataFrame:
+        return rows.withColumnsRenamed({"frequency": "transactions", "monetary": "total_amount"})
 
 
 class LiveMonthlyTrend(LiveTable):
     """The monthly trend, with the `added_transactions` that each month gained since the load."""
 
     table = "live_monthly_trend"
+    key = "month"
 
-    def _contribution(self, transactions: DataFrame) -> DataFrame:
-        return activity.matched(transactions, self._accounts()).select(
-            utc_midnight("month").alias("month"),
-            *activity.MEASURES,
-            F.col("transactions").alias("added_transactions"),
-        )
+    def _summary(self, transactions: DataFrame) -> DataFrame:
+        as_stored = {"month": utc_midnight("month"), "added_transactions": F.col("transactions")}
+        return self._merged(activity.matched(transactions, self._accounts()).withColumns(as_stored))
 
     def _opening(self, history: DataFrame) -> DataFrame:
-        return super()._opening(history).withColumn("added_transactions", F.expr("0L"))
+        return self._summary(history).withColumn("added_transactions", F.expr("0L"))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("month")
-            .agg(*activity.combined(), F.sum("added_transactions").alias("added_transactions"))
-            .select(
-                "month",
-                "transactions",
-                "total_amount",
-                activity.mean_amount().alias("avg_amount"),
-                "added_transactions",
-                "amounts",
-            )
+        totals = rows.groupBy(self.key).agg(
+            exact_sum("total_amount").alias("total_amount"),
+            *_sums("transactions", "amounts", "added_transactions"),
+        )
+        return totals.select(
+            self.key,
+            "transactions",
+            "total_amount",
+            activity.mean_amount().alias("avg_amount"),
+            "added_transactions",
+            "amounts",
         )
 
 
@@ -165,53 +186,54 @@ class LiveBranchSummary(LiveTable):
     """
 
     table = "live_account_totals"
+    key = "accountId"
     summary = "live_branch_summary"
 
     def read(self) -> DataFrame:
         return self.warehouse.read(self.summary)
 
     def publish(self) -> None:
-        matched = activity.with_accounts(self._stored(), self._accounts())
+        matched = activity.with_accounts(self.warehouse.read(self.table), self._accounts())
         self.warehouse.replace(self.summary, kpis.branch_summary(matched))
 
-    def _contribution(self, transactions: DataFrame) -> DataFrame:
-        return activity.of(transactions)
+    def _summary(self, transactions: DataFrame) -> DataFrame:
+        return activity.account_totals(transactions)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return activity.roll_up(rows, "accountId")
+        return activity.roll_up(rows, self.key)
 
 
 class LiveDeliveryChecks(LiveTable):
     """The transaction checks (rows, nulls, orphans and ranges) for each `delivery_date`."""
 
     table = "live_delivery_checks"
+    key = "delivery_date"
     source = NEW_TRANSACTIONS
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        typed = clean_transactions(raw, keep=["delivery_date"])
-        return typed.select("delivery_date", "accountId", "amount", "txn_time")
-
-    def _contribution(self, transactions: DataFrame) -> DataFrame:
-        first_day, last_day, lowest, highest = checks.typed_ranges("transactions")
-        return (
-            quality.with_orphan_flag(transactions, "accountId", self._accounts(), "is_orphan")
-            .groupBy("delivery_date")
-            .agg(
+        typed = clean_transactions(raw, keep=[self.key])
+        return typed.select(self.key, "accountId", "amount", "txn_time")
+
+    def _summary(self, transactions: DataFrame) -> DataFrame:
+        flagged = quality.with_orphan_flag(transactions, "accountId", self._accounts(), "is_orphan")
+        return self._merged(
+            flagged.groupBy(self.key).agg(
                 F.count("*").alias("row_count"),
-                *checks.typed_nulls("transactions"),
                 F.count_if("is_orphan").alias("orphan_rows"),
-                lowest,
-                highest,
-                first_day,
-                last_day,
+                *checks.typed_nulls("transactions"),
+                *checks.typed_ranges("transactions"),
             )
         )
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        merge_by_prefix = {"min": F.min, "max": F.max}
-        return rows.groupBy("delivery_date").agg(
-            *(
-                merge_by_prefix.get(name.split("_")[0], F.sum)(name).alias(name)
-                for name in rows.drop("delivery_date").columns
-            )
+        return rows.groupBy(self.key).agg(
+            *_sums("row_count", "null_accountId", "null_amount", "null_txn_time", "orphan_rows"),
+            F.min("min_amount").alias("min_amount"),
+            F.max("max_amount").alias("max_amount"),
+            F.min("min_txn_date").alias("min_txn_date"),
+            F.max("max_txn_date").alias("max_txn_date"),
         )
+
+
+def _sums(*columns: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in columns]

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tellerlens.operators.checks import split_by_defect
+from tellerlens.operators.rows import gathered
 from tellerlens.sources.tables import BRONZE_ACCOUNTS, BRONZE_TRANSACTIONS
 from tellerlens.sources.warehouse import Warehouse
 
@@ -14,5 +15,5 @@ def run(warehouse: Warehouse) -> DataFrame:
     """Store the sound rows typed, and the others raw with their flags; return the latter."""
     raw, accounts = warehouse.read(BRONZE_TRANSACTIONS), warehouse.read(BRONZE_ACCOUNTS)
     accepted, quarantined = split_by_defect(raw, accounts)
-    warehouse.replace_all({ACCEPTED: accepted, QUARANTINED: quarantined})
+    warehouse.replace_all({ACCEPTED: accepted, QUARANTINED: gathered(quarantined)})
     return warehouse.read(QUARANTINED)

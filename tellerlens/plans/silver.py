@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tellerlens.operators import checks
 from tellerlens.operators.cleaning import clean_accounts, clean_customers, clean_transactions
 from tellerlens.operators.quality import count_as, metric_report
+from tellerlens.operators.rows import gathered
 from tellerlens.sources.tables import BRONZE, SILVER
 from tellerlens.sources.warehouse import Warehouse
 
@@ -51,7 +52,7 @@ def check(warehouse: Warehouse) -> DataFrame:
     """List the stored orphan rows, and report them with both layers' counts, nulls and ranges."""
     silver = warehouse.read_all(SILVER)
     warehouse.replace_all(
-        {table: checks.orphan_rows(silver, entity) for entity, table in ORPHANS.items()}
+        {ORPHANS[entity]: gathered(checks.orphan_rows(silver, entity)) for entity in ORPHANS}
     )
 
     profiles = []

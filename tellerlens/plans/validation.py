@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tellerlens.operators import checks
 from tellerlens.operators.quality import count_as, metric_report
+from tellerlens.operators.rows import gathered
 from tellerlens.sources.tables import BRONZE
 from tellerlens.sources.warehouse import Warehouse
 
@@ -18,7 +19,7 @@ ORPHANS = {entity: f"report_bronze_orphan_{entity}" for entity in checks.PARENTS
 def run(warehouse: Warehouse, run_date: date) -> DataFrame:
     """List repeated ids and orphan rows, and report them with row counts, nulls and ranges."""
     bronze = warehouse.read_all(BRONZE)
-    orphans = {table: checks.orphan_rows(bronze, entity) for entity, table in ORPHANS.items()}
+    orphans = {ORPHANS[entity]: gathered(checks.orphan_rows(bronze, entity)) for entity in ORPHANS}
     warehouse.replace_all({REPEATED_IDS: checks.repeated_ids(bronze), **orphans})
 
     profiles = []

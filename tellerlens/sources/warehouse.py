@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,7 +35,7 @@ class Warehouse:
         self._on_stored = on_stored
 
     @classmethod
-    def create(cls, spark: SparkSession, namespace: str, location: str | None = None):
+    def create(cls, spark: SparkSession, namespace: str, location: str | None = None) -> Self:
         """Open a namespace, making it first if the catalog lacks it."""
         warehouse = cls(spark, namespace)
         place = f" LOCATION {string_literal(location)}" if location else ""

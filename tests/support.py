@@ -104,9 +104,10 @@ def statement_of(query_name: str) -> str | None:
 
 def run_sql(statement: str, folder: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows of a statement over a folder of tables."""
-    result = _tables_of(folder).sql(statement)
-    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
-    return list(zip(result.columns, types)), result.fetchall()
+    with _tables_of(folder).cursor() as cursor:
+        result = cursor.sql(statement)
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, types)), result.fetchall()
 
 
 def assert_matches_sql(actual: DataFrame, statement: str, folder: str) -> None:

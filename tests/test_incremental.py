@@ -1,18 +1,19 @@
 """Tables kept current from deliveries end up the same under any batching, replay or stop."""
 
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
+from tellerlens.functions.dates import today
 from tellerlens.plans import segmentation, upserts
 from tellerlens.plans.incremental import LiveBranchSummary, LiveCustomerRfm, LiveMonthlyTrend
 from tellerlens.queries import feeds_sql, segments_sql
 from tellerlens.queries.extract import RUN_DATE, Extract
 from tellerlens.sources import tables
 from tellerlens.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, stopping
+from tests.support import NO_BROADCASTS, assert_matches_sql, configured, stopping
 
 
 def april(day):
@@ -65,6 +66,18 @@ def test_a_table_refuses_a_second_feed(data):
         live.add(data.transactions, "second", 1)
 
 
+def test_recency_moves_on_for_customers_whom_a_batch_does_not_touch(spark, small_bank):
+    data = Extract(spark, small_bank)
+    warehouse = data.silver_warehouse("accounts")
+    LiveCustomerRfm(warehouse, RUN_DATE).load(data.transactions)
+    started = today()
+    with configured(spark, NO_BROADCASTS):
+        LiveCustomerRfm(warehouse).add(data.transactions.where("accountId = 103"), "feed", 0)
+    rows = warehouse.read(LiveCustomerRfm.table).collect()
+    (as_of,) = {row.last_txn_time.date() + timedelta(row.recency_days) for row in rows}
+    assert started <= as_of <= today()
+
+
 def test_live_measures_can_be_segmented(data):
     live = LiveCustomerRfm(data.silver_warehouse("accounts"), RUN_DATE)
     live.load(data.transactions)

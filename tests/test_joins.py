@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellerlens.operators import activity
-from tellerlens.operators.joins import hot_keys, join_skewed, with_match_count
+from tellerlens.operators.joins import hot_keys, join_skewed, split_by_keys, with_match_count
 from tests.support import MANY_PARTITIONS, NO_BROADCASTS, assert_same_rows, configured, plan_of
 
 ROWS = 30_000
@@ -66,6 +66,16 @@ def test_match_counts_broadcast_only_few_keys(rows, lookup, max_keys, broadcast)
     assert_same_rows(counted, expected.select(*rows.columns, "count"))
 
 
+@pytest.mark.parametrize(
+    ("max_keys", "concerned"), [(1_000, "key IS NULL OR key < 900"), (10, "true")]
+)
+def test_rows_are_split_by_few_keys_only(rows, lookup, max_keys, concerned):
+    touched, untouched = split_by_keys(rows, lookup, "key", max_keys)
+    assert "hashpartitioning" not in plan_of(touched.union(untouched))
+    assert_same_rows(touched, rows.where(concerned))
+    assert_same_rows(untouched, rows.where(f"NOT ({concerned})"))
+
+
 @pytest.mark.parametrize(
     "build", [activity.per_account, activity.matched, activity.per_transaction]
 )
