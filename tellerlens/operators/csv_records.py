@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlens.operators.ranking import POSITION, with_position
+from tellerlens.operators.rows import computed_once
 from tellerlens.sources.tables import TRANSACTION_COLUMNS
 
 LINE_KEY = ("file_name", "line_no")
@@ -18,7 +19,7 @@ _HEADER = ",".join(TRANSACTION_COLUMNS)
 # linear and off the stack for lines of any length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _ALL_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{{len(TRANSACTION_COLUMNS) - 1}}}\z"
-_ACCOUNT_ID = r'\A("?)(-?\d++|)\1,'
+_ACCOUNT_ID = r"\A-?\d++\z"
 
 
 def numbered_lines(text: DataFrame) -> DataFrame:
@@ -29,36 +30,43 @@ def numbered_lines(text: DataFrame) -> DataFrame:
 
 
 def with_defect(lines: DataFrame) -> DataFrame:
-    """The lines that should hold a record, with the `defect` that keeps one from loading, or null.
+    """The lines that should hold a record, with their `fields` and their `defect`, if any.
 
     Empty lines and headers are skipped wherever they stand.
     """
     line = F.col("raw_line")
-    digits = F.regexp_extract(line, _ACCOUNT_ID, 2)
-    has_account_id = line.rlike(_ACCOUNT_ID) & (
-        (digits == "") | F.isnotnull(digits.try_cast("bigint"))
+    split = lines.where(~line.isin("", _HEADER)).withColumn("fields", _fields(line))
+    account = F.get("fields", 0)
+    is_account_id = account.rlike(_ACCOUNT_ID) & F.isnotnull(account.try_cast("bigint"))
+    defect = F.when(F.size("fields") != len(TRANSACTION_COLUMNS), "malformed fields").when(
+        (account != "") & ~is_account_id, "unreadable accountId"
     )
-    defect = F.when(~line.rlike(_ALL_FIELDS), "malformed fields").when(
-        ~has_account_id, "unreadable accountId"
-    )
-    return lines.where(~line.isin("", _HEADER)).withColumn("defect", defect)
+    return computed_once(split, "fields").withColumn("defect", defect)
 
 
 def records(checked_lines: DataFrame) -> DataFrame:
     """The sound lines as raw transactions, with their file and line. Empty fields are null."""
-    fields = F.regexp_extract_all(F.concat("raw_line", F.lit(",")), F.lit(f"({_FIELD}),"))
     columns = (
-        _unquoted(F.get("fields", number)).cast(kind).alias(name)
+        f"CAST(nullif(fields[{number}], '') AS {kind}) AS {name}"
         for number, (name, kind) in enumerate(TRANSACTION_COLUMNS.items())
     )
-    sound = checked_lines.where(F.isnull("defect"))
-    return sound.withColumn("fields", fields).select(*LINE_KEY, *columns)
+    return checked_lines.where(F.isnull("defect")).selectExpr(*LINE_KEY, *columns)
 
 
 def rejects(checked_lines: DataFrame) -> DataFrame:
     return checked_lines.where(F.isnotnull("defect")).select(*LINE_KEY, "raw_line", "defect")
 
 
+def _fields(line: Column) -> Column:
+    """The unquoted fields of a line. One with quotes has none unless it is a well-formed record."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(line.rlike(_ALL_FIELDS), F.transform(as_written, _unquoted))
+        .otherwise(F.array())
+    )
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.nullif(F.when(field.startswith('"'), inner).otherwise(field), F.lit(""))
+    return F.when(field.startswith('"'), inner).otherwise(field)

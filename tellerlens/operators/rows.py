@@ -19,13 +19,18 @@ def by_table(frames: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def where_present(rows: DataFrame, column: str) -> DataFrame:
-    """The rows in which a costly column, such as a parsed time, is not null.
+def computed_once(rows: DataFrame, column: str) -> DataFrame:
+    """The same rows, but later filters on a costly column, such as a parsed time, reuse its value.
 
-    Catalyst would push a plain filter below the projection that computes the column, and so compute
-    it twice to save a few rows. Passing the value through a generator holds the filter in place.
+    Catalyst would push them below the projection that computes the column, and so compute it again
+    for each, to save a few rows. Passing the value through a generator holds them in place.
     """
-    return rows.withColumn(column, F.explode(F.array(column))).where(F.isnotnull(column))
+    return rows.withColumn(column, F.explode(F.array(column)))
+
+
+def where_present(rows: DataFrame, column: str) -> DataFrame:
+    """The rows in which a costly column is not null."""
+    return computed_once(rows, column).where(F.isnotnull(column))
 
 
 def gathered(rows: DataFrame) -> DataFrame:

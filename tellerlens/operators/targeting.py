@@ -12,6 +12,7 @@ from tellerlens.operators.activity import combined, mean_amount, roll_up
 from tellerlens.operators.joins import join_skewed
 from tellerlens.operators.kpis import RFM
 from tellerlens.operators.ranking import POSITION, by_amount, top_within, with_position
+from tellerlens.operators.rows import computed_once
 from tellerlens.operators.scoring import AT_RISK
 
 # Customer attributes that segments are broken down by, as SQL over the typed customers.
@@ -96,9 +97,9 @@ def top_merchants(activity: DataFrame, segments: DataFrame, size: int = 10) -> D
 
 def call_lists(accounts: DataFrame, segments: DataFrame, segment: str = AT_RISK) -> DataFrame:
     """For every branch, all customers of a segment with an account there, by value."""
-    members = segments.where(F.col("segment") == segment).select("customerId", *RFM)
+    members = computed_once(segments, "segment").where(F.col("segment") == segment)
     held_at = accounts.selectExpr("cust_id AS customerId", "branchNumber")
-    contacts = join_skewed(held_at, members, "customerId").distinct()
+    contacts = join_skewed(held_at, members.select("customerId", *RFM), "customerId").distinct()
     return with_position(contacts, by_amount("monetary", "customerId"), ["branchNumber"]).select(
         "branchNumber", POSITION, "customerId", *RFM
     )

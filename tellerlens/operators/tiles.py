@@ -44,12 +44,10 @@ def with_tiles(
     if tiles < 2:
         raise ValueError("There must be at least two tiles.")
     group = F.col(within) if within else F.lit(0)
-    entries = {
-        name: F.struct(value.cast("double").alias("value"), F.col(key).alias("key"))
-        for name, value in measures.items()
-    }
-    series = rows.select(
-        group.alias("group"), F.posexplode(F.array(*entries.values())).alias("measure", "entry")
+    valued = rows.withColumns({name: value.cast("double") for name, value in measures.items()})
+    entries = (F.struct(F.col(name).alias("value"), F.col(key).alias("key")) for name in measures)
+    series = valued.select(
+        group.alias("group"), F.posexplode(F.array(*entries)).alias("measure", "entry")
     )
 
     starts = [defaultdict(list) for _ in measures]
@@ -60,10 +58,20 @@ def with_tiles(
     def tile(name: str, by_group: Mapping) -> Column:
         pairs = ((F.lit(value), F.array(*found)) for value, found in by_group.items())
         own_starts = F.create_map(*chain(*pairs)).cast(lookup_type)[group]
-        passed = F.filter(own_starts, lambda start: start <= F.col(name))
-        return F.coalesce(F.array_size(passed), F.lit(0)) + 1
+        reached = F.filter(own_starts, lambda start: _reaches(F.col(name), F.col(key), start))
+        return F.coalesce(F.array_size(reached), F.lit(0)) + 1
 
-    return rows.withColumns(entries).withColumns(dict(zip(measures, map(tile, measures, starts))))
+    return valued.withColumns(dict(zip(measures, map(tile, measures, starts))))
+
+
+def _reaches(value: Column, key: Column, start: Column) -> Column:
+    """Whether a row sorts at or after an entry, nulls first.
+
+    Comparing structs would say the same, at several times the cost per row.
+    """
+    wins_tie = F.coalesce(key >= start["key"], F.isnull(start["key"]))
+    is_higher = F.coalesce(value > start["value"], F.isnull(start["value"]))
+    return F.when(value.eqNullSafe(start["value"]), wins_tie).otherwise(is_higher)
 
 
 def _tile_starts(series: DataFrame, tiles: int, max_sorted: int) -> list[Row]:
