@@ -128,8 +128,8 @@ def _catch_up(warehouse: Warehouse, options: Options) -> DataFrame:
     """Add the transactions delivered before the run date to a live table."""
     run_date = options.run_date or today()
     live = LIVE_TABLES[options.table](warehouse, run_date)
-    if not warehouse.exists(live.table) and live.source == tables.BRONZE_TRANSACTIONS:
-        live.load(warehouse.read(tables.SILVER_TRANSACTIONS))
+    if options.reload or not warehouse.exists(live.table):
+        live.reload()
     live.catch_up(warehouse.read(tables.NEW_TRANSACTIONS), through=run_date - timedelta(days=1))
     return live.read()
 
@@ -142,6 +142,8 @@ def _stream(warehouse: Warehouse, options: Options) -> DataFrame:
         sinks.append_typed(raw, warehouse, options.checkpoint, options.interval).awaitTermination()
         return warehouse.read(sinks.LIVE_TRANSACTIONS)
     live = LIVE_TABLES[options.table](warehouse, options.run_date)
+    if options.reload:
+        live.reload()
     raw = landing.read_landing(spark, folder, live.source, batch_size)
     sinks.keep_current(raw, live, options.checkpoint, options.interval).awaitTermination()
     return live.read()
@@ -191,4 +193,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--checkpoint", required=True, help="this stream's own shared folder")
     stream.add_argument("--interval", help="such as '5 minutes'; default: stop when caught up")
     stream.add_argument("--files-per-batch", type=int)
+
+    for command in (catch_up, stream):
+        command.add_argument(
+            "--reload", action="store_true", help="restart an aggregate from silver_transactions"
+        )
     return parser

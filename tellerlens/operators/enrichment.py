@@ -29,7 +29,7 @@ def account_attributes(accounts: DataFrame, *attributes: str) -> DataFrame:
 def enrich(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Transactions with their owner, branch and account type. Those without an account vanish."""
     lookup = account_attributes(accounts, "customerId", "branchNumber", "accountType")
-    return join_skewed(transactions, lookup, "accountId").select(
+    return join_skewed(transactions, lookup, "accountId", both_sides=True).select(
         *lookup.columns,
         "amount",
         "txn_time",
@@ -43,7 +43,7 @@ def enrich(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
 def with_customer(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """All transactions with `customerId` added, which is null for those without an account."""
     owners = account_attributes(accounts, "customerId")
-    return join_skewed(transactions, owners, "accountId", "left")
+    return join_skewed(transactions, owners, "accountId", "left", both_sides=True)
 
 
 def owned(accounts: DataFrame) -> DataFrame:
@@ -54,5 +54,6 @@ def owned(accounts: DataFrame) -> DataFrame:
 def model_features(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Customer, time and amount of the transactions that have the first two."""
     owners = account_attributes(owned(accounts), "customerId")
-    timed = where_present(join_skewed(transactions, owners, "accountId"), "txn_time")
+    matched = join_skewed(transactions, owners, "accountId", both_sides=True)
+    timed = where_present(matched, "txn_time")
     return timed.selectExpr("customerId", "txn_time AS txn_ts", "amount")

@@ -1,6 +1,6 @@
 """Equi-joins that stay balanced when a few keys hold much of one side."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlens.runtime import materialize
@@ -15,19 +15,26 @@ _MIN_SALTS = 64
 _SIGHTINGS = 100
 
 
-def join_skewed(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", both_sides: bool = False
+) -> DataFrame:
     """`rows.join(lookup, key, how)`, with the columns of `rows` first and in their order.
 
     If Spark will broadcast a side, nothing is shuffled and skew does no harm. Otherwise the rows
-    of each hot key are dealt over many tasks, and each of those gets the key's lookup rows. The
-    salt is the number of the input partition: unlike a random salt it is the same when a lost task
-    runs again, and unlike a hash of the row it also splits a mass of identical rows.
+    of each hot key are dealt over many tasks, and each of those gets the key's lookup rows. With
+    `both_sides`, keys that are hot in `lookup` get the same treatment the other way round.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"A {how} join would repeat the lookup rows that find no partner.")
-    unshuffled = fits_broadcast(lookup) or (how == "inner" and fits_broadcast(rows))
-    hot = [] if unshuffled else hot_keys(rows, key)
-    joined = _salted_join(rows, lookup, key, how, hot) if hot else rows.join(lookup, key, how)
+    if how not in ("inner", "left") and (both_sides or how not in ("left_semi", "left_anti")):
+        raise ValueError(f"Salting would repeat rows of a {how} join.")
+    hot, repeated = set(), set()
+    if not (fits_broadcast(lookup) or (how == "inner" and fits_broadcast(rows))):
+        hot = hot_keys(rows, key)
+        if both_sides:
+            repeated = hot_keys(lookup, key) - hot - {None}
+    if hot or repeated:
+        joined = _salted_join(rows, lookup, key, how, hot, repeated)
+    else:
+        joined = rows.join(lookup, key, how)
     added = [name for name in joined.columns if name not in rows.columns]
     return joined.select(*rows.columns, *added)
 
@@ -71,7 +78,7 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
+def hot_keys(rows: DataFrame, key: str) -> set:
     """The key values, null included, that would each fill half a shuffle partition or more.
 
     They are estimated from a probe of the key column, whose size depends on the number of
@@ -81,19 +88,39 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     probe_size = 2 * _shuffle_partitions(rows) * _SIGHTINGS
     probe = rows.select(key).sample(probe_size / max(rows.count(), probe_size), seed=0)
     frequent = probe.groupBy(key).count().where(F.col("count") >= _SIGHTINGS)
-    return [row[key] for row in frequent.collect()]
+    return {row[key] for row in frequent.collect()}
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: list) -> DataFrame:
-    salts = max(_shuffle_partitions(rows), _MIN_SALTS)
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    salt = F.when(is_hot | F.isnull(key), F.pmod(F.spark_partition_id(), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn(_SALT, salt)
-        .join(lookup.withColumn(_SALT, every_salt), [key, _SALT], how)
-        .drop(_SALT)
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: set, repeated: set
+) -> DataFrame:
+    partners = _salted(lookup, key, dealt=repeated, copied=hot - {None})
+    joined = _salted(rows, key, dealt=hot, copied=repeated).join(
+        partners.withColumn("_matched", F.lit(True)), [key, _SALT], how
     )
+    if repeated:
+        # A row of a repeated key has partners, so its copies that met none are not unmatched rows.
+        joined = joined.where(F.col("_matched") | ~_is_among(key, repeated))
+    return joined.drop(_SALT, "_matched")
+
+
+def _salted(rows: DataFrame, key: str, dealt: set, copied: set) -> DataFrame:
+    """Add a salt: one of many for the `dealt` keys, each of them for the `copied` keys, else 0.
+
+    Rows are dealt by the number of their input partition. Unlike a random salt it is the same when
+    a lost task runs again, and unlike a hash of the row it also splits a mass of identical rows.
+    """
+    salts = max(_shuffle_partitions(rows), _MIN_SALTS)
+    own = F.pmod(F.spark_partition_id(), F.lit(salts)) if dealt else F.lit(0)
+    salted = rows.withColumn(_SALT, F.when(_is_among(key, dealt), own).otherwise(0))
+    if not copied:
+        return salted
+    last = F.when(_is_among(key, copied), salts - 1).otherwise(F.col(_SALT))
+    return salted.withColumn(_SALT, F.explode(F.sequence(_SALT, last)))
+
+
+def _is_among(key: str, values: set) -> Column:
+    return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin(values - {None}))
 
 
 def _shuffle_partitions(frame: DataFrame) -> int:

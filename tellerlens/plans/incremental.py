@@ -17,8 +17,8 @@ from tellerlens.operators import activity, checks, kpis, quality
 from tellerlens.operators.cleaning import clean_transactions
 from tellerlens.operators.deliveries import delivered
 from tellerlens.operators.joins import fits_broadcast, split_by_keys
-from tellerlens.runtime import materialize
-from tellerlens.sources.tables import BRONZE_TRANSACTIONS, NEW_TRANSACTIONS, SILVER_ACCOUNTS
+from tellerlens.runtime import materialize, small_frame
+from tellerlens.sources import tables
 from tellerlens.sources.warehouse import Warehouse
 
 _FEED = "tellerlens.feed"
@@ -34,7 +34,7 @@ class LiveTable(ABC):
 
     table: str
     key: str
-    source = BRONZE_TRANSACTIONS
+    source = tables.BRONZE_TRANSACTIONS
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
@@ -52,6 +52,10 @@ class LiveTable(ABC):
         self.warehouse.replace(self.table, self._opening(history))
         self.publish()
 
+    def reload(self) -> None:
+        """Start afresh from the stored typed transactions."""
+        self.load(self.warehouse.read(tables.SILVER_TRANSACTIONS))
+
     def add(self, transactions: DataFrame, feed: str, batch: int) -> None:
         """Merge typed transactions, unless this or a later `batch` of the feed is already in."""
         last = self._last_batch(feed)
@@ -101,7 +105,7 @@ class LiveTable(ABC):
         return self._merged(touched.unionByName(added)).unionByName(self._carried_over(untouched))
 
     def _accounts(self) -> DataFrame:
-        return self.warehouse.read(SILVER_ACCOUNTS)
+        return self.warehouse.read(tables.SILVER_ACCOUNTS)
 
     def _last_batch(self, feed: str) -> int | None:
         properties = self.warehouse.properties(self.table)
@@ -110,7 +114,7 @@ class LiveTable(ABC):
         if properties[_FEED] != feed:
             raise ValueError(
                 f"{self.table} is fed by {properties[_FEED]}, and {feed} could bring the same"
-                " transactions again. Load the table afresh to change its feed."
+                " transactions again. Reload the table to change its feed."
             )
         return int(properties[_LAST_BATCH])
 
@@ -208,7 +212,12 @@ class LiveDeliveryChecks(LiveTable):
 
     table = "live_delivery_checks"
     key = "delivery_date"
-    source = NEW_TRANSACTIONS
+    source = tables.NEW_TRANSACTIONS
+
+    def reload(self) -> None:
+        """Start afresh from nothing, since the stored history has no delivery dates."""
+        nothing = small_frame(self.warehouse.spark, [], tables.raw_schema(self.source))
+        self.load(self.prepare(nothing))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         typed = clean_transactions(raw, keep=[self.key])

@@ -71,7 +71,7 @@ def test_deliveries_are_taken_up(command, namespace, messy_bank):
     assert_matches_sql(checks, feeds_sql.STREAM_QUALITY_MONITOR, messy_bank)
 
 
-def test_arriving_files_are_streamed(spark, command, namespace, messy_bank, tmp_path):
+def test_a_streamed_table_can_change_feed(spark, command, namespace, messy_bank, tmp_path):
     folder = tmp_path / "landing"
     read_raw(spark, messy_bank, tables.BRONZE_TRANSACTIONS).write.parquet(str(folder))
     command("run", "silver")
@@ -81,6 +81,12 @@ def test_arriving_files_are_streamed(spark, command, namespace, messy_bank, tmp_
     assert_matches_sql(typed, feeds_sql.STREAM_SILVER_TRANSACTIONS, messy_bank)
     assert_matches_sql(customers.drop("amounts"), feeds_sql.STREAM_CUSTOMER_RFM, messy_bank)
 
+    with pytest.raises(ValueError, match="Reload"):
+        command("catch-up", "customers", run_date="2024-05-01")
+    command("catch-up", "customers", "--reload", run_date="2024-05-01")
+    reloaded = namespace.read("live_customer_rfm").drop("amounts", "last_txn_time")
+    assert_matches_sql(reloaded, feeds_sql.CUSTOMER_RFM_INCREMENTAL, messy_bank)
+
 
 def test_csv_files_are_loaded(command, namespace, tmp_path):
     # Both lines are made up; the second is cut short on purpose.

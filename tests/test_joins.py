@@ -31,9 +31,14 @@ def lookup(spark):
     return spark.range(921).selectExpr("IF(id < 920, id % 900, NULL) AS key", "id AS detail")
 
 
+def fullest_task(joined):
+    placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    return max(Counter(row.task for row in placed).values())
+
+
 def test_hot_keys_include_null(rows):
-    assert set(hot_keys(rows, "key")) == {7, None}
-    assert hot_keys(rows.limit(0), "key") == []
+    assert hot_keys(rows, "key") == {7, None}
+    assert hot_keys(rows.limit(0), "key") == set()
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -44,18 +49,32 @@ def test_salted_join_equals_the_plain_join(rows, lookup, how):
 
 
 def test_no_task_gets_the_hot_third(rows, lookup):
-    def fullest_task(joined):
-        placed = joined.withColumn("task", F.spark_partition_id()).collect()
-        return max(Counter(row.task for row in placed).values())
-
     unique = lookup.dropDuplicates(["key"])
     assert fullest_task(rows.join(unique, "key", "left")) > ROWS / 3
     assert fullest_task(join_skewed(rows, unique, "key", "left")) < ROWS / 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_key_that_is_hot_in_the_lookup_is_split_too(spark, rows, how):
+    few = spark.range(1_200).selectExpr("IF(id < 1100, id, NULL) AS key", "id AS detail")
+    joined = join_skewed(few, rows, "key", how, both_sides=True)
+    assert_same_rows(joined, few.join(rows, "key", how))
+    assert fullest_task(joined) < ROWS / 4
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_each_side_may_have_its_own_hot_key(spark, rows, how):
+    lookup = spark.range(1_200).selectExpr("IF(id < 800, id, 5) AS key", "id AS detail")
+    assert hot_keys(lookup, "key") == {5}
+    joined = join_skewed(rows, lookup, "key", how, both_sides=True)
+    assert_same_rows(joined, rows.join(lookup, "key", how).select(*joined.columns))
+
+
 def test_joins_that_salting_would_falsify_are_refused(rows, lookup):
     with pytest.raises(ValueError, match="full"):
         join_skewed(rows, lookup, "key", "full")
+    with pytest.raises(ValueError, match="left_semi"):
+        join_skewed(rows, lookup, "key", "left_semi", both_sides=True)
 
 
 @pytest.mark.parametrize(("max_keys", "broadcast"), [(1_000, True), (10, False)])
