@@ -25,6 +25,7 @@ def lateness(transactions: DataFrame) -> DataFrame:
         F.datediff("delivery_date", utc_date("txn_time")).alias("days_late")
     ).agg(F.count("*").alias("transactions"), exact_sum("amount").alias("total_amount"))
     dated = F.sum(F.when(F.isnotnull("days_late"), F.col("transactions")))
+    # The calendar bounds the window: it sees one row per number of days.
     days = Window.partitionBy(F.isnull("days_late"))
     return delays.withColumn(
         "arrived_share", dated.over(days.orderBy("days_late")) / dated.over(days)

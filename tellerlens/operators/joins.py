@@ -24,7 +24,8 @@ def join_skewed(
     of each hot key are dealt over many tasks, and each of those gets the key's lookup rows. With
     `both_sides`, keys that are hot in `lookup` get the same treatment the other way round.
     """
-    if how not in ("inner", "left") and (both_sides or how not in ("left_semi", "left_anti")):
+    saltable = ("inner", "left") if both_sides else ("inner", "left", "left_semi", "left_anti")
+    if how not in saltable:
         raise ValueError(f"Salting would repeat rows of a {how} join.")
     hot, repeated = set(), set()
     if not (fits_broadcast(lookup) or (how == "inner" and fits_broadcast(rows))):

@@ -11,6 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tellerlens.functions.dates import plausible_age
 from tellerlens.operators.changes import apply_changes, deciding_changes
 from tellerlens.operators.cleaning import clean_accounts, clean_customers
 from tellerlens.sources.tables import CHANGE_COLUMNS, SILVER_ACCOUNTS, SILVER_CUSTOMERS
@@ -20,19 +21,25 @@ from tellerlens.sources.warehouse import Warehouse
 def merge_accounts(warehouse: Warehouse, raw_changes: DataFrame) -> DataFrame:
     """Apply a batch of raw account changes, and return the stored table."""
     changes = clean_accounts(raw_changes, keep=list(CHANGE_COLUMNS))
-    return _merge(warehouse, SILVER_ACCOUNTS, changes)
+    deciding = _remember(warehouse, SILVER_ACCOUNTS, changes)
+    warehouse.replace(SILVER_ACCOUNTS, apply_changes(warehouse.read(SILVER_ACCOUNTS), deciding))
+    return warehouse.read(SILVER_ACCOUNTS)
 
 
 def merge_customers(warehouse: Warehouse, raw_changes: DataFrame, run_date: date) -> DataFrame:
-    """Apply a batch of raw customer changes, and return the stored table."""
+    """Apply a batch of raw customer changes; return the stored table, aged as of `run_date`."""
     changes = clean_customers(raw_changes, run_date, keep=list(CHANGE_COLUMNS))
-    return _merge(warehouse, SILVER_CUSTOMERS, changes)
+    deciding = _remember(warehouse, SILVER_CUSTOMERS, changes.drop("age"))
+    merged = apply_changes(warehouse.read(SILVER_CUSTOMERS), deciding)
+    aged = merged.withColumn("age", plausible_age("birthDate", run_date))
+    warehouse.replace(SILVER_CUSTOMERS, aged)
+    return warehouse.read(SILVER_CUSTOMERS)
 
 
-def _merge(warehouse: Warehouse, table: str, changes: DataFrame) -> DataFrame:
+def _remember(warehouse: Warehouse, table: str, changes: DataFrame) -> DataFrame:
+    """Add a batch to the table's memory of deciding changes, and return all of those."""
     memory = f"{table}_changes"
     if warehouse.exists(memory):
         changes = warehouse.read(memory).unionByName(changes)
     warehouse.replace(memory, deciding_changes(changes))
-    warehouse.replace(table, apply_changes(warehouse.read(table), warehouse.read(memory)))
-    return warehouse.read(table)
+    return warehouse.read(memory)

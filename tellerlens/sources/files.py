@@ -1,5 +1,8 @@
 """Raw data in files: a folder with one `<table>.parquet` per raw table, and text exports."""
 
+import os.path
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +10,9 @@ from tellerlens.sources.tables import raw_schema
 
 
 def raw_path(folder: str, table: str) -> str:
-    return f"{str(folder).rstrip('/')}/{table}.parquet"
+    """The table's absolute path or URI; the catalog would take a relative one for its own."""
+    path = f"{str(folder).rstrip('/')}/{table}.parquet"
+    return path if urlparse(path).scheme else os.path.abspath(path)
 
 
 def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:

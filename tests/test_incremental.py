@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellerlens.functions.dates import today
-from tellerlens.plans import segmentation, upserts
+from tellerlens.plans import segmentation, silver, upserts
 from tellerlens.plans.incremental import LiveBranchSummary, LiveCustomerRfm, LiveMonthlyTrend
 from tellerlens.queries import feeds_sql, segments_sql
 from tellerlens.queries.extract import RUN_DATE, Extract
@@ -98,3 +98,12 @@ def test_changes_may_come_in_reverse_twice_and_after_a_stop(spark, data):
 
     for table in spark.catalog.listTables(warehouse.namespace, "silver*"):
         assert "iban" not in warehouse.read(table.name).columns
+
+
+def test_all_ages_are_those_of_the_latest_merge(data):
+    warehouse, years_ago = data.bronze_warehouse("customers"), date(2020, 1, 1)
+    silver.store(warehouse, years_ago, ["customers"])
+    changes = data.raw(tables.CUSTOMER_UPDATES)
+    upserts.merge_customers(warehouse, changes.where("update_id < 40"), years_ago)
+    stored = upserts.merge_customers(warehouse, changes.where("update_id >= 40"), RUN_DATE)
+    assert_matches_sql(stored, feeds_sql.SILVER_CUSTOMERS_UPSERT, data.folder)
