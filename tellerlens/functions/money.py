@@ -31,20 +31,30 @@ def exact_sum(amount: str, over: str | None = None) -> Column:
 
     `over` is a SQL window specification that turns it into a window function.
     """
+    return F.expr(exact_sum_sql(amount, over))
+
+
+def exact_mean(total: str, count: str) -> Column:
+    """`total / count` with a single rounding, so that an exact half cent stays one."""
+    return F.expr(exact_mean_sql(total, count))
+
+
+def exact_sum_sql(amount: str, over: str | None = None) -> str:
+    """`exact_sum` as text for a SQL query."""
     window = "" if over is None else f" OVER ({over})"
     fraction = _snapped(f"(({amount}) - rint({amount})) * 1e6", amount)
     units = f"sum(rint({amount})){window}"
     millionths = f"sum(nanvl({fraction}, 0D)){window}"
-    return F.expr(
+    return (
         f"IF(abs({units}) < {_EXACT_LIMIT},"
         f" ({units} * 1e6 + {millionths}) / 1e6, {units} + {millionths} / 1e6)"
     )
 
 
-def exact_mean(total: str, count: str) -> Column:
-    """`total / count` with a single rounding, so that an exact half cent stays one."""
+def exact_mean_sql(total: str, count: str) -> str:
+    """`exact_mean` as text for a SQL query."""
     millionths = _snapped(f"({total}) * 1e6", total)
-    return F.expr(
+    return (
         f"IF(abs({total}) < {_EXACT_LIMIT},"
         f" try_divide({millionths}, ({count}) * 1e6), try_divide({total}, {count}))"
     )

@@ -12,7 +12,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlens.functions.money import exact_sum
+from tellerlens.functions.money import exact_mean, exact_sum
 from tellerlens.functions.quoting import double_literal
 from tellerlens.models.features import (
     STANDARDIZED,
@@ -190,9 +190,15 @@ def _member_means(rfm: DataFrame, model: ClusterModel) -> dict[int, Point]:
     totals = (
         model.assign(rfm.where(USABLE))
         .groupBy("cluster")
-        .agg(F.count("*"), F.sum("recency_days"), F.sum("frequency"), exact_sum("monetary"))
+        .agg(
+            F.count("*").alias("members"),
+            F.sum("recency_days"),
+            F.sum("frequency"),
+            exact_sum("monetary").alias("spend"),
+        )
+        .withColumn("spend", exact_mean("spend", "members"))
     )
     return {
-        cluster: tuple(total / members for total in sums)
-        for cluster, members, *sums in totals.collect()
+        cluster: (days / members, transactions / members, mean_spend)
+        for cluster, members, days, transactions, mean_spend in totals.collect()
     }

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tellerlens.functions.money import exact_mean_sql, exact_sum_sql
 from tellerlens.plans import (
     analyst,
     audit,
@@ -23,14 +24,17 @@ from tellerlens.sources import tables
 from tellerlens.sources.warehouse import Warehouse
 
 ACCOUNT_TYPE_QUERY = f"""
-    SELECT accountType,
-           count(DISTINCT customerId) AS customers,
-           count(DISTINCT accountId) AS accounts,
-           count(*) AS transactions,
-           sum(amount) AS total_amount,
-           avg(amount) AS avg_txn_amount
-    FROM {analyst.ENRICHED_VIEW}
-    GROUP BY accountType
+    WITH totals AS (
+        SELECT accountType,
+               count(DISTINCT customerId) AS customers,
+               count(DISTINCT accountId) AS accounts,
+               count(*) AS transactions,
+               count(amount) AS amounts,
+               {exact_sum_sql("amount")} AS total_amount
+        FROM {analyst.ENRICHED_VIEW}
+        GROUP BY accountType)
+    SELECT * EXCEPT (amounts), {exact_mean_sql("total_amount", "amounts")} AS avg_txn_amount
+    FROM totals
 """
 
 

@@ -94,7 +94,7 @@ def spend_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spend_by_currency(spark: SparkSession, folder: str) -> DataFrame:
-    """The same measures per account currency, to show what the currency-blind totals mix."""
+    """Activity and amounts per account currency, to show what the currency-blind totals mix."""
     return kpis.group_summary(Extract(spark, folder).per_account("currency"), "currency")
 
 

@@ -52,7 +52,7 @@ class Stop(Exception):
 
 
 @contextmanager
-def stopping(owner: type, method: str, at_call: int = 1):
+def stopping(owner: object, method: str, at_call: int = 1):
     """Expect the block to be stopped just before the given call of a method."""
     original, calls = getattr(owner, method), itertools.count(1)
 

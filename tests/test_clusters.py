@@ -130,6 +130,11 @@ def test_there_are_fewer_centres_only_with_fewer_distinct_customers(spark, point
     assert set(sizes) == numbers
 
 
+def test_the_centre_of_equal_customers_is_exactly_their_point(spark):
+    points = [(1, 1, 0.1), (9, 9, 0.7)]
+    assert sorted(clusters.fit(customers(spark, points * 3)).centres.values()) == points
+
+
 def test_constant_measures_are_scaled_to_zero(spark):
     scaled = standardize(customers(spark, [(n, 7, 0.1) for n in (1, 2, 3)]).repartition(5))
     assert_same_rows(scaled, [(0, -1.0, 0.0, 0.0), (1, 0.0, 0.0, 0.0), (2, 1.0, 0.0, 0.0)])

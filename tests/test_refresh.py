@@ -22,7 +22,7 @@ from tellerlens.queries.catalog import QUERIES
 from tellerlens.queries.extract import RUN_DATE, Extract
 from tellerlens.sources import tables
 from tellerlens.sources.warehouse import Warehouse
-from tests.support import Stop, assert_matches_sql, assert_same_rows, statement_of
+from tests.support import Stop, assert_matches_sql, assert_same_rows, statement_of, stopping
 
 STATEMENTS = {
     validation.CHECKS: jobs_sql.BRONZE_VALIDATION_JOB,
@@ -111,6 +111,26 @@ def test_campaign_and_trend_reports_equal_the_queries_of_their_names(spark, refr
             assert_same_rows(stored, QUERIES[name](spark, messy_bank))
 
 
+def test_rescoring_unchanged_tables_moves_nobody(refreshed, uninterrupted):
+    rescored = clustering.rescore(refreshed).select("customerId", "previous_cluster", "cluster")
+    members = uninterrupted[tables.GOLD_CUSTOMER_CLUSTERS]
+    assert_same_rows(rescored, [(row.customerId, row.cluster, row.cluster) for row in members])
+
+
+def test_strict_cleaning_stops_and_leaves_the_stored_tables(refreshed, uninterrupted):
+    with pytest.raises(Exception, match="Unreadable"):
+        silver.run(refreshed, RUN_DATE, strict=True)
+    assert_tables_are(refreshed, uninterrupted)
+
+
+def test_resuming_can_be_declined(spark, small_bank):
+    warehouse = Extract(spark, small_bank).bronze_warehouse()
+    with stopping(silver, "run"):
+        refresh.run(warehouse, RUN_DATE)
+    with stopping(validation, "run"):
+        refresh.run(warehouse, RUN_DATE, resume=False)
+
+
 def test_a_rerun_replaces_every_table_with_the_same_rows(refreshed, uninterrupted):
     assert refresh_and_list(refreshed, RUN_DATE) >= set(audit.EXPECTED_TABLES)
     assert_tables_are(refreshed, uninterrupted)

@@ -1,8 +1,13 @@
 """Results for the small bank, worked out by hand."""
 
-from datetime import datetime
+from datetime import date, datetime
 
+import pytest
+
+from tellerlens.operators import history, segment_reports
 from tellerlens.queries import jobs, measures, quality, records, segments
+from tellerlens.queries.extract import Extract
+from tellerlens.runtime import small_frame
 from tests.support import assert_same_rows
 
 
@@ -76,6 +81,41 @@ def test_segment_report(spark, small_bank):
     )
 
 
+def test_a_segment_of_only_the_null_customer_has_no_value(spark):
+    rows = [(None, 90.0, "Loyal"), (1, 10.0, "Standard"), (2, None, "Champions")]
+    members = small_frame(spark, rows, "customerId bigint, monetary double, segment string")
+    assert_same_rows(
+        segment_reports.segment_report(members),
+        [
+            ("Loyal", 1, 0, None, None, None, None, None, None),
+            ("Standard", 1, 1, 10.0, 10.0, 50.0, -40.0, "Below avg", 11.0),
+            ("Champions", 1, 1, None, None, 50.0, None, "Below avg", None),
+        ],
+    )
+    listed = [row.segment for row in segment_reports.segment_value(members).collect()]
+    assert listed == ["Standard", "Champions"]
+
+
+def test_a_snapshot_sees_only_what_came_before_its_midnight(spark, small_bank):
+    activity = Extract(spark, small_bank).per_transaction("customerId")
+    days = [date(2024, month, 1) for month in (1, 2, 3, 4)]
+    snapshots = history.rfm_snapshots(activity, days).where("customerId IN (1, 4, 6)")
+    assert_same_rows(
+        snapshots.drop("avg_txn_amount"),
+        [
+            (days[1], 1, 22, 1, 100.0),
+            (days[2], 1, 1, 2, 300.0),
+            (days[3], 1, 2, 3, 600.0),
+            (days[1], 4, 27, 1, 900.0),
+            (days[2], 4, 56, 1, 900.0),
+            (days[3], 4, 87, 1, 900.0),
+            (days[3], 6, 31, 1, None),
+        ],
+    )
+    with pytest.raises(ValueError, match="first day"):
+        history.rfm_snapshots(activity, [date(2024, 3, 2)])
+
+
 def test_reconciliation(spark, small_bank):
     assert_same_rows(
         quality.amount_reconciliation(spark, small_bank),
