@@ -4,8 +4,9 @@ One pass over the corpus counts the benchmark's words. An n-gram of an item is a
 would seldom meet by chance. A second pass joins every n-gram of the corpus to the broadcast seeds,
 and aligns the passage around each hit with the item. The texts are never shuffled.
 
-Rarity is judged from words, and not from the n-gram's own count, because an item that leaked into
-a great many documents would otherwise lose the very seeds that find it.
+An item that leaked into a great many documents must not lose the very seeds that find it. So rarity
+is judged from words, not from the n-gram's own count, and a word is only as common as it is both in
+the corpus and in the rest of the benchmark.
 """
 
 import re
@@ -42,8 +43,8 @@ _OTHER_WORD = 0
 class Matching:
     """When a passage counts as a copy of an item.
 
-    A seed has `seed_words` words. The product of their corpus frequencies is at most `max_chance`,
-    or else it is in the rarer half of its item's n-grams, so that every item has seeds.
+    A seed has `seed_words` words. The product of their frequencies is at most `max_chance`, or
+    else it is in the rarer half of its item's n-grams, so that every item has seeds.
 
     An alignment scores 2 for each equal word and -1 for each changed, added or missing one. It must
     be worth `min_similarity` of the item's words, but at least `min_words` (or all of a shorter
@@ -137,7 +138,8 @@ def _index(docs: DataFrame, block: list[tuple], matching: Matching) -> _Index:
     distinct = dict.fromkeys(word for _, item in block for word in item)
     vocabulary = {word: number for number, word in enumerate(distinct, start=_OTHER_WORD + 1)}
     items = [_numbered(item, vocabulary) for _, item in block]
-    frequencies = _frequencies(docs, vocabulary)
+    in_items = np.bincount(np.concatenate([[_OTHER_WORD], *items]))
+    frequencies = np.minimum(_frequencies(docs, vocabulary), (in_items - 1) / in_items.sum())
     hashes, origins = [np.empty(0, np.uint64)], [np.empty((0, 2), np.int64)]
     for number, item in enumerate(items):
         chances = sliding_window_view(frequencies[item], matching.seed_words).prod(axis=1)
