@@ -96,7 +96,7 @@ def _rewritten(docs: DataFrame, cipher: Feistel) -> DataFrame:
     rewritten = _substitute(text, candidate, F.transform(_matches(text, candidate), pseudonym))
     result = docs.withColumn("text", F.when(text.rlike(r"[\d@]"), rewritten).otherwise(text))
     if "n_chars" in docs.columns:
-        result = result.withColumn("n_chars", F.length("text").cast("long"))
+        result = result.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
     return result
 
 

@@ -31,7 +31,7 @@ class Training:
 
     max_examples: int = 5_000
     max_bytes: int = 32 << 20
-    steps: int = 10_000
+    steps: int = 6_000
     dimensions: int = 8
     bucket_bits: int = 19
     embedding_rate: float = 20.0
