@@ -3,61 +3,93 @@
 A plain sum of doubles changes in its last digits with every partitioning, which is enough to flip
 a rounded cent or a tie in a ranking. Decimal sums are exact, but slow, and cannot hold NaN or
 Infinity. So each amount is split into whole units and millionths: both are whole numbers, which
-doubles add exactly. For amounts of up to six decimals and totals below nine billion, the result
-is the double nearest to the true decimal sum, and such totals can be summed again without loss.
-Finer digits, larger totals and non-finite values carry through as in ordinary arithmetic.
+doubles add exactly. They stay apart through every roll-up, are put together and divided in decimal,
+and become a double last.
+
+That is exact for amounts of up to six decimals, as long as neither sum passes 2**53 (9e15). Finer
+digits, larger sums and non-finite values carry through as in ordinary arithmetic.
 
 Arguments of type `str` are Spark SQL expressions, most often a column name.
 """
 
 from decimal import Decimal
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Up to here a number of millionths is below 2**53, so a double holds it exactly.
-_EXACT_LIMIT = "9e9"
-
-
-def _snapped(millionths: str, amount: str) -> str:
-    """`millionths` as a whole number, if only the binary form of `amount` keeps it from one."""
-    noise = f"abs({amount}) * 1e-9"
-    whole = f"rint({millionths})"
-    return f"IF(abs({millionths} - {whole}) <= {noise}, {whole}, {millionths})"
-
-
-def exact_sum(amount: str, over: str | None = None) -> Column:
-    """Aggregate: the sum of the non-null amounts, null if there is none.
-
-    `over` is a SQL window specification that turns it into a window function.
-    """
-    return F.expr(exact_sum_sql(amount, over))
-
-
-def exact_mean(total: str, count: str) -> Column:
-    """`total / count` with a single rounding, so that an exact half cent stays one."""
-    return F.expr(exact_mean_sql(total, count))
-
-
-def exact_sum_sql(amount: str, over: str | None = None) -> str:
-    """`exact_sum` as text for a SQL query."""
-    window = "" if over is None else f" OVER ({over})"
-    fraction = _snapped(f"(({amount}) - rint({amount})) * 1e6", amount)
-    units = f"sum(rint({amount})){window}"
-    millionths = f"sum(nanvl({fraction}, 0D)){window}"
-    return (
-        f"IF(abs({units}) < {_EXACT_LIMIT},"
-        f" ({units} * 1e6 + {millionths}) / 1e6, {units} + {millionths} / 1e6)"
-    )
-
-
-def exact_mean_sql(total: str, count: str) -> str:
-    """`exact_mean` as text for a SQL query."""
-    millionths = _snapped(f"({total}) * 1e6", total)
-    return (
-        f"IF(abs({total}) < {_EXACT_LIMIT},"
-        f" try_divide({millionths}, ({count}) * 1e6), try_divide({total}, {count}))"
-    )
+_DECIMAL = "DECIMAL(22, 6)"
+
+# Just over the relative distance between two neighbouring doubles.
+_NEXT_DOUBLE = "2.3e-16"
+
+
+class Exact(NamedTuple):
+    """An amount as SQL expressions for its two parts. Both are null if the amount is."""
+
+    units: str
+    millionths: str
+
+    @classmethod
+    def of(cls, amount: str) -> Self:
+        """Split the decimal that a double prints as. Whole cents are spared the printing."""
+        value = f"DOUBLE({amount})"
+        fraction = f"nanvl({value} - rint({value}), 0D)"
+        printed = f"try_cast({value} AS {_DECIMAL})"
+        millionths = f"""
+            CASE WHEN rint({value} * 100) / 100 = {value} THEN rint({fraction} * 100) * 1e4
+                 WHEN DOUBLE({printed}) = {value}
+                      THEN DOUBLE(({printed} - try_cast(rint({value}) AS BIGINT)) * 1000000)
+                 ELSE {fraction} * 1e6 END"""
+        return cls(f"rint({value})", millionths)
+
+    def times(self, count: str) -> Self:
+        return Exact(*(f"({part}) * ({count})" for part in self))
+
+    def plus(self, other: Self) -> Self:
+        return Exact(*(f"({own}) + ({added})" for own, added in zip(self, other, strict=True)))
+
+    def summed(self, over: str | None = None) -> Self:
+        """Aggregate: the sum of the non-null amounts, or with `over` its form for a SQL window."""
+        window = "" if over is None else f" OVER ({over})"
+        return Exact(*(f"sum({part}){window}" for part in self))
+
+    def named(self, names: Self) -> list[Column]:
+        """The two columns in which the amount passes to a later step, where it is `names`."""
+        return [F.expr(part).alias(name) for part, name in zip(self, names, strict=True)]
+
+    def value(self) -> str:
+        """The nearest double."""
+        return f"coalesce(DOUBLE({self._decimal()}), {self._inexact()})"
+
+    def mean(self, count: str) -> str:
+        """The amount divided by `count`, as a double that rounds to cents as the true mean does.
+
+        That is the nearest double, unless it would pass for a half cent that the mean just misses.
+        """
+        plain = f"try_divide(({self.units}) * 1e6 + ({self.millionths}), ({count}) * 1e6)"
+        quotient = f"try_divide({self._decimal()}, BIGINT({count}))"
+        tie = f"round({quotient}, 3)"
+        away = f"signum({quotient} - {tie}) * INT(DOUBLE({tie}) = DOUBLE({quotient}))"
+        # For a mean below a tenth of a cent, a double has more digits than the decimal quotient.
+        return f"""coalesce(
+            IF(abs({quotient}) < 0.001, {plain},
+               DOUBLE({quotient}) + {away} * abs(DOUBLE({quotient})) * {_NEXT_DOUBLE}),
+            try_divide({self._inexact()}, {count}))"""
+
+    def _decimal(self) -> str:
+        """Null where the amount is not finite, too large or has finer digits."""
+        whole = f"IF(({self.millionths}) = rint({self.millionths}), {self.millionths}, NULL)"
+        parts = f"try_cast({self.units} AS BIGINT) + try_cast({whole} AS BIGINT) * 0.000001"
+        return f"try_cast({parts} AS {_DECIMAL})"
+
+    def _inexact(self) -> str:
+        return f"({self.units}) + ({self.millionths}) / 1e6"
+
+
+def exact_sum(amount: str) -> Column:
+    """Aggregate: the sum of the non-null amounts, null if there is none."""
+    return F.expr(Exact.of(amount).summed().value())
 
 
 def to_cents(amount: Column | str) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerlens.functions.money import exact_mean, exact_sum, to_cents
+from tellerlens.functions.money import exact_sum, to_cents
 from tellerlens.models import clusters
 from tellerlens.models.clusters import CLUSTERS, SEED, ClusterModel
 from tellerlens.models.features import USABLE
@@ -50,14 +50,8 @@ def with_centre(rows: DataFrame, model: ClusterModel) -> DataFrame:
 
 def profile(members: DataFrame) -> DataFrame:
     """Per cluster: its size and the mean of each measure, to two decimals."""
-    totals = members.groupBy("cluster").agg(
-        F.count("*").alias("customers"),
-        *(exact_sum(name).alias(f"total_{name}") for name in RFM),
-        *(F.count(name).alias(f"with_{name}") for name in RFM),
-    )
-    means = {name: exact_mean(f"total_{name}", f"with_{name}") for name in RFM}
-    return totals.select(
-        "cluster", "customers", *(to_cents(means[name]).alias(f"avg_{name}") for name in RFM)
+    return clusters.cluster_means(members).select(
+        "cluster", "customers", *(to_cents(name).alias(f"avg_{name}") for name in RFM)
     )
 
 

@@ -12,7 +12,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlens.functions.money import exact_mean, exact_sum
+from tellerlens.functions.money import Exact
 from tellerlens.functions.quoting import double_literal
 from tellerlens.models.features import (
     STANDARDIZED,
@@ -129,8 +129,10 @@ def fit_many(rfm: DataFrame, trials: Sequence[tuple[int, int]]) -> list[ClusterM
         k_means = KMeans(
             k=clusters, seed=seed, maxIter=MAX_ITERATIONS - 1, tol=TOLERANCE, solver="row"
         )
-        centres = dict(enumerate(map(scaling.unscale, k_means.fit(vectors).clusterCenters())))
-        return _by_spend(_settle(rfm, ClusterModel(scaling, centres), clusters))
+        fitted = k_means.fit(vectors)
+        centres = dict(enumerate(map(scaling.unscale, fitted.clusterCenters())))
+        unused = MAX_ITERATIONS - fitted.summary.numIter
+        return _by_spend(_settle(rfm, ClusterModel(scaling, centres), clusters, unused))
 
     return concurrently(rfm.sparkSession, fit_one, trials)
 
@@ -163,42 +165,44 @@ def by_meaning(model: ClusterModel) -> ClusterModel:
     return replace(model, centres=centres)
 
 
+def cluster_means(members: DataFrame) -> DataFrame:
+    """Per `cluster`: its `customers`, and the exact mean of each measure under its own name."""
+    sums = {name: Exact(f"{name}_units", f"{name}_millionths") for name in RFM}
+    totals = members.groupBy("cluster").agg(
+        F.count("*").alias("customers"),
+        *(part for name in RFM for part in Exact.of(name).summed().named(sums[name])),
+        *(F.count(name).alias(f"with_{name}") for name in RFM),
+    )
+    means = (f"{sums[name].mean(f'with_{name}')} AS {name}" for name in RFM)
+    return totals.selectExpr("cluster", "customers", *means)
+
+
 def _by_spend(model: ClusterModel) -> ClusterModel:
     ordered = sorted(model.centres.values(), key=lambda centre: centre[::-1])
     return replace(model, centres=dict(enumerate(ordered)))
 
 
-def _settle(rfm: DataFrame, model: ClusterModel, clusters: int) -> ClusterModel:
+def _settle(rfm: DataFrame, model: ClusterModel, clusters: int, iterations: int) -> ClusterModel:
     """Put each centre on its members' exact mean, so that a rerun gives the very same digits.
 
-    Extreme outliers can make the random start come up short of centres. Those are made up from
-    the customers farthest from any centre.
+    Extreme outliers can make the random start come up short of centres. Those are first made up
+    from the customers farthest from any centre, and then all share the `iterations` that are left.
     """
-    model = _by_spend(replace(model, centres=_member_means(rfm, model)))
+    means = _member_means(rfm, model)
+    if len(means) == clusters:
+        return replace(model, centres=means)
+    model = _by_spend(replace(model, centres={number: model.centres[number] for number in means}))
     for number in range(len(model.centres), clusters):
         distant = model.assign(rfm).where(F.col("squared_distance") > _SAME_POINT)
         farthest = distant.orderBy(F.desc("squared_distance"), "customerId").first()
         if farthest is None:
             break
         centre = tuple(float(farthest[name]) for name in RFM)
-        model, _ = refit(rfm, replace(model, centres={**model.centres, number: centre}))
-    return model
+        model = replace(model, centres={**model.centres, number: centre})
+    return refit(rfm, model, iterations)[0]
 
 
 def _member_means(rfm: DataFrame, model: ClusterModel) -> dict[int, Point]:
     """The mean customer of each cluster that has members."""
-    totals = (
-        model.assign(rfm.where(USABLE))
-        .groupBy("cluster")
-        .agg(
-            F.count("*").alias("members"),
-            F.sum("recency_days"),
-            F.sum("frequency"),
-            exact_sum("monetary").alias("spend"),
-        )
-        .withColumn("spend", exact_mean("spend", "members"))
-    )
-    return {
-        cluster: (days / members, transactions / members, mean_spend)
-        for cluster, members, days, transactions, mean_spend in totals.collect()
-    }
+    means = cluster_means(model.assign(rfm.where(USABLE))).collect()
+    return {row.cluster: tuple(row[name] for name in RFM) for row in means}

@@ -37,8 +37,11 @@ class Scaling:
     @classmethod
     def fit(cls, rfm: DataFrame) -> "Scaling":
         # Rounding can leave a constant with a tiny deviation, so constants are told by their range.
-        deviations = (F.expr(f"IF(min({name}) < max({name}), stddev({name}), 0D)") for name in RFM)
-        means = (F.expr(f"coalesce(avg({name}), 0D)") for name in RFM)
+        deviations = (
+            F.expr(f"IF(min({name}) < max({name}), {_without_overflow('stddev', name)}, 0D)")
+            for name in RFM
+        )
+        means = (F.expr(f"coalesce({_without_overflow('avg', name)}, 0D)") for name in RFM)
         found = rfm.where(USABLE).agg(F.count("*"), F.array(*means), F.array(*deviations)).first()
         return cls(found[0], _finite(found[1]), _finite(found[2]))
 
@@ -88,5 +91,12 @@ def training_layout(rows: DataFrame, row_count: int) -> DataFrame:
     )
 
 
+def _without_overflow(statistic: str, name: str) -> str:
+    """Where squares or sums overflow, the statistic is taken of values shrunk by a power of two."""
+    factor = double_literal(2.0**600)
+    plain, rescaled = f"{statistic}({name})", f"{statistic}({name} / {factor}) * {factor}"
+    return f"IF(abs({plain}) < double('Infinity'), {plain}, {rescaled})"
+
+
 def _finite(values: Sequence[float]) -> Point:
     return tuple(value if math.isfinite(value) else 0.0 for value in values)

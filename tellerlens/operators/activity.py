@@ -1,36 +1,40 @@
 """Activity: transactions in a form that can be added up in stages.
 
-An activity row stands for any number of transactions. Beside its keys it has four measures:
+An activity row stands for any number of transactions. Beside its keys it has these measures:
 
 - `transactions`: how many they are
 - `amounts`: how many of them have an amount
-- `total_amount`: the sum of those amounts, null if there is none
+- `total_units`, `total_millionths`: the exact sum of those amounts, null if there is none
 - `last_txn_time`: the latest of their times
 
-Rolling activity up gives activity again. So totals can be taken before a join, shared among
-reports, or stored and merged with later deliveries, and every aggregate is defined only once.
-Catalyst prunes the measures that a report does not use.
+Rolling activity up gives activity again, and shows the sum as one number, `total_amount`. So totals
+can be taken before a join, shared among reports, or stored and merged with later deliveries, and
+every aggregate is defined only once. Catalyst prunes the measures that a report does not use.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlens.functions.dates import utc_month
-from tellerlens.functions.money import exact_mean, exact_sum
+from tellerlens.functions.money import Exact
 from tellerlens.operators.enrichment import account_attributes
-from tellerlens.operators.joins import join_skewed, with_match_count
+from tellerlens.operators.joins import hot_keys, join_skewed, with_match_count
 
-MEASURES = ("transactions", "amounts", "total_amount", "last_txn_time")
+TOTAL = Exact("total_units", "total_millionths")
+SUMS = ("transactions", "amounts", *TOTAL)
+MEASURES = (*SUMS, "last_txn_time")
 
 
-def of(transactions: DataFrame, copies: str = "1L") -> DataFrame:
-    """Typed or enriched transactions as activity with a `month`, each counting `copies` times."""
+def of(transactions: DataFrame) -> DataFrame:
+    """Typed or enriched transactions as activity with a `month`."""
     return transactions.withColumns(
         {
             "month": utc_month("txn_time"),
-            "transactions": F.expr(copies),
-            "amounts": F.expr(f"IF(amount IS NULL, 0L, {copies})"),
-            "total_amount": F.expr(f"amount * {copies}"),
+            "transactions": F.expr("1L"),
+            "amounts": F.expr("IF(amount IS NULL, 0L, 1L)"),
+            **dict(zip(TOTAL, map(F.expr, Exact.of("amount")), strict=True)),
             "last_txn_time": F.col("txn_time"),
         }
     )
@@ -40,9 +44,8 @@ def combined(over: str | None = None) -> list[Column]:
     """The aggregates that merge activity rows, or their running form over a SQL window."""
     window = "" if over is None else f" OVER ({over})"
     return [
-        F.expr(f"sum(transactions){window} AS transactions"),
-        F.expr(f"sum(amounts){window} AS amounts"),
-        exact_sum("total_amount", over).alias("total_amount"),
+        *(F.expr(f"sum({name}){window} AS {name}") for name in SUMS),
+        F.expr(f"{TOTAL.summed(over).value()} AS total_amount"),
         F.expr(f"max(last_txn_time){window} AS last_txn_time"),
     ]
 
@@ -52,16 +55,19 @@ def roll_up(activity: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def mean_amount() -> Column:
-    return exact_mean("total_amount", "amounts")
+    return F.expr(TOTAL.mean("amounts"))
 
 
-def account_totals(transactions: DataFrame) -> DataFrame:
-    """One row per `accountId` of the typed transactions, whether or not the account is known."""
-    return roll_up(of(transactions), "accountId")
+def account_totals(transactions: DataFrame, *keys: str) -> DataFrame:
+    """One row per `accountId` and `keys` of the typed transactions, the account known or not."""
+    return roll_up(of(transactions), "accountId", *keys).drop("total_amount")
 
 
 def with_accounts(totals: DataFrame, accounts: DataFrame, *attributes: str) -> DataFrame:
-    """Account totals once per matching account row, with its owner, branch and `attributes`."""
+    """Account totals once per matching account row, with its owner, branch and `attributes`.
+
+    `totals` has a row per account, or at most one per account and month.
+    """
     listings = account_attributes(accounts, "customerId", "branchNumber", *attributes)
     return join_skewed(listings, totals, "accountId")
 
@@ -77,19 +83,52 @@ def per_account(transactions: DataFrame, accounts: DataFrame, *attributes: str)
 
 def matched(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Activity for reports that need no account column, only the number of matching rows."""
-    counted = with_match_count(transactions, account_attributes(accounts), "accountId", "copies")
-    return of(counted.where("copies > 0"), "copies")
+    return _times_copies(of(_with_copies(transactions, accounts)))
+
+
+def matched_totals(totals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The same as `matched`, from activity with an `accountId`."""
+    return _times_copies(_with_copies(totals, accounts))
 
 
 def per_transaction(transactions: DataFrame, accounts: DataFrame, *attributes: str) -> DataFrame:
-    """Activity for reports by account `attributes` and month, merchant or the like together.
+    """Activity for reports by account `attributes` and month, merchant or the like together."""
+    listed = join_skewed(transactions, _listings(accounts, attributes), "accountId")
+    return _times_copies(of(listed))
+
+
+def per_value(
+    transactions: DataFrame, accounts: DataFrame, dimensions: Sequence[str], *attributes: str
+) -> DataFrame:
+    """Activity per account for each `value` of each `dimension`, which are text columns.
 
-    Account rows that agree in `attributes` are counted first and weight the measures, so a
-    repeated account multiplies numbers instead of rows.
+    A busy account has a row for each of its merchants, so it is salted even after the roll-up.
     """
-    listings = (
+    keys = ["dimension", "value"]
+    stacked = of(transactions).unpivot(["accountId", *MEASURES], list(dimensions), *keys)
+    listed = join_skewed(
+        roll_up(stacked, "accountId", *keys).drop("total_amount"),
+        _listings(accounts, attributes),
+        "accountId",
+        find_hot=lambda: hot_keys(transactions, "accountId"),
+        deal_by=keys,
+    )
+    return _times_copies(listed)
+
+
+def _listings(accounts: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """Count the account rows that agree, so that a repeated account multiplies numbers, not rows."""
+    return (
         account_attributes(accounts, *attributes)
         .groupBy("accountId", *attributes)
         .agg(F.count("*").alias("copies"))
     )
-    return of(join_skewed(transactions, listings, "accountId"), "copies")
+
+
+def _with_copies(rows: DataFrame, accounts: DataFrame) -> DataFrame:
+    counted = with_match_count(rows, account_attributes(accounts), "accountId", "copies")
+    return counted.where("copies > 0")
+
+
+def _times_copies(activity: DataFrame) -> DataFrame:
+    return activity.withColumns({name: F.expr(f"{name} * copies") for name in SUMS})

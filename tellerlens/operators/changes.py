@@ -24,5 +24,9 @@ def apply_changes(table: DataFrame, deciding: DataFrame) -> DataFrame:
     A change replaces or removes all rows of its id. Other rows stay, repeats and null ids too.
     """
     untouched = join_skewed(table, deciding.select("id"), "id", "left_anti")
-    written = deciding.where("NOT is_deleted").drop("delivery_date", "is_deleted")
-    return untouched.unionByName(written, allowMissingColumns=True)
+    return untouched.unionByName(written_rows(deciding), allowMissingColumns=True)
+
+
+def written_rows(deciding: DataFrame) -> DataFrame:
+    """The table rows that deciding changes leave behind."""
+    return deciding.where("NOT is_deleted").drop("delivery_date", "is_deleted")

@@ -7,6 +7,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlens.functions.quoting import double_literal
 from tellerlens.runtime import small_frame
 
 HISTOGRAM_BINS = 30
@@ -40,23 +41,22 @@ def histogram(rows: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BIN
     """
     values = _finite_values(rows, columns)
     ranges = values.groupBy("metric").agg(F.min("value"), F.max("value")).collect()
-    edges = small_frame(
+    edges = {metric: _bin_edges(low, high, bins) for metric, low, high in ranges}
+    layout = small_frame(
         rows.sparkSession,
         (
             (metric, number, lower, upper)
-            for metric, low, high in ranges
-            for number, (lower, upper) in enumerate(pairwise(_bin_edges(low, high, bins)))
+            for metric in edges
+            for number, (lower, upper) in enumerate(pairwise(edges[metric]))
         ),
         "metric string, bin int, lower double, upper double",
     )
-    binned = values.join(F.broadcast(edges), "metric").where(
-        f"value >= lower AND (value < upper OR bin = {bins - 1})"
-    )
-    return (
-        binned.unionByName(edges, allowMissingColumns=True)
-        .groupBy(*edges.columns)
-        .agg(F.count("value").alias("count"))
+    by_metric = (
+        F.when(F.col("metric") == metric, F.expr(_bin_of(edges[metric], 0, bins)))
+        for metric in edges
     )
+    counts = values.groupBy("metric", F.coalesce(*by_metric, F.lit(0)).alias("bin")).count()
+    return layout.join(F.broadcast(counts), ["metric", "bin"], "left").fillna(0, "count")
 
 
 def approximate_percentiles(
@@ -84,6 +84,15 @@ def _finite_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _bin_of(edges: Sequence[float], first: int, end: int) -> str:
+    """SQL for the bin of `value`, by bisecting the bins from `first` up to `end`."""
+    if end - first == 1:
+        return str(first)
+    middle = (first + end) // 2
+    below, above = _bin_of(edges, first, middle), _bin_of(edges, middle, end)
+    return f"IF(value < {double_literal(edges[middle])}, {below}, {above})"
+
+
 def _bin_edges(low: float, high: float, bins: int) -> list[float]:
     """Edges computed in exact fractions, so that a value on an edge compares equal to it."""
     start, end = Fraction(repr(low)), Fraction(repr(high))

@@ -4,10 +4,12 @@ Keys are not enforced: an account id that is listed n times gives each of its tr
 Aggregates do not need these rows and start from `operators.activity` instead.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlens.operators.joins import join_skewed
+from tellerlens.operators.joins import heavy_keys, join_skewed
 from tellerlens.operators.rows import where_present
 
 # What an account can tell about its transactions, and the account column it comes from.
@@ -26,10 +28,16 @@ def account_attributes(accounts: DataFrame, *attributes: str) -> DataFrame:
     )
 
 
-def enrich(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Transactions with their owner, branch and account type. Those without an account vanish."""
+def enrich(
+    transactions: DataFrame, accounts: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
+    """Transactions with their owner, branch and account type. Those without an account vanish.
+
+    Stored account `totals` of the same transactions spare the search for busy accounts a scan.
+    """
     lookup = account_attributes(accounts, "customerId", "branchNumber", "accountType")
-    return join_skewed(transactions, lookup, "accountId", both_sides=True).select(
+    busy = None if totals is None else partial(heavy_keys, totals, "accountId", "transactions")
+    return join_skewed(transactions, lookup, "accountId", both_sides=True, find_hot=busy).select(
         *lookup.columns,
         "amount",
         "txn_time",

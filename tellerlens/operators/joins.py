@@ -1,5 +1,7 @@
 """Equi-joins that stay balanced when a few keys hold much of one side."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,24 +18,33 @@ _SIGHTINGS = 100
 
 
 def join_skewed(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", both_sides: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    both_sides: bool = False,
+    find_hot: Callable[[], set] | None = None,
+    deal_by: Sequence[str] = (),
 ) -> DataFrame:
     """`rows.join(lookup, key, how)`, with the columns of `rows` first and in their order.
 
     If Spark will broadcast a side, nothing is shuffled and skew does no harm. Otherwise the rows
     of each hot key are dealt over many tasks, and each of those gets the key's lookup rows. With
     `both_sides`, keys that are hot in `lookup` get the same treatment the other way round.
+
+    `find_hot` gives the hot keys of `rows`, where the caller has a cheaper way than to probe them.
+    `deal_by` names columns in which the rows of one key are known to differ.
     """
     saltable = ("inner", "left") if both_sides else ("inner", "left", "left_semi", "left_anti")
     if how not in saltable:
         raise ValueError(f"Salting would repeat rows of a {how} join.")
     hot, repeated = set(), set()
     if not (fits_broadcast(lookup) or (how == "inner" and fits_broadcast(rows))):
-        hot = hot_keys(rows, key)
+        hot = find_hot() if find_hot else hot_keys(rows, key)
         if both_sides:
             repeated = hot_keys(lookup, key) - hot - {None}
     if hot or repeated:
-        joined = _salted_join(rows, lookup, key, how, hot, repeated)
+        joined = _salted_join(rows, lookup, key, how, hot, repeated, deal_by)
     else:
         joined = rows.join(lookup, key, how)
     added = [name for name in joined.columns if name not in rows.columns]
@@ -50,27 +61,28 @@ def with_match_count(
     they are broadcast instead and `rows` stay where they are; if not, `rows` are shuffled.
     """
     counts = others.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias(name))
-    if not fits_broadcast(counts):
-        in_use = rows.select(key).distinct().join(counts, key, "left").fillna(0, name)
-        irregular = materialize(in_use.where(F.col(name) != 1))
-        if irregular.count() <= max_keys:
-            matches = F.coalesce(name, F.isnotnull(key).cast("long")).alias(name)
-            return rows.join(F.broadcast(irregular), key, "left").select(*rows.columns, matches)
-    return join_skewed(rows, counts, key, "left").fillna(0, name)
+    if fits_broadcast(counts):
+        return join_skewed(rows, counts, key, "left").fillna(0, name)
+    uses = rows.groupBy(key).agg(F.count("*").alias("_uses"))
+    in_use = materialize(uses.join(counts, key, "left").fillna(0, name))
+    irregular = in_use.where(F.col(name) != 1).select(key, name)
+    if irregular.count() <= max_keys:
+        joined = rows.join(F.broadcast(irregular), key, "left")
+    else:
+        joined = join_skewed(
+            rows, irregular, key, "left", find_hot=lambda: heavy_keys(in_use, key, "_uses")
+        )
+    return joined.select(*rows.columns, F.coalesce(name, F.isnotnull(key).cast("long")).alias(name))
 
 
-def split_by_keys(
+def matching(
     rows: DataFrame, others: DataFrame, key: str, max_keys: int = MAX_BROADCAST_KEYS
-) -> tuple[DataFrame, DataFrame]:
-    """`rows` in two parts, without a shuffle: those that `others` may concern, and the rest.
-
-    Null equals null. If `others` has too many rows to broadcast, all of `rows` may be concerned.
-    """
-    if others.count() > max_keys:
-        return rows, rows.limit(0)
-    keys = F.broadcast(others.select(F.col(key).alias("_other_key")))
-    same = F.col(key).eqNullSafe(F.col("_other_key"))
-    return rows.join(keys, same, "left_semi"), rows.join(keys, same, "left_anti")
+) -> DataFrame:
+    """The `rows` whose key is in `others`, null included; unshuffled if `others` are few enough."""
+    keys = others.select(F.col(key).alias("_other_key"))
+    if others.count() <= max_keys:
+        keys = F.broadcast(keys)
+    return rows.join(keys, F.col(key).eqNullSafe(F.col("_other_key")), "left_semi")
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -92,11 +104,25 @@ def hot_keys(rows: DataFrame, key: str) -> set:
     return {row[key] for row in frequent.collect()}
 
 
+def heavy_keys(counts: DataFrame, key: str, count: str) -> set:
+    """The `hot_keys` of a table, exactly, from totals in which `count` stands for its rows."""
+    (rows,) = counts.agg(F.sum(count)).first()
+    least = max((rows or 0) / (2 * _shuffle_partitions(counts)), _SIGHTINGS)
+    totals = counts.groupBy(key).agg(F.sum(count).alias(count))
+    return {row[key] for row in totals.where(F.col(count) >= least).collect()}
+
+
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, how: str, hot: set, repeated: set
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str,
+    hot: set,
+    repeated: set,
+    deal_by: Sequence[str],
 ) -> DataFrame:
     partners = _salted(lookup, key, dealt=repeated, copied=hot - {None})
-    joined = _salted(rows, key, dealt=hot, copied=repeated).join(
+    joined = _salted(rows, key, dealt=hot, copied=repeated, deal_by=deal_by).join(
         partners.withColumn("_matched", F.lit(True)), [key, _SALT], how
     )
     if repeated:
@@ -105,14 +131,12 @@ def _salted_join(
     return joined.drop(_SALT, "_matched")
 
 
-def _salted(rows: DataFrame, key: str, dealt: set, copied: set) -> DataFrame:
-    """Add a salt: one of many for the `dealt` keys, each of them for the `copied` keys, else 0.
-
-    Rows are dealt by the number of their input partition. Unlike a random salt it is the same when
-    a lost task runs again, and unlike a hash of the row it also splits a mass of identical rows.
-    """
+def _salted(
+    rows: DataFrame, key: str, dealt: set, copied: set, deal_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add a salt: one of many for the `dealt` keys, each of them for the `copied` keys, else 0."""
     salts = max(_shuffle_partitions(rows), _MIN_SALTS)
-    own = F.pmod(F.spark_partition_id(), F.lit(salts)) if dealt else F.lit(0)
+    own = F.pmod(_spread(rows, deal_by), F.lit(salts)) if dealt else F.lit(0)
     salted = rows.withColumn(_SALT, F.when(_is_among(key, dealt), own).otherwise(0))
     if not copied:
         return salted
@@ -120,6 +144,21 @@ def _salted(rows: DataFrame, key: str, dealt: set, copied: set) -> DataFrame:
     return salted.withColumn(_SALT, F.explode(F.sequence(_SALT, last)))
 
 
+def _spread(rows: DataFrame, deal_by: Sequence[str]) -> Column:
+    """A number that varies among the rows of a key, and is the same when a lost task runs again.
+
+    The file split that a row comes from tells even identical rows apart. The number of its input
+    partition does too, but Catalyst pushes no filter past that, so it serves only without files.
+    """
+    if deal_by:
+        return F.hash(*deal_by)
+    if not rows.inputFiles():
+        return F.spark_partition_id()
+    if rows._jdf.queryExecution().analyzed().metadataOutput().mkString().count("_metadata") == 1:
+        return F.hash("_metadata.file_path", "_metadata.file_block_start")
+    return F.hash(*rows.columns)
+
+
 def _is_among(key: str, values: set) -> Column:
     return F.when(F.isnull(key), None in values).otherwise(F.col(key).isin(values - {None}))
 

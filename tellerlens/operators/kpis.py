@@ -11,7 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlens.functions.dates import utc_date, utc_midnight
-from tellerlens.operators.activity import MEASURES, combined, mean_amount, per_account, roll_up
+from tellerlens.operators.activity import (
+    account_totals,
+    combined,
+    mean_amount,
+    per_value,
+    roll_up,
+    with_accounts,
+)
 from tellerlens.operators.enrichment import owned
 from tellerlens.operators.rows import where_present
 from tellerlens.runtime import materialize
@@ -21,10 +28,15 @@ CUSTOMER_MEASURES = (*RFM, "avg_txn_amount")
 SPENDING_DIMENSIONS = ("categoryTags", "merchantId", "locationRegion", "locationCity")
 
 
+def recency(as_of: date | Column) -> Column:
+    """The calendar days since an activity row's last transaction."""
+    return F.datediff(F.lit(as_of), utc_date("last_txn_time"))
+
+
 def rfm_columns(as_of: date | Column) -> list[Column]:
     """`CUSTOMER_MEASURES` of one customer's activity row, as of a date or a date column."""
     return [
-        F.datediff(F.lit(as_of), utc_date("last_txn_time")).alias("recency_days"),
+        recency(as_of).alias("recency_days"),
         F.col("transactions").alias("frequency"),
         F.col("total_amount").alias("monetary"),
         mean_amount().alias("avg_txn_amount"),
@@ -42,7 +54,12 @@ def anchored_rfm(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     Unlike `customer_rfm`, they leave out transactions without a customer or a time, and count
     recency from the latest day that remains, so they do not depend on the day of the run.
     """
-    usable = per_account(where_present(transactions, "txn_time"), owned(accounts))
+    return anchored_rfm_from(account_totals(where_present(transactions, "txn_time")), accounts)
+
+
+def anchored_rfm_from(timed_totals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """`anchored_rfm`, from the account totals of the transactions that have a time."""
+    usable = with_accounts(timed_totals, owned(accounts))
     return rfm_on_latest_day(materialize(roll_up(usable, "customerId")))
 
 
@@ -96,10 +113,8 @@ def branch_monthly_trend(activity: DataFrame) -> DataFrame:
 
 
 def spend_by_dimension(
-    activity: DataFrame, dimensions: Sequence[str] = SPENDING_DIMENSIONS
+    transactions: DataFrame, accounts: DataFrame, dimensions: Sequence[str] = SPENDING_DIMENSIONS
 ) -> DataFrame:
-    """The group summary for every value of several text columns, from one pass over the input."""
-    stacked = activity.unpivot(
-        ["customerId", "accountId", *MEASURES], list(dimensions), "dimension", "value"
-    )
-    return group_summary(stacked, "dimension", "value")
+    """The group summary for every value of several text columns, counted on account totals."""
+    totals = per_value(transactions, accounts, dimensions, "customerId")
+    return group_summary(totals, "dimension", "value")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerlens.functions.money import exact_sum
+from tellerlens.functions.money import Exact
 from tellerlens.operators.enrichment import account_attributes
 
 # How often each stage holds a transaction with a time, and one without, if its account id is on
@@ -17,6 +17,8 @@ _STAGES = {
     "null_time": ("0", "owned"),
     "features": ("owned", "0"),
 }
+_TIMED = Exact("timed_units", "timed_millionths")
+_UNTIMED = Exact("untimed_units", "untimed_millionths")
 
 
 def reconcile_amounts(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -31,8 +33,8 @@ def reconcile_amounts(transactions: DataFrame, accounts: DataFrame) -> DataFrame
     totals = transactions.groupBy("accountId").agg(
         F.count("txn_time").alias("timed_rows"),
         F.count_if(F.isnull("txn_time")).alias("untimed_rows"),
-        exact_sum(f"IF({finite} AND txn_time IS NOT NULL, amount, 0D)").alias("timed_total"),
-        exact_sum(f"IF({finite} AND txn_time IS NULL, amount, 0D)").alias("untimed_total"),
+        *Exact.of(f"IF({finite} AND txn_time IS NOT NULL, amount, 0D)").summed().named(_TIMED),
+        *Exact.of(f"IF({finite} AND txn_time IS NULL, amount, 0D)").summed().named(_UNTIMED),
     )
     listings = (
         account_attributes(accounts, "customerId")
@@ -43,7 +45,7 @@ def reconcile_amounts(transactions: DataFrame, accounts: DataFrame) -> DataFrame
         F.struct(
             F.lit(stage).alias("stage"),
             F.expr(f"sum({timed} * timed_rows + {untimed} * untimed_rows)").alias("transactions"),
-            exact_sum(f"{timed} * timed_total + {untimed} * untimed_total").alias("total_amount"),
+            F.expr(_total(timed, untimed)).alias("total_amount"),
         )
         for stage, (timed, untimed) in _STAGES.items()
     ]
@@ -54,3 +56,7 @@ def reconcile_amounts(transactions: DataFrame, accounts: DataFrame) -> DataFrame
         .select(F.inline("stages"))
         .fillna(0)
     )
+
+
+def _total(timed: str, untimed: str) -> str:
+    return _TIMED.times(timed).plus(_UNTIMED.times(untimed)).summed().value()

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlens.functions.money import (
+    Exact,
     difference_to_cents,
-    exact_mean,
-    exact_sum,
     money_text,
     product_to_cents,
     to_cents,
@@ -21,6 +20,8 @@ from tellerlens.functions.money import (
 UPLIFT_PERCENT = 10
 
 _STANDING = ("overall_avg_spend", "delta_vs_overall", "above_below")
+_MEMBER_SPEND = Exact("member_units", "member_millionths")
+_SPEND = Exact("spend_units", "spend_millionths")
 
 
 def segment_value(segments: DataFrame, rounded: bool = False) -> DataFrame:
@@ -85,28 +86,25 @@ def _totals(segments: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("members"),
             F.count("monetary").alias("spending_members"),
-            exact_sum("monetary").alias("member_spend"),
+            *Exact.of("monetary").summed().named(_MEMBER_SPEND),
             F.count("customerId").alias("customers"),
             F.count("spend").alias("spending_customers"),
-            exact_sum("spend").alias("total_spend"),
+            *Exact.of("spend").summed().named(_SPEND),
         )
-        .withColumn("avg_spend", exact_mean("total_spend", "spending_customers"))
+        .withColumn("total_spend", F.expr(_SPEND.value()))
+        .withColumn("avg_spend", F.expr(_SPEND.mean("spending_customers")))
     )
 
 
 def _standing(segments: DataFrame) -> DataFrame:
     """The rounded totals and `_STANDING`. The windows see one row per segment."""
+    overall = Exact("all_units", "all_millionths")
+    spenders = F.expr("sum(spending_members) OVER () AS all_spenders")
     return (
         _totals(segments)
-        .withColumns(
-            {
-                "all_spend": exact_sum("member_spend", over=""),
-                "all_spenders": F.expr("sum(spending_members) OVER ()"),
-                "total_spend": to_cents("total_spend"),
-                "avg_spend": to_cents("avg_spend"),
-            }
-        )
-        .withColumn("overall_avg_spend", exact_mean("all_spend", "all_spenders"))
+        .select("*", *_MEMBER_SPEND.summed(over="").named(overall), spenders)
+        .withColumns({"total_spend": to_cents("total_spend"), "avg_spend": to_cents("avg_spend")})
+        .withColumn("overall_avg_spend", F.expr(overall.mean("all_spenders")))
         .withColumn("delta_vs_overall", difference_to_cents("avg_spend", "overall_avg_spend"))
         .withColumn("above_below", F.expr("IF(delta_vs_overall >= 0, 'Above avg', 'Below avg')"))
     )

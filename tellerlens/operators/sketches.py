@@ -7,7 +7,7 @@ rows cannot move an estimate. They are exact up to 16,384 ids, with a standard e
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerlens.operators.activity import combined, mean_amount
+from tellerlens.operators.activity import TOTAL, combined, mean_amount
 from tellerlens.operators.rows import where_present
 
 _LOG2_ENTRIES = 14
@@ -26,7 +26,7 @@ def branch_summary(activity: DataFrame) -> DataFrame:
             *combined(),
         )
         .withColumn("avg_txn_amount", mean_amount())
-        .drop("amounts", "last_txn_time")
+        .drop("amounts", *TOTAL, "last_txn_time")
     )
 
 

@@ -1,15 +1,17 @@
 """Segments set against customer profiles, branches, months and merchants, for campaign planning.
 
 `segments` is the output of `scoring.segment_customers`. The null customer joins with nothing and
-so appears in none of these reports.
+so appears in none of these reports. `activity` is read more than once and should be materialized.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tellerlens.functions.money import exact_mean, exact_sum
-from tellerlens.operators.activity import combined, mean_amount, roll_up
-from tellerlens.operators.joins import join_skewed
+from tellerlens.functions.money import Exact, exact_sum
+from tellerlens.operators.activity import TOTAL, combined, mean_amount, roll_up
+from tellerlens.operators.joins import hot_keys, join_skewed
 from tellerlens.operators.kpis import RFM
 from tellerlens.operators.ranking import POSITION, by_amount, top_within, with_position
 from tellerlens.operators.rows import computed_once
@@ -55,11 +57,12 @@ def demographics(customers: DataFrame, segments: DataFrame) -> DataFrame:
         .groupBy("segment", "attribute", "value")
         .agg(
             F.count("*").alias("customers"),
-            exact_sum("monetary").alias("total_spend"),
+            *Exact.of("monetary").summed().named(TOTAL),
             F.count("monetary").alias("spenders"),
         )
-        .withColumn("avg_spend", exact_mean("total_spend", "spenders"))
-        .drop("spenders")
+        .withColumn("total_spend", F.expr(TOTAL.value()))
+        .withColumn("avg_spend", F.expr(TOTAL.mean("spenders")))
+        .drop("spenders", *TOTAL)
     )
 
 
@@ -108,11 +111,13 @@ def call_lists(accounts: DataFrame, segments: DataFrame, segment: str = AT_RISK)
 def _per_segment(activity: DataFrame, segments: DataFrame, key: str) -> DataFrame:
     """Activity and distinct `customers` per segment and value of `key`.
 
-    Each customer has one row per value before the join, so rows count customers afterwards.
+    Each customer has one row per value before the join, so rows count customers afterwards. A
+    customer with very many values is salted.
     """
+    totals, labels = roll_up(activity, "customerId", key), segments.select("customerId", "segment")
+    busy = partial(hot_keys, activity, "customerId")
     return (
-        roll_up(activity, "customerId", key)
-        .join(segments.select("customerId", "segment"), "customerId")
+        join_skewed(totals, labels, "customerId", find_hot=busy, deal_by=[key])
         .groupBy("segment", key)
         .agg(F.count("*").alias("customers"), *combined())
     )

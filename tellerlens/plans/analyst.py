@@ -8,9 +8,11 @@ from tellerlens.sources.warehouse import Warehouse
 ENRICHED_VIEW = "tx_enriched"
 
 
-def offer_enriched(transactions: DataFrame, accounts: DataFrame) -> None:
+def offer_enriched(
+    transactions: DataFrame, accounts: DataFrame, totals: DataFrame | None = None
+) -> None:
     """Make the enriched transactions available to this session's SQL as `tx_enriched`."""
-    enrich(transactions, accounts).createOrReplaceTempView(ENRICHED_VIEW)
+    enrich(transactions, accounts, totals).createOrReplaceTempView(ENRICHED_VIEW)
 
 
 def store_query(warehouse: Warehouse, table: str, query: str) -> DataFrame:

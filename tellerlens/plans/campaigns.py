@@ -21,12 +21,13 @@ def run(warehouse: Warehouse) -> DataFrame:
     members = warehouse.read(GOLD_CUSTOMER_CLUSTERS)
     spending = activity.per_transaction(transactions, accounts, "customerId", "branchNumber")
     monthly = materialize(activity.roll_up(spending, "customerId", "branchNumber", "month"))
+    merchants = materialize(activity.roll_up(spending, "customerId", "merchantId"))
     reports = {
         "report_customer_overview": targeting.customer_overview(customers, accounts, segments),
         "report_segment_demographics": targeting.demographics(customers, segments),
         "report_branch_segment_mix": targeting.branch_mix(monthly, segments),
         "report_segment_monthly_trend": targeting.monthly_spending(monthly, segments),
-        "report_top_merchants_by_segment": targeting.top_merchants(spending, segments),
+        "report_top_merchants_by_segment": targeting.top_merchants(merchants, segments),
         "report_at_risk_customers_by_branch": targeting.call_lists(accounts, segments),
         "report_segment_cluster_crosstab": segment_crosstab(segments, members),
     }

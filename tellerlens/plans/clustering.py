@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 
 from tellerlens.models import cluster_reports, clusters
 from tellerlens.models.clusters import ClusterModel
-from tellerlens.operators import kpis, reports
-from tellerlens.plans import silver
-from tellerlens.sources.tables import GOLD_CLUSTER_PROFILE, GOLD_CUSTOMER_CLUSTERS
+from tellerlens.operators import activity, kpis, reports
+from tellerlens.plans import totals
+from tellerlens.sources.tables import GOLD_CLUSTER_PROFILE, GOLD_CUSTOMER_CLUSTERS, SILVER_ACCOUNTS
 from tellerlens.sources.warehouse import Warehouse
 
 MODEL = "model_customer_clusters"
@@ -65,4 +65,5 @@ def rescore(warehouse: Warehouse, rfm: DataFrame | None = None) -> DataFrame:
 
 
 def _stored_measures(warehouse: Warehouse) -> DataFrame:
-    return kpis.anchored_rfm(*silver.transactions_and_accounts(warehouse))
+    timed = activity.roll_up(totals.current(warehouse).where("month IS NOT NULL"), "accountId")
+    return kpis.anchored_rfm_from(timed, warehouse.read(SILVER_ACCOUNTS))

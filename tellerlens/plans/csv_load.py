@@ -1,4 +1,7 @@
-"""Load CSV exports into a raw transaction table, setting malformed lines aside."""
+"""Load CSV exports into a raw transaction table, setting malformed lines aside.
+
+The next refresh, full or incremental, takes the loaded records into the typed transactions.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,11 +10,12 @@ from tellerlens.operators import csv_records
 from tellerlens.operators.csv_records import LINE_KEY
 from tellerlens.operators.joins import join_skewed
 from tellerlens.operators.rows import gathered
+from tellerlens.plans import intake
 from tellerlens.runtime import concurrently
-from tellerlens.sources.tables import TRANSACTION_COLUMNS
+from tellerlens.sources.tables import EXPORTED_TRANSACTIONS, TRANSACTION_COLUMNS
 from tellerlens.sources.warehouse import Warehouse
 
-LOADED = "bronze_exported_transactions"
+LOADED = EXPORTED_TRANSACTIONS
 REJECTED = "bronze_rejected_lines"
 
 
@@ -29,7 +33,7 @@ def run(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     files = lines.select("file_name").distinct()
 
     def append_new(table: str) -> None:
-        warehouse.append(table, _not_yet_stored(warehouse, table, incoming[table], files))
+        intake.append(warehouse, table, _not_yet_stored(warehouse, table, incoming[table], files))
 
     concurrently(warehouse.spark, append_new, incoming)
     loaded = warehouse.read(LOADED).withColumn("status", F.lit("loaded"))
@@ -45,6 +49,5 @@ def _not_yet_stored(
     """Only if some of the `files` were seen before are the lines compared one by one."""
     if not warehouse.exists(table):
         return rows
-    warehouse.settle(table)
     seen = join_skewed(warehouse.read(table).select(*LINE_KEY), files, "file_name", "left_semi")
     return rows if seen.isEmpty() else rows.join(seen, list(LINE_KEY), "left_anti")

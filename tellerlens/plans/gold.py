@@ -1,12 +1,13 @@
 """Store the customer, branch and monthly aggregates of the typed accounts and transactions."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from tellerlens.operators import activity, kpis, reports
 from tellerlens.operators.rows import by_table
-from tellerlens.plans import analyst, audit, silver
+from tellerlens.plans import analyst, audit, silver, totals
 from tellerlens.runtime import materialize
 from tellerlens.sources.tables import GOLD_BRANCH_SUMMARY, GOLD_CUSTOMER_RFM, GOLD_MONTHLY_TREND
 from tellerlens.sources.warehouse import Warehouse
@@ -19,8 +20,9 @@ TOP_BRANCHES = "report_top_branches"
 def run(warehouse: Warehouse, run_date: date) -> DataFrame:
     """Store the aggregates and the two top lists, and return all stored aggregate rows."""
     transactions, accounts = silver.transactions_and_accounts(warehouse)
-    analyst.offer_enriched(transactions, accounts)
-    store(warehouse, transactions, accounts, run_date)
+    months = totals.current(warehouse)
+    analyst.offer_enriched(transactions, accounts, months)
+    store(warehouse, months, accounts, run_date)
     audit.confirm(warehouse, AGGREGATES)
     warehouse.replace_all(
         {
@@ -28,16 +30,18 @@ def run(warehouse: Warehouse, run_date: date) -> DataFrame:
             TOP_BRANCHES: reports.top_branches(warehouse.read(GOLD_BRANCH_SUMMARY)),
         }
     )
-    return _all_rows(warehouse)
+    return stored_rows(warehouse, AGGREGATES)
 
 
-def store(
-    warehouse: Warehouse, transactions: DataFrame, accounts: DataFrame, run_date: date
-) -> None:
-    """Create or replace the three aggregates, first the one that segmentation waits for."""
-    by_account = materialize(activity.per_account(transactions, accounts))
+def store(warehouse: Warehouse, months: DataFrame, accounts: DataFrame, run_date: date) -> None:
+    """Create or replace the three aggregates from stored totals per account id and month.
+
+    The one that segmentation waits for comes first.
+    """
+    by_id = activity.roll_up(months, "accountId").drop("total_amount")
+    by_account = materialize(activity.with_accounts(by_id, accounts))
     warehouse.replace(GOLD_CUSTOMER_RFM, kpis.customer_rfm(by_account, run_date))
-    by_month = activity.matched(transactions, accounts)
+    by_month = activity.matched_totals(months, accounts)
     warehouse.replace_all(
         {
             GOLD_BRANCH_SUMMARY: kpis.branch_summary(by_account),
@@ -46,13 +50,14 @@ def store(
     )
 
 
-def _all_rows(warehouse: Warehouse) -> DataFrame:
+def stored_rows(warehouse: Warehouse, tables: Sequence[str], *further: str) -> DataFrame:
+    """All rows of a customer, a branch and a monthly table, with their measures aligned."""
     common_names = {
         "frequency": "transactions",
         "monetary": "total_amount",
         "avg_txn_amount": "avg_amount",
     }
-    stored = {table: warehouse.read(table).withColumnsRenamed(common_names) for table in AGGREGATES}
+    stored = {table: warehouse.read(table).withColumnsRenamed(common_names) for table in tables}
     return by_table(stored).select(
         "table_name",
         "customerId",
@@ -62,4 +67,5 @@ def _all_rows(warehouse: Warehouse) -> DataFrame:
         "customers",
         "accounts",
         *common_names.values(),
+        *further,
     )

@@ -6,20 +6,23 @@ or those of a stream (`streaming.sinks`). Accounts are read from the stored type
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlens.functions.dates import utc_date, utc_midnight
-from tellerlens.functions.money import exact_sum
+from tellerlens.functions.dates import today, utc_midnight
 from tellerlens.operators import activity, checks, kpis, quality
+from tellerlens.operators.activity import TOTAL
 from tellerlens.operators.cleaning import clean_transactions
 from tellerlens.operators.deliveries import delivered
-from tellerlens.operators.joins import fits_broadcast, split_by_keys
+from tellerlens.operators.joins import fits_broadcast, matching
+from tellerlens.plans import intake, upserts
 from tellerlens.runtime import materialize, small_frame
 from tellerlens.sources import tables
-from tellerlens.sources.warehouse import Warehouse
+from tellerlens.sources.warehouse import Properties, Warehouse
 
 _FEED = "tellerlens.feed"
 _LAST_BATCH = "tellerlens.last_batch"
@@ -40,8 +43,8 @@ class LiveTable(ABC):
         self.warehouse = warehouse
 
     def read(self) -> DataFrame:
-        """The current result, without the count that is kept only to merge means."""
-        return self.warehouse.read(self.table).drop("amounts")
+        """The current result, without the columns that are kept only for merging."""
+        return self.warehouse.read(self.table).drop("amounts", *TOTAL)
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         """The typed columns that `load` and `add` need from raw transactions or their stream."""
@@ -60,19 +63,21 @@ class LiveTable(ABC):
         """Merge typed transactions, unless this or a later `batch` of the feed is already in."""
         last = self._last_batch(feed)
         if last is None or batch > last:
-            progress = {_FEED: feed, _LAST_BATCH: str(batch)}
-            self.warehouse.replace(self.table, self._after(transactions), progress)
+            self._merge(self._summary(transactions), {_FEED: feed, _LAST_BATCH: str(batch)})
         self.publish()
 
     def catch_up(self, deliveries: DataFrame, through: date) -> None:
-        """Add the raw transactions of every `delivery_date` not yet taken, up to `through`.
+        """Add the raw transactions not yet taken whose `delivery_date` is `through` or earlier.
 
-        The deliveries of those days must be complete.
+        That includes rows that landed after their day was first taken. To tell them from the others,
+        `<table>_intake` keeps the account, amount and time of every row taken.
         """
-        feed = "deliveries"
-        last = self._last_batch(feed)
-        due = delivered(deliveries, None if last is None else date.fromordinal(last), through)
-        self.add(self.prepare(due), feed, through.toordinal())
+        feed, taken = "deliveries", f"{self.table}_intake"
+        merged = self._last_batch(feed) or 0
+        due = _with_delivery_date(delivered(deliveries, None, through))
+        intake.take_deliveries(self.warehouse, taken, due)
+        newest = intake.last_batch(self.warehouse, taken)
+        self.add(intake.rows_after(self.warehouse, taken, merged), feed, newest)
 
     def publish(self) -> None:
         """Rebuild whatever is derived from the table. It also runs for a batch that comes again."""
@@ -88,21 +93,16 @@ class LiveTable(ABC):
     def _opening(self, history: DataFrame) -> DataFrame:
         return self._summary(history)
 
-    def _carried_over(self, rows: DataFrame) -> DataFrame:
-        """The new form of stored rows to which a batch adds nothing."""
-        return rows
-
-    def _after(self, transactions: DataFrame) -> DataFrame:
-        """The table after a batch. Of a large table, only the rows it touches are shuffled."""
-        added = self._summary(transactions)
+    def _merge(self, added: DataFrame, progress: Properties) -> None:
+        """Of a large table, only the rows that a batch touches are shuffled and written."""
         if not self.warehouse.exists(self.table):
-            return added
-        stored = self.warehouse.read(self.table)
-        if fits_broadcast(stored):
-            return self._merged(stored.unionByName(added))
-        added = materialize(added)
-        touched, untouched = split_by_keys(stored, added, self.key)
-        return self._merged(touched.unionByName(added)).unionByName(self._carried_over(untouched))
+            self.warehouse.replace(self.table, added, progress)
+        elif fits_broadcast(stored := self.warehouse.read(self.table)):
+            self.warehouse.replace(self.table, self._merged(stored.unionByName(added)), progress)
+        else:
+            added = materialize(added)
+            merged = self._merged(matching(stored, added, self.key).unionByName(added))
+            self.warehouse.patch(self.table, self.key, added, merged, progress)
 
     def _accounts(self) -> DataFrame:
         return self.warehouse.read(tables.SILVER_ACCOUNTS)
@@ -133,20 +133,27 @@ class LiveCustomerRfm(LiveTable):
         super().__init__(warehouse)
         self.run_date = run_date
 
+    def publish(self) -> None:
+        """Once the day has changed, restate everyone's recency."""
+        stored, recency = self.warehouse.read(self.table), kpis.recency(self.run_date or today())
+        if not stored.where(F.col("recency_days") != recency).isEmpty():
+            restated = stored.withColumn("recency_days", recency)
+            self.warehouse.replace(self.table, restated, self.warehouse.properties(self.table))
+
     def _summary(self, transactions: DataFrame) -> DataFrame:
-        by_account = activity.per_account(transactions, self._accounts())
+        totals, accounts = activity.account_totals(transactions), self._accounts()
+        if not fits_broadcast(accounts):
+            totals = materialize(totals)
+            accounts = matching(accounts, totals.selectExpr("accountId AS id"), "id")
+        by_account = activity.with_accounts(totals, accounts)
         return self._measures(activity.roll_up(by_account, self.key))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self._measures(activity.roll_up(self._as_activity(rows), self.key))
 
-    def _carried_over(self, rows: DataFrame) -> DataFrame:
-        return self._measures(self._as_activity(rows))
-
     def _measures(self, totals: DataFrame) -> DataFrame:
-        # Spark fixes the current time once per write, so all rows agree even across midnight.
-        as_of = self.run_date or utc_date(F.current_timestamp())
-        return totals.select(self.key, *kpis.rfm_columns(as_of), "last_txn_time", "amounts")
+        measures = kpis.rfm_columns(self.run_date or today())
+        return totals.select(self.key, *measures, "last_txn_time", "amounts", *TOTAL)
 
     @staticmethod
     def _as_activity(rows: DataFrame) -> DataFrame:
@@ -167,17 +174,15 @@ class LiveMonthlyTrend(LiveTable):
         return self._summary(history).withColumn("added_transactions", F.expr("0L"))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        totals = rows.groupBy(self.key).agg(
-            exact_sum("total_amount").alias("total_amount"),
-            *_sums("transactions", "amounts", "added_transactions"),
-        )
+        totals = rows.groupBy(self.key).agg(*_sums(*activity.SUMS, "added_transactions"))
         return totals.select(
             self.key,
             "transactions",
-            "total_amount",
+            F.expr(TOTAL.value()).alias("total_amount"),
             activity.mean_amount().alias("avg_amount"),
             "added_transactions",
             "amounts",
+            *TOTAL,
         )
 
 
@@ -186,25 +191,54 @@ class LiveBranchSummary(LiveTable):
 
     Distinct counts cannot be added up, and totals per branch could not follow an account that
     moves. Totals per account id give both, and keep transactions whose account has yet to arrive.
-    Call `publish` after changing the accounts alone.
+    A batch or `change_accounts` restates only the branches it touches. If the accounts were changed
+    in another way, or a run stopped midway, the next `publish` restates all.
     """
 
     table = "live_account_totals"
     key = "accountId"
     summary = "live_branch_summary"
+    _sources = (table, tables.SILVER_ACCOUNTS)
 
     def read(self) -> DataFrame:
         return self.warehouse.read(self.summary)
 
+    def change_accounts(self, raw_changes: DataFrame) -> None:
+        """Merge a batch of raw account changes into the typed accounts, and follow them."""
+        with self._restating(raw_changes.select("id")):
+            upserts.merge_accounts(self.warehouse, raw_changes)
+        self.publish()
+
     def publish(self) -> None:
-        matched = activity.with_accounts(self.warehouse.read(self.table), self._accounts())
-        self.warehouse.replace(self.summary, kpis.branch_summary(matched))
+        if not self.warehouse.is_current(self.summary, *self._sources):
+            rows = _branch_summary(self.warehouse.read(self.table), self._accounts())
+            self.warehouse.replace(self.summary, rows, self.warehouse.built_from(*self._sources))
 
     def _summary(self, transactions: DataFrame) -> DataFrame:
         return activity.account_totals(transactions)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
-        return activity.roll_up(rows, self.key)
+        return activity.roll_up(rows, self.key).drop("total_amount")
+
+    def _merge(self, added: DataFrame, progress: Properties) -> None:
+        added = materialize(added)
+        with self._restating(added.selectExpr("accountId AS id")):
+            super()._merge(added, progress)
+
+    @contextmanager
+    def _restating(self, ids: DataFrame) -> Iterator[None]:
+        """Around a change to these account ids, restate the branches they had or then have."""
+        warehouse, before = self.warehouse, self._accounts()
+        partly = warehouse.is_current(self.summary, *self._sources) and not fits_broadcast(before)
+        yield
+        if partly:
+            listings = before.unionByName(self._accounts(), allowMissingColumns=True)
+            branches = materialize(matching(listings, ids, "id").select("branchNumber").distinct())
+            accounts = matching(self._accounts(), branches, "branchNumber")
+            held = accounts.selectExpr("id AS accountId")
+            rows = _branch_summary(matching(warehouse.read(self.table), held, self.key), accounts)
+            sources = warehouse.built_from(*self._sources)
+            warehouse.patch(self.summary, "branchNumber", branches, rows, sources)
 
 
 class LiveDeliveryChecks(LiveTable):
@@ -220,8 +254,7 @@ class LiveDeliveryChecks(LiveTable):
         self.load(self.prepare(nothing))
 
     def prepare(self, raw: DataFrame) -> DataFrame:
-        typed = clean_transactions(raw, keep=[self.key])
-        return typed.select(self.key, "accountId", "amount", "txn_time")
+        return _with_delivery_date(raw)
 
     def _summary(self, transactions: DataFrame) -> DataFrame:
         flagged = quality.with_orphan_flag(transactions, "accountId", self._accounts(), "is_orphan")
@@ -244,5 +277,14 @@ class LiveDeliveryChecks(LiveTable):
         )
 
 
+def _with_delivery_date(raw: DataFrame) -> DataFrame:
+    typed = clean_transactions(raw, keep=["delivery_date"])
+    return typed.select("delivery_date", "accountId", "amount", "txn_time")
+
+
+def _branch_summary(totals: DataFrame, accounts: DataFrame) -> DataFrame:
+    return kpis.branch_summary(activity.with_accounts(totals, accounts))
+
+
 def _sums(*columns: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in columns]

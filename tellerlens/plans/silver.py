@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from tellerlens.operators import checks
 from tellerlens.operators.cleaning import clean_accounts, clean_customers, clean_transactions
 from tellerlens.operators.quality import count_as, metric_report
-from tellerlens.operators.rows import gathered
-from tellerlens.sources.tables import BRONZE, SILVER
+from tellerlens.operators.rows import gathered, union_all
+from tellerlens.plans import intake
+from tellerlens.runtime import concurrently
+from tellerlens.sources.tables import BRONZE, SILVER, TRANSACTION_INTAKES
 from tellerlens.sources.warehouse import Warehouse
 
 CHECKS = "report_silver_checks"
@@ -29,18 +31,36 @@ def store(
     entities: Iterable[str] = tuple(SILVER),
     strict: bool = False,
 ) -> None:
-    """Create or replace the typed tables. With `strict`, unreadable text stops the job."""
+    """Create or replace the typed tables. With `strict`, unreadable text stops the job.
+
+    The transactions are those of the bronze table and of the intakes that the namespace has.
+    """
     cleaners = {
         "accounts": clean_accounts,
         "customers": partial(clean_customers, run_date=run_date),
         "transactions": clean_transactions,
     }
-    warehouse.replace_all(
-        {
-            SILVER[entity]: cleaners[entity](warehouse.read(BRONZE[entity]), strict=strict)
-            for entity in entities
-        }
-    )
+
+    def store_one(entity: str) -> None:
+        typed = union_all(cleaners[entity](raw, strict=strict) for raw in _raw(warehouse, entity))
+        batches = _intake_batches(warehouse) if entity == "transactions" else None
+        warehouse.replace(SILVER[entity], typed, batches)
+
+    concurrently(warehouse.spark, store_one, entities)
+
+
+def take_in(warehouse: Warehouse) -> DataFrame | None:
+    """Append the intake batches that the typed transactions lack; return those rows, if any."""
+    held, offered = warehouse.properties(SILVER["transactions"]), _intake_batches(warehouse)
+    missing = [
+        clean_transactions(intake.rows_after(warehouse, table, int(held.get(table, 0))))
+        for table in offered
+        if offered[table] != held.get(table)
+    ]
+    if not missing:
+        return None
+    warehouse.append(SILVER["transactions"], union_all(missing), offered)
+    return union_all(missing)
 
 
 def transactions_and_accounts(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
@@ -58,10 +78,22 @@ def check(warehouse: Warehouse) -> DataFrame:
     profiles = []
     for entity, stored in silver.items():
         metrics = [*checks.typed_nulls(entity), *checks.typed_ranges(entity)]
-        profiles.append((entity, count_as(warehouse.read(BRONZE[entity]), "bronze_rows")))
+        raw_rows = union_all(raw.select() for raw in _raw(warehouse, entity))
+        profiles.append((entity, count_as(raw_rows, "bronze_rows")))
         profiles.append((entity, stored.agg(F.count("*").alias("silver_rows"), *metrics)))
     for entity, table in ORPHANS.items():
         profiles.append((entity, count_as(warehouse.read(table), "orphan_rows")))
 
     warehouse.replace(CHECKS, metric_report(profiles))
     return warehouse.read(CHECKS)
+
+
+def _raw(warehouse: Warehouse, entity: str) -> list[DataFrame]:
+    intakes = filter(warehouse.exists, TRANSACTION_INTAKES if entity == "transactions" else ())
+    return [warehouse.read(table) for table in (BRONZE[entity], *intakes)]
+
+
+def _intake_batches(warehouse: Warehouse) -> dict[str, str]:
+    """The last batch of each intake, as properties for the typed transactions that hold them."""
+    intakes = filter(warehouse.exists, TRANSACTION_INTAKES)
+    return {table: str(intake.last_batch(warehouse, table)) for table in intakes}

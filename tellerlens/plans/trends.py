@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 
 from tellerlens.functions.dates import month_start
 from tellerlens.operators import activity, history, kpis, sketches
-from tellerlens.plans import audit, silver
+from tellerlens.plans import audit, totals
 from tellerlens.runtime import materialize
+from tellerlens.sources.tables import SILVER_ACCOUNTS
 from tellerlens.sources.warehouse import Warehouse
 
 SNAPSHOTS = "report_rfm_monthly_backfill"
 
 
 def run(warehouse: Warehouse, run_date: date) -> DataFrame:
-    """Store the reports, all from one pass over the typed transactions, and return their audit."""
-    owner = ("customerId", "branchNumber")
-    spending = activity.per_transaction(*silver.transactions_and_accounts(warehouse), *owner)
-    monthly = materialize(activity.roll_up(spending, "accountId", *owner, "month"))
+    """Store the reports, all from the totals per account and month, and return their audit."""
+    months, accounts = totals.current(warehouse), warehouse.read(SILVER_ACCOUNTS)
+    monthly = materialize(activity.with_accounts(months, accounts))
     warehouse.replace(SNAPSHOTS, history.segment_snapshots(monthly, history.past_year(run_date)))
 
     half_year = month_start(run_date, -history.MIGRATION_MONTHS), month_start(run_date)

@@ -5,41 +5,63 @@ That is what keeps an older change that arrives late from overwriting a newer on
 removed id. Both steps of a merge give the same result when repeated, so after a stop the batch is
 simply applied again. A refresh rebuilds the table from the raw one; the next merge then restores
 all remembered changes.
+
+Of a large table, a merge looks up only the ids of its batch and writes only those that change.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tellerlens.functions.dates import plausible_age
-from tellerlens.operators.changes import apply_changes, deciding_changes
+from tellerlens.operators.changes import apply_changes, deciding_changes, written_rows
 from tellerlens.operators.cleaning import clean_accounts, clean_customers
+from tellerlens.operators.joins import fits_broadcast, matching
+from tellerlens.runtime import materialize
 from tellerlens.sources.tables import CHANGE_COLUMNS, SILVER_ACCOUNTS, SILVER_CUSTOMERS
 from tellerlens.sources.warehouse import Warehouse
 
 
+def memory_of(table: str) -> str:
+    return f"{table}_changes"
+
+
 def merge_accounts(warehouse: Warehouse, raw_changes: DataFrame) -> DataFrame:
     """Apply a batch of raw account changes, and return the stored table."""
     changes = clean_accounts(raw_changes, keep=list(CHANGE_COLUMNS))
-    deciding = _remember(warehouse, SILVER_ACCOUNTS, changes)
-    warehouse.replace(SILVER_ACCOUNTS, apply_changes(warehouse.read(SILVER_ACCOUNTS), deciding))
+    _merge(warehouse, SILVER_ACCOUNTS, changes, lambda rows: rows)
     return warehouse.read(SILVER_ACCOUNTS)
 
 
 def merge_customers(warehouse: Warehouse, raw_changes: DataFrame, run_date: date) -> DataFrame:
     """Apply a batch of raw customer changes; return the stored table, aged as of `run_date`."""
-    changes = clean_customers(raw_changes, run_date, keep=list(CHANGE_COLUMNS))
-    deciding = _remember(warehouse, SILVER_CUSTOMERS, changes.drop("age"))
-    merged = apply_changes(warehouse.read(SILVER_CUSTOMERS), deciding)
-    aged = merged.withColumn("age", plausible_age("birthDate", run_date))
-    warehouse.replace(SILVER_CUSTOMERS, aged)
+    changes = clean_customers(raw_changes, run_date, keep=list(CHANGE_COLUMNS)).drop("age")
+    age = plausible_age("birthDate", run_date)
+    _merge(warehouse, SILVER_CUSTOMERS, changes, lambda rows: rows.withColumn("age", age))
+    stored = warehouse.read(SILVER_CUSTOMERS)
+    older = stored.where(~age.eqNullSafe(F.col("age")))
+    if not older.isEmpty():
+        aged = matching(stored, older, "id").withColumn("age", age)
+        warehouse.patch(SILVER_CUSTOMERS, "id", older, aged)
     return warehouse.read(SILVER_CUSTOMERS)
 
 
-def _remember(warehouse: Warehouse, table: str, changes: DataFrame) -> DataFrame:
-    """Add a batch to the table's memory of deciding changes, and return all of those."""
-    memory = f"{table}_changes"
-    if warehouse.exists(memory):
-        changes = warehouse.read(memory).unionByName(changes)
-    warehouse.replace(memory, deciding_changes(changes))
-    return warehouse.read(memory)
+def _merge(
+    warehouse: Warehouse, table: str, changes: DataFrame, derive: Callable[[DataFrame], DataFrame]
+) -> None:
+    """`derive` adds the columns of the table that changes do not carry."""
+    memory, stored = memory_of(table), warehouse.read(table)
+    remembered = warehouse.read(memory) if warehouse.exists(memory) else changes.limit(0)
+    merged_before = "update_id" in stored.columns and warehouse.exists(memory)
+    if not merged_before or fits_broadcast(stored):
+        warehouse.replace(memory, deciding_changes(remembered.unionByName(changes)))
+        warehouse.replace(table, derive(apply_changes(stored, warehouse.read(memory))))
+        return
+    known = matching(remembered, changes, "id")
+    news = materialize(deciding_changes(known.unionByName(changes)).subtract(known))
+    if not news.isEmpty():
+        # The memory comes last, so that after a stop the same changes count as new again.
+        warehouse.patch(table, "id", news, derive(written_rows(news)))
+        warehouse.patch(memory, "id", news, news)

@@ -76,7 +76,7 @@ def branch_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
     live.load(data.transactions)
     changes, deliveries = data.raw(tables.ACCOUNT_UPDATES), data.raw(tables.NEW_TRANSACTIONS)
     for after, through in _delivery_periods(changes, deliveries):
-        upserts.merge_accounts(live.warehouse, delivered(changes, after, through))
+        live.change_accounts(delivered(changes, after, through))
         live.catch_up(deliveries, through)
     return live.read()
 
@@ -142,7 +142,7 @@ def _after_stream(
 def _stream(data: Extract, table: str, job: Callable[..., StreamingQuery]) -> None:
     """Feed all rows of a raw table through a streaming job."""
     rows = data.raw(table)
-    in_first_half = F.xxhash64(*rows.columns) < 0
+    in_first_half = F.xxhash64("accountId", "originationDateTime") < 0
     scratch = new_scratch_folder(data.spark)
     landing.replay(
         [rows.where(in_first_half), rows.where(~in_first_half)],

@@ -5,7 +5,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tellerlens.functions.money import exact_mean_sql, exact_sum_sql
+from tellerlens.functions.money import Exact
+from tellerlens.operators.activity import TOTAL, account_totals
 from tellerlens.plans import (
     analyst,
     audit,
@@ -17,9 +18,11 @@ from tellerlens.plans import (
     refresh,
     segmentation,
     silver,
+    totals,
     validation,
 )
 from tellerlens.queries.extract import Extract
+from tellerlens.runtime import materialize
 from tellerlens.sources import tables
 from tellerlens.sources.warehouse import Warehouse
 
@@ -30,10 +33,12 @@ ACCOUNT_TYPE_QUERY = f"""
                count(DISTINCT accountId) AS accounts,
                count(*) AS transactions,
                count(amount) AS amounts,
-               {exact_sum_sql("amount")} AS total_amount
+               sum({Exact.of("amount").units}) AS {TOTAL.units},
+               sum({Exact.of("amount").millionths}) AS {TOTAL.millionths}
         FROM {analyst.ENRICHED_VIEW}
         GROUP BY accountType)
-    SELECT * EXCEPT (amounts), {exact_mean_sql("total_amount", "amounts")} AS avg_txn_amount
+    SELECT accountType, customers, accounts, transactions,
+           {TOTAL.value()} AS total_amount, {TOTAL.mean("amounts")} AS avg_txn_amount
     FROM totals
 """
 
@@ -98,7 +103,8 @@ def bi_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """The points of the monthly, branch and distribution charts, from the stored aggregates."""
     data = Extract(spark, folder)
     warehouse = data.empty_warehouse()
-    gold.store(warehouse, data.transactions, data.accounts, data.run_date)
+    months = materialize(account_totals(data.transactions, "month"))
+    gold.store(warehouse, months, data.accounts, data.run_date)
     return charts.run(warehouse)
 
 
@@ -152,6 +158,6 @@ def _measured_warehouse(data: Extract) -> Warehouse:
 
 def _aggregated_warehouse(data: Extract) -> Warehouse:
     warehouse = data.silver_warehouse()
-    stored = warehouse.read_all(tables.SILVER)
-    gold.store(warehouse, stored["transactions"], stored["accounts"], data.run_date)
+    accounts = warehouse.read(tables.SILVER_ACCOUNTS)
+    gold.store(warehouse, totals.current(warehouse), accounts, data.run_date)
     return warehouse

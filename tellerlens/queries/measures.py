@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlens.operators import distributions, history, kpis, reports, sketches
-from tellerlens.operators.activity import matched
+from tellerlens.operators.activity import account_totals, matched, with_accounts
 from tellerlens.operators.kpis import CUSTOMER_MEASURES, RFM
 from tellerlens.plans.clustering import TOP_SPENDERS_SIZE
+from tellerlens.operators.ranking import POSITION
 from tellerlens.queries.extract import Extract
 from tellerlens.runtime import materialize
 
@@ -74,7 +75,7 @@ def top_branches_rounded(spark: SparkSession, folder: str) -> DataFrame:
 
 def branch_ranking_unrounded(spark: SparkSession, folder: str) -> DataFrame:
     """All branches ranked by total."""
-    return reports.branch_ranking(branch_summary(spark, folder))
+    return reports.branch_ranking(branch_summary(spark, folder)).orderBy(POSITION)
 
 
 def branch_ranking(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,13 +85,15 @@ def branch_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def branch_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each branch month by month, beside the month before."""
-    activity = Extract(spark, folder).per_transaction("customerId", "branchNumber")
-    return kpis.branch_monthly_trend(activity)
+    data = Extract(spark, folder)
+    months = account_totals(data.transactions, "month")
+    return kpis.branch_monthly_trend(with_accounts(months, data.accounts))
 
 
 def spend_by_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Customers, accounts, transactions and amounts per category, merchant, region and city."""
-    return kpis.spend_by_dimension(Extract(spark, folder).per_transaction("customerId"))
+    data = Extract(spark, folder)
+    return kpis.spend_by_dimension(data.transactions, data.accounts)
 
 
 def spend_by_currency(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,9 +102,9 @@ def spend_by_currency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """The number, total and mean of transactions in each calendar month."""
+    """The number, total and mean of transactions in each calendar month, in calendar order."""
     data = Extract(spark, folder)
-    return kpis.monthly_trend(matched(data.transactions, data.accounts))
+    return kpis.monthly_trend(matched(data.transactions, data.accounts)).orderBy("month")
 
 
 def monthly_spend_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -90,7 +90,8 @@ def segment_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
 def top_merchants_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Each segment's ten largest merchants, for partner offers."""
     data = Extract(spark, folder)
-    return targeting.top_merchants(data.per_transaction("customerId"), data.segments())
+    activity = materialize(roll_up(data.per_transaction("customerId"), "customerId", "merchantId"))
+    return targeting.top_merchants(activity, data.segments(activity))
 
 
 def at_risk_customers_by_branch(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """What jobs need from the Spark application: shared storage, checkpoints and concurrency."""
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import urlparse
 
 import pyarrow
 from pyspark import inheritable_thread_target
@@ -22,14 +22,14 @@ _CONCURRENT_JOBS = 8
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any one of them.
 
-    Only a session on a single machine may do without the setting.
+    Without the setting it lies in the warehouse folder, unless a cluster has that on a local disk.
     """
     context = spark.sparkContext
     folder = spark.conf.get(_CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_scratch"
+        if urlparse(folder).scheme in ("", "file") and not context.master.startswith("local"):
             raise RuntimeError(f"Set {_CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="tellerlens-")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -9,6 +9,11 @@ ACCOUNT_UPDATES = "account_updates"
 CUSTOMER_UPDATES = "customer_updates"
 TRANSACTION_LINES = "transaction_lines"
 
+# Raw transactions that came later, from CSV exports and from deliveries (see `plans.intake`).
+EXPORTED_TRANSACTIONS = "bronze_exported_transactions"
+DELIVERED_TRANSACTIONS = "bronze_delivered_transactions"
+TRANSACTION_INTAKES = (EXPORTED_TRANSACTIONS, DELIVERED_TRANSACTIONS)
+
 SILVER_ACCOUNTS = "silver_accounts"
 SILVER_CUSTOMERS = "silver_customers"
 SILVER_TRANSACTIONS = "silver_transactions"

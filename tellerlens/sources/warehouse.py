@@ -1,26 +1,45 @@
-"""The tables of one catalog namespace."""
+"""The tables of one catalog namespace.
+
+A table that is stored here is a view over one or more parts, `<table>__v<number>`. Parts are managed
+tables in the catalog's default format, and are never changed once written. Every write adds a part
+and then redefines the view in one step. So a stop at any point leaves the old version or the new
+one, properties change together with the rows, and no file is moved. The parts of the previous
+version are kept, for readers that are still at work and for `restore_previous`.
+"""
 
 import logging
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tellerlens.functions.quoting import identifier, string_literal
-from tellerlens.runtime import concurrently
+from tellerlens.runtime import concurrently, materialize
 from tellerlens.sources.files import raw_path, read_raw
 
 log = logging.getLogger(__name__)
 
-_STAGED = "{}__staged"
-_OUTGOING = "{}__outgoing"
+Properties = Mapping[str, str]
+
+# Every reader broadcasts the keys of a patch, so a larger one is folded into its table.
+MAX_PATCH_ROWS = 1_000_000
+MAX_PATCH_SHARE = 0.5
+
+_PREVIOUS = "tellerlens.previous"
+_PARTITION_BY = "tellerlens.partition_by"
+_SOURCES = "tellerlens.sources"
+
+# In a patch, this column sets the rows that only name a changed key apart from the new rows.
+_MARK = "_changed_key"
 
 
 class Warehouse:
-    """Reads and stores Parquet tables by short name within `namespace`.
+    """Reads and stores tables by short name within `namespace`.
 
     `namespace` is `schema` or `catalog.schema`. `on_stored` is told the name of each table once it
-    has been replaced; an exception from it stops the job. A table has one writer at a time.
+    has a new version; an exception from it stops the job. A table has one writer at a time.
     """
 
     def __init__(
@@ -59,104 +78,225 @@ class Warehouse:
             )
 
     def exists(self, table: str) -> bool:
-        return self._listed(table) or self._listed(_OUTGOING.format(table))
+        return self.spark.catalog.tableExists(self.qualified(table))
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self._readable(table))
+        """The current version. It stays readable until the table has been written twice more."""
+        # Unlike the view, its defining query lets a plan see which file a row comes from.
+        definition = self._definition(table)
+        return self.spark.sql(definition) if definition else self.spark.table(self.qualified(table))
 
     def read_all(self, tables: Mapping[str, str]) -> dict[str, DataFrame]:
         return {label: self.read(table) for label, table in tables.items()}
 
+    def read_previous(self, table: str) -> DataFrame | None:
+        definition = self._all_properties(table).get(_PREVIOUS)
+        return self.spark.sql(definition) if definition else None
+
+    def version(self, table: str) -> int | None:
+        """A number that tells the table's versions apart; none if it was not stored from here."""
+        return max(_part_numbers(table, self._definition(table)), default=None)
+
     def properties(self, table: str) -> dict[str, str]:
-        """The table's catalog properties; a missing table has none."""
-        if not self.exists(table):
-            return {}
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._readable(table)}").collect())
+        """The properties given to the current version; a missing table has none."""
+        found = self._all_properties(table)
+        return {name: found[name] for name in found.keys() - {_PREVIOUS, _PARTITION_BY}}
+
+    def set_properties(self, table: str, properties: Properties) -> None:
+        self.spark.sql(f"ALTER TABLE {self._head(table)} SET {_property_clause(properties)}")
 
-    def set_properties(self, table: str, properties: Mapping[str, str]) -> None:
-        self.spark.sql(f"ALTER TABLE {self._readable(table)} SET {_property_clause(properties)}")
+    def built_from(self, *sources: str) -> dict[str, str]:
+        """The property that lets `is_current` recognize a table computed from `sources` now."""
+        versions = {source: self.version(source) for source in sources}
+        return {} if None in versions.values() else {_SOURCES: str(versions)}
+
+    def is_current(self, table: str, *sources: str) -> bool:
+        """Whether none of `sources` can have changed since the table was `built_from` them."""
+        recorded = self.properties(table).get(_SOURCES)
+        return recorded is not None and recorded == self.built_from(*sources).get(_SOURCES)
 
     def replace(
         self,
         table: str,
         rows: DataFrame,
-        properties: Mapping[str, str] | None = None,
+        properties: Properties | None = None,
         partition_by: Sequence[str] = (),
     ) -> None:
-        """Create or replace a table. Nothing of the older one survives.
-
-        The rows go to a staging table that takes over the name when it is complete. So a stop at
-        any point leaves the old table or the new one, never a part, `properties` change together
-        with the rows, and `rows` may be computed from the table they replace.
-        """
-        staged, outgoing = _STAGED.format(table), _OUTGOING.format(table)
-        rows = rows.select(
-            *(identifier(name) for name in rows.columns if name not in partition_by),
-            *map(identifier, partition_by),
-        )
-        self._drop(staged)
-        self._define(staged, rows, properties, partition_by)
-        rows.write.insertInto(self.qualified(staged))
-        if self._listed(table):
-            self._drop(outgoing)
-            self._rename(table, outgoing)
-        self._rename(staged, table)
-        self._drop(outgoing)
-        log.info("Stored %s.%s", self.namespace, table)
-        if self._on_stored:
-            self._on_stored(table)
+        """Create or replace a table. `rows` may be computed from the table they replace."""
+        self._publish(table, rows, properties, partition_by, lambda new: self._stack(table, [new]))
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several independent tables side by side."""
         concurrently(self.spark, lambda table: self.replace(table, tables[table]), tables)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows, matched by column name, to a table that is created if it is missing."""
+    def append(self, table: str, rows: DataFrame, properties: Properties | None = None) -> None:
+        """Add rows, matched by column name, all at once; a missing table is created.
+
+        Appended parts are merged like the digits of a binary counter, so n appends leave about
+        log n parts and write each row about log n times. The first part is never written again.
+        """
         if not self.exists(table):
-            self._define(table, rows)
-        target = self._readable(table)
-        rows.select(*map(identifier, self.spark.table(target).columns)).write.insertInto(target)
+            return self.replace(table, rows, properties)
+        kept, patch = self._layout(table)
+        stored, partition_by = self.read(table), self._partition_by(table)
+        rows = rows.select(*map(identifier, stored.columns)).to(stored.schema.toNullable())
+        if patch or not kept:
+            return self.replace(table, stored.union(rows), properties, partition_by)
+        newest = kept[-1] + 1
+        while len(kept) > 1 and kept[-1] - kept[-2] <= newest - kept[-1]:
+            rows = self.spark.table(self._part(table, kept.pop())).union(rows)
+        self._publish(
+            table, rows, properties, partition_by, lambda new: self._stack(table, [*kept, new])
+        )
 
-    def settle(self, table: str) -> None:
-        """Bring to light the rows that a killed `append` had already written.
+    def patch(
+        self,
+        table: str,
+        key: str,
+        changed: DataFrame,
+        rows: DataFrame,
+        properties: Properties | None = None,
+    ) -> None:
+        """Put `rows` in place of all rows whose `key`, null included, occurs in `changed`.
 
-        Spark's file committer would otherwise publish them together with the next append.
+        Only a small part with all changes so far is written, and readers apply it to the bulk of
+        the table without a shuffle. Once it has grown large, the table is written anew.
         """
-        self.append(table, self.read(table).limit(0))
+        bulk, patch = self._layout(table)
+        stored = self.spark.sql(self._stack(table, bulk)) if bulk else self.read(table)
+        marks = changed.select(key, F.lit(True).alias(_MARK))
+        changes = rows.select(*map(identifier, stored.columns), F.lit(False).alias(_MARK))
+        changes = changes.unionByName(marks, allowMissingColumns=True)
+        if patch:
+            earlier = self.spark.table(self._part(table, patch))
+            changes = changes.unionByName(_without(earlier, marks, key))
+        changes = materialize(changes)
+        size, partition_by = changes.count(), self._partition_by(table)
+        if not bulk or size > min(MAX_PATCH_ROWS, MAX_PATCH_SHARE * stored.count()):
+            marks = changes.where(_MARK)
+            rest = _without(stored, F.broadcast(marks) if size <= MAX_PATCH_ROWS else marks, key)
+            folded = rest.union(changes.where(f"NOT {_MARK}").drop(_MARK))
+            return self.replace(table, folded, properties, partition_by)
 
-    def _readable(self, table: str) -> str:
-        """The full name to read: the outgoing table stands in if a swap stopped halfway."""
-        outgoing = _OUTGOING.format(table)
-        interrupted = not self._listed(table) and self._listed(outgoing)
-        return self.qualified(outgoing if interrupted else table)
+        def patched(new: int) -> str:
+            return f"""
+                SELECT /*+ BROADCAST(patch) */ bulk.* FROM ({self._stack(table, bulk)}) bulk
+                LEFT ANTI JOIN {self._part(table, new)} patch
+                ON patch.{_MARK} AND bulk.{identifier(key)} <=> patch.{identifier(key)}
+                UNION ALL
+                SELECT * EXCEPT ({_MARK}) FROM {self._part(table, new)} WHERE NOT {_MARK}"""
 
-    def _listed(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.qualified(table))
+        self._publish(table, changes, properties, partition_by, patched)
 
-    def _define(
+    def restore_previous(self, table: str) -> None:
+        """Let the current and the previous version change places. Nothing is read or written."""
+        previous = self._all_properties(table).get(_PREVIOUS)
+        if not previous:
+            raise LookupError(f"{self.namespace}.{table} has no previous version.")
+        head = self._part(table, max(_part_numbers(table, previous)))
+        back = _property_clause({_PREVIOUS: self._definition(table)})
+        self.spark.sql(f"ALTER TABLE {head} SET {back}")
+        self._point(table, previous)
+
+    def forget_previous(self, table: str) -> None:
+        """Drop, past any trash folder, every part that the current version does not use."""
+        if self.version(table) is not None:
+            self.set_properties(table, {_PREVIOUS: ""})
+        in_use = _part_numbers(table, self._definition(table))
+        for number in self._listed_parts(table) - in_use:
+            self.spark.sql(f"DROP TABLE {self._part(table, number)} PURGE")
+
+    def _publish(
         self,
         table: str,
-        like: DataFrame,
-        properties: Mapping[str, str] | None = None,
-        partition_by: Sequence[str] = (),
+        rows: DataFrame,
+        properties: Properties | None,
+        partition_by: Sequence[str],
+        define: Callable[[int], str],
     ) -> None:
-        clauses = [f"({like.schema.toNullable().toDDL()}) USING parquet"]
-        if partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(identifier, partition_by))})")
-        if properties:
-            clauses.append(_property_clause(properties))
-        self.spark.sql(f"CREATE TABLE {self.qualified(table)} {' '.join(clauses)}")
+        """Write `rows` as a new part, and make the table what `define` says given its number."""
+        outgoing, listed = self._definition(table), self._listed_parts(table)
+        number = max(listed, default=0) + 1
+        own = {_PREVIOUS: outgoing, _PARTITION_BY: ",".join(partition_by)}
+        self._write(self._part(table, number), rows, {**(properties or {}), **own}, partition_by)
+        self._point(table, define(number))
+        for unused in listed - _part_numbers(table, outgoing):
+            self.spark.sql(f"DROP TABLE {self._part(table, unused)}")
+        log.info("Stored %s.%s", self.namespace, table)
+        if self._on_stored:
+            self._on_stored(table)
+
+    def _write(
+        self, part: str, rows: DataFrame, properties: Properties, partition_by: Sequence[str]
+    ) -> None:
+        others = (name for name in rows.columns if name not in partition_by)
+        rows = rows.select(*map(identifier, [*others, *partition_by]))
+        layout = f"PARTITIONED BY ({', '.join(map(identifier, partition_by))})"
+        self.spark.sql(
+            f"CREATE TABLE {part} ({rows.schema.toNullable().toDDL()})"
+            f" {layout if partition_by else ''} {_property_clause(properties)}"
+        )
+        rows.write.insertInto(part)
+
+    def _point(self, table: str, definition: str) -> None:
+        """A plain table of the same name has to give way first; attached files stay untouched."""
+        name = self.qualified(table)
+        if not self.exists(table):
+            self.spark.sql(f"CREATE VIEW {name} AS {definition}")
+        elif self._definition(table):
+            self.spark.sql(f"ALTER VIEW {name} AS {definition}")
+        else:
+            self.spark.sql(f"DROP TABLE {name}")
+            self.spark.sql(f"CREATE VIEW {name} AS {definition}")
+
+    def _definition(self, table: str) -> str:
+        """The query behind a table that was stored from here, else nothing."""
+        if not self.exists(table):
+            return ""
+        details = self.spark.sql(f"DESCRIBE EXTENDED {self.qualified(table)}").collect()
+        text = next((row[1] for row in details if row[0] == "View Text"), "")
+        return text if _part_numbers(table, text) else ""
+
+    def _layout(self, table: str) -> tuple[list[int], int | None]:
+        """The numbers of the table's stacked parts, and of its patch if it has one."""
+        definition = self._definition(table)
+        numbers = sorted(_part_numbers(table, definition))
+        return (numbers[:-1], numbers[-1]) if f"NOT {_MARK}" in definition else (numbers, None)
+
+    def _stack(self, table: str, numbers: Iterable[int]) -> str:
+        return " UNION ALL ".join(f"SELECT * FROM {self._part(table, n)}" for n in numbers)
+
+    def _part(self, table: str, number: int) -> str:
+        return self.qualified(f"{table}__v{number}")
+
+    def _head(self, table: str) -> str:
+        """The full name of what holds the table's properties."""
+        number = self.version(table)
+        return self.qualified(table) if number is None else self._part(table, number)
+
+    def _listed_parts(self, table: str) -> set[int]:
+        pattern = string_literal(f"{table}__v*")
+        listed = self.spark.sql(f"SHOW TABLES IN {self._prefix} LIKE {pattern}").collect()
+        return _part_numbers(table, " ".join(identifier(row.tableName) for row in listed))
+
+    def _all_properties(self, table: str) -> dict[str, str]:
+        if not self.exists(table):
+            return {}
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self._head(table)}").collect())
+
+    def _partition_by(self, table: str) -> list[str]:
+        return re.findall("[^,]+", self._all_properties(table).get(_PARTITION_BY, ""))
+
+
+def _part_numbers(table: str, sql: str) -> set[int]:
+    return set(map(int, re.findall(rf"`{re.escape(table)}__v(\d+)`", sql, re.IGNORECASE)))
 
-    def _rename(self, table: str, new_name: str) -> None:
-        schema = self.namespace.rpartition(".")[2]
-        target = f"{identifier(schema)}.{identifier(new_name)}"
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} RENAME TO {target}")
 
-    def _drop(self, table: str) -> None:
-        if self._listed(table):
-            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
+def _without(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    keys = others.select(F.col(key).alias("_other_key"))
+    return rows.join(keys, F.col(key).eqNullSafe(F.col("_other_key")), "left_anti")
 
 
-def _property_clause(properties: Mapping[str, str]) -> str:
+def _property_clause(properties: Properties) -> str:
     pairs = (f"{string_literal(key)} = {string_literal(text)}" for key, text in properties.items())
     return f"TBLPROPERTIES ({', '.join(pairs)})"

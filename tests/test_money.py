@@ -1,6 +1,6 @@
 import math
 import random
-from decimal import ROUND_HALF_UP, Decimal
+from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 from fractions import Fraction
 
 import pytest
@@ -9,6 +9,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tellerlens.functions import money
+from tellerlens.models import cluster_reports
+from tellerlens.operators import activity, kpis, reports, segment_reports
+from tellerlens.operators.activity import TOTAL
 from tellerlens.runtime import small_frame
 from tests.support import assert_same_rows
 
@@ -20,8 +23,8 @@ def totals(spark, groups, partitions=1):
         small_frame(spark, rows, "key int, amount double")
         .repartition(partitions)
         .groupBy("key")
-        .agg(money.exact_sum("amount").alias("total"), F.count("amount").alias("n"))
-        .withColumn("mean", money.exact_mean("total", "n"))
+        .agg(*money.Exact.of("amount").summed().named(TOTAL), F.count("amount").alias("n"))
+        .selectExpr("key", f"{TOTAL.value()} AS total", "n", f"{TOTAL.mean('n')} AS mean")
     )
     return sorted(summed.withColumn("rounded", money.to_cents("mean")).collect())
 
@@ -46,6 +49,69 @@ def test_means_on_a_half_cent_round_away_from_zero(spark):
     assert [row.rounded for row in found] == [float(mean) for mean in expected]
 
 
+def large_groups():
+    """Lists of cents with totals from 1e10 to 1e13, whose mean is an exact half cent."""
+    rng, groups = random.Random(2), []
+    for _ in range(300):
+        size = 2 * rng.randint(1, 150)
+        mean = int(10 ** rng.uniform(12, 15)) // size
+        cents = [rng.randrange(mean) for _ in range(size - 1)]
+        sign = rng.choice([1, -1])
+        groups.append([sign * c for c in (*cents, mean * size + size // 2 - sum(cents))])
+    return groups
+
+
+def in_cents(amount, rounding=ROUND_HALF_UP):
+    return amount.quantize(Decimal("0.01"), rounding)
+
+
+def mean_of(cents):
+    return Decimal(sum(cents)) / (100 * len(cents))
+
+
+def test_branch_means_round_right_at_large_totals(spark):
+    groups = large_groups()
+    rows = [(3 * n + at % 3, c / 100, None) for n, g in enumerate(groups) for at, c in enumerate(g)]
+    transactions = small_frame(spark, rows, "accountId long, amount double, txn_time timestamp")
+    accounts = spark.range(900).selectExpr("id", "id AS cust_id", "id DIV 3 AS branchNumber")
+    summary = kpis.branch_summary(activity.per_account(transactions, accounts))
+    found = sorted(reports.rounded_branches(summary).collect())
+    assert [(row.total_amount, row.avg_txn_amount) for row in found] == [
+        (sum(group) / 100, float(in_cents(mean_of(group)))) for group in groups
+    ]
+
+
+def test_segment_and_cluster_means_round_right_at_large_totals(spark):
+    groups = large_groups()
+    rows = [(key, cents / 100) for key, group in enumerate(groups) for cents in group]
+    customers = small_frame(spark, rows, "segment int, monetary double").selectExpr(
+        "*", "segment AS cluster", "1 AS customerId", "1 AS recency_days", "1 AS frequency"
+    )
+    means, overall = list(map(mean_of, groups)), mean_of(sum(groups, []))
+    report = sorted(segment_reports.segment_report(customers).collect())
+    for row, mean, group in zip(report, means, groups, strict=True):
+        assert row.avg_spend == float(in_cents(mean))
+        assert row.delta_vs_overall == float(in_cents(in_cents(mean) - overall))
+        assert row.what_if_10pct_uplift == float(in_cents(sum(group) * Decimal("0.011")))
+    texts = segment_reports.with_money_text(segment_reports.segment_value(customers))
+    assert [row.avg_spend_text for row in sorted(texts.collect())] == [
+        f"{in_cents(mean, ROUND_HALF_EVEN):,}" for mean in means
+    ]
+    profile = sorted(cluster_reports.profile(customers).collect())
+    assert [row.avg_monetary for row in profile] == [float(in_cents(mean)) for mean in means]
+
+
+def test_one_cent_in_trillions_of_rows_decides_a_half_cent(spark):
+    count = 4 * 10**12
+    rows = [(count // 1000 * 100_005.0, cents * 1e4, count) for cents in (-1, 0, 1)]
+    sums = small_frame(spark, rows, "total_units double, total_millionths double, amounts long")
+    assert sums.select(money.to_cents(activity.mean_amount())).collect() == [
+        (100.0,),
+        (100.01,),
+        (100.01,),
+    ]
+
+
 @pytest.mark.parametrize(
     ("amounts", "total"),
     [
@@ -56,6 +122,7 @@ def test_means_on_a_half_cent_round_away_from_zero(spark):
         ([1e-20, 1e-20], 2e-20),
         ([0.123456789, 1.0], 1.123456789),
         ([1e12, 0.01, -1e12], 0.01),
+        ([987_654_321_098.123, -987_654_321_098.0], 0.123),
     ],
 )
 def test_unusual_amounts_carry_through(spark, amounts, total):
