@@ -11,7 +11,8 @@ from functools import cache
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from tellerlens.queries.catalog import QUERIES
 from tellerlens.sources.files import raw_path
@@ -96,6 +97,29 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def executed_plans():
+    """Gather the physical plan of every frame that the block fetches, checkpoints or writes."""
+    plans = []
+
+    def watch(owner, method, frame_of):
+        original = getattr(owner, method)
+
+        def note_and_proceed(self, *arguments, **options):
+            plans.append(frame_of(self)._jdf.queryExecution().executedPlan().toString())
+            return original(self, *arguments, **options)
+
+        patch.setattr(owner, method, note_and_proceed)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for action in ("checkpoint", "collect", "isEmpty", "toArrow", "toLocalIterator"):
+            watch(ClassicDataFrame, action, lambda frame: frame)
+        watch(ClassicDataFrame, "count", lambda frame: frame.groupBy().count())
+        for action in ("insertInto", "parquet", "save"):
+            watch(DataFrameWriter, action, lambda writer: writer._df)
+        yield plans
+
+
 def statement_of(query_name: str) -> str | None:
     """The DuckDB SQL beside a query, if it has any."""
     statements = importlib.import_module(f"{QUERIES[query_name].__module__}_sql")

@@ -1,5 +1,6 @@
 """Tables kept current from deliveries end up the same under any batching, replay or stop."""
 
+import re
 from datetime import date, timedelta
 from functools import partial
 
@@ -7,13 +8,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellerlens.functions.dates import today
+from tellerlens.operators import activity, kpis
 from tellerlens.plans import segmentation, silver, upserts
 from tellerlens.plans.incremental import LiveBranchSummary, LiveCustomerRfm, LiveMonthlyTrend
 from tellerlens.queries import feeds_sql, segments_sql
 from tellerlens.queries.extract import RUN_DATE, Extract
+from tellerlens.runtime import materialize, small_frame
 from tellerlens.sources import tables
 from tellerlens.sources.warehouse import Warehouse
-from tests.support import NO_BROADCASTS, assert_matches_sql, configured, stopping
+from tests.support import (
+    NO_BROADCASTS,
+    assert_matches_sql,
+    assert_same_rows,
+    configured,
+    executed_plans,
+    stopping,
+)
 
 
 def april(day):
@@ -41,13 +51,72 @@ def test_deliveries_count_once_and_history_is_not_read_again(data, live_table, s
 
     deliveries = data.raw(tables.NEW_TRANSACTIONS)
     live.catch_up(deliveries, april(2))
-    with stopping(Warehouse, "_rename", at_call=2):
+    with stopping(Warehouse, "_point", at_call=2):
         live.catch_up(deliveries, april(4))
     for day in (4, 4, 1, 30, 30):
         live_table(warehouse).catch_up(deliveries, april(day))
     assert_matches_sql(live.read().drop("last_txn_time"), statement, data.folder)
 
 
+def test_a_whole_day_and_half_a_day_may_land_late(spark, data):
+    live = LiveMonthlyTrend(data.silver_warehouse("accounts"))
+    live.load(data.transactions)
+    deliveries = data.raw(tables.NEW_TRANSACTIONS)
+    on_time = deliveries.where("day(delivery_date) NOT IN (2, 3)")
+    first_half = deliveries.where("day(delivery_date) = 3 AND hash(currencyAmount) < 0").distinct()
+    live.catch_up(on_time.union(first_half), april(30))
+    with stopping(Warehouse, "_point", at_call=2):
+        live.catch_up(deliveries, april(30))
+    for _ in range(2):
+        live.catch_up(deliveries, april(30))
+    assert_matches_sql(live.read(), feeds_sql.MONTHLY_TREND_INCREMENTAL, data.folder)
+
+
+def shuffled_whole(plans):
+    """The stored tables that reach a shuffle with no broadcast semi-join to thin them on the way."""
+    found = set()
+    for plan in plans:
+        above = []
+        for line in plan.splitlines():
+            depth = re.match(r"[ :+-]*", line).end()
+            above = [step for step in above if step[0] < depth] + [(depth, line)]
+            if scan := re.search(r"FileScan \w+ \S+\.(\w+)__v", line):
+                path = "\n".join(text for _, text in above)
+                steps = re.findall(r"BroadcastHashJoin.*LeftSemi| Exchange", path)
+                if steps[-1:] == [" Exchange"]:
+                    found.add(scan[1])
+    return found
+
+
+def test_a_batch_of_one_row_neither_shuffles_nor_rewrites_a_table(spark, data):
+    warehouse = data.silver_warehouse("accounts")
+    customers, branches = LiveCustomerRfm(warehouse, RUN_DATE), LiveBranchSummary(warehouse)
+    changes = data.raw(tables.ACCOUNT_UPDATES)
+    moved = (500, april(9), False, 2001, 7, "2000", None, None, None, None, None)
+    change = small_frame(spark, [moved], tables.raw_schema(tables.ACCOUNT_UPDATES))
+    transaction = materialize(data.transactions.where("accountId = 2001").limit(1))
+    stored = [customers.table, branches.table, branches.summary, tables.SILVER_ACCOUNTS]
+    with configured(spark, NO_BROADCASTS):
+        upserts.merge_accounts(warehouse, changes)
+        with executed_plans() as loading:
+            for live in (customers, branches):
+                live.load(data.transactions)
+        readers = {table: warehouse.read(table) for table in stored}
+        sizes = [reader.count() for reader in readers.values()]
+        with executed_plans() as merging:
+            for live in (customers, branches):
+                live.add(transaction, "feed", 0)
+            branches.change_accounts(change)
+    assert tables.SILVER_ACCOUNTS in shuffled_whole(loading)
+    assert shuffled_whole(merging) == set()
+    assert [len(reader.collect()) for reader in readers.values()] == sizes
+    for table, reader in readers.items():
+        assert set(reader.inputFiles()) < set(warehouse.read(table).inputFiles())
+    everything = data.transactions.union(transaction), warehouse.read(tables.SILVER_ACCOUNTS)
+    assert_same_rows(branches.read(), kpis.branch_summary(activity.per_account(*everything)))
+    assert branches.read().where("branchNumber = 2001").isEmpty()
+
+
 def test_transactions_may_arrive_before_their_accounts(data):
     live = LiveBranchSummary(data.silver_warehouse("accounts"))
     live.load(data.transactions)
@@ -86,24 +155,29 @@ def test_live_measures_can_be_segmented(data):
     assert_matches_sql(stored, segments_sql.RFM_SEGMENTS, data.folder)
 
 
-def test_changes_may_come_in_reverse_twice_and_after_a_stop(spark, data):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["small", "large"])
+def test_changes_may_come_in_reverse_twice_and_after_a_stop(spark, data, settings):
     warehouse = data.silver_warehouse("accounts")
     changes = data.raw(tables.ACCOUNT_UPDATES)
     newer, older = changes.where(F.col("update_id") >= 60), changes.where(F.col("update_id") < 60)
-    with stopping(Warehouse, "replace", at_call=2):
-        upserts.merge_accounts(warehouse, newer)
-    for batch in (newer, older, older):
-        stored = upserts.merge_accounts(warehouse, batch)
+    with configured(spark, settings):
+        for batch in (newer, older):
+            with stopping(Warehouse, "_point", at_call=2):
+                upserts.merge_accounts(warehouse, batch)
+            upserts.merge_accounts(warehouse, batch)
+        stored = upserts.merge_accounts(warehouse, older)
     assert_matches_sql(stored, feeds_sql.SILVER_ACCOUNTS_UPSERT, data.folder)
 
     for table in spark.catalog.listTables(warehouse.namespace, "silver*"):
         assert "iban" not in warehouse.read(table.name).columns
 
 
-def test_all_ages_are_those_of_the_latest_merge(data):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["small", "large"])
+def test_all_ages_are_those_of_the_latest_merge(spark, data, settings):
     warehouse, years_ago = data.bronze_warehouse("customers"), date(2020, 1, 1)
     silver.store(warehouse, years_ago, ["customers"])
     changes = data.raw(tables.CUSTOMER_UPDATES)
     upserts.merge_customers(warehouse, changes.where("update_id < 40"), years_ago)
-    stored = upserts.merge_customers(warehouse, changes.where("update_id >= 40"), RUN_DATE)
+    with configured(spark, settings):
+        stored = upserts.merge_customers(warehouse, changes.where("update_id >= 40"), RUN_DATE)
     assert_matches_sql(stored, feeds_sql.SILVER_CUSTOMERS_UPSERT, data.folder)

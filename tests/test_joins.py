@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellerlens.operators import activity
-from tellerlens.operators.joins import hot_keys, join_skewed, split_by_keys, with_match_count
+from tellerlens.operators.joins import heavy_keys, hot_keys, join_skewed, matching, with_match_count
 from tests.support import MANY_PARTITIONS, NO_BROADCASTS, assert_same_rows, configured, plan_of
 
 ROWS = 30_000
@@ -39,6 +39,17 @@ def fullest_task(joined):
 def test_hot_keys_include_null(rows):
     assert hot_keys(rows, "key") == {7, None}
     assert hot_keys(rows.limit(0), "key") == set()
+    assert heavy_keys(rows.groupBy("key", "payload").count(), "key", "count") == {7, None}
+
+
+def test_identical_rows_in_files_are_split_and_filters_reach_the_scan(spark, rows, lookup, tmp_path):
+    rows.write.parquet(str(tmp_path / "rows"))
+    stored = spark.read.parquet(str(tmp_path / "rows"))
+    joined = join_skewed(stored, lookup.dropDuplicates(["key"]), "key", "left")
+    assert fullest_task(joined) < ROWS / 4
+    stacked = join_skewed(stored.union(stored), lookup, "key")
+    for salted in (joined, stacked):
+        assert "GreaterThan(payload,5)" in plan_of(salted.where("payload > 5"))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -85,14 +96,11 @@ def test_match_counts_broadcast_only_few_keys(rows, lookup, max_keys, broadcast)
     assert_same_rows(counted, expected.select(*rows.columns, "count"))
 
 
-@pytest.mark.parametrize(
-    ("max_keys", "concerned"), [(1_000, "key IS NULL OR key < 900"), (10, "true")]
-)
-def test_rows_are_split_by_few_keys_only(rows, lookup, max_keys, concerned):
-    touched, untouched = split_by_keys(rows, lookup, "key", max_keys)
-    assert "hashpartitioning" not in plan_of(touched.union(untouched))
-    assert_same_rows(touched, rows.where(concerned))
-    assert_same_rows(untouched, rows.where(f"NOT ({concerned})"))
+@pytest.mark.parametrize(("max_keys", "shuffled"), [(1_000, False), (10, True)])
+def test_rows_stay_in_place_when_matched_to_few_keys(rows, lookup, max_keys, shuffled):
+    touched = matching(rows, lookup, "key", max_keys)
+    assert ("hashpartitioning" in plan_of(touched)) == shuffled
+    assert_same_rows(touched, rows.where("key IS NULL OR key < 900"))
 
 
 @pytest.mark.parametrize(

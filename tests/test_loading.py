@@ -5,13 +5,20 @@ import io
 import random
 
 from tellerlens.operators import csv_records
-from tellerlens.plans import csv_load, quarantine
+from tellerlens.plans import csv_load, intake, quarantine
 from tellerlens.queries import jobs_sql, records_sql
 from tellerlens.queries.extract import Extract
 from tellerlens.runtime import small_frame
 from tellerlens.sources.files import read_text
 from tellerlens.sources.tables import TRANSACTION_COLUMNS, TRANSACTION_LINES, raw_schema
-from tests.support import MANY_PARTITIONS, assert_matches_sql, assert_same_rows, configured
+from tellerlens.sources.warehouse import Warehouse
+from tests.support import (
+    MANY_PARTITIONS,
+    assert_matches_sql,
+    assert_same_rows,
+    configured,
+    stopping,
+)
 
 HEADER = ",".join(TRANSACTION_COLUMNS)
 
@@ -61,13 +68,13 @@ def test_loading_again_adds_only_what_is_missing(spark, warehouse):
     assert_same_rows(stored.select("file_name", "line_no", "status"), expected)
 
 
-def test_files_left_by_a_killed_load_are_not_doubled(spark, warehouse, tmp_path):
+def test_files_left_by_a_killed_load_are_not_doubled(spark, warehouse):
     first, second = export(spark, ["1,,,,,,,"]), export(spark, ["2,,,,,,,", "3,,,,,,,"], "b.csv")
     csv_load.run(warehouse, first)
-    # One task of the second load had finished when its application was killed.
-    finished_task = tmp_path / "namespace" / csv_load.LOADED / "_temporary" / "0" / "task_1"
-    written = csv_records.records(csv_records.with_defect(second)).where("line_no = 1")
-    written.write.parquet(str(finished_task))
+    # The second load had written its records when its application was killed.
+    written = csv_records.records(csv_records.with_defect(second))
+    with stopping(Warehouse, "_point"):
+        intake.append(warehouse, csv_load.LOADED, written)
     assert_same_rows(csv_load.run(warehouse, second).select("accountId"), [(1,), (2,), (3,)])
 
 

@@ -3,9 +3,20 @@
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from tellerlens.plans import analyst, gold, refresh
 from tellerlens.queries.catalog import QUERIES
-from tests.support import NO_BROADCASTS, configured, plan_of
+from tellerlens.queries.extract import RUN_DATE, Extract
+from tellerlens.runtime import materialize
+from tests.support import NO_BROADCASTS, configured, executed_plans, plan_of
+
+
+def bottlenecks(plans):
+    """The steps that run Python, pair all rows, or send anything but partial totals to one task."""
+    one_task = r"Exchange SinglePartition.*\n(?!.*Aggregate\(keys?=\[\], functions=\[partial_).*"
+    return re.findall(f"{one_task}|Cartesian|NestedLoop|EvalPython|InPandas", "\n".join(plans))
 
 
 @pytest.fixture
@@ -27,10 +38,56 @@ def plan(spark, sample_bank):
         "rfm_data_anchored",
         "standardized_features",
         "nearest_centroid_scoring",
+        "master_records_job",
+        "account_history_job",
+        "customer_value_forecast",
     ],
 )
-def test_customers_never_meet_in_one_task_a_cross_join_or_python(plan, name):
-    assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython|InPandas", plan(name))
+def test_customers_never_meet_in_one_task_a_cross_join_or_python(spark, sample_bank, name):
+    with configured(spark, NO_BROADCASTS), executed_plans() as plans:
+        QUERIES[name](spark, sample_bank).collect()
+    assert bottlenecks(plans) == []
+
+
+def test_a_global_window_before_a_checkpoint_would_be_noticed(spark, sample_bank):
+    fifth = F.ntile(5).over(Window.orderBy("monetary"))
+    with executed_plans() as plans:
+        materialize(Extract(spark, sample_bank).rfm().withColumn("score", fifth)).collect()
+    assert bottlenecks(plans[:-1]) and not bottlenecks(plans[-1:])
+
+
+def test_a_refresh_scans_the_transactions_at_most_nine_times(spark, small_bank):
+    with configured(spark, NO_BROADCASTS), executed_plans() as plans:
+        refresh.run(Extract(spark, small_bank).bronze_warehouse(), RUN_DATE)
+    scans = re.findall(r"FileScan \w+ \S+\.(?:bronze|silver)_transactions", "".join(plans))
+    assert 2 <= len(scans) <= 9
+
+
+def test_filters_on_the_salted_view_reach_raw_and_stored_transactions(spark, sample_bank):
+    data = Extract(spark, sample_bank)
+    offers = [
+        lambda: analyst.offer_enriched(data.transactions, data.accounts),
+        lambda: gold.run(data.silver_warehouse("accounts", "transactions"), RUN_DATE),
+    ]
+    for offer in offers:
+        with configured(spark, NO_BROADCASTS):
+            offer()
+            shown = plan_of(spark.sql("SELECT customerId FROM tx_enriched WHERE merchantId = 'm'"))
+        assert "_salt" in shown and "EqualTo(merchantId,m)" in shown
+        assert "ReadSchema: struct<accountId:bigint,merchantId:string>" in shown
+
+
+@pytest.mark.parametrize("name", ["spend_by_dimension", "branch_monthly_trend"])
+def test_transactions_are_totalled_before_the_join_and_the_distinct_counts(plan, name):
+    steps = re.findall(r"^\(\d+\) (\w*Join|Expand|HashAggregate)", plan(name), re.MULTILINE)
+    assert steps.index("HashAggregate") < steps.index("SortMergeJoin")
+    assert "Expand Expand" not in " ".join(steps)
+
+
+def test_merchants_and_segments_come_from_one_pass_over_the_amounts(spark, sample_bank):
+    with configured(spark, NO_BROADCASTS), executed_plans() as plans:
+        QUERIES["top_merchants_by_segment"](spark, sample_bank).collect()
+    assert len(re.findall(r"FileScan .*currencyAmount", "".join(plans))) == 1
 
 
 def test_the_branch_summary_reads_two_transaction_columns(plan):
@@ -47,7 +104,7 @@ def test_finding_orphans_moves_no_transaction(plan):
 
 
 def test_the_settlement_account_is_salted(plan):
-    assert "SPARK_PARTITION_ID" in plan("enriched_transactions")
+    assert re.search(r"hashpartitioning\(accountId#\w+, _salt", plan("enriched_transactions"))
 
 
 @pytest.mark.parametrize("name", ["transaction_features", "cohort_retention", "customer_rfm"])
