@@ -11,14 +11,20 @@ from tellerlens.functions.dates import today
 from tellerlens.operators.csv_records import numbered_lines
 from tellerlens.operators.deliveries import delivered
 from tellerlens.plans import (
+    account_history,
     analyst,
     audit,
     campaigns,
     charts,
     clustering,
     csv_load,
+    erasure,
+    forecasting,
     gold,
     incremental,
+    incremental_refresh,
+    masters,
+    publication,
     quarantine,
     refresh,
     retention,
@@ -41,20 +47,35 @@ Options = argparse.Namespace
 JOBS: dict[str, Callable[[Warehouse, date], DataFrame]] = {
     "refresh": refresh.run,
     "rebuild": lambda warehouse, day: refresh.run(warehouse, day, resume=False),
+    "update": incremental_refresh.run,
     "validate": validation.run,
     "silver": silver.run,
     "gold": gold.run,
     "segment": lambda warehouse, _: segmentation.run(warehouse),
+    "publish": lambda warehouse, _: publication.run(warehouse),
+    "withdraw": lambda warehouse, _: publication.withdraw(warehouse),
     "charts": lambda warehouse, _: charts.run(warehouse),
     "cluster": lambda warehouse, _: clustering.run(warehouse),
+    "log-cluster": lambda warehouse, _: clustering.run_on_logarithms(warehouse),
     "rescore": lambda warehouse, _: clustering.rescore(warehouse),
     "campaigns": lambda warehouse, _: campaigns.run(warehouse),
     "trends": trends.run,
     "lapse": retention.run,
+    "forecast": forecasting.run,
+    "masters": masters.run,
+    "history": lambda warehouse, _: account_history.run(warehouse),
+    "erase": erasure.run,
     "quarantine": lambda warehouse, _: quarantine.run(warehouse),
     "audit": lambda warehouse, _: audit.run(warehouse),
 }
 
+# The feeds that these jobs read beside the bronze tables.
+JOB_FEEDS = {
+    "update": tables.FEEDS,
+    "history": [tables.ACCOUNT_UPDATES],
+    "erase": [tables.CUSTOMER_UPDATES],
+}
+
 LIVE_TABLES: dict[str, Callable[[Warehouse, date | None], incremental.LiveTable]] = {
     "customers": incremental.LiveCustomerRfm,
     "months": lambda warehouse, _: incremental.LiveMonthlyTrend(warehouse),
@@ -96,6 +117,9 @@ def _query(spark: SparkSession, options: Options) -> DataFrame:
 def _run(warehouse: Warehouse, options: Options) -> DataFrame:
     """Run batch jobs in the order given, and show the report of the last."""
     run_date = options.run_date or today()
+    if options.raw_folder:
+        feeds = {feed for name in options.jobs for feed in JOB_FEEDS.get(name, ())}
+        warehouse.attach_raw(options.raw_folder, sorted(feeds))
     reports = [JOBS[name](warehouse, run_date) for name in options.jobs]
     return reports[-1]
 

@@ -155,13 +155,15 @@ def refit(
     return model, max_iterations
 
 
-def by_meaning(model: ClusterModel) -> ClusterModel:
-    """Renumber up to five centres so that the cluster labels describe them."""
-    remaining = sorted(model.centres.values())
+def by_meaning(model: ClusterModel, members: DataFrame | None = None) -> ClusterModel:
+    """Renumber up to five centres so that the labels describe them, or their mean `members`."""
+    typical = {**model.centres, **({} if members is None else _member_means(members, model))}
+    remaining = sorted(typical, key=typical.get)
     centres = {}
     for number, measure in _NUMBERING[: len(remaining)]:
-        centres[number] = max(remaining, key=lambda centre: centre[RFM.index(measure)])
-        remaining.remove(centres[number])
+        highest = max(remaining, key=lambda old: typical[old][RFM.index(measure)])
+        centres[number] = model.centres[highest]
+        remaining.remove(highest)
     return replace(model, centres=centres)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tellerlens.functions.dates import utc_date
 from tellerlens.functions.money import exact_sum
+from tellerlens.operators.rows import union_all
 
 
 def delivered(feed: DataFrame, after: date | None, through: date) -> DataFrame:
@@ -15,6 +16,15 @@ def delivered(feed: DataFrame, after: date | None, through: date) -> DataFrame:
     return due if after is None else due.where(f"delivery_date > DATE '{after}'")
 
 
+def halves(*feeds: DataFrame) -> list[tuple[date | None, date]]:
+    """The earlier and the later half of the feeds' delivery dates, each as (after, through)."""
+    days = union_all(feed.select("delivery_date") for feed in feeds)
+    span = days.agg(F.min("delivery_date"), F.max("delivery_date")).first()
+    first, last = (day or date.min for day in span)
+    middle = first + (last - first) // 2
+    return [(None, middle), (middle, last)]
+
+
 def lateness(transactions: DataFrame) -> DataFrame:
     """Typed transactions by the number of days from their own date to their delivery.
 

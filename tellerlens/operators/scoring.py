@@ -63,6 +63,26 @@ def segment_customers(rfm: DataFrame, within: str | None = None) -> DataFrame:
     return with_segment(exact_scores(rfm, within=within))
 
 
+def score_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The customers to `insert`, `delete` or `update` to get from one segmentation to another.
+
+    Only scores count, not the measures behind them, and the null customer is left out.
+    """
+    scores = list(_ranked_values())
+    before, after = (
+        rows.where("customerId IS NOT NULL").selectExpr(
+            "customerId", *(f"{name} AS {age}_{name}" for name in (*scores, "segment"))
+        )
+        for age, rows in (("old", old), ("new", new))
+    )
+    change = "IF(old_segment IS NULL, 'insert', IF(new_segment IS NULL, 'delete', 'update'))"
+    return (
+        before.join(after, "customerId", "full")
+        .where(" OR ".join(f"NOT old_{score} <=> new_{score}" for score in scores))
+        .selectExpr("customerId", f"{change} AS change", *before.columns[1:], *after.columns[1:])
+    )
+
+
 def _ranked_values() -> dict[str, Column]:
     return {
         "r_score": F.col("recency_days"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tellerlens.models import cluster_reports, clusters
+from tellerlens.models import cluster_reports, clusters, log_clusters
 from tellerlens.models.clusters import ClusterModel
 from tellerlens.operators import activity, kpis, reports
 from tellerlens.plans import totals
@@ -14,6 +14,7 @@ TOP_SPENDERS = "report_top_spenders"
 SUMMARY = "report_cluster_summary"
 LABEL_COUNTS = "report_cluster_labels"
 RESCORED = "report_cluster_rescoring"
+ON_LOGARITHMS = "gold_customer_log_clusters"
 
 TOP_SPENDERS_SIZE = 10
 
@@ -64,6 +65,13 @@ def rescore(warehouse: Warehouse, rfm: DataFrame | None = None) -> DataFrame:
     return warehouse.read(RESCORED)
 
 
+def run_on_logarithms(warehouse: Warehouse) -> DataFrame:
+    """Store and return a second, labelled clustering that giant accounts cannot take over."""
+    members = cluster_reports.with_label(log_clusters.memberships(_stored_measures(warehouse)))
+    warehouse.replace(ON_LOGARITHMS, cluster_reports.with_high_value_flag(members))
+    return warehouse.read(ON_LOGARITHMS)
+
+
 def _stored_measures(warehouse: Warehouse) -> DataFrame:
     timed = activity.roll_up(totals.current(warehouse).where("month IS NOT NULL"), "accountId")
     return kpis.anchored_rfm_from(timed, warehouse.read(SILVER_ACCOUNTS))

@@ -21,5 +21,8 @@ def run(warehouse: Warehouse, measures: str = GOLD_CUSTOMER_RFM) -> DataFrame:
 
 def store(warehouse: Warehouse, measures: str = GOLD_CUSTOMER_RFM) -> None:
     """Create or replace the segment table from a stored table of customer `measures`."""
-    rfm = warehouse.read(measures).select("customerId", *CUSTOMER_MEASURES)
-    warehouse.replace(GOLD_CUSTOMER_SEGMENTS, segment_customers(rfm))
+    warehouse.replace(GOLD_CUSTOMER_SEGMENTS, of_measures(warehouse, measures))
+
+
+def of_measures(warehouse: Warehouse, measures: str = GOLD_CUSTOMER_RFM) -> DataFrame:
+    return segment_customers(warehouse.read(measures).select("customerId", *CUSTOMER_MEASURES))

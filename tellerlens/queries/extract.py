@@ -44,6 +44,11 @@ class Extract:
     def transactions(self) -> DataFrame:
         return clean_transactions(self.raw(tables.BRONZE_TRANSACTIONS))
 
+    @cached_property
+    def all_transactions(self) -> DataFrame:
+        """The typed transactions together with all that were delivered later."""
+        return self.transactions.union(clean_transactions(self.raw(tables.NEW_TRANSACTIONS)))
+
     def per_account(self, *attributes: str) -> DataFrame:
         return activity.per_account(self.transactions, self.accounts, *attributes)
 

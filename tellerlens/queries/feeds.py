@@ -14,8 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tellerlens.functions.dates import month_start
 from tellerlens.operators.cleaning import clean_transactions
-from tellerlens.operators.deliveries import delivered, lateness
-from tellerlens.operators.rows import union_all
+from tellerlens.operators.deliveries import delivered, halves, lateness
 from tellerlens.plans import upserts
 from tellerlens.plans.incremental import (
     LiveBranchSummary,
@@ -41,7 +40,7 @@ def silver_accounts_upsert(spark: SparkSession, folder: str) -> DataFrame:
     data = Extract(spark, folder)
     warehouse = data.silver_warehouse("accounts")
     changes = data.raw(tables.ACCOUNT_UPDATES)
-    for period in _delivery_periods(changes):
+    for period in halves(changes):
         upserts.merge_accounts(warehouse, delivered(changes, *period))
     return warehouse.read(tables.SILVER_ACCOUNTS)
 
@@ -51,7 +50,7 @@ def silver_customers_upsert(spark: SparkSession, folder: str) -> DataFrame:
     data = Extract(spark, folder)
     warehouse = data.silver_warehouse("customers")
     changes = data.raw(tables.CUSTOMER_UPDATES)
-    for period in _delivery_periods(changes):
+    for period in halves(changes):
         upserts.merge_customers(warehouse, delivered(changes, *period), data.run_date)
     return warehouse.read(tables.SILVER_CUSTOMERS)
 
@@ -75,7 +74,7 @@ def branch_summary_incremental(spark: SparkSession, folder: str) -> DataFrame:
     live = LiveBranchSummary(data.silver_warehouse("accounts"))
     live.load(data.transactions)
     changes, deliveries = data.raw(tables.ACCOUNT_UPDATES), data.raw(tables.NEW_TRANSACTIONS)
-    for after, through in _delivery_periods(changes, deliveries):
+    for after, through in halves(changes, deliveries):
         live.change_accounts(delivered(changes, after, through))
         live.catch_up(deliveries, through)
     return live.read()
@@ -115,19 +114,10 @@ def stream_quality_monitor(spark: SparkSession, folder: str) -> DataFrame:
     return _after_stream(data, live, tables.NEW_TRANSACTIONS)
 
 
-def _delivery_periods(*feeds: DataFrame) -> list[tuple[date | None, date]]:
-    """The earlier and the later half of the feeds' delivery dates, each as (after, through)."""
-    days = union_all(feed.select("delivery_date") for feed in feeds)
-    span = days.agg(F.min("delivery_date"), F.max("delivery_date")).first()
-    first, last = (day or date.min for day in span)
-    middle = first + (last - first) // 2
-    return [(None, middle), (middle, last)]
-
-
 def _after_deliveries(data: Extract, live: LiveTable) -> DataFrame:
     live.load(data.transactions)
     deliveries = data.raw(tables.NEW_TRANSACTIONS)
-    for _, through in _delivery_periods(deliveries):
+    for _, through in halves(deliveries):
         live.catch_up(deliveries, through)
     return live.read()
 

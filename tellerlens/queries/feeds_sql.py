@@ -6,8 +6,8 @@ from tellerlens.queries import records_sql as records
 _CHANGE_COLUMNS = "update_id, delivery_date, is_deleted"
 
 _DELIVERED = records.typed_transactions("new_transactions")
-_ALL_TRANSACTIONS = f"{records.SILVER_TRANSACTIONS} UNION ALL {_DELIVERED}"
-_ALL_ENRICHED = records.enriched(_ALL_TRANSACTIONS, records.SILVER_ACCOUNTS)
+ALL_TRANSACTIONS = f"{records.SILVER_TRANSACTIONS} UNION ALL {_DELIVERED}"
+_ALL_ENRICHED = records.enriched(ALL_TRANSACTIONS, records.SILVER_ACCOUNTS)
 
 
 def _after_changes(table: str, changes: str) -> str:
@@ -32,9 +32,9 @@ DELIVERY_LATENESS = f"""
            max(share) AS arrived_share
     FROM delays GROUP BY days_late"""
 
-SILVER_ACCOUNTS_UPSERT = _after_changes(
-    records.SILVER_ACCOUNTS, records.typed_accounts("account_updates", _CHANGE_COLUMNS)
-)
+ACCOUNT_CHANGES = records.typed_accounts("account_updates", _CHANGE_COLUMNS)
+
+SILVER_ACCOUNTS_UPSERT = _after_changes(records.SILVER_ACCOUNTS, ACCOUNT_CHANGES)
 
 SILVER_CUSTOMERS_UPSERT = _after_changes(
     records.SILVER_CUSTOMERS, records.typed_customers("customer_updates", _CHANGE_COLUMNS)
@@ -49,7 +49,7 @@ MONTHLY_TREND_INCREMENTAL = f"""
 """
 
 BRANCH_SUMMARY_INCREMENTAL = measures.per_group(
-    records.enriched(_ALL_TRANSACTIONS, SILVER_ACCOUNTS_UPSERT), "branchNumber"
+    records.enriched(ALL_TRANSACTIONS, SILVER_ACCOUNTS_UPSERT), "branchNumber"
 )
 
 STREAM_SILVER_TRANSACTIONS = records.SILVER_TRANSACTIONS

@@ -1,4 +1,4 @@
-"""Behaviour clusters and lapse risk."""
+"""Behaviour clusters, lapse risk and future spend."""
 
 from datetime import date, timedelta
 
@@ -7,16 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlens.functions.dates import month_start
-from tellerlens.models import cluster_reports, clusters, features, lapse
+from tellerlens.models import cluster_reports, clusters, features, lapse, log_clusters
 from tellerlens.models.clusters import ClusterModel
 from tellerlens.operators import kpis, reports
 from tellerlens.operators.activity import roll_up
-from tellerlens.operators.cleaning import clean_transactions
 from tellerlens.operators.kpis import RFM
-from tellerlens.plans import clustering, retention
+from tellerlens.plans import clustering, forecasting, retention
 from tellerlens.queries.extract import Extract
 from tellerlens.runtime import materialize
-from tellerlens.sources.tables import NEW_TRANSACTIONS
 
 # A typical customer of each cluster label, as (recency_days, frequency, monetary).
 TYPICAL_CUSTOMERS = {
@@ -141,8 +139,20 @@ def cluster_model_rescoring(spark: SparkSession, folder: str) -> DataFrame:
     data = Extract(spark, folder)
     warehouse = data.empty_warehouse()
     clustering.store_fit(warehouse, data.anchored_rfm())
-    transactions = data.transactions.unionByName(clean_transactions(data.raw(NEW_TRANSACTIONS)))
-    return clustering.rescore(warehouse, kpis.anchored_rfm(transactions, data.accounts))
+    return clustering.rescore(warehouse, kpis.anchored_rfm(data.all_transactions, data.accounts))
+
+
+def outlier_resistant_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's labelled cluster on logarithms, where giant accounts take no label alone."""
+    members = log_clusters.memberships(Extract(spark, folder).anchored_rfm())
+    return cluster_reports.with_high_value_flag(cluster_reports.with_label(members))
+
+
+def customer_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's predicted spend over 90 days, beside the outcome and the 90 days before."""
+    data = Extract(spark, folder)
+    days = _backtest_days(data.run_date)
+    return forecasting.backtest(data.empty_warehouse(), data.transactions, data.accounts, *days)
 
 
 def lapse_risk_model(spark: SparkSession, folder: str) -> DataFrame:

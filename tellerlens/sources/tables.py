@@ -8,6 +8,7 @@ NEW_TRANSACTIONS = "new_transactions"
 ACCOUNT_UPDATES = "account_updates"
 CUSTOMER_UPDATES = "customer_updates"
 TRANSACTION_LINES = "transaction_lines"
+FEEDS = (NEW_TRANSACTIONS, ACCOUNT_UPDATES, CUSTOMER_UPDATES, TRANSACTION_LINES)
 
 # Raw transactions that came later, from CSV exports and from deliveries (see `plans.intake`).
 EXPORTED_TRANSACTIONS = "bronze_exported_transactions"

@@ -61,6 +61,16 @@ class Warehouse:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {warehouse._prefix}{place}")
         return warehouse
 
+    def without_history(self) -> Self:
+        """The same namespace, but every write at once drops all earlier versions of its table."""
+
+        def forget(table: str) -> None:
+            self.forget_previous(table)
+            if self._on_stored:
+                self._on_stored(table)
+
+        return type(self)(self.spark, self.namespace, forget)
+
     def qualified(self, table: str) -> str:
         return f"{self._prefix}.{identifier(table)}"
 

@@ -3,12 +3,14 @@
 import math
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
-from tellerlens.models import cluster_reports, clusters
+from tellerlens.models import cluster_reports, clusters, log_clusters
 from tellerlens.models.clusters import ClusterModel
 from tellerlens.models.features import Scaling, standardize
 from tellerlens.operators.kpis import RFM
@@ -130,6 +132,61 @@ def test_there_are_fewer_centres_only_with_fewer_distinct_customers(spark, point
     assert set(sizes) == numbers
 
 
+def test_missing_centres_are_made_up_within_twenty_iterations(spark, planted, monkeypatch):
+    iterations, library_fit, refit = [], KMeans.fit, clusters.refit
+
+    def come_up_short(self, vectors):
+        """A start that finds two of the centres and needs all its iterations for them."""
+        iterations.append(self.getMaxIter())
+        centres = library_fit(self, vectors).clusterCenters()[:2]
+        summary = SimpleNamespace(numIter=self.getMaxIter())
+        return SimpleNamespace(clusterCenters=lambda: centres, summary=summary)
+
+    def counted(*arguments):
+        model, used = refit(*arguments)
+        iterations.append(used)
+        return model, used
+
+    monkeypatch.setattr(KMeans, "fit", come_up_short)
+    monkeypatch.setattr(clusters, "refit", counted)
+    assert len(set(clusters.fit(planted).centres.values())) == 5
+    assert iterations == [19, 1]
+
+
+def test_a_deviation_whose_square_overflows_still_scales(spark):
+    scaled = standardize(customers(spark, [(1, 1, amount) for amount in (1.0, 2.0, 3.0, 1e200)]))
+    assert_same_rows(scaled.select("z_monetary"), [(-0.5,)] * 3 + [(1.5,)])
+
+
+def test_on_logarithms_a_giant_account_takes_no_cluster_of_its_own(spark):
+    rng = random.Random(3)
+    typical = [(10, 30, 3e3), (500, 2, 40), (200, 6, 300), (5, 2_000, 2e4), (10, 60, 2e6)]
+    points = [
+        (days + rng.randint(0, 9), count + rng.randint(0, 1), spend * rng.uniform(0.8, 1.2))
+        for _ in range(200)
+        for days, count, spend in typical
+    ]
+    rfm = customers(spark, [*points, (0, 300_000, 1e9), (1, 1, None), (1, 1, math.inf)])
+    found = {row.customerId: row for row in log_clusters.memberships(rfm).collect()}
+    assert all(found[key].cluster == key % 5 for key in range(1_000))
+    assert found[1_000].cluster in (3, 4) and found[1_000].monetary == 1e9
+    assert found[1_001].cluster is None and found[1_002].cluster is None
+    assert 1 in Counter(row.cluster for row in clusters.fit(rfm).assign(rfm).collect()).values()
+
+
+def test_clusters_on_logarithms_are_tight_settled_and_numbered_by_their_means(sample):
+    rows = [row for row in sample["outlier_resistant_clusters"] if row.cluster is not None]
+    points, cluster = matrix(rows), numpy.array([row.cluster for row in rows])
+    points[:, 1:] = numpy.sign(points[:, 1:]) * numpy.log1p(abs(points[:, 1:]))
+    means = numpy.array([points[cluster == number].mean(axis=0) for number in range(5)])
+    distances = squared_distances(points, means, points)
+    cost = distances[numpy.arange(len(rows)), cluster].sum()
+    assert cost <= 0.5 * 3 * (len(rows) - 1) and distances.min(axis=1).sum() >= 0.9 * cost
+    assert numpy.bincount(cluster).min() > 1
+    assert means[:, 2].argmax() == 4 and means[:4, 1].argmax() == 3
+    assert means[1, 0] >= means[2, 0] >= means[0, 0]
+
+
 def test_the_centre_of_equal_customers_is_exactly_their_point(spark):
     points = [(1, 1, 0.1), (9, 9, 0.7)]
     assert sorted(clusters.fit(customers(spark, points * 3)).centres.values()) == points
