@@ -3,6 +3,8 @@
 The next refresh, full or incremental, takes the loaded records into the typed transactions.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +35,8 @@ def run(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     files = lines.select("file_name").distinct()
 
     def append_new(table: str) -> None:
-        intake.append(warehouse, table, _not_yet_stored(warehouse, table, incoming[table], files))
+        append = partial(intake.append, warehouse) if table == LOADED else warehouse.append
+        append(table, _not_yet_stored(warehouse, table, incoming[table], files))
 
     concurrently(warehouse.spark, append_new, incoming)
     loaded = warehouse.read(LOADED).withColumn("status", F.lit("loaded"))

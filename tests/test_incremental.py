@@ -82,8 +82,8 @@ def shuffled_whole(plans):
             above = [step for step in above if step[0] < depth] + [(depth, line)]
             if scan := re.search(r"FileScan \w+ \S+\.(\w+)__v", line):
                 path = "\n".join(text for _, text in above)
-                steps = re.findall(r"BroadcastHashJoin.*LeftSemi| Exchange", path)
-                if steps[-1:] == [" Exchange"]:
+                steps = re.findall(r"BroadcastHashJoin.*LeftSemi|Exchange (?:hash|range)", path)
+                if steps and steps[-1].startswith("Exchange"):
                     found.add(scan[1])
     return found
 

@@ -13,7 +13,6 @@ from tellerlens.models import spend_forecast
 from tellerlens.operators.mastering import master_records
 from tellerlens.plans import (
     account_history,
-    audit,
     csv_load,
     erasure,
     incremental_refresh,
