@@ -1,6 +1,6 @@
 """Small helpers that several corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,16 +14,18 @@ from tellerlens.runtime import materialize
 MAX_BROADCAST_ROWS = 500_000
 
 
-def for_each_text(function: Callable[[str], object], result_type: str, text: Column) -> Column:
-    """Apply a Python function to a text column in Arrow batches, with null read as empty.
+def strings(texts: pa.Array) -> Iterator[str]:
+    """One text at a time, with null read as empty and bytes that are not UTF-8 replaced."""
+    return (str(text.as_buffer() or b"", "utf-8", "replace") for text in texts)
 
-    Only one text at a time becomes a Python string.
-    """
+
+def for_each_text(function: Callable[[str], object], result_type: str, text: Column) -> Column:
+    """Apply a Python function to the `strings` of a text column, in Arrow batches."""
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.array([function(text.as_py() or "") for text in texts], arrow_type)
+        return pa.array(list(map(function, strings(texts))), arrow_type)
 
     return F.arrow_udf(apply, data_type)(text)
 

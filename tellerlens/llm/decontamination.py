@@ -25,7 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlens.llm.alignment import MATCH, alignment_start, best_alignment
-from tellerlens.llm.common import for_each_text
+from tellerlens.llm.common import for_each_text, strings
+from tellerlens.runtime import materialize
 
 _MATCHES = "array<struct<item_id long, score long, similarity double, start long, end long>>"
 
@@ -58,7 +59,7 @@ class Matching:
     min_similarity: float = 0.5
     min_words: int = 8
     sufficient_words: int = 25
-    block_words: int = 1_000_000
+    block_words: int = 2_000_000
 
     def required_score(self, item_words: int) -> int:
         words = max(self.min_similarity * item_words, min(self.min_words, item_words))
@@ -97,9 +98,15 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """The rows of `docs`, unchanged, for which `find_contamination` finds nothing."""
-    clean = [F.size(matches) == 0 for matches in _matches_by_block(docs, benchmark, matching)]
-    return reduce(DataFrame.where, clean, docs)
+    """The rows of `docs`, unchanged, for which `find_contamination` finds nothing.
+
+    They are stored between blocks of items, so that no task needs more than one block.
+    """
+    first, *further = _matches_by_block(docs, benchmark, matching)
+    clean = docs.where(F.size(first) == 0)
+    for matches in further:
+        clean = materialize(clean).where(F.size(matches) == 0)
+    return clean
 
 
 def words(text: str) -> list[bytes]:
@@ -159,8 +166,8 @@ def _frequencies(docs: DataFrame, vocabulary: Mapping[bytes, int]) -> np.ndarray
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(shared.value) + 1, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                np.add.at(counts, _numbered(words(text.as_py() or ""), shared.value), 1)
+            for text in strings(batch.column(0)):
+                np.add.at(counts, _numbered(words(text), shared.value), 1)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"word": seen, "count": counts[seen]})
 

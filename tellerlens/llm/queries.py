@@ -97,8 +97,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, with pseudonyms for personal numbers, dates and mailboxes."""
-    return pseudonymize(read_table(spark, folder, "documents"), pseudonym_key(spark))
+    """Every text with pseudonyms for personal numbers, dates and mailboxes, and if it had any."""
+    docs = read_table(spark, folder, "documents").selectExpr("doc_id", "text", "text AS original")
+    rewritten = pseudonymize(docs, pseudonym_key(spark))
+    return rewritten.selectExpr("doc_id", "text", "NOT text <=> original AS changed")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

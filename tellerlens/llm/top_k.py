@@ -79,14 +79,17 @@ def _usable(rows: DataFrame) -> DataFrame:
 
 def _blocks(queries: DataFrame, block_values: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The ids and matrix of each block of queries, in order of id."""
-    rest = queries = materialize(_usable(queries))
+    queries = materialize(_usable(queries))
     count, width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
     size = max(1, block_values // (width or 1))
-    for _ in range(0, count, size):
-        block = rest.orderBy("vec_id").limit(size).toArrow()
-        ids = block["vec_id"].to_numpy()
-        yield ids, _matrix(block["vector"].combine_chunks(), width)
-        rest = queries.where(F.col("vec_id") > int(ids[-1]))
+    blocks = [queries] if count else []
+    if count > size:
+        ranked = with_position(queries, ["vec_id"], data_type="long")
+        firsts = range(1, count + 1, size)
+        blocks = (ranked.where(F.col(POSITION).between(at, at + size - 1)) for at in firsts)
+    for block in blocks:
+        rows = block.toArrow().sort_by("vec_id")
+        yield rows["vec_id"].to_numpy(), _matrix(rows["vector"].combine_chunks(), width)
 
 
 def _search(
