@@ -4,10 +4,11 @@ A node's density is its characters per tag, weighed down by its links. The node
 the highest sum of densities is the core of the article. The lowest density on the path from the
 body to the core is the threshold for what else belongs to it.
 
-Density cannot tell reader comments or notices from an article, so whatever the page itself marks as
-such (see `outline`) counts towards the densities above it but is never selected.
+Density cannot tell reader comments or notices from an article. So whatever the page marks as such
+(see `outline`), or lays out as a thread, counts towards the densities above it but is never selected.
 """
 
+import re
 from dataclasses import dataclass
 from math import e, log
 
@@ -19,26 +20,49 @@ from tellerlens.llm.outline import HEADINGS, Node, outline
 
 LANDMARKS = ("article", "main")
 
-# Beside the core, a subtree is substantial if it has this share of the core's density sum.
+# Beside the densest node, a subtree is substantial if it has this share of its density sum.
 SUBSTANTIAL = 0.2
 
-_COMMENT_MARKS = frozenset({"comment", "comments", "reply", "replies"})
+# A reader's post is a box of a few blocks that opens with a bare label, such as a name.
+LABEL_CHARS = 60
+POST_BLOCKS = range(2, 6)
+
+_COMMENT_MARKS = frozenset({"comment", "comments", "reply", "replies", "responses"})
+_THREAD_HEADING = re.compile(r"[\d ]*(reader )?(comments?|responses|replies)[\d ():]*", re.IGNORECASE)
 
 
 @dataclass(slots=True)
 class _Measures:
-    """What a node's subtree holds. `peak` is the highest density sum within it."""
+    """What a node's subtree holds.
+
+    `opening` is its first run of text and `peak` its highest density sum. `direct_chars` are those
+    in children of one block each; `posts` counts the children that look like a reader's post.
+    """
 
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
     links: int = 0
+    blocks: int = 0
+    direct_chars: int = 0
+    posts: int = 0
+    post_chars: int = 0
+    opening: Node | None = None
     has_title: bool = False
     has_landmark: bool = False
     density: float = 0.0
     density_sum: float = 0.0
     peak: float = 0.0
 
+    def link_share(self) -> float:
+        return self.link_chars / max(self.chars, 1)
+
+
+Measured = dict[Node, _Measures]
+
+# The nodes that may be selected, in page order, each with the nearest landmark around it.
+Candidates = dict[Node, Node | None]
+
 
 def with_main_text(pages: DataFrame) -> DataFrame:
     """`pages` with the `text` of the article in `html`, and `n_chars`, its number of code points.
@@ -59,7 +83,7 @@ def main_text(html: str) -> str:
     nodes = outline(html)
     texts = {node: " ".join("".join(node.pieces).split()) for node in nodes if node.pieces}
     measures = _measured(nodes, texts)
-    candidates = _without_surroundings(nodes, measures)
+    candidates = _without_surroundings(nodes, measures, texts)
     for node in reversed(candidates):
         own = measures[node]
         own.peak = max(own.peak, own.density_sum)
@@ -84,14 +108,14 @@ def composite_density(
     return chars / tags * max(log(chars / linked * tags / max(links, 1), base), 0.0)
 
 
-def _measured(nodes: list[Node], texts: dict[Node, str]) -> dict[Node, _Measures]:
+def _measured(nodes: list[Node], texts: dict[Node, str]) -> Measured:
     """Tags are counted as blocks of text, empty blocks and links; mere emphasis thins no text."""
     measures = {node: _Measures() for node in nodes}
     for node in reversed(nodes):
         own = measures[node]
         if node.pieces:
             own.chars, own.tags, own.links = len(texts[node]), 1 + node.links, node.links
-            own.link_chars = min(node.link_chars, own.chars)
+            own.link_chars, own.blocks, own.opening = min(node.link_chars, own.chars), 1, node
         own.tags = own.tags or 1
         own.has_title |= node.tag == "h1"
         own.has_landmark |= node.tag in LANDMARKS
@@ -101,68 +125,84 @@ def _measured(nodes: list[Node], texts: dict[Node, str]) -> dict[Node, _Measures
             above.tags += own.tags
             above.link_chars += own.link_chars
             above.links += own.links
+            above.blocks += own.blocks
+            above.opening = own.opening or above.opening
             above.has_title |= own.has_title
             above.has_landmark |= own.has_landmark
-    body = measures[nodes[0]]
-    link_share = body.link_chars / max(body.chars, 1)
+            if own.blocks == 1:
+                above.direct_chars += own.chars
+            elif own.blocks in POST_BLOCKS and _opens_with_label(node, own.opening, texts):
+                above.posts += 1
+                above.post_chars += own.chars
+    link_share = measures[nodes[0]].link_share()
     for own in measures.values():
         own.density = composite_density(own.chars, own.tags, own.link_chars, own.links, link_share)
     return measures
 
 
+def _opens_with_label(node: Node, opening: Node, texts: dict[Node, str]) -> bool:
+    boxes = ("article", "div")
+    return node.tag in boxes and opening.parent.tag in boxes and len(texts[opening]) < LABEL_CHARS
+
+
 def _without_surroundings(
-    nodes: list[Node], measures: dict[Node, _Measures]
-) -> dict[Node, Node | None]:
-    """The nodes outside marked subtrees, in order, each with the nearest landmark around it.
+    nodes: list[Node], measures: Measured, texts: dict[Node, str]
+) -> Candidates:
+    """Leave out marked subtrees, and the threads of posts that come after a paragraph.
 
-    Two marks are overruled: that of a heading's `header` within a landmark, and that of a wrapper
-    such as `<div class="sidebar-layout">`, which holds the title or a landmark and most of the text.
+    Two marks are overruled: that of the `header` of a landmark, and that of a wrapper such as
+    `<div class="sidebar-layout">`, which holds the title or a landmark and most of the text.
     """
     body, *others = nodes
-    candidates = {body: None}
+    candidates, after_prose = {body: None}, False
     for node in others:
         if node.parent not in candidates:
             continue
         own, landmark = measures[node], candidates[node.parent]
+        in_article = landmark is not None and landmark.tag == "article"
         if node.marks:
-            in_article = landmark and (landmark.tag == "article" or own.has_title)
-            wraps_page = (
-                (own.has_title or own.has_landmark)
-                and node.tag not in ("aside", "footer", "header", "nav")
-                and not node.marks & _COMMENT_MARKS
-                and 2 * (own.chars - own.link_chars) > measures[body].chars
-            )
-            if not (wraps_page or (in_article and node.marks == {"header"})):
+            heads_landmark = node.marks == {"header"} and landmark and (in_article or own.has_title)
+            if not (heads_landmark or _wraps_page(node, own, measures[body])):
                 continue
+        elif after_prose and own.blocks > 1 and not own.has_title:
+            only_posts = own.posts > 1 and own.chars - own.post_chars < LABEL_CHARS
+            if (only_posts and not in_article) or _THREAD_HEADING.fullmatch(texts[own.opening]):
+                continue
+        after_prose |= node.tag == "p"
         candidates[node] = node if node.tag in LANDMARKS else landmark
     return candidates
 
 
-def _selected(candidates: dict[Node, Node | None], measures: dict[Node, _Measures]) -> list[Node]:
-    """The core's subtree, or the `<article>` it lies in, and the dense subtrees that adjoin it."""
-    core = _core(candidates, measures)
-    path = [core]
+def _wraps_page(node: Node, own: _Measures, body: _Measures) -> bool:
+    if node.tag in ("aside", "footer", "header", "nav") or node.marks & _COMMENT_MARKS:
+        return False
+    is_whole = own.has_title or own.has_landmark or (own.links and own.chars == body.chars)
+    return bool(is_whole) and 2 * (own.chars - own.link_chars) > body.chars - body.link_chars
+
+
+def _selected(candidates: Candidates, measures: Measured) -> list[Node]:
+    """The article's subtree without its lists of links, and the dense subtrees that continue it."""
+    path = [core := _core(candidates, measures)]
     while path[-1].parent:
         path.append(path[-1].parent)
     threshold = min(measures[node].density for node in path)
-    scope = candidates[core] or path[-1]
-    root = scope if scope.tag == "article" else core
-    ancestors = set(path[path.index(root) + 1 : path.index(scope) + 1])
+    root, *ancestors = _from_article(path, candidates[core], measures)
+    ancestors = set(ancestors)
 
     selected = {}
     for node in candidates:
         own = measures[node]
         if node.parent in selected:
-            is_menu = own.links > 1 and 2 * own.link_chars > own.chars and own.density < threshold
-            belongs = not is_menu
+            is_linked = own.link_share() > 0.5 and (own.links > 1 or node.tag == "div")
+            belongs = own.density >= threshold or not is_linked
         elif node.parent in ancestors and node not in ancestors and node is not root:
-            weighty = max(own.peak, own.density) >= SUBSTANTIAL * measures[core].density_sum
-            is_title = root not in selected and (node.tag in HEADINGS or own.has_title)
-            is_prose = node.tag == "p" and node.parent.parent
-            adjoins = node.parent is root.parent and (is_title or is_prose)
-            belongs = (weighty and own.density >= threshold) or (
-                adjoins and 2 * own.link_chars < own.chars
-            )
+            is_section = not node.tag or (own.blocks > 1 and 2 * own.direct_chars >= own.chars)
+            is_weighty = max(own.peak, own.density) >= SUBSTANTIAL * measures[core].density_sum
+            continues = is_section and is_weighty and own.density >= threshold
+            is_title = root not in selected and node.tag in HEADINGS
+            is_paragraph = node.tag == "p" and node.parent is not path[-1]
+            adjoins = node.parent is root.parent and (is_title or is_paragraph)
+            belongs = (continues or adjoins) and own.link_share() < 0.25
         else:
             belongs = node is root
         if belongs:
@@ -170,7 +210,7 @@ def _selected(candidates: dict[Node, Node | None], measures: dict[Node, _Measure
     return list(selected)
 
 
-def _core(candidates: dict[Node, Node | None], measures: dict[Node, _Measures]) -> Node:
+def _core(candidates: Candidates, measures: Measured) -> Node:
     """The outermost node of the highest density sum; a substantial one in a landmark comes first."""
 
     def density_sum(node: Node) -> float:
@@ -179,3 +219,21 @@ def _core(candidates: dict[Node, Node | None], measures: dict[Node, _Measures])
     best = max(candidates, key=density_sum)
     declared = max(filter(candidates.get, candidates), key=density_sum, default=best)
     return declared if density_sum(declared) >= SUBSTANTIAL * density_sum(best) else best
+
+
+def _from_article(path: list[Node], landmark: Node | None, measures: Measured) -> list[Node]:
+    """Cut the path from the core to the body down to that from the article to its landmark.
+
+    The core may be just one section. The article is the `<article>` around it, or else the nearest
+    node that adds the title without adding the better part of the page's other links.
+    """
+    core, body = measures[path[0]], measures[path[-1]]
+    if landmark:
+        path = path[: path.index(landmark) + 1]
+    if path[-1].tag == "article":
+        return path[-1:]
+    for place, node in enumerate(path):
+        own = measures[node]
+        if own.has_title and node.parent and 2 * (own.links - core.links) <= body.links - core.links:
+            return path[place:]
+    return path

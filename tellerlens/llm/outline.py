@@ -38,9 +38,12 @@ SURROUNDING_NAMES = frozenset(
     notice alert alertdialog cookie cookies consent gdpr disclaimer dialog modal popup
     ad ads advert adverts advertisement advertising promo sponsor sponsored
     form search login signup subscribe newsletter
-    comment comments reply replies respond""".split()
+    comment comments reply replies respond responses""".split()
 )
 
+# Class names and ids by which a page marks the article itself.
+ARTICLE_NAMES = frozenset("article content entry main post story".split())
+
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _STATE_PREFIXES = ("has-", "with-", "no-", "tag-", "category-")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -104,7 +107,7 @@ class _Builder(HTMLParser):
             return
         _, block, muted, link = self.stack[-1]
         attributes = {name: value or "" for name, value in attrs}
-        marks = _marks(tag, attributes)
+        marks = _marks(tag, {} if self.open_tags["pre"] else attributes)
         if is_block:
             block = Node(_landmark(tag, attributes), block, marks)
             self.nodes.append(block)
@@ -158,8 +161,14 @@ def _marks(tag: str, attributes: dict[str, str]) -> frozenset[str]:
     # The id of a heading is usually made from its words, and says nothing of its role.
     named_by = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
     names = " ".join(attributes.get(attribute, "") for attribute in named_by).split()
-    roles = " ".join(name for name in names if not name.startswith(_STATE_PREFIXES))
-    marks |= SURROUNDING_NAMES.intersection(map(str.lower, _NAME_WORD.findall(roles)))
+    is_article = tag == "main" or not ARTICLE_NAMES.isdisjoint(names)
+    for name in names:
+        words = {word.lower() for word in _NAME_WORD.findall(name)}
+        # Names like `has-sidebar`, or `comments-open` on a post, tell a state and not a role.
+        is_state = name.startswith(_STATE_PREFIXES) or (is_article and len(words) > 1)
+        heads_article = len(words) > 1 and words - ARTICLE_NAMES == {"header"}
+        if not (is_state or heads_article):
+            marks |= SURROUNDING_NAMES & words
     hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
     if hidden or _HIDDEN_STYLE.search(attributes.get("style", "")):
         marks |= {"hidden"}

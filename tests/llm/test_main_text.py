@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from tellerlens.llm.main_text import composite_density, main_text, with_main_text
 from tellerlens.runtime import small_frame
 from tests.llm.corpus import prose, with_extra_columns
+from tests.llm.pages import Page
 from tests.support import assert_same_rows
 
 BLOCKS = ["The title", prose(1, 60), "Short.", prose(2, 90), prose(3, 40)]
@@ -37,6 +38,8 @@ LAYOUTS = {
     "links within": "<article>{title}{first}{links}{second}</article><div>{line}</div>",
     "wrapped in a form": """<form><div class="sidebar-layout"><div>{links}</div><div>{title}{first}
         {second}<form><label>Mail</label><p>{line}<button>Go</button></form></div></div></form>""",
+    "site name as title": f"""<div><h1>The name of a site</h1><p>{prose(5, 12)}</p></div>
+        <div>{{links}}</div><div><h2>{BLOCKS[0]}</h2>{{first}}{{second}}</div>""",
     "bare": "{title}{first}{second}",
 }
 
@@ -48,6 +51,13 @@ def test_the_whole_article_and_nothing_else(layout):
     assert main_text(html).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize(("style", "share"), [("semantic", 1), ("named", 1), ("anonymous", 0.85)])
+def test_generated_layouts_give_exactly_their_article(style, share):
+    pages = [Page(seed, style) for seed in range(1_000, 1_300)]
+    exact = [main_text(page.html).split("\n\n") == page.blocks for page in pages]
+    assert sum(exact) >= share * len(pages)
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
