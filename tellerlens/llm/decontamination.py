@@ -214,7 +214,7 @@ def _seed_hits(document: np.ndarray, index: _Index, seed_words: int) -> dict[int
 
 
 def _passages(starts: set[int], item_words: int) -> list[list[int]]:
-    """Ranges that leave an item's length of room on either side of each hit; overlaps are merged."""
+    """Ranges with an item's length of room on either side of each hit; overlaps are merged."""
     passages = []
     for start in sorted(starts):
         first, last = max(start - item_words, 0), start + 2 * item_words

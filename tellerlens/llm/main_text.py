@@ -5,7 +5,7 @@ the highest sum of densities is the core of the article. The lowest density on t
 body to the core is the threshold for what else belongs to it.
 
 Density cannot tell reader comments or notices from an article. So whatever the page marks as such
-(see `outline`), or lays out as a thread, counts towards the densities above it but is never selected.
+(see `outline`), or lays out as a thread, counts in the densities above it but is never selected.
 """
 
 import re
@@ -28,7 +28,7 @@ LABEL_CHARS = 60
 POST_BLOCKS = range(2, 6)
 
 _COMMENT_MARKS = frozenset({"comment", "comments", "reply", "replies", "responses"})
-_THREAD_HEADING = re.compile(r"[\d ]*(reader )?(comments?|responses|replies)[\d ():]*", re.IGNORECASE)
+_THREAD_HEADING = re.compile(r"(?i)[\d ]*(reader )?(comments?|responses|replies)[\d ():]*")
 
 
 @dataclass(slots=True)
@@ -211,7 +211,7 @@ def _selected(candidates: Candidates, measures: Measured) -> list[Node]:
 
 
 def _core(candidates: Candidates, measures: Measured) -> Node:
-    """The outermost node of the highest density sum; a substantial one in a landmark comes first."""
+    """The outermost node of the highest density sum; a substantial one in a landmark wins."""
 
     def density_sum(node: Node) -> float:
         return measures[node].density_sum
@@ -233,7 +233,7 @@ def _from_article(path: list[Node], landmark: Node | None, measures: Measured) -
     if path[-1].tag == "article":
         return path[-1:]
     for place, node in enumerate(path):
-        own = measures[node]
-        if own.has_title and node.parent and 2 * (own.links - core.links) <= body.links - core.links:
+        added_links = measures[node].links - core.links
+        if measures[node].has_title and node.parent and 2 * added_links <= body.links - core.links:
             return path[place:]
     return path

@@ -70,7 +70,8 @@ class Page:
         author = self.draw.choice([self.link, lambda: f"<b>{self.words(1, 2)}</b>"])
         entries = (f"{author()}<p>{self.words(5, 90)}</p>" for _ in range(self.draw.randint(1, 9)))
         heading = self.draw.choice(["", "<h3>12 Comments</h3>", f"<h3>{self.words(1, 2)}</h3>"])
-        return self.region("comments", heading + "".join(self.region("comment", e) for e in entries))
+        thread = "".join(self.region("comment", entry) for entry in entries)
+        return self.region("comments", heading + thread)
 
     def sidebar(self):
         about = self.sometimes(f"<p>{self.words(10, 40)}</p>")

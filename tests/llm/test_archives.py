@@ -113,7 +113,8 @@ def test_written_pages_come_back_whole(spark, tmp_path, max_loaded_bytes):
 def test_strict_reading_names_the_bad_file(spark, tmp_path):
     (tmp_path / "bad.warc.zst").write_bytes(LEADING_FRAME + packed(record(1)[:-2]))
     (tmp_path / "empty.warc.zst").touch()
-    assert [row.record_id for row in archives.read_archives(spark, str(tmp_path)).collect()] == [None]
+    (row,) = archives.read_archives(spark, str(tmp_path)).collect()
+    assert row.record_id is None and "content-length" in row.error
     with pytest.raises(PythonException, match="bad.warc.zst, byte"):
         archives.read_archives(spark, str(tmp_path), strict=True).collect()
 

@@ -27,7 +27,8 @@ LAYOUTS = {
         <section id="comments">{talk}</section></main><footer>{line}</footer>""",
     "class names": """<div class="cookie-notice">{line}</div><div class="page has-sidebar">
         <div class="post">{title}{first}<div class="ad_slot">{line}</div>{second}</div>
-        <div id="rightSidebar"><p>{line}<p>{line}</div></div><div class="comment-list">{talk}</div>""",
+        <div id="rightSidebar"><p>{line}<p>{line}</div></div>
+        <div class="comment-list">{talk}</div>""",
     "no hints": """<div>{links}</div><div>{line}</div><div><div>{title}{first}{second}</div>
         <div>{links}</div></div><div>{line} <a href="/">home</a></div>""",
     "title apart": "<div>{links}</div><div>{title}<div>{first}{second}</div></div><p>{line}",
@@ -63,7 +64,7 @@ def test_generated_layouts_give_exactly_their_article(style, share):
     [
         ("<p> a &amp;\n\t<b>b</b>c &#233;&lt;p&gt; </p>", "a & bc é<p>"),
         ("<article><p><b>one<br><p>two<br>three</article>", "one\n\ntwo three"),
-        ("<div>one<br> <br>two<hr>three<p>four</p>five</div>", "one\n\ntwo\n\nthree\n\nfour\n\nfive"),
+        ("<div>a<br> <br>b<hr>c<p>d</p>e</div>", "a\n\nb\n\nc\n\nd\n\ne"),
         ('<p>see <a href="/x">this</a> now<span hidden>no</span></p>', "see this now"),
         ("<p>kept</p><!-- <p>lost</p> --><![odd[ x ]]><p class='cut", "kept"),
         ("<nav>menu</nav><article></article><footer>legal words</footer>", ""),
@@ -101,7 +102,8 @@ def test_links_lower_the_density():
 
 def test_odd_rows_and_clashing_columns(spark):
     long_text = prose(1, 300_000)
-    rows = [(1, None, ""), (2, "", ""), (None, "<p>🙂</p>", "🙂"), (4, f"<p>{long_text}", long_text)]
+    rows = [(1, None, ""), (2, "", ""), (None, "<p>🙂</p>", "🙂")]
+    rows.append((4, f"<p>{long_text}", long_text))
     pages = small_frame(spark, [row[:2] for row in rows * 2], "page_id long, html string")
     found = with_main_text(with_extra_columns(pages, "text", "n_chars"))
     assert_same_rows(found, [(*row, len(row[2])) for row in rows * 2])

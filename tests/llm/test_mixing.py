@@ -36,7 +36,7 @@ def test_apportionment_equals_awarding_seats_one_by_one(seats, parties):
     weights, caps = [Fraction(weight) for weight, _ in parties], [cap for _, cap in parties]
     won = [0] * len(parties)
     for _ in range(seats):
-        running = [party for party in range(len(won)) if weights[party] and won[party] < caps[party]]
+        running = [at for at in range(len(won)) if weights[at] and won[at] < caps[at]]
         if running:
             won[max(running, key=lambda party: weights[party] / (2 * won[party] + 1))] += 1
     assert sainte_lague(seats, weights, caps) == won

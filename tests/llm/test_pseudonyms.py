@@ -70,8 +70,9 @@ def test_the_network_is_a_permutation_that_its_inverse_undoes(spark, radices):
         symbols.append(F.expr(f"id DIV {size} % {radix}"))
         size *= radix
     plain = spark.range(size).select(F.array(*symbols).alias("plain"))
-    coded = plain.withColumn("coded", Feistel(KEY).permute("x", F.col("plain"), F.lit(list(radices))))
-    back = Feistel(KEY, inverse=True).permute("x", F.col("coded"), F.lit(list(radices)))
+    bases = F.lit(list(radices))
+    coded = plain.withColumn("coded", Feistel(KEY).permute("x", F.col("plain"), bases))
+    back = Feistel(KEY, inverse=True).permute("x", F.col("coded"), bases)
     rows = coded.withColumn("back", back).collect()
     assert sorted(row.coded for row in rows) == sorted(row.plain for row in rows)
     assert all(row.back == row.plain for row in rows)
@@ -112,7 +113,8 @@ def test_the_days_that_are_permuted_fill_two_centuries():
 
 def test_only_the_key_restores_whole_texts_and_odd_rows(spark, new):
     crowded = " ".join(PERSONAL + HARMLESS)
-    rows = [(1, crowded), (1, crowded), (None, f"{prose(1, 200_000)} {CARDS[0]}"), (3, ""), (4, None)]
+    rows = [(1, crowded), (1, crowded), (None, f"{prose(1, 200_000)} {CARDS[0]}")]
+    rows += [(3, ""), (4, None)]
     table = with_extra_columns(texts_table(spark, [*rows, (5, "1987-11-23T10:00Z")]), "value", "x")
     hidden = pseudonymize(table, KEY).cache()
     texts = {row.doc_id: row.text for row in hidden.collect()}

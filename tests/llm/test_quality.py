@@ -66,7 +66,8 @@ def test_the_sample_keeps_to_both_bounds(spark, monkeypatch):
     monkeypatch.setattr(quality, "fit", lambda texts, *_: texts)
     labelled = tables(spark, range(100))
     assert len(quality.train(*labelled, quality.Training(max_examples=10))) == 10
-    assert 3_000 < len("".join(quality.train(*labelled, quality.Training(max_bytes=5_000)))) <= 5_000
+    texts = quality.train(*labelled, quality.Training(max_bytes=5_000))
+    assert 3_000 < len("".join(texts).encode()) <= 5_000
 
 
 def test_without_labels_every_score_is_even(spark):

@@ -31,7 +31,8 @@ def groups_of(nodes, links):
 
 
 def close_pairs(prints, distance=4):
-    return [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) & ALL_BITS).bit_count() <= distance]
+    pairs = combinations(prints, 2)
+    return [(a, b) for a, b in pairs if ((a ^ b) & ALL_BITS).bit_count() <= distance]
 
 
 def flips(bits, most):
