@@ -117,7 +117,7 @@ def per_value(
 
 
 def _listings(accounts: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Count the account rows that agree, so that a repeated account multiplies numbers, not rows."""
+    """Count the account rows that agree, so a repeated account multiplies numbers, not rows."""
     return (
         account_attributes(accounts, *attributes)
         .groupBy("accountId", *attributes)

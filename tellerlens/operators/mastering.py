@@ -20,9 +20,9 @@ _VALUE = tuple(dict.fromkeys(_FIELDS.values()))
 def master_records(rows: DataFrame, verbatim: Collection[str] = ()) -> DataFrame:
     """For each non-null `id`: its number of `records`, and each column's most frequent value.
 
-    Text loses its outer spaces, and nulls and empty text cast no vote. Spellings that differ only in
-    case count as the one most frequent in the whole column, except in the `verbatim` columns. All
-    ties go to the lowest value, so the order of the rows does not matter.
+    Text loses its outer spaces, and nulls and empty text cast no vote. Spellings that differ only
+    in case count as the one most frequent in the whole column, except in the `verbatim` columns.
+    All ties go to the lowest value, so the order of the rows does not matter.
     """
     ballots = F.array(*(_ballot(name, kind) for name, kind in rows.dtypes))
     votes = materialize(

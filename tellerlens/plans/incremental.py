@@ -69,7 +69,7 @@ class LiveTable(ABC):
     def catch_up(self, deliveries: DataFrame, through: date) -> None:
         """Add the raw transactions not yet taken whose `delivery_date` is `through` or earlier.
 
-        That includes rows that landed after their day was first taken. To tell them from the others,
+        That includes rows that landed after their day was first taken. To tell them apart,
         `<table>_intake` keeps the account, amount and time of every row taken.
         """
         feed, taken = "deliveries", f"{self.table}_intake"

@@ -22,7 +22,8 @@ INCREMENTAL_REFRESH_JOB = f"""
     WITH enriched AS MATERIALIZED ({_EVERYTHING})
     SELECT 'gold_customer_segments' AS table_name, customerId, NULL AS branchNumber, NULL AS month,
            recency_days, NULL AS customers, NULL AS accounts, frequency AS transactions,
-           monetary AS total_amount, avg_txn_amount AS avg_amount, r_score, f_score, m_score, segment
+           monetary AS total_amount, avg_txn_amount AS avg_amount,
+           r_score, f_score, m_score, segment
     FROM ({_segments_next_month("FROM enriched")})
     UNION ALL BY NAME
     SELECT 'gold_branch_summary' AS table_name, * RENAME (avg_txn_amount AS avg_amount)
@@ -33,7 +34,8 @@ INCREMENTAL_REFRESH_JOB = f"""
 
 def _masters(entity: str, typed: str, labels: str, others: str, verbatim: str = "") -> str:
     """`labels`, `others` and `verbatim` list column names, separated by blanks."""
-    trimmed = (f"nullif(trim({name}, ' '), '') AS {name}" for name in f"{labels} {verbatim}".split())
+    texts = f"{labels} {verbatim}".split()
+    trimmed = (f"nullif(trim({name}, ' '), '') AS {name}" for name in texts)
     usual = (
         f"""(SELECT other.{name} FROM trimmed other WHERE lower(other.{name}) = lower(own.{name})
              GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS {name}"""

@@ -1,9 +1,9 @@
 """The tables of one catalog namespace.
 
-A table that is stored here is a view over one or more parts, `<table>__v<number>`. Parts are managed
-tables in the catalog's default format, and are never changed once written. Every write adds a part
-and then redefines the view in one step. So a stop at any point leaves the old version or the new
-one, properties change together with the rows, and no file is moved. The parts of the previous
+A table that is stored here is a view over one or more parts, `<table>__v<number>`. Parts are
+managed tables in the catalog's default format, and never change once written. Every write adds a
+part and then redefines the view in one step. So a stop at any point leaves the old version or the
+new one, properties change together with the rows, and no file is moved. The parts of the previous
 version are kept, for readers that are still at work and for `restore_previous`.
 """
 

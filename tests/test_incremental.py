@@ -73,7 +73,7 @@ def test_a_whole_day_and_half_a_day_may_land_late(spark, data):
 
 
 def shuffled_whole(plans):
-    """The stored tables that reach a shuffle with no broadcast semi-join to thin them on the way."""
+    """The stored tables that reach a shuffle with no broadcast semi-join to thin them first."""
     found = set()
     for plan in plans:
         above = []

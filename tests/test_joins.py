@@ -42,7 +42,7 @@ def test_hot_keys_include_null(rows):
     assert heavy_keys(rows.groupBy("key", "payload").count(), "key", "count") == {7, None}
 
 
-def test_identical_rows_in_files_are_split_and_filters_reach_the_scan(spark, rows, lookup, tmp_path):
+def test_identical_rows_in_files_are_split_and_filters_are_pushed(spark, rows, lookup, tmp_path):
     rows.write.parquet(str(tmp_path / "rows"))
     stored = spark.read.parquet(str(tmp_path / "rows"))
     joined = join_skewed(stored, lookup.dropDuplicates(["key"]), "key", "left")

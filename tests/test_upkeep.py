@@ -3,7 +3,7 @@
 import math
 import re
 from datetime import date, datetime
-from pathlib import Path
+from operator import itemgetter
 
 import pyarrow.parquet as pq
 import pytest
@@ -81,7 +81,8 @@ def test_a_loaded_export_reaches_the_trend_once(spark, small_bank):
 
 
 def test_votes_are_counted_after_respelling_and_ties_go_to_the_lowest(spark):
-    rows = [(1, "ÉCO", "x", math.nan), (1, " éco ", "X", 2.0), (1, "b", "x ", None), (1, "b", "", None)]
+    rows = [(1, "ÉCO", "x", math.nan), (1, " éco ", "X", 2.0)]
+    rows += [(1, "b", "x ", None), (1, "b", "", None)]
     rows += [(None, "Éco", "X", 1.0)] * 2 + [(1, "Éco", None, None), (2, " ", None, None)]
     table = small_frame(spark, rows, "id long, label string, note string, amount double")
     found = master_records(table, verbatim=["note"])
@@ -98,7 +99,8 @@ def test_records_without_an_id_are_stored_apart(data):
 
 
 def test_publications_are_whole_repeatable_and_can_be_withdrawn(spark, warehouse):
-    columns = "customerId long, monetary double, r_score int, f_score int, m_score int, segment string"
+    columns = """customerId long, monetary double,
+        r_score int, f_score int, m_score int, segment string"""
     same = [(None, math.nan, 1, 1, 1, "Standard")]
     old_rows = [*same, (1, 1.0, 1, 1, 1, "A"), (2, 1.0, 1, 1, 1, "A"), (3, 1.0, 1, 1, 1, "A")]
     new_rows = [*same, (2, 9.0, 1, 1, 1, "A"), (3, 1.0, 1, 2, 1, "A"), (4, 1.0, 5, 5, 5, "B")]
@@ -138,17 +140,18 @@ def test_the_history_takes_batches_in_any_order_twice_and_after_a_stop(data):
 
 def after_erasure(bank):
     """The bronze tables without the removed customers, and the ids of those and their accounts."""
-    changes = sorted(bank[tables.CUSTOMER_UPDATES], key=lambda c: (c["update_id"], c["delivery_date"]))
+    customers, accounts, transactions = (
+        bank[tables.BRONZE[entity]] for entity in ("customers", "accounts", "transactions")
+    )
+    changes = sorted(bank[tables.CUSTOMER_UPDATES], key=itemgetter("update_id", "delivery_date"))
     removed = {change["id"]: change["is_deleted"] for change in changes if change["id"] is not None}
     people = {key for key in removed if removed[key]}
-    accounts = [row for row in bank[tables.BRONZE_ACCOUNTS] if row["cust_id"] not in people]
-    closed = {row["id"] for row in bank[tables.BRONZE_ACCOUNTS]} - {None, *(a["id"] for a in accounts)}
+    kept = [row for row in accounts if row["cust_id"] not in people]
+    closed = {row["id"] for row in accounts} - {row["id"] for row in kept} - {None}
     remaining = {
-        tables.BRONZE_CUSTOMERS: [c for c in bank[tables.BRONZE_CUSTOMERS] if c["id"] not in people],
-        tables.BRONZE_ACCOUNTS: accounts,
-        tables.BRONZE_TRANSACTIONS: [
-            row for row in bank[tables.BRONZE_TRANSACTIONS] if row["accountId"] not in closed
-        ],
+        tables.BRONZE_CUSTOMERS: [row for row in customers if row["id"] not in people],
+        tables.BRONZE_ACCOUNTS: kept,
+        tables.BRONZE_TRANSACTIONS: [row for row in transactions if row["accountId"] not in closed],
     }
     return remaining, people, closed
 
@@ -177,10 +180,10 @@ def test_an_erasure_equals_a_refresh_of_the_rest_and_leaves_no_trace(data, wareh
 
     gone = {"id": people | closed, "cust_id": people, "customerId": people, "accountId": closed}
     assert people and closed
-    for file in Path(tmp_path / "namespace").rglob("*.parquet"):
+    for file in (tmp_path / "namespace").rglob("*.parquet"):
         for column, values in pq.read_table(file).to_pydict().items():
             assert column not in gone or gone[column].isdisjoint(values), file
-    assert all(row.rows_before == row.rows_after for row in erasure.run(warehouse, RUN_DATE).collect())
+    assert erasure.run(warehouse, RUN_DATE).where("rows_before != rows_after").isEmpty()
 
 
 def test_the_spend_forecast_beats_both_naive_ones(spark, sample_bank):
