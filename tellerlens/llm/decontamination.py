@@ -31,7 +31,7 @@ from tellerlens.runtime import materialize
 _MATCHES = "array<struct<item_id long, score long, similarity double, start long, end long>>"
 
 # Kana and Han characters, which are written without spaces and so count as a word each.
-_UNSPACED = re.compile(r"[぀-ヿ㐀-鿿]")
+_UNSPACED = re.compile(r"[\u3040-\u30ff\u3400-\u9fff]")
 _NON_ASCII_SIGN = re.compile(r"[^\x00-\x7f\w]")
 _ASCII_SIGNS = bytes(code for code in range(128) if not chr(code).isalnum())
 _BLANK_ASCII_SIGNS = bytes.maketrans(_ASCII_SIGNS, b" " * len(_ASCII_SIGNS))

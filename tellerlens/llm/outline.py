@@ -76,7 +76,7 @@ class _Open(NamedTuple):
 def outline(html: str) -> list[Node]:
     """The nodes of a page in document order, starting with its body. Any text is accepted."""
     builder = _Builder()
-    builder.feed(_OVERLONG_REFERENCE.sub("�", html))
+    builder.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     # What remains unread at a `<` is a tag or comment that the end of the page cut off.
     if not builder.rawdata.startswith("<"):
         builder.close()

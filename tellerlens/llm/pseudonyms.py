@@ -16,7 +16,7 @@ from tellerlens.llm.common import let
 from tellerlens.llm.feistel import Feistel
 
 # Java patterns for the written forms of each kind of value.
-MAILBOX_CHARACTER = r"[\wÀ-ɏ.%+-]"
+MAILBOX_CHARACTER = r"[\w\u00c0-\u024f.%+-]"
 EMAIL = rf"(?<!{MAILBOX_CHARACTER}){MAILBOX_CHARACTER}++@(?:[\w-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}"
 IBAN = r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?)"
 CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
