@@ -5,7 +5,6 @@ rest is then a few deviations away instead of hundreds, and still takes part in
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tellerlens.models import clusters
 from tellerlens.models.cluster_reports import centre_report

@@ -5,7 +5,6 @@ streaming job is stopped and started again between them.
 """
 
 from collections.abc import Callable
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession

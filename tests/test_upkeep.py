@@ -197,7 +197,8 @@ def test_the_spend_forecast_beats_both_naive_ones(spark, sample_bank):
 def test_the_forecast_knows_nothing_of_the_future_and_its_sums_are_right(data):
     cut_off = datetime(2024, 1, 1)
     rows = data.transactions.join(data.accounts, F.expr("accountId = id AND cust_id IS NOT NULL"))
-    dated = [(r.cust_id, (r.txn_time - cut_off).days, r.amount) for r in rows.collect() if r.txn_time]
+    timed = rows.where("txn_time IS NOT NULL").collect()
+    dated = [(row.cust_id, (row.txn_time - cut_off).days, row.amount) for row in timed]
 
     def spend(customer, days):
         amounts = (amount for key, day, amount in dated if key == customer and day in days)
