@@ -34,8 +34,8 @@ class Training:
     steps: int = 6_000
     dimensions: int = 8
     bucket_bits: int = 19
-    embedding_rate: float = 20.0
-    output_rate: float = 0.05
+    embedding_rate: float = 500.0
+    output_rate: float = 0.005
     seed: int = 42
 
 
