@@ -26,6 +26,7 @@ MAX_DISTANCE = 4
 
 _SHINGLES_AT_ONCE = 65_535
 _ROWS_AT_ONCE = 250_000
+_SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 
 # How often the probe for crowded keys expects to see one that just fills a cell.
 _SIGHTINGS = 128
@@ -195,26 +196,45 @@ def _whole_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
 def _forest(cells: np.ndarray, prints: np.ndarray, max_distance: int) -> list[np.ndarray]:
     """Verify the fingerprints of each cell; pair each linked one with the least that it reaches.
 
-    With the largest cells in front, one comparison of two shifted slices covers all rows that lie
-    `gap` apart in their cell. It also compares some of adjoining cells, which can only find true
-    links.
+    Cells fill up as the corpus grows, so not all their pairs are tried. Of `max_distance + 1`
+    interleaved sets of bits, close fingerprints agree in one, and only such are compared.
     """
-    sizes = np.unique(cells, return_counts=True)[1]
-    crowd = np.repeat(sizes, sizes)
-    order = np.argsort(-crowd, kind="stable")[: np.count_nonzero(crowd > 1)]
-    bits, ascending = prints[order].view(np.uint64), -crowd[order]
-    values, node = np.unique(prints[order], return_inverse=True)
+    accompanied, _ = _largest_groups_first(cells)
+    cells, bits = cells[accompanied].view(np.uint64), prints[accompanied].view(np.uint64)
+    values, node = np.unique(prints[accompanied], return_inverse=True)
     root = np.arange(len(values))
+    for first_bit in range(max_distance + 1):
+        mask = np.uint64(sum(1 << bit for bit in range(first_bit, 64, max_distance + 1)))
+        for left, right in _close_rows(cells * _SCRAMBLE + (bits & mask), bits, max_distance):
+            root = _united(root, node[left], node[right])
+    linked = values[root] != values
+    return [values[root][linked], values[linked]]
+
+
+def _close_rows(groups: np.ndarray, bits: np.ndarray, max_distance: int) -> Iterator[tuple]:
+    """The pairs of rows of one group that are close, a bounded number at a time.
+
+    One comparison of two shifted slices covers all rows that lie `gap` apart in their group. It
+    also compares some of adjoining groups, which can only find true links.
+    """
+    order, sizes = _largest_groups_first(groups)
+    bits, ascending = bits[order], -sizes
     for gap in range(1, sizes.max(initial=0)):
         end = np.searchsorted(ascending, -gap)
         near = np.flatnonzero(np.bitwise_count(bits[: end - gap] ^ bits[gap:end]) <= max_distance)
-        root = _united(root, node[near], node[near + gap])
-    linked = values[root] != values
-    return [values[root][linked], values[linked]]
+        yield order[near], order[near + gap]
+
+
+def _largest_groups_first(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that are not alone in their group, group by group, and the size of each one's."""
+    _, group, sizes = np.unique(groups, return_inverse=True, return_counts=True)
+    rows = np.flatnonzero(sizes[group] > 1)
+    rows = rows[np.lexsort([group[rows], -sizes[group[rows]]])]
+    return rows, sizes[group[rows]]
 
 
 def _united(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Merge the trees of each pair of nodes. Every node points straight at the least of its tree."""
+    """Merge the trees of each pair of nodes. Every node points at the least of its tree."""
     while (apart := root[left] != root[right]).any():
         left, right = root[left[apart]], root[right[apart]]
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
