@@ -1,7 +1,6 @@
 """The jobs that look after a namespace between refreshes, each run in a new one."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tellerlens.functions.dates import month_start
 from tellerlens.operators import activity, kpis
@@ -33,9 +32,9 @@ def incremental_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     lines = early.pop(tables.TRANSACTION_LINES)
     (_, middle), _ = halves(*early.values())
     early = {name: delivered(feed, None, middle) for name, feed in early.items()}
-    landed = (F.col("delivery_date") < middle) | (F.hash("originationDateTime") < 0)
+    landed = f"delivery_date < DATE '{middle}' OR hash(originationDateTime) < 0"
     early[tables.NEW_TRANSACTIONS] = early[tables.NEW_TRANSACTIONS].where(landed)
-    early[tables.TRANSACTION_LINES] = lines.where(F.hash("file_name") < 0)
+    early[tables.TRANSACTION_LINES] = lines.where("hash(file_name) < 0")
     incremental_refresh.run(warehouse, min(max(middle, data.run_date), run_date), early)
 
     warehouse.attach_raw(folder, tables.FEEDS)

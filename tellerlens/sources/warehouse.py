@@ -183,8 +183,7 @@ class Warehouse:
         changes = materialize(changes)
         size, partition_by = changes.count(), self._partition_by(table)
         if not bulk or size > min(MAX_PATCH_ROWS, MAX_PATCH_SHARE * stored.count()):
-            marks = changes.where(_MARK)
-            rest = _without(stored, F.broadcast(marks) if size <= MAX_PATCH_ROWS else marks, key)
+            rest = _without(stored, changes.where(_MARK), key)
             folded = rest.union(changes.where(f"NOT {_MARK}").drop(_MARK))
             return self.replace(table, folded, properties, partition_by)
 
@@ -304,6 +303,8 @@ def _part_numbers(table: str, sql: str) -> set[int]:
 
 def _without(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     keys = others.select(F.col(key).alias("_other_key"))
+    if keys.count() <= MAX_PATCH_ROWS:
+        keys = F.broadcast(keys)
     return rows.join(keys, F.col(key).eqNullSafe(F.col("_other_key")), "left_anti")
 
 

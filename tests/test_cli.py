@@ -5,6 +5,7 @@ import uuid
 import pytest
 
 from tellerlens.cli import main
+from tellerlens.operators.activity import TOTAL
 from tellerlens.plans import csv_load, retention
 from tellerlens.queries import feeds_sql, measures_sql
 from tellerlens.queries.catalog import QUERIES
@@ -79,12 +80,12 @@ def test_a_streamed_table_can_change_feed(spark, command, namespace, messy_bank,
         command("stream", table, "--landing", folder, "--checkpoint", tmp_path / table)
     typed, customers = namespace.read("live_transactions"), namespace.read("live_customer_rfm")
     assert_matches_sql(typed, feeds_sql.STREAM_SILVER_TRANSACTIONS, messy_bank)
-    assert_matches_sql(customers.drop("amounts"), feeds_sql.STREAM_CUSTOMER_RFM, messy_bank)
+    assert_matches_sql(customers.drop("amounts", *TOTAL), feeds_sql.STREAM_CUSTOMER_RFM, messy_bank)
 
     with pytest.raises(ValueError, match="Reload"):
         command("catch-up", "customers", run_date="2024-05-01")
     command("catch-up", "customers", "--reload", run_date="2024-05-01")
-    reloaded = namespace.read("live_customer_rfm").drop("amounts", "last_txn_time")
+    reloaded = namespace.read("live_customer_rfm").drop("amounts", *TOTAL, "last_txn_time")
     assert_matches_sql(reloaded, feeds_sql.CUSTOMER_RFM_INCREMENTAL, messy_bank)
 
 
