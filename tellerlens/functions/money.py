@@ -3,8 +3,8 @@
 A plain sum of doubles changes in its last digits with every partitioning, which is enough to flip
 a rounded cent or a tie in a ranking. Decimal sums are exact, but slow, and cannot hold NaN or
 Infinity. So each amount is split into whole units and millionths: both are whole numbers, which
-doubles add exactly. They stay apart through every roll-up, are put together and divided in decimal,
-and become a double last.
+doubles add exactly. They stay apart through every roll-up, are put together in decimal, and become
+a double last.
 
 That is exact for amounts of up to six decimals, as long as neither sum passes 2**53 (9e15). Finer
 digits, larger sums and non-finite values carry through as in ordinary arithmetic.
@@ -65,16 +65,17 @@ class Exact(NamedTuple):
     def mean(self, count: str) -> str:
         """The amount divided by `count`, as a double that rounds to cents as the true mean does.
 
-        That is the nearest double, unless it would pass for a half cent that the mean just misses.
+        Division in doubles is at most a last digit off, which matters only next to a half cent.
+        There the decimal quotient decides whether the result lies on it, just above or just below.
         """
         plain = f"try_divide(({self.units}) * 1e6 + ({self.millionths}), ({count}) * 1e6)"
+        at_half_cent = f"abs(abs({plain} * 100 % 1) - 0.5) <= abs({plain}) * 400 * {_NEXT_DOUBLE}"
         quotient = f"try_divide({self._decimal()}, BIGINT({count}))"
-        tie = f"round({quotient}, 3)"
-        away = f"signum({quotient} - {tie}) * INT(DOUBLE({tie}) = DOUBLE({quotient}))"
-        # For a mean below a tenth of a cent, a double has more digits than the decimal quotient.
+        half = f"round({quotient}, 3)"
+        decided = f"DOUBLE({half}) + signum({quotient} - {half}) * abs({plain}) * {_NEXT_DOUBLE}"
         return f"""coalesce(
-            IF(abs({quotient}) < 0.001, {plain},
-               DOUBLE({quotient}) + {away} * abs(DOUBLE({quotient})) * {_NEXT_DOUBLE}),
+            IF({at_half_cent}, {decided}, NULL),
+            IF(abs({plain}) < double('Infinity'), {plain}, NULL),
             try_divide({self._inexact()}, {count}))"""
 
     def _decimal(self) -> str:

@@ -23,7 +23,7 @@ EXPECTED_TABLES = (
 
 def run(warehouse: Warehouse, expected: Sequence[str] = EXPECTED_TABLES) -> DataFrame:
     """One row per expected table: whether it is `present`, and if so its rows and columns."""
-    stored = {name: warehouse.read(name) for name in expected if warehouse.exists(name)}
+    stored = warehouse.read_all({name: name for name in expected if warehouse.exists(name)})
     present = (
         table.agg(
             F.lit(name).alias("table_name"),

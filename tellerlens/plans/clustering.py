@@ -6,6 +6,7 @@ from tellerlens.models import cluster_reports, clusters, log_clusters
 from tellerlens.models.clusters import ClusterModel
 from tellerlens.operators import activity, kpis, reports
 from tellerlens.plans import totals
+from tellerlens.runtime import together
 from tellerlens.sources.tables import GOLD_CLUSTER_PROFILE, GOLD_CUSTOMER_CLUSTERS, SILVER_ACCOUNTS
 from tellerlens.sources.warehouse import Warehouse
 
@@ -22,7 +23,12 @@ TOP_SPENDERS_SIZE = 10
 def run(warehouse: Warehouse) -> DataFrame:
     """Fit and store the clusters with their reports; return every customer with label and flag."""
     rfm = _stored_measures(warehouse)
-    store_fit(warehouse, rfm)
+    top_spenders = reports.top_customers(rfm, TOP_SPENDERS_SIZE)
+    together(
+        warehouse.spark,
+        lambda: store_fit(warehouse, rfm),
+        lambda: warehouse.replace(TOP_SPENDERS, top_spenders),
+    )
     members = warehouse.read(GOLD_CUSTOMER_CLUSTERS)
     labelled = cluster_reports.with_label(members)
     profile = cluster_reports.profile(members)
@@ -31,7 +37,6 @@ def run(warehouse: Warehouse) -> DataFrame:
             GOLD_CLUSTER_PROFILE: profile,
             SUMMARY: cluster_reports.with_summary(profile),
             LABEL_COUNTS: reports.value_counts(labelled, "cluster_label"),
-            TOP_SPENDERS: reports.top_customers(rfm, TOP_SPENDERS_SIZE),
         }
     )
     return cluster_reports.with_high_value_flag(labelled)

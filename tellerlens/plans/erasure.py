@@ -4,10 +4,12 @@ A customer is erased if their newest change is a removal. An account id that ano
 keeps its transactions, and null keys match nothing. Transactions go before the accounts that point
 to them, so a run that stopped finds the same rows again, and is finished by starting it anew.
 
-Files that are merely attached to the namespace, the feeds, and the tables of other jobs (live
-tables, masters, histories, campaign lists) are not touched; rebuild those afterwards.
+Files that are merely attached to the namespace, the feeds, and the tables of other jobs (remembered
+changes, live tables, masters, histories, campaign lists) are not touched. Erase the feeds at their
+source, or a later update brings those rows back, and then rebuild the other tables.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -18,7 +20,7 @@ from tellerlens.operators.changes import deciding_changes
 from tellerlens.operators.joins import MAX_BROADCAST_KEYS, join_skewed, matching
 from tellerlens.operators.rows import by_table
 from tellerlens.plans import audit, clustering, gold, segmentation, silver, validation
-from tellerlens.runtime import concurrently, materialize
+from tellerlens.runtime import materialize, together
 from tellerlens.sources import tables
 from tellerlens.sources.warehouse import Warehouse
 
@@ -40,18 +42,19 @@ def run(warehouse: Warehouse, run_date: date) -> DataFrame:
     changes = warehouse.read(tables.CUSTOMER_UPDATES).select("id", *tables.CHANGE_COLUMNS)
     erased = materialize(deciding_changes(changes).where("is_deleted").select("id"))
 
-    forgetful = warehouse.without_history()
-    layers = [(tables.BRONZE, ()), (tables.SILVER, tables.TRANSACTION_INTAKES)]
-    concurrently(warehouse.spark, lambda layer: _erase(forgetful, erased, *layer), layers)
-    for jobs in (
-        [
-            lambda: validation.run(forgetful, run_date),
-            lambda: silver.check(forgetful),
-            lambda: gold.run(forgetful, run_date),
-        ],
-        [lambda: segmentation.run(forgetful), lambda: clustering.run(forgetful)],
-    ):
-        concurrently(warehouse.spark, lambda job: job(), jobs)
+    forgetful, spark = warehouse.without_history(), warehouse.spark
+    together(
+        spark,
+        lambda: _erase(forgetful, erased, tables.BRONZE),
+        lambda: _erase(forgetful, erased, tables.SILVER, tables.TRANSACTION_INTAKES),
+    )
+    together(
+        spark,
+        lambda: validation.run(forgetful, run_date),
+        lambda: silver.check(forgetful),
+        lambda: gold.run(forgetful, run_date),
+    )
+    together(spark, lambda: segmentation.run(forgetful), lambda: clustering.run(forgetful))
 
     after = by_table({table: _remainder(warehouse.read(table)) for table in REPORTED})
     warehouse.replace(REPORT, warehouse.read(REPORT).join(after, "table_name"))
@@ -59,7 +62,7 @@ def run(warehouse: Warehouse, run_date: date) -> DataFrame:
 
 
 def _erase(
-    warehouse: Warehouse, customers: DataFrame, layer: dict[str, str], intakes: tuple[str, ...]
+    warehouse: Warehouse, customers: DataFrame, layer: dict[str, str], intakes: Sequence[str] = ()
 ) -> None:
     accounts = warehouse.read(layer["accounts"])
     lost = materialize(matching(accounts, customers.toDF("cust_id"), "cust_id").select("id"))

@@ -50,5 +50,5 @@ def run(
     concurrently(warehouse.spark, lambda name: takers[name](feeds[name]), feeds)
     totals.take_in(warehouse)
     gold.run(warehouse, run_date)
-    concurrently(warehouse.spark, lambda job: job(warehouse), [segmentation.run, clustering.run])
+    concurrently(warehouse.spark, lambda job: job.run(warehouse), [segmentation, clustering])
     return gold.stored_rows(warehouse, _REPORTED, "r_score", "f_score", "m_score", "segment")

@@ -104,7 +104,8 @@ def spend_by_currency(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """The number, total and mean of transactions in each calendar month, in calendar order."""
     data = Extract(spark, folder)
-    return kpis.monthly_trend(matched(data.transactions, data.accounts)).orderBy("month")
+    months = kpis.monthly_trend(matched(data.transactions, data.accounts))
+    return months.repartition(1).sortWithinPartitions("month")
 
 
 def monthly_spend_series(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,3 +64,8 @@ def concurrently(
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent steps of a job `concurrently`."""
+    concurrently(spark, lambda step: step(), steps)

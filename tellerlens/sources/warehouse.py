@@ -97,7 +97,7 @@ class Warehouse:
         return self.spark.sql(definition) if definition else self.spark.table(self.qualified(table))
 
     def read_all(self, tables: Mapping[str, str]) -> dict[str, DataFrame]:
-        return {label: self.read(table) for label, table in tables.items()}
+        return dict(zip(tables, concurrently(self.spark, self.read, tables.values()), strict=True))
 
     def read_previous(self, table: str) -> DataFrame | None:
         definition = self._all_properties(table).get(_PREVIOUS)
@@ -228,6 +228,9 @@ class Warehouse:
         number = max(listed, default=0) + 1
         own = {_PREVIOUS: outgoing, _PARTITION_BY: ",".join(partition_by)}
         self._write(self._part(table, number), rows, {**(properties or {}), **own}, partition_by)
+        if not outgoing and self.exists(table):
+            # A plain table of that name gives way. If it was attached, its files stay untouched.
+            self.spark.sql(f"DROP TABLE {self.qualified(table)}")
         self._point(table, define(number))
         for unused in listed - _part_numbers(table, outgoing):
             self.spark.sql(f"DROP TABLE {self._part(table, unused)}")
@@ -248,15 +251,8 @@ class Warehouse:
         rows.write.insertInto(part)
 
     def _point(self, table: str, definition: str) -> None:
-        """A plain table of the same name has to give way first; attached files stay untouched."""
-        name = self.qualified(table)
-        if not self.exists(table):
-            self.spark.sql(f"CREATE VIEW {name} AS {definition}")
-        elif self._definition(table):
-            self.spark.sql(f"ALTER VIEW {name} AS {definition}")
-        else:
-            self.spark.sql(f"DROP TABLE {name}")
-            self.spark.sql(f"CREATE VIEW {name} AS {definition}")
+        verb = "ALTER" if self.exists(table) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.qualified(table)} AS {definition}")
 
     def _definition(self, table: str) -> str:
         """The query behind a table that was stored from here, else nothing."""
