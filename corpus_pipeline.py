@@ -4,6 +4,10 @@
 
 `TABLES` is a folder with `documents`, `labels` and `benchmark` (see `tellerlens.llm.queries`), and
 `OUTPUT` a new folder for the mix. Every stage but the last returns the columns of `documents`.
+
+All stages read texts whole, however long, accept nulls in any column, and turn an empty table into
+an empty one. Further columns pass through untouched, whatever their names, except that the mix
+replaces those named like its own.
 """
 
 import argparse
@@ -61,10 +65,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. An empty table gives an empty mix.
+    """Apply the stages to `documents`.
 
     Each result is stored as Parquet in the shared folder and read back, so a lost executor costs
-    only tasks of the running stage. Further columns of `documents` are carried along.
+    only tasks of the running stage.
     """
     folder = new_scratch_folder(spark)
     docs = queries.read_table(spark, sf_dir, "documents")
