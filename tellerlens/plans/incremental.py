@@ -107,6 +107,14 @@ class LiveTable(ABC):
     def _accounts(self) -> DataFrame:
         return self.warehouse.read(tables.SILVER_ACCOUNTS)
 
+    def _accounts_of(self, transactions: DataFrame) -> DataFrame:
+        """The accounts; of a large table only those in use, so a small batch moves few."""
+        accounts = self._accounts()
+        if fits_broadcast(accounts):
+            return accounts
+        in_use = materialize(transactions.selectExpr("accountId AS id").distinct())
+        return matching(accounts, in_use, "id")
+
     def _last_batch(self, feed: str) -> int | None:
         properties = self.warehouse.properties(self.table)
         if _FEED not in properties:
@@ -141,11 +149,7 @@ class LiveCustomerRfm(LiveTable):
             self.warehouse.replace(self.table, restated, self.warehouse.properties(self.table))
 
     def _summary(self, transactions: DataFrame) -> DataFrame:
-        totals, accounts = activity.account_totals(transactions), self._accounts()
-        if not fits_broadcast(accounts):
-            totals = materialize(totals)
-            accounts = matching(accounts, totals.selectExpr("accountId AS id"), "id")
-        by_account = activity.with_accounts(totals, accounts)
+        by_account = activity.per_account(transactions, self._accounts_of(transactions))
         return self._measures(activity.roll_up(by_account, self.key))
 
     def _merged(self, rows: DataFrame) -> DataFrame:
@@ -168,7 +172,8 @@ class LiveMonthlyTrend(LiveTable):
 
     def _summary(self, transactions: DataFrame) -> DataFrame:
         as_stored = {"month": utc_midnight("month"), "added_transactions": F.col("transactions")}
-        return self._merged(activity.matched(transactions, self._accounts()).withColumns(as_stored))
+        matched = activity.matched(transactions, self._accounts_of(transactions))
+        return self._merged(matched.withColumns(as_stored))
 
     def _opening(self, history: DataFrame) -> DataFrame:
         return self._summary(history).withColumn("added_transactions", F.expr("0L"))
@@ -257,7 +262,8 @@ class LiveDeliveryChecks(LiveTable):
         return _with_delivery_date(raw)
 
     def _summary(self, transactions: DataFrame) -> DataFrame:
-        flagged = quality.with_orphan_flag(transactions, "accountId", self._accounts(), "is_orphan")
+        accounts = self._accounts_of(transactions)
+        flagged = quality.with_orphan_flag(transactions, "accountId", accounts, "is_orphan")
         return self._merged(
             flagged.groupBy(self.key).agg(
                 F.count("*").alias("row_count"),

@@ -104,7 +104,7 @@ def test_a_batch_of_one_row_neither_shuffles_nor_rewrites_a_table(spark, data):
         readers = {table: warehouse.read(table) for table in stored}
         sizes = [reader.count() for reader in readers.values()]
         with executed_plans() as merging:
-            for live in (customers, branches):
+            for live in (customers, branches, LiveMonthlyTrend(warehouse)):
                 live.add(transaction, "feed", 0)
             branches.change_accounts(change)
     assert tables.SILVER_ACCOUNTS in shuffled_whole(loading)
