@@ -22,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlens.operators.ranking import POSITION, top_within
+from tellerlens.operators.ranking import POSITION, top_within, with_position
 from tellerlens.runtime import materialize, small_frame
 
 # Given the score lists of a tile and the range of its queries, tells which pairs to resolve.
