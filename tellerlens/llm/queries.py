@@ -145,3 +145,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted"),
     )
+
+
+QUERIES = (
+    archived_pages,
+    url_verdicts,
+    page_articles,
+    quality_scores,
+    simhash_groups,
+    benchmark_leaks,
+    pseudonymized_documents,
+    source_mix,
+    chat_perspectives,
+    nearest_embeddings,
+)

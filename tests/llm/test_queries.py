@@ -1,31 +1,38 @@
 """The ready-made corpus queries, on the sample tables and on empty ones."""
 
+import re
 import zlib
 
 import pyarrow.parquet as pq
 import pytest
 
 from tellerlens.llm import queries, queries_sql
+from tellerlens.llm.__main__ import main
 from tests.llm.corpus import sql_rows
-from tests.support import assert_same_rows
-
-QUERIES = (
-    queries.chat_perspectives,
-    queries.archived_pages,
-    queries.source_mix,
-    queries.pseudonymized_documents,
-    queries.simhash_groups,
-    queries.page_articles,
-    queries.url_verdicts,
-    queries.nearest_embeddings,
-    queries.benchmark_leaks,
-    queries.quality_scores,
+from tests.support import NO_BROADCASTS, assert_same_rows, configured, executed_plans, plan_of
+
+
+@pytest.mark.parametrize("query", queries.QUERIES)
+def test_empty_tables_give_empty_results_and_no_plan_pairs_all_rows(spark, empty_corpus, query):
+    with configured(spark, NO_BROADCASTS), executed_plans() as plans:
+        assert query(spark, empty_corpus).collect() == []
+    assert not re.search("Cartesian|NestedLoop", "".join(plans))
+
+
+@pytest.mark.parametrize(
+    "query", [queries.source_mix, queries.benchmark_leaks, queries.page_articles]
 )
+def test_texts_are_not_shuffled_and_pass_through_python_once(spark, sample_corpus, query):
+    plan = plan_of(query(spark, sample_corpus))
+    assert not re.search(r"\) Exchange\nInput .*\b(text|html|document)#", plan)
+    assert plan.count(") ArrowEvalPython") <= 1
 
 
-@pytest.mark.parametrize("query", QUERIES)
-def test_empty_tables_give_empty_results(spark, empty_corpus, query):
-    assert query(spark, empty_corpus).collect() == []
+def test_a_query_is_written_out_from_the_command_line(spark, sample_corpus, tmp_path):
+    main(["url_verdicts", sample_corpus, "--output", str(tmp_path / "verdicts")])
+    verdicts = pq.read_table(tmp_path / "verdicts")["verdict"].to_pylist()
+    assert len(verdicts) == pq.read_table(f"{sample_corpus}/pages.parquet").num_rows
+    assert set(verdicts) == {"allow", "block"}
 
 
 def test_nearest_embeddings_match_their_statement(spark, sample_corpus):
