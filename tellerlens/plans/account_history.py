@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tellerlens.operators.cleaning import clean_accounts
 from tellerlens.operators.joins import matching
 from tellerlens.operators.tenures import credited, daily_changes, tenures
+from tellerlens.plans import intake
 from tellerlens.runtime import materialize
 from tellerlens.sources import tables
 from tellerlens.sources.warehouse import Warehouse
@@ -19,8 +20,10 @@ CREDITS = "report_account_tenures"
 
 
 def run(warehouse: Warehouse) -> DataFrame:
-    """Take in the namespace's account changes, and credit its typed transactions."""
-    extend(warehouse, warehouse.read(tables.ACCOUNT_UPDATES))
+    """Take in the namespace's new account changes, and credit its typed transactions."""
+    feed = warehouse.read(tables.ACCOUNT_UPDATES)
+    with intake.unseen(warehouse, f"{HISTORY}_taken", feed, "delivery_date") as changes:
+        extend(warehouse, changes)
     return credit(warehouse, warehouse.read(tables.SILVER_TRANSACTIONS))
 
 

@@ -6,6 +6,7 @@ So a run that stopped is simply started again, and how the feeds are batched doe
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -39,16 +40,22 @@ def run(
     audit.confirm(warehouse, list(tables.SILVER.values()))
     if feeds is None:
         feeds = {name: warehouse.read(name) for name in tables.FEEDS if warehouse.exists(name)}
-    takers = {
-        tables.ACCOUNT_UPDATES: lambda rows: upserts.merge_accounts(warehouse, rows),
-        tables.CUSTOMER_UPDATES: lambda rows: upserts.merge_customers(warehouse, rows, run_date),
-        tables.TRANSACTION_LINES: lambda rows: csv_load.run(warehouse, rows),
-        tables.NEW_TRANSACTIONS: lambda rows: intake.take_deliveries(
-            warehouse, tables.DELIVERED_TRANSACTIONS, rows
-        ),
-    }
-    concurrently(warehouse.spark, lambda name: takers[name](feeds[name]), feeds)
+    concurrently(warehouse.spark, lambda name: _take(warehouse, name, feeds[name], run_date), feeds)
     totals.take_in(warehouse)
     gold.run(warehouse, run_date)
     concurrently(warehouse.spark, lambda job: job.run(warehouse), [segmentation, clustering])
     return gold.stored_rows(warehouse, _REPORTED, "r_score", "f_score", "m_score", "segment")
+
+
+def _take(warehouse: Warehouse, name: str, feed: DataFrame, run_date: date) -> None:
+    """Changes and CSV lines have keys, so they may be offered twice; transactions have none."""
+    if name == tables.NEW_TRANSACTIONS:
+        return intake.take_deliveries(warehouse, tables.DELIVERED_TRANSACTIONS, feed)
+    job = {
+        tables.ACCOUNT_UPDATES: upserts.merge_accounts,
+        tables.CUSTOMER_UPDATES: partial(upserts.merge_customers, run_date=run_date),
+        tables.TRANSACTION_LINES: csv_load.run,
+    }[name]
+    group = "file_name" if name == tables.TRANSACTION_LINES else "delivery_date"
+    with intake.unseen(warehouse, f"{name}_taken", feed, group) as rows:
+        job(warehouse, rows)

@@ -4,11 +4,15 @@ Transactions have no key, so only a record of what was taken can tell a late row
 A job that builds on an intake remembers the last batch it used, and asks for those after it.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlens.operators.joins import matching
+from tellerlens.runtime import materialize
 from tellerlens.sources.warehouse import Warehouse
 
 BATCH = "intake_batch"
@@ -49,5 +53,19 @@ def take_deliveries(warehouse: Warehouse, table: str, feed: DataFrame) -> None:
         append(warehouse, table, feed.where(is_new).union(late))
 
 
+@contextmanager
+def unseen(warehouse: Warehouse, ledger: str, feed: DataFrame, group: str) -> Iterator[DataFrame]:
+    """Give a block the rows of each `group`, such as a day or a file, that is new or has grown.
+
+    This suits work that may see a row twice. The `ledger` table holds only the size of each group,
+    and is brought up to date once the block has finished.
+    """
+    sizes = materialize(feed.groupBy(group).count())
+    if warehouse.exists(ledger):
+        feed = matching(feed, materialize(sizes.subtract(warehouse.read(ledger))), group)
+    yield feed
+    warehouse.replace(ledger, sizes)
+
+
 def _rows_per_day(rows: DataFrame) -> dict[date, int]:
     return dict(rows.groupBy("delivery_date").count().collect())

@@ -62,6 +62,15 @@ def test_jobs_and_analyst_queries_share_a_namespace(command, namespace, messy_ba
     assert namespace.read(retention.QUALITY).count() == 1
 
 
+def test_jobs_between_refreshes_find_their_feeds(command, namespace, messy_bank):
+    jobs = ("silver", "gold", "publish", "history", "masters", "forecast", "log-cluster")
+    command("run", *jobs)
+    tenures = namespace.read("report_account_tenures")
+    assert tenures.where("valid_from IS NOT NULL").count() > 0
+    assert namespace.read("gold_spend_forecast").where("predicted_spend IS NULL").isEmpty()
+    assert namespace.read("gold_customer_log_clusters").select("cluster").distinct().count() == 6
+
+
 def test_deliveries_are_taken_up(command, namespace, messy_bank):
     command("run", "silver")
     command("catch-up", "checks", run_date="2024-05-01")
