@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -13,6 +13,17 @@ from tellerlens.runtime import materialize
 # Rows of a few ids and hashes each, some tens of megabytes in all.
 MAX_BROADCAST_ROWS = 500_000
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session sets a size of its own.
+
+    Every running task holds several copies of a batch outside the heap, and the default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def strings(texts: pa.Array) -> Iterator[str]:
     """One text at a time, with null read as empty and bytes that are not UTF-8 replaced."""
@@ -21,6 +32,7 @@ def strings(texts: pa.Array) -> Iterator[str]:
 
 def for_each_text(function: Callable[[str], object], result_type: str, text: Column) -> Column:
     """Apply a Python function to the `strings` of a text column, in Arrow batches."""
+    use_small_batches(SparkSession.active())
     data_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(data_type)
 

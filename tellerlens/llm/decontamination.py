@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tellerlens.llm.alignment import MATCH, alignment_start, best_alignment
-from tellerlens.llm.common import for_each_text, strings
+from tellerlens.llm.common import for_each_text, strings, use_small_batches
 from tellerlens.runtime import materialize
 
 _MATCHES = "array<struct<item_id long, score long, similarity double, start long, end long>>"
@@ -161,6 +161,7 @@ def _index(docs: DataFrame, block: list[tuple], matching: Matching) -> _Index:
 
 def _frequencies(docs: DataFrame, vocabulary: Mapping[bytes, int]) -> np.ndarray:
     """The share of all the corpus's words that each word number has."""
+    use_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
