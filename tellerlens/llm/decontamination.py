@@ -1,12 +1,12 @@
 """Training documents that repeat an item of a benchmark, word for word or with edits.
 
-One pass over the corpus counts the benchmark's words. An n-gram of an item is a seed if its words
-would seldom meet by chance. A second pass joins every n-gram of the corpus to the broadcast seeds,
-and aligns the passage around each hit with the item. The texts are never shuffled.
+One pass over the corpus counts the benchmark's n-grams and words; the n-grams that few documents
+hold are the seeds. A second pass joins every n-gram of the corpus to the broadcast seeds, and
+aligns the passage around each hit with the item. The texts are never shuffled.
 
-An item that leaked into a great many documents must not lose the very seeds that find it. So rarity
-is judged from words, not from the n-gram's own count, and a word is only as common as it is both in
-the corpus and in the rest of the benchmark.
+An item that leaked into a great many documents must not lose the very seeds that find it. So a
+frequent n-gram stays a seed if its words would seldom meet by chance, where a word is only as
+common as it is both in the corpus and in the rest of the benchmark.
 """
 
 import re
@@ -44,8 +44,9 @@ _OTHER_WORD = 0
 class Matching:
     """When a passage counts as a copy of an item.
 
-    A seed has `seed_words` words. The product of their frequencies is at most `max_chance`, or
-    else it is in the rarer half of its item's n-grams, so that every item has seeds.
+    A seed has `seed_words` words. At most `rare_documents` documents hold it, or at most
+    `max_chance` for each word of the corpus. Failing that, the product of its words' frequencies is
+    at most `max_chance` or in the lower half of its item's, so that every item has seeds.
 
     An alignment scores 2 for each equal word and -1 for each changed, added or missing one. It must
     be worth `min_similarity` of the item's words, but at least `min_words` (or all of a shorter
@@ -55,6 +56,7 @@ class Matching:
     """
 
     seed_words: int = 3
+    rare_documents: int = 10
     max_chance: float = 1e-8
     min_similarity: float = 0.5
     min_words: int = 8
@@ -145,39 +147,59 @@ def _index(docs: DataFrame, block: list[tuple], matching: Matching) -> _Index:
     distinct = dict.fromkeys(word for _, item in block for word in item)
     vocabulary = {word: number for number, word in enumerate(distinct, start=_OTHER_WORD + 1)}
     items = [_numbered(item, vocabulary) for _, item in block]
+    item_grams = [_gram_hashes(item, matching.seed_words) for item in items]
+    grams = np.unique(np.concatenate([np.empty(0, np.uint64), *item_grams]))
+    in_corpus, holders = _corpus_counts(docs, vocabulary, grams, matching.seed_words)
+    corpus_words = max(in_corpus.sum(), 1)
+    few = max(matching.rare_documents, matching.max_chance * corpus_words)
     in_items = np.bincount(np.concatenate([[_OTHER_WORD], *items]))
-    frequencies = np.minimum(_frequencies(docs, vocabulary), (in_items - 1) / in_items.sum())
+    frequencies = np.minimum(in_corpus / corpus_words, (in_items - 1) / in_items.sum())
+
     hashes, origins = [np.empty(0, np.uint64)], [np.empty((0, 2), np.int64)]
-    for number, item in enumerate(items):
+    for number, (item, own) in enumerate(zip(items, item_grams, strict=True)):
+        held = holders[grams.searchsorted(own)]
         chances = sliding_window_view(frequencies[item], matching.seed_words).prod(axis=1)
-        rare = np.flatnonzero(chances <= max(matching.max_chance, np.median(chances)))
-        hashes.append(_gram_hashes(item, matching.seed_words)[rare])
-        origins.append(np.column_stack([np.full(len(rare), number), rare]))
+        unlikely = chances <= max(matching.max_chance, np.median(chances))
+        seeds = np.flatnonzero((held > 0) & ((held <= few) | unlikely))
+        hashes.append(own[seeds])
+        origins.append(np.column_stack([np.full(len(seeds), number), seeds]))
     hashes, origins = np.concatenate(hashes), np.concatenate(origins)
     order = np.argsort(hashes)
     item_ids = [item_id for item_id, _ in block]
     return _Index(vocabulary, item_ids, items, hashes[order], origins[order])
 
 
-def _frequencies(docs: DataFrame, vocabulary: Mapping[bytes, int]) -> np.ndarray:
-    """The share of all the corpus's words that each word number has."""
+def _corpus_counts(
+    docs: DataFrame, vocabulary: Mapping[bytes, int], grams: np.ndarray, seed_words: int
+) -> list[np.ndarray]:
+    """How often each word number occurs, and how many documents hold each of the sorted `grams`.
+
+    Every task adds up its own texts first, so a frequent word or n-gram is one row per task.
+    """
     use_small_batches(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, grams))
+    first_gram = len(vocabulary) + 1
+    slots = first_gram + len(grams)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(shared.value) + 1, np.int64)
+        numbers, known = shared.value
+        counts = np.zeros(slots, np.int64)
         for batch in batches:
             for text in strings(batch.column(0)):
-                np.add.at(counts, _numbered(words(text), shared.value), 1)
+                document = _numbered(words(text), numbers)
+                np.add.at(counts, document, 1)
+                _, held = _look_up(np.sort(_gram_hashes(document, seed_words)), known)
+                # Unlike `add.at`, this counts a repeated index once.
+                counts[first_gram + held] += 1
         seen = np.flatnonzero(counts)
-        yield pa.record_batch({"word": seen, "count": counts[seen]})
+        yield pa.record_batch({"slot": seen, "count": counts[seen]})
 
-    by_task = docs.select("text").mapInArrow(count, "word long, count long")
-    totals = by_task.groupBy("word").agg(F.sum("count").alias("count")).toArrow()
+    by_task = docs.select("text").mapInArrow(count, "slot long, count long")
+    totals = by_task.groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
     shared.unpersist()
-    counts = np.zeros(len(vocabulary) + 1)
-    counts[totals["word"].to_numpy()] = totals["count"].to_numpy()
-    return counts / max(counts.sum(), 1)
+    counts = np.zeros(slots, np.int64)
+    counts[totals["slot"].to_numpy()] = totals["count"].to_numpy()
+    return np.split(counts, [first_gram])
 
 
 def _copies(text: str, index: _Index, matching: Matching) -> list[tuple]:
@@ -203,17 +225,22 @@ def _copies(text: str, index: _Index, matching: Matching) -> list[tuple]:
 def _seed_hits(document: np.ndarray, index: _Index, seed_words: int) -> dict[int, set[int]]:
     """For each item with a seed in the document, the places where its hits would have it start."""
     hits = defaultdict(set)
-    if len(document) < seed_words or not len(index.seed_hashes):
-        return hits
     grams = _gram_hashes(document, seed_words)
-    firsts = index.seed_hashes.searchsorted(grams)
-    for place in np.flatnonzero(index.seed_hashes.take(firsts, mode="clip") == grams).tolist():
-        last = index.seed_hashes.searchsorted(grams[place], side="right")
-        for item, offset in index.seed_origins[firsts[place] : last].tolist():
+    places, firsts = _look_up(grams, index.seed_hashes)
+    lasts = index.seed_hashes.searchsorted(grams[places], side="right")
+    for place, first, last in zip(places.tolist(), firsts, lasts, strict=True):
+        for item, offset in index.seed_origins[first:last].tolist():
             hits[item].add(place - offset)
     return hits
 
 
+def _look_up(grams: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the `grams` that are among the sorted `known`, and their first places there."""
+    firsts = known.searchsorted(grams)
+    places = np.flatnonzero(known.take(firsts, mode="clip") == grams if len(known) else [])
+    return places, firsts[places]
+
+
 def _passages(starts: set[int], item_words: int) -> list[list[int]]:
     """Ranges with an item's length of room on either side of each hit; overlaps are merged."""
     passages = []

@@ -1,5 +1,7 @@
 """The test items and their leaks are made up."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -8,7 +10,7 @@ from hypothesis import strategies as st
 from tellerlens.llm.alignment import alignment_start, best_alignment
 from tellerlens.llm.decontamination import Matching, drop_contaminated, find_contamination, words
 from tellerlens.runtime import small_frame
-from tests.llm.corpus import prose, texts_table, with_extra_columns
+from tests.llm.corpus import VOCABULARY, prose, texts_table, with_extra_columns
 from tests.support import assert_same_rows
 
 ITEM_COLUMNS = "item_id long, text string"
@@ -77,6 +79,16 @@ def test_an_edited_item_in_most_documents_is_still_found(spark):
     assert find_contamination(docs, small_frame(spark, ITEMS, ITEM_COLUMNS)).count() == 300
 
 
+def test_common_words_in_a_rare_order_are_seeds(spark):
+    def common(seed, length):
+        return " ".join(random.Random(seed).choices(VOCABULARY[:40], k=length))
+
+    items = [(n, common(n, 40)) for n in range(20)] + [(20, f"{common(20, 30)} {prose(20, 60)}")]
+    docs = [(n, common(100 + n, 80)) for n in range(30)] + [(30, common(20, 30))]
+    found = find_contamination(texts_table(spark, docs), small_frame(spark, items, ITEM_COLUMNS))
+    assert_same_rows(found.select("doc_id", "item_id", "score"), [(30, 20, 60)])
+
+
 def test_odd_rows_on_both_sides(spark):
     han = "春眠不觉晓处处闻啼鸟"
     items = [ITEMS[1], ITEMS[1], (None, han), (5, None), (6, ""), (7, "too short")]
