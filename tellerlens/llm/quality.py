@@ -10,11 +10,12 @@ from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from tellerlens.llm.common import for_each_text
+from tellerlens.llm.common import for_each_text, strings
+from tellerlens.runtime import materialize
 
 MAX_CHARACTERS = 4
 
@@ -80,19 +81,25 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
     )
     lot = F.xxhash64("doc_id", F.lit(training.seed))
     drawn = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(lot, "doc_id")
-    size = F.octet_length("text")
-    examples = (
+    examples = materialize(
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(F.broadcast(drawn.limit(training.max_examples)), "doc_id")
-        .where(size <= training.max_bytes)
+        .where(F.octet_length("text") <= training.max_bytes)
         .groupBy("doc_id", "label")
         .agg(F.min("text").alias("text"))
-        .withColumn("bytes", F.sum(size).over(Window.orderBy(lot, "doc_id")))
-        .where(F.col("bytes") <= training.max_bytes)
-        .toArrow()
-        .sort_by("doc_id")
     )
-    return fit(examples["text"].to_pylist(), examples["label"].to_pylist(), training)
+    sample = _leading_bytes(examples, lot, training.max_bytes).toArrow().sort_by("doc_id")
+    return fit(list(strings(sample["text"])), sample["label"].to_pylist(), training)
+
+
+def _leading_bytes(examples: DataFrame, lot: Column, max_bytes: int) -> DataFrame:
+    """The first of a few examples, by `lot`, whose texts fit. Only their sizes are gathered."""
+    total = 0
+    for drawn, size in sorted(examples.select(lot, F.octet_length("text")).collect()):
+        total += size
+        if total > max_bytes:
+            return examples.where(lot < drawn)
+    return examples
 
 
 def fit(texts: Sequence[str], labels: Sequence[int], training: Training) -> QualityModel:

@@ -70,6 +70,13 @@ def test_the_sample_keeps_to_both_bounds(spark, monkeypatch):
     assert 3_000 < len("".join(texts).encode()) <= 5_000
 
 
+def test_examples_that_are_not_utf8_are_read_as_they_are_scored(spark, monkeypatch):
+    monkeypatch.setattr(quality, "fit", lambda texts, *_: texts)
+    # The byte between the two letters is corrupted on purpose.
+    docs = spark.sql("SELECT 0L AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    assert quality.train(docs, tables(spark, [0])[1]) == ["a\ufffdb"]
+
+
 def test_without_labels_every_score_is_even(spark):
     docs, labels = tables(spark, range(4))
     untrained = quality.train(docs, labels.limit(0), TRAINING)
