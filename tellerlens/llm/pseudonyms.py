@@ -15,10 +15,38 @@ from pyspark.sql import functions as F
 from tellerlens.llm.common import let
 from tellerlens.llm.feistel import Feistel
 
-# Java patterns for the written forms of each kind of value.
+# The countries whose IBANs have each length, by the registry of ISO 13616.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+
+# Java patterns for the written forms of each kind of value. The registered length of an IBAN is
+# tried first, since a number or capitals after it would otherwise pass for one more group.
 MAILBOX_CHARACTER = r"[\w\u00c0-\u024f.%+-]"
 EMAIL = rf"(?<!{MAILBOX_CHARACTER}){MAILBOX_CHARACTER}++@(?:[\w-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}}"
-IBAN = r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?)"
+REGISTERED_IBAN = "|".join(
+    rf"(?:{countries})\d{{2}}(?: ?[A-Z\d]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+OTHER_IBAN = r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?)"
+IBAN = rf"(?=[A-Z]{{2}}\d)(?:{REGISTERED_IBAN}|{OTHER_IBAN})"
 CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
 IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}"
 SOCIAL_SECURITY = r"\d{3}-\d{2}-\d{4}"

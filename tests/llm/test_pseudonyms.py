@@ -107,6 +107,17 @@ def test_a_value_has_one_pseudonym_however_it_is_written(new):
     assert new[EMAILS[0]].upper() == new[EMAILS[1]]
 
 
+def test_an_iban_in_groups_ends_at_the_length_of_its_country(spark):
+    ibans = ["BE68 5390 0754 7034", "MU17 BOMM 0101 1010 3030 0200 000M UR"]
+    sequels = ["", " 2024", " 50 euros", " SEPA"]
+    rows = [(n, iban + sequel) for n, iban in enumerate(ibans) for sequel in sequels]
+    hidden = pseudonymize(texts_table(spark, rows), KEY).collect()
+    for n, iban in enumerate(ibans):
+        texts = [text for doc_id, text in hidden if doc_id == n]
+        assert texts[0] != iban
+        assert texts == [texts[0] + sequel for sequel in sequels]
+
+
 def test_the_days_that_are_permuted_fill_two_centuries():
     assert (date(2100, 1, 1) - FIRST_DAY).days == DAY_RADICES[0] * DAY_RADICES[1]
 
