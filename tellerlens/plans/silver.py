@@ -1,6 +1,6 @@
 """Store the typed accounts, customers and transactions, then check what was stored."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial
 
@@ -12,7 +12,7 @@ from tellerlens.operators.cleaning import clean_accounts, clean_customers, clean
 from tellerlens.operators.quality import count_as, metric_report
 from tellerlens.operators.rows import gathered, union_all
 from tellerlens.plans import intake
-from tellerlens.runtime import concurrently
+from tellerlens.runtime import concurrently, materialize, together
 from tellerlens.sources.tables import BRONZE, SILVER, TRANSACTION_INTAKES
 from tellerlens.sources.warehouse import Warehouse
 
@@ -71,21 +71,32 @@ def transactions_and_accounts(warehouse: Warehouse) -> tuple[DataFrame, DataFram
 def check(warehouse: Warehouse) -> DataFrame:
     """List the stored orphan rows, and report them with both layers' counts, nulls and ranges."""
     silver = warehouse.read_all(SILVER)
-    warehouse.replace_all(
-        {ORPHANS[entity]: gathered(checks.orphan_rows(silver, entity)) for entity in ORPHANS}
+    profile, orphans = together(
+        warehouse.spark,
+        lambda: materialize(_profile(warehouse, silver)),
+        lambda: _store_orphans(warehouse, silver),
     )
+    warehouse.replace(CHECKS, profile.union(orphans))
+    return warehouse.read(CHECKS)
 
+
+def _profile(warehouse: Warehouse, silver: Mapping[str, DataFrame]) -> DataFrame:
     profiles = []
     for entity, stored in silver.items():
         metrics = [*checks.typed_nulls(entity), *checks.typed_ranges(entity)]
         raw_rows = union_all(raw.select() for raw in _raw(warehouse, entity))
         profiles.append((entity, count_as(raw_rows, "bronze_rows")))
         profiles.append((entity, stored.agg(F.count("*").alias("silver_rows"), *metrics)))
-    for entity, table in ORPHANS.items():
-        profiles.append((entity, count_as(warehouse.read(table), "orphan_rows")))
+    return metric_report(profiles)
 
-    warehouse.replace(CHECKS, metric_report(profiles))
-    return warehouse.read(CHECKS)
+
+def _store_orphans(warehouse: Warehouse, silver: Mapping[str, DataFrame]) -> DataFrame:
+    """Store the orphan rows, and report how many they are."""
+    warehouse.replace_all(
+        {ORPHANS[entity]: gathered(checks.orphan_rows(silver, entity)) for entity in ORPHANS}
+    )
+    stored = warehouse.read_all(ORPHANS)
+    return metric_report((entity, count_as(rows, "orphan_rows")) for entity, rows in stored.items())
 
 
 def _raw(warehouse: Warehouse, entity: str) -> list[DataFrame]:

@@ -1,5 +1,6 @@
 """Check the three raw tables. Bad data is reported; it never stops the job or gets changed."""
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tellerlens.operators import checks
 from tellerlens.operators.quality import count_as, metric_report
 from tellerlens.operators.rows import gathered
+from tellerlens.runtime import materialize, together
 from tellerlens.sources.tables import BRONZE
 from tellerlens.sources.warehouse import Warehouse
 
@@ -19,18 +21,31 @@ ORPHANS = {entity: f"report_bronze_orphan_{entity}" for entity in checks.PARENTS
 def run(warehouse: Warehouse, run_date: date) -> DataFrame:
     """List repeated ids and orphan rows, and report them with row counts, nulls and ranges."""
     bronze = warehouse.read_all(BRONZE)
-    orphans = {ORPHANS[entity]: gathered(checks.orphan_rows(bronze, entity)) for entity in ORPHANS}
-    warehouse.replace_all({REPEATED_IDS: checks.repeated_ids(bronze), **orphans})
+    profile, findings = together(
+        warehouse.spark,
+        lambda: materialize(_profile(bronze, run_date)),
+        lambda: _store_findings(warehouse, bronze),
+    )
+    warehouse.replace(CHECKS, profile.union(findings))
+    return warehouse.read(CHECKS)
 
+
+def _profile(bronze: Mapping[str, DataFrame], run_date: date) -> DataFrame:
     profiles = []
     for entity, raw in bronze.items():
         metrics = [*checks.raw_nulls(raw), *checks.raw_ranges(entity, raw, run_date)]
         profiles.append((entity, raw.agg(F.count("*").alias("row_count"), *metrics)))
-    for entity in checks.KEYED_ENTITIES:
-        repeated = warehouse.read(REPEATED_IDS).where(F.col("table_name") == entity)
-        profiles.append((entity, count_as(repeated, "duplicate_ids")))
-    for entity, table in ORPHANS.items():
-        profiles.append((entity, count_as(warehouse.read(table), "orphan_rows")))
+    return metric_report(profiles)
 
-    warehouse.replace(CHECKS, metric_report(profiles))
-    return warehouse.read(CHECKS)
+
+def _store_findings(warehouse: Warehouse, bronze: Mapping[str, DataFrame]) -> DataFrame:
+    """Store the repeated ids and the orphan rows, and report how many they are."""
+    orphans = {ORPHANS[entity]: gathered(checks.orphan_rows(bronze, entity)) for entity in ORPHANS}
+    warehouse.replace_all({REPEATED_IDS: checks.repeated_ids(bronze), **orphans})
+    counts, repeated = [], warehouse.read(REPEATED_IDS)
+    for entity in checks.KEYED_ENTITIES:
+        own = repeated.where(F.col("table_name") == entity)
+        counts.append((entity, count_as(own, "duplicate_ids")))
+    for entity, rows in warehouse.read_all(ORPHANS).items():
+        counts.append((entity, count_as(rows, "orphan_rows")))
+    return metric_report(counts)

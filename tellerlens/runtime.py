@@ -66,6 +66,6 @@ def concurrently(
     return [future.result() for future in running]
 
 
-def together(spark: SparkSession, *steps: Callable[[], object]) -> None:
+def together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps of a job `concurrently`."""
-    concurrently(spark, lambda step: step(), steps)
+    return concurrently(spark, lambda step: step(), steps)
