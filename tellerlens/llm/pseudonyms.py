@@ -90,7 +90,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     | e-mail address | a mailbox at a dotted domain | domain, case, places of letters and digits |
 
     Separators stay, and play no part: a card or a date gets the same pseudonym however it is
-    written. Whoever has `key`, or the query plan, can undo the work with `restore`.
+    written. Whoever has `key`, or the query plan, can undo the work with `restore`. In a longer row
+    of four-digit groups, a card is looked for in the first four, and may be missed further on.
 
     Each row is rewritten on its own and whole, so repeated rows stay repeated and an empty table
     stays empty. Null and empty texts and all other columns are left as they are.
