@@ -48,6 +48,7 @@ REGISTERED_IBAN = "|".join(
 OTHER_IBAN = r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d[A-Z\d]{0,2})?)"
 IBAN = rf"(?=[A-Z]{{2}}\d)(?:{REGISTERED_IBAN}|{OTHER_IBAN})"
 CARD = r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"
+ROW_OF_GROUPS = r"\d{4}(?:[ -]\d{4}(?!\w|\.\d|-\d\d-|[ -]\d{6}[ -]\d{4}|@)){4,}+"
 IPV4 = r"\d{1,3}(?:\.\d{1,3}){3}"
 SOCIAL_SECURITY = r"\d{3}-\d{2}-\d{4}"
 PHONE = r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14}"
@@ -91,7 +92,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
     Separators stay, and play no part: a card or a date gets the same pseudonym however it is
     written. Whoever has `key`, or the query plan, can undo the work with `restore`. In a longer row
-    of four-digit groups, a card is looked for in the first four, and may be missed further on.
+    of four-digit groups, a card may start at any group but a year; of two that overlap, the first
+    counts.
 
     Each row is rewritten on its own and whole, so repeated rows stay repeated and an empty table
     stays empty. Null and empty texts and all other columns are left as they are.
@@ -100,13 +102,18 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
 
 
 def restore(docs: DataFrame, key: str) -> DataFrame:
-    """Undo `pseudonymize`. A date may come back with more or fewer leading zeros than it had."""
+    """Undo `pseudonymize`. A date may come back with more or fewer leading zeros than it had.
+
+    In a longer row of four-digit groups, a card does not come back if its pseudonym starts like a
+    year, or happens to pass the check together with the groups before it.
+    """
     return _rewritten(docs, Feistel(key, inverse=True))
 
 
 def _rewritten(docs: DataFrame, cipher: Feistel) -> DataFrame:
     numbers = {
         IBAN: _iban,
+        ROW_OF_GROUPS: _cards_in_row,
         CARD: _card,
         IPV4: _ipv4,
         SOCIAL_SECURITY: _social_security,
@@ -131,17 +138,39 @@ def _rewritten(docs: DataFrame, cipher: Feistel) -> DataFrame:
 
 def _card(value: Column, cipher: Feistel) -> Column:
     def rewrite(digits: Column) -> Column:
-        body = F.slice(digits, 1, F.size(digits) - 1)
         middle = _permuted_digits(cipher, "card", F.slice(digits, 2, F.size(digits) - 2))
         completed = let(
             F.array_prepend(middle, digits[0]), lambda new: F.array_append(new, _luhn_digit(new))
         )
-        valid = (digits[0] > 0) & (_luhn_digit(body) == F.element_at(digits, -1))
-        return F.when(valid, _substitute(value, r"\d", completed))
+        return F.when(_is_card(digits), _substitute(value, r"\d", completed))
 
     return let(_numbers(value, r"\d"), rewrite)
 
 
+def _cards_in_row(value: Column, cipher: Feistel) -> Column:
+    """Each group that starts a valid card gets a star, by which a pattern then picks the cards."""
+    card = r"\*\d{4}(?:[ -]\*?\d{4}){3}"
+
+    def starred(groups: Column) -> Column:
+        def with_star(group: Column, place: Column) -> Column:
+            digits = _numbers(F.array_join(F.slice(groups, place + 1, 4), ""), r"\d")
+            starts = ~group.rlike("^(?:19|20)") & let(digits, _is_card)
+            return F.when(starts, F.concat(F.lit("*"), group)).otherwise(group)
+
+        return F.array_join(F.transform(groups, with_star), "")
+
+    def rewrite(row: Column) -> Column:
+        cards = F.transform(_matches(row, card), lambda found: _card(found, cipher))
+        return F.replace(_substitute(row, card, cards), F.lit("*"))
+
+    return let(let(_matches(value, r"\d{4}[ -]?"), starred), rewrite)
+
+
+def _is_card(digits: Column) -> Column:
+    body = F.slice(digits, 1, F.size(digits) - 1)
+    return (digits[0] > 0) & (_luhn_digit(body) == F.element_at(digits, -1))
+
+
 def _luhn_digit(body: Column) -> Column:
     def weighed(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 1, digit).when(digit > 4, 2 * digit - 9).otherwise(2 * digit)

@@ -118,6 +118,26 @@ def test_an_iban_in_groups_ends_at_the_length_of_its_country(spark):
         assert texts == [texts[0] + sequel for sequel in sequels]
 
 
+def test_a_card_is_found_anywhere_in_a_row_of_four_digit_groups(spark, new):
+    years = " ".join(map(str, range(1900, 2100)))
+    layouts = [
+        "2024 {card}",
+        "{card} 1225",
+        "7311 0042 {card} 1225 {card} {card}.",
+        "2024 {card} {day}",
+        "2024 {card} {short_card}",
+        "2024 {card} 12345",
+        years,
+        f"{years} " * 50 + "{card}",
+    ]
+    values = {"card": CARDS[1], "short_card": CARDS[3], "day": "1987-11-23"}
+    table = texts_table(spark, [(n, layout.format(**values)) for n, layout in enumerate(layouts)])
+    hidden = pseudonymize(table, KEY).collect()
+    pseudonyms = {name: new[value] for name, value in values.items()}
+    assert dict(hidden) == {n: layout.format(**pseudonyms) for n, layout in enumerate(layouts)}
+    assert_same_rows(restore(texts_table(spark, hidden), KEY), table)
+
+
 def test_the_days_that_are_permuted_fill_two_centuries():
     assert (date(2100, 1, 1) - FIRST_DAY).days == DAY_RADICES[0] * DAY_RADICES[1]
 
