@@ -14,18 +14,22 @@ every aggregate is defined only once. Catalyst prunes the measures that a report
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlens.functions.dates import utc_month
 from tellerlens.functions.money import Exact
 from tellerlens.operators.enrichment import account_attributes
-from tellerlens.operators.joins import hot_keys, join_skewed, with_match_count
+from tellerlens.operators.joins import hot_keys, join_skewed, partitions_for, with_match_count
+from tellerlens.operators.rows import union_all
 
 TOTAL = Exact("total_units", "total_millionths")
 SUMS = ("transactions", "amounts", *TOTAL)
 MEASURES = (*SUMS, "last_txn_time")
 
+# Few enough for a task to total them by several dimensions without spilling.
+_TRANSACTIONS_PER_TASK = 250_000
+
 
 def of(transactions: DataFrame) -> DataFrame:
     """Typed or enriched transactions as activity with a `month`."""
@@ -100,20 +104,37 @@ def per_transaction(transactions: DataFrame, accounts: DataFrame, *attributes: s
 def per_value(
     transactions: DataFrame, accounts: DataFrame, dimensions: Sequence[str], *attributes: str
 ) -> DataFrame:
-    """Activity per account for each `value` of each `dimension`, which are text columns.
+    """Activity per account for each `value` of several text columns, numbered as `dimension`.
 
-    A busy account has a row for each of its merchants, so it is salted even after the roll-up.
+    An account whose rows differ in the `attributes` comes once for each, and `first_listing` is
+    true for one of those. Transactions are shuffled once, before they become a row per dimension,
+    and are totalled and joined where they land. Those of a busy account would overfill a task, so
+    they are totalled first; that leaves a row for each of its merchants, so it is salted as well.
     """
     keys = ["dimension", "value"]
-    stacked = of(transactions).unpivot(["accountId", *MEASURES], list(dimensions), *keys)
-    listed = join_skewed(
-        roll_up(stacked, "accountId", *keys).drop("total_amount"),
-        _listings(accounts, attributes),
-        "accountId",
-        find_hot=lambda: hot_keys(transactions, "accountId"),
-        deal_by=keys,
-    )
-    return _times_copies(listed)
+    place = F.row_number().over(Window.partitionBy("accountId").orderBy("accountId", *attributes))
+
+    def listed(rows: DataFrame, holders: DataFrame, hot: set) -> DataFrame:
+        stacked = of(rows).select(
+            "accountId", *MEASURES, F.posexplode(F.array(*dimensions)).alias(*keys)
+        )
+        return join_skewed(
+            roll_up(stacked, "accountId", *keys).drop("total_amount"),
+            _listings(holders, attributes).withColumn("first_listing", place == 1),
+            "accountId",
+            find_hot=lambda: hot,
+            deal_by=keys,
+        )
+
+    busy = hot_keys(transactions, "accountId") - {None}
+    is_busy = F.col("accountId").isin(busy)
+    quiet = transactions.where(F.isnotnull("accountId") & ~is_busy)
+    tasks = partitions_for(transactions, _TRANSACTIONS_PER_TASK)
+    parts = [listed(quiet.repartition(tasks, "accountId"), accounts, set())]
+    if busy:
+        holders = accounts.where(F.col("id").isin(busy))
+        parts.append(listed(transactions.where(is_busy), holders, busy))
+    return _times_copies(union_all(parts))
 
 
 def _listings(accounts: DataFrame, attributes: Sequence[str]) -> DataFrame:

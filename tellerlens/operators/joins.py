@@ -1,5 +1,6 @@
 """Equi-joins that stay balanced when a few keys hold much of one side."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -112,6 +113,11 @@ def heavy_keys(counts: DataFrame, key: str, count: str) -> set:
     return {row[key] for row in totals.where(F.col(count) >= least).collect()}
 
 
+def partitions_for(rows: DataFrame, rows_each: int) -> int:
+    """The session's number of shuffle partitions, or more if those would exceed `rows_each`."""
+    return max(_shuffle_partitions(rows), math.ceil(rows.count() / rows_each))
+
+
 def _salted_join(
     rows: DataFrame,
     lookup: DataFrame,

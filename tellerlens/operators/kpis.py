@@ -71,22 +71,7 @@ def rfm_on_latest_day(totals: DataFrame) -> DataFrame:
 
 def group_summary(activity: DataFrame, *keys: str) -> DataFrame:
     """Per group: exact numbers of active customers and accounts, transactions and amounts."""
-    return (
-        activity.groupBy(*keys)
-        .agg(
-            F.count_distinct("customerId").alias("customers"),
-            F.count_distinct("accountId").alias("accounts"),
-            *combined(),
-        )
-        .select(
-            *keys,
-            "customers",
-            "accounts",
-            "transactions",
-            "total_amount",
-            mean_amount().alias("avg_txn_amount"),
-        )
-    )
+    return _summary(activity, keys, F.count_distinct("customerId"), F.count_distinct("accountId"))
 
 
 def branch_summary(activity: DataFrame) -> DataFrame:
@@ -115,6 +100,33 @@ def branch_monthly_trend(activity: DataFrame) -> DataFrame:
 def spend_by_dimension(
     transactions: DataFrame, accounts: DataFrame, dimensions: Sequence[str] = SPENDING_DIMENSIONS
 ) -> DataFrame:
-    """The group summary for every value of several text columns, counted on account totals."""
-    totals = per_value(transactions, accounts, dimensions, "customerId")
-    return group_summary(totals, "dimension", "value")
+    """The group summary for every value of several text columns, counted on account totals.
+
+    Those have each account once per value, and their roll-up has each customer once. So plain
+    counts are exact, where two distinct counts would triple the rows before their shuffle.
+    """
+    keys = ("dimension", "value")
+    by_customer = (
+        per_value(transactions, accounts, dimensions, "customerId")
+        .groupBy(*keys, "customerId")
+        .agg(F.count_if("first_listing").alias("accounts"), *combined())
+    )
+    summary = _summary(by_customer, keys, F.count("customerId"), F.sum("accounts"))
+    return summary.withColumn("dimension", F.lit(list(dimensions))[F.col("dimension")])
+
+
+def _summary(
+    activity: DataFrame, keys: Sequence[str], customers: Column, accounts: Column
+) -> DataFrame:
+    return (
+        activity.groupBy(*keys)
+        .agg(customers.alias("customers"), accounts.alias("accounts"), *combined())
+        .select(
+            *keys,
+            "customers",
+            "accounts",
+            "transactions",
+            "total_amount",
+            mean_amount().alias("avg_txn_amount"),
+        )
+    )
