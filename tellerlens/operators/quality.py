@@ -5,8 +5,18 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlens.operators.joins import join_skewed, with_match_count
+from tellerlens.operators.joins import (
+    MAX_BROADCAST_KEYS,
+    hot_keys,
+    join_skewed,
+    partitions_for,
+    with_match_count,
+)
 from tellerlens.operators.rows import by_table, union_all
+from tellerlens.runtime import materialize, small_frame
+
+# Some tens of megabytes of counts.
+HASHES_PER_TASK = 500_000
 
 
 def count_as(rows: DataFrame, name: str) -> DataFrame:
@@ -30,7 +40,14 @@ def extremes(
 
 
 def duplicates(rows: DataFrame, *keys: str) -> DataFrame:
-    """The keys that occur more than once, with their number of rows `cnt`. Null equals null."""
+    """The keys that occur more than once, with their number of rows `cnt`. Null equals null.
+
+    Counting holds every distinct key of a task in memory. So keys of several columns or of text
+    are first counted as hashes, and only the rows whose hash may repeat are compared in full.
+    """
+    kinds = [kind for _, kind in rows.select(*keys).dtypes]
+    if len(kinds) > 1 or "string" in kinds:
+        rows = _possible_repeats(rows, F.xxhash64(*keys))
     return rows.groupBy(*keys).agg(F.count("*").alias("cnt")).where("cnt > 1")
 
 
@@ -81,6 +98,36 @@ def metric_report(profiles: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     return union_all(_metric_rows(table, profile) for table, profile in profiles)
 
 
+def _possible_repeats(rows: DataFrame, hashed: Column) -> DataFrame:
+    """All rows whose hash occurs more than once, and some others, without shuffling any.
+
+    Each repeated hash sets a bit in a table of 64-bit words. That table can be broadcast however
+    many repeats there are; the fuller it is, the more single rows pass along with them.
+    """
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.shiftright(value, 6), F.lit(MAX_BROADCAST_KEYS))
+
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.expr("1L"), value.bitwiseAND(63).cast("int"))
+
+    repeated = _repeated_hashes(rows.select(hashed.alias("_hash")))
+    words = repeated.groupBy(word(F.col("_hash")).alias("_word")).agg(
+        F.bit_or(bit(F.col("_hash"))).alias("_bits")
+    )
+    is_set = (word(hashed) == F.col("_word")) & (bit(hashed).bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(materialize(words)), is_set, "left_semi")
+
+
+def _repeated_hashes(hashes: DataFrame) -> DataFrame:
+    """Count in as many tasks as the rows need. A hot hash is known to repeat, and is not moved."""
+    hot = hot_keys(hashes, "_hash")
+    tasks = partitions_for(hashes, HASHES_PER_TASK)
+    others = hashes.where(~F.col("_hash").isin(hot)).repartition(tasks, "_hash")
+    known = small_frame(hashes.sparkSession, zip(hot), "_hash bigint")
+    return duplicates(others, "_hash").select("_hash").union(known)
+
+
 def _metric_rows(table: str, profile: DataFrame) -> DataFrame:
     metrics = ", ".join(
         f"named_struct('metric', '{name}',"
