@@ -90,9 +90,11 @@ def matched(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     return _times_copies(of(_with_copies(transactions, accounts)))
 
 
-def matched_totals(totals: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The same as `matched`, from activity with an `accountId`."""
-    return _times_copies(_with_copies(totals, accounts))
+def matched_totals(
+    totals: DataFrame, accounts: DataFrame, ids: DataFrame | None = None
+) -> DataFrame:
+    """The same as `matched`, from activity with an `accountId`, all of which `ids` may list."""
+    return _times_copies(_with_copies(totals, accounts, ids))
 
 
 def per_transaction(transactions: DataFrame, accounts: DataFrame, *attributes: str) -> DataFrame:
@@ -146,8 +148,8 @@ def _listings(accounts: DataFrame, attributes: Sequence[str]) -> DataFrame:
     )
 
 
-def _with_copies(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    counted = with_match_count(rows, account_attributes(accounts), "accountId", "copies")
+def _with_copies(rows: DataFrame, accounts: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    counted = with_match_count(rows, account_attributes(accounts), "accountId", "copies", keys=ids)
     return counted.where("copies > 0")
 
 

@@ -78,10 +78,10 @@ def repeated_ids(layer: Layer) -> DataFrame:
     return by_table({entity: quality.duplicates(layer[entity], "id") for entity in KEYED_ENTITIES})
 
 
-def orphan_rows(layer: Layer, entity: str) -> DataFrame:
+def orphan_rows(layer: Layer, entity: str, in_use: DataFrame | None = None) -> DataFrame:
     """The accounts without a known customer, or the transactions without a known account."""
     foreign_key, parent = PARENTS[entity]
-    return quality.orphans(layer[entity], foreign_key, layer[parent])
+    return quality.orphans(layer[entity], foreign_key, layer[parent], in_use=in_use)
 
 
 def layer_counts(bronze: Layer, silver: Layer) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,26 +54,32 @@ def join_skewed(
 
 
 def with_match_count(
-    rows: DataFrame, others: DataFrame, key: str, name: str, max_keys: int = MAX_BROADCAST_KEYS
+    rows: DataFrame,
+    others: DataFrame,
+    key: str,
+    name: str,
+    max_keys: int = MAX_BROADCAST_KEYS,
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """All `rows`, once each, with the number of `others` that share their key as `name`.
 
     Nearly every foreign key has exactly one match. So where `others` is too large to broadcast,
     the keys with none or several are found from the key columns alone. If they are few enough,
     they are broadcast instead and `rows` stay where they are; if not, `rows` are shuffled.
+
+    `keys` is a smaller table with every key of `rows`, where the caller has one to search instead.
     """
     counts = others.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").alias(name))
     if fits_broadcast(counts):
         return join_skewed(rows, counts, key, "left").fillna(0, name)
-    uses = rows.groupBy(key).agg(F.count("*").alias("_uses"))
+    uses = (rows if keys is None else keys).groupBy(key).agg(F.count("*").alias("_uses"))
     in_use = materialize(uses.join(counts, key, "left").fillna(0, name))
     irregular = in_use.where(F.col(name) != 1).select(key, name)
     if irregular.count() <= max_keys:
         joined = rows.join(F.broadcast(irregular), key, "left")
     else:
-        joined = join_skewed(
-            rows, irregular, key, "left", find_hot=lambda: heavy_keys(in_use, key, "_uses")
-        )
+        counted = partial(heavy_keys, in_use, key, "_uses") if keys is None else None
+        joined = join_skewed(rows, irregular, key, "left", find_hot=counted)
     return joined.select(*rows.columns, F.coalesce(name, F.isnotnull(key).cast("long")).alias(name))
 
 

@@ -69,19 +69,33 @@ def conflicts(rows: DataFrame, key: str) -> DataFrame:
 
 
 def with_orphan_flag(
-    children: DataFrame, foreign_key: str, parents: DataFrame, flag: str, key: str = "id"
+    children: DataFrame,
+    foreign_key: str,
+    parents: DataFrame,
+    flag: str,
+    key: str = "id",
+    in_use: DataFrame | None = None,
 ) -> DataFrame:
-    """All child rows, once each, with `flag` true if the foreign key is null or has no parent."""
+    """All child rows, once each, with `flag` true if the foreign key is null or has no parent.
+
+    `in_use` is a smaller table with every foreign key of the children, where the caller has one.
+    """
     known = parents.select(F.col(key).alias(foreign_key))
-    return with_match_count(children, known, foreign_key, flag).withColumn(flag, F.col(flag) == 0)
+    counted = with_match_count(children, known, foreign_key, flag, keys=in_use)
+    return counted.withColumn(flag, F.col(flag) == 0)
 
 
 def orphans(
-    children: DataFrame, foreign_key: str, parents: DataFrame, key: str = "id"
+    children: DataFrame,
+    foreign_key: str,
+    parents: DataFrame,
+    key: str = "id",
+    in_use: DataFrame | None = None,
 ) -> DataFrame:
     """The whole child rows whose foreign key is null or matches no parent."""
     flag = "_is_orphan"
-    return with_orphan_flag(children, foreign_key, parents, flag, key).where(flag).drop(flag)
+    flagged = with_orphan_flag(children, foreign_key, parents, flag, key, in_use)
+    return flagged.where(flag).drop(flag)
 
 
 def side_by_side(profiles: Iterable[DataFrame]) -> DataFrame:

@@ -20,9 +20,9 @@ ON_LOGARITHMS = "gold_customer_log_clusters"
 TOP_SPENDERS_SIZE = 10
 
 
-def run(warehouse: Warehouse) -> DataFrame:
+def run(warehouse: Warehouse, stored: totals.Totals | None = None) -> DataFrame:
     """Fit and store the clusters with their reports; return every customer with label and flag."""
-    rfm = _stored_measures(warehouse)
+    rfm = _stored_measures(warehouse, stored)
     top_spenders = reports.top_customers(rfm, TOP_SPENDERS_SIZE)
     together(
         warehouse.spark,
@@ -77,6 +77,7 @@ def run_on_logarithms(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(ON_LOGARITHMS)
 
 
-def _stored_measures(warehouse: Warehouse) -> DataFrame:
-    timed = activity.roll_up(totals.current(warehouse).where("month IS NOT NULL"), "accountId")
+def _stored_measures(warehouse: Warehouse, stored: totals.Totals | None = None) -> DataFrame:
+    stored = stored or totals.both(warehouse)
+    timed = activity.roll_up(stored.overall.where("timed"), "accountId")
     return kpis.anchored_rfm_from(timed, warehouse.read(SILVER_ACCOUNTS))

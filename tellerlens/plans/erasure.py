@@ -9,7 +9,6 @@ changes, live tables, masters, histories, campaign lists) are not touched. Erase
 source, or a later update brings those rows back, and then rebuild the other tables.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,7 +18,7 @@ from tellerlens.functions.money import exact_sum
 from tellerlens.operators.changes import deciding_changes
 from tellerlens.operators.joins import MAX_BROADCAST_KEYS, join_skewed, matching
 from tellerlens.operators.rows import by_table
-from tellerlens.plans import audit, clustering, gold, segmentation, silver, validation
+from tellerlens.plans import audit, restatement, silver, totals, validation
 from tellerlens.runtime import materialize, together
 from tellerlens.sources import tables
 from tellerlens.sources.warehouse import Warehouse
@@ -45,38 +44,49 @@ def run(warehouse: Warehouse, run_date: date) -> DataFrame:
     forgetful, spark = warehouse.without_history(), warehouse.spark
     together(
         spark,
-        lambda: _erase(forgetful, erased, tables.BRONZE),
-        lambda: _erase(forgetful, erased, tables.SILVER, tables.TRANSACTION_INTAKES),
+        lambda: _erase_bronze(forgetful, erased),
+        lambda: _erase_silver(forgetful, erased),
     )
+    stored = totals.both(forgetful)
     together(
         spark,
         lambda: validation.run(forgetful, run_date),
-        lambda: silver.check(forgetful),
-        lambda: gold.run(forgetful, run_date),
+        lambda: silver.check(forgetful, stored.overall),
+        lambda: restatement.run(forgetful, run_date),
     )
-    together(spark, lambda: segmentation.run(forgetful), lambda: clustering.run(forgetful))
 
     after = by_table({table: _remainder(warehouse.read(table)) for table in REPORTED})
     warehouse.replace(REPORT, warehouse.read(REPORT).join(after, "table_name"))
     return warehouse.read(REPORT)
 
 
-def _erase(
-    warehouse: Warehouse, customers: DataFrame, layer: dict[str, str], intakes: Sequence[str] = ()
-) -> None:
-    accounts = warehouse.read(layer["accounts"])
+def _erase_bronze(warehouse: Warehouse, customers: DataFrame) -> None:
+    closed = _closed_accounts(warehouse.read(tables.BRONZE_ACCOUNTS), customers)
+    _remove(warehouse, tables.BRONZE_TRANSACTIONS, "accountId", closed)
+    _remove(warehouse, tables.BRONZE_ACCOUNTS, "cust_id", customers)
+    _remove(warehouse, tables.BRONZE_CUSTOMERS, "id", customers)
+
+
+def _erase_silver(warehouse: Warehouse, customers: DataFrame) -> None:
+    closed = _closed_accounts(warehouse.read(tables.SILVER_ACCOUNTS), customers)
+    for intake in filter(warehouse.exists, tables.TRANSACTION_INTAKES):
+        _remove(warehouse, intake, "accountId", closed)
+    with totals.losing_accounts(warehouse, lambda rows: _without(rows, "accountId", closed)):
+        _remove(warehouse, tables.SILVER_TRANSACTIONS, "accountId", closed)
+    _remove(warehouse, tables.SILVER_ACCOUNTS, "cust_id", customers)
+    _remove(warehouse, tables.SILVER_CUSTOMERS, "id", customers)
+
+
+def _closed_accounts(accounts: DataFrame, customers: DataFrame) -> DataFrame:
+    """The account ids that only rows of these customers list."""
     lost = materialize(matching(accounts, customers.toDF("cust_id"), "cust_id").select("id"))
     shared = matching(_without(accounts, "cust_id", customers), lost, "id").select("id")
-    closed = materialize(lost.subtract(shared))
-    steps = [
-        *((table, "accountId", closed) for table in filter(warehouse.exists, intakes)),
-        (layer["transactions"], "accountId", closed),
-        (layer["accounts"], "cust_id", customers),
-        (layer["customers"], "id", customers),
-    ]
-    for table, key, gone in steps:
-        rest = _without(warehouse.read(table), key, gone)
-        warehouse.replace(table, rest, warehouse.properties(table))
+    return materialize(lost.subtract(shared))
+
+
+def _remove(warehouse: Warehouse, table: str, key: str, gone: DataFrame) -> None:
+    rest = _without(warehouse.read(table), key, gone)
+    warehouse.replace(table, rest, warehouse.properties(table))
 
 
 def _without(rows: DataFrame, key: str, gone: DataFrame) -> DataFrame:

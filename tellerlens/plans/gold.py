@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tellerlens.operators import activity, kpis, reports
 from tellerlens.operators.rows import by_table
 from tellerlens.plans import analyst, audit, silver, totals
-from tellerlens.runtime import materialize
+from tellerlens.runtime import materialize, together
 from tellerlens.sources.tables import GOLD_BRANCH_SUMMARY, GOLD_CUSTOMER_RFM, GOLD_MONTHLY_TREND
 from tellerlens.sources.warehouse import Warehouse
 
@@ -17,12 +17,15 @@ TOP_CUSTOMERS = "report_top_customers"
 TOP_BRANCHES = "report_top_branches"
 
 
-def run(warehouse: Warehouse, run_date: date) -> DataFrame:
+def run(warehouse: Warehouse, run_date: date, stored: totals.Totals | None = None) -> DataFrame:
     """Store the aggregates and the two top lists, and return all stored aggregate rows."""
     transactions, accounts = silver.transactions_and_accounts(warehouse)
-    months = totals.current(warehouse)
-    analyst.offer_enriched(transactions, accounts, months)
-    store(warehouse, months, accounts, run_date)
+    months, overall = stored or totals.both(warehouse)
+    together(
+        warehouse.spark,
+        lambda: analyst.offer_enriched(transactions, accounts, overall),
+        lambda: store(warehouse, months, accounts, run_date, overall),
+    )
     audit.confirm(warehouse, AGGREGATES)
     warehouse.replace_all(
         {
@@ -33,15 +36,23 @@ def run(warehouse: Warehouse, run_date: date) -> DataFrame:
     return stored_rows(warehouse, AGGREGATES)
 
 
-def store(warehouse: Warehouse, months: DataFrame, accounts: DataFrame, run_date: date) -> None:
+def store(
+    warehouse: Warehouse,
+    months: DataFrame,
+    accounts: DataFrame,
+    run_date: date,
+    overall: DataFrame | None = None,
+) -> None:
     """Create or replace the three aggregates from stored totals per account id and month.
 
-    The one that segmentation waits for comes first.
+    The one that segmentation waits for comes first. Given the `overall` totals of the same
+    transactions, the months are read once and not shuffled.
     """
-    by_id = activity.roll_up(months, "accountId").drop("total_amount")
+    overall = months if overall is None else overall
+    by_id = activity.roll_up(overall, "accountId").drop("total_amount")
     by_account = materialize(activity.with_accounts(by_id, accounts))
     warehouse.replace(GOLD_CUSTOMER_RFM, kpis.customer_rfm(by_account, run_date))
-    by_month = activity.matched_totals(months, accounts)
+    by_month = activity.matched_totals(months, accounts, overall)
     warehouse.replace_all(
         {
             GOLD_BRANCH_SUMMARY: kpis.branch_summary(by_account),

@@ -15,7 +15,7 @@ from itertools import dropwhile
 from pyspark.sql import DataFrame
 
 from tellerlens.functions.dates import today
-from tellerlens.plans import audit, clustering, gold, segmentation, silver, validation
+from tellerlens.plans import audit, clustering, gold, segmentation, silver, totals, validation
 from tellerlens.sources import tables
 from tellerlens.sources.warehouse import Warehouse
 
@@ -37,7 +37,7 @@ def run(warehouse: Warehouse, run_date: date | None = None, resume: bool = True)
     run_date = run_date or today()
     stages = {
         (_FIRST_TABLE,): partial(validation.run, run_date=run_date),
-        tuple(tables.SILVER.values()): partial(silver.run, run_date=run_date),
+        tuple(tables.SILVER.values()): partial(_build_silver, run_date=run_date),
         gold.AGGREGATES: partial(gold.run, run_date=run_date),
         (tables.GOLD_CUSTOMER_SEGMENTS,): segmentation.run,
         (tables.GOLD_CUSTOMER_CLUSTERS, tables.GOLD_CLUSTER_PROFILE): clustering.run,
@@ -62,5 +62,10 @@ def run(warehouse: Warehouse, run_date: date | None = None, resume: bool = True)
     return audit.run(warehouse)
 
 
+def _build_silver(warehouse: Warehouse, run_date: date) -> None:
+    """The totals that later stages need are stored before the check, which can use them too."""
+    silver.run(warehouse, run_date, totals=lambda: totals.both(warehouse).overall)
+
+
 def _stamp_of(warehouse: Warehouse, table: str) -> str:
     return warehouse.properties(table).get(_STAMP, "")

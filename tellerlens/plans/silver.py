@@ -1,6 +1,6 @@
 """Store the typed accounts, customers and transactions, then check what was stored."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 from functools import partial
 
@@ -20,9 +20,15 @@ CHECKS = "report_silver_checks"
 ORPHANS = {entity: f"report_silver_orphan_{entity}" for entity in checks.PARENTS}
 
 
-def run(warehouse: Warehouse, run_date: date, strict: bool = False) -> DataFrame:
+def run(
+    warehouse: Warehouse,
+    run_date: date,
+    strict: bool = False,
+    totals: Callable[[], DataFrame] | None = None,
+) -> DataFrame:
+    """Store and check. `totals` is asked in between, where a job needs account totals anyway."""
     store(warehouse, run_date, strict=strict)
-    return check(warehouse)
+    return check(warehouse, totals() if totals else None)
 
 
 def store(
@@ -68,13 +74,16 @@ def transactions_and_accounts(warehouse: Warehouse) -> tuple[DataFrame, DataFram
     return warehouse.read(SILVER["transactions"]), warehouse.read(SILVER["accounts"])
 
 
-def check(warehouse: Warehouse) -> DataFrame:
-    """List the stored orphan rows, and report them with both layers' counts, nulls and ranges."""
+def check(warehouse: Warehouse, totals: DataFrame | None = None) -> DataFrame:
+    """List the stored orphan rows, and report them with both layers' counts, nulls and ranges.
+
+    Current account `totals` spare the search for orphans a shuffle of the transactions' ids.
+    """
     silver = warehouse.read_all(SILVER)
     profile, orphans = together(
         warehouse.spark,
         lambda: materialize(_profile(warehouse, silver)),
-        lambda: _store_orphans(warehouse, silver),
+        lambda: _store_orphans(warehouse, silver, {"transactions": totals}),
     )
     warehouse.replace(CHECKS, profile.union(orphans))
     return warehouse.read(CHECKS)
@@ -90,11 +99,12 @@ def _profile(warehouse: Warehouse, silver: Mapping[str, DataFrame]) -> DataFrame
     return metric_report(profiles)
 
 
-def _store_orphans(warehouse: Warehouse, silver: Mapping[str, DataFrame]) -> DataFrame:
+def _store_orphans(
+    warehouse: Warehouse, silver: Mapping[str, DataFrame], in_use: Mapping[str, DataFrame | None]
+) -> DataFrame:
     """Store the orphan rows, and report how many they are."""
-    warehouse.replace_all(
-        {ORPHANS[entity]: gathered(checks.orphan_rows(silver, entity)) for entity in ORPHANS}
-    )
+    found = {entity: checks.orphan_rows(silver, entity, in_use.get(entity)) for entity in ORPHANS}
+    warehouse.replace_all({ORPHANS[entity]: gathered(rows) for entity, rows in found.items()})
     stored = warehouse.read_all(ORPHANS)
     return metric_report((entity, count_as(rows, "orphan_rows")) for entity, rows in stored.items())
 

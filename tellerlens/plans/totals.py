@@ -3,9 +3,17 @@
 One pass over the typed transactions serves the customer, branch and monthly measures and the
 clusters; a null month marks transactions without a time. The totals do not depend on the accounts,
 so they also outlast a change of owner or branch. A key may have several rows, which add up.
+
+Only the monthly measures need the months, and those rows are a large share of the transactions.
+All else starts from a second table, with a row or two per account id.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tellerlens.operators import activity
 from tellerlens.plans import silver
@@ -13,6 +21,14 @@ from tellerlens.sources.tables import SILVER_TRANSACTIONS
 from tellerlens.sources.warehouse import Warehouse
 
 TABLE = "account_month_totals"
+OVERALL = "account_overall_totals"
+
+
+class Totals(NamedTuple):
+    """The same activity per account id: by `month`, and only by whether it is `timed`."""
+
+    months: DataFrame
+    overall: DataFrame
 
 
 def current(warehouse: Warehouse) -> DataFrame:
@@ -23,6 +39,27 @@ def current(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(TABLE)
 
 
+def both(warehouse: Warehouse) -> Totals:
+    """The `current` totals with their roll-up over all months, which is stored likewise."""
+    months = current(warehouse)
+    if not warehouse.is_current(OVERALL, SILVER_TRANSACTIONS):
+        warehouse.replace(OVERALL, _overall(months), warehouse.built_from(SILVER_TRANSACTIONS))
+    return Totals(months, warehouse.read(OVERALL))
+
+
+@contextmanager
+def losing_accounts(warehouse: Warehouse, rest: Callable[[DataFrame], DataFrame]) -> Iterator[None]:
+    """Around a block that removes all typed transactions of some account ids, remove their totals.
+
+    `rest` gives the rows of the other ids. A stop leaves the totals out of date, which is noticed.
+    """
+    were_current = _current_tables(warehouse)
+    yield
+    sources = warehouse.built_from(SILVER_TRANSACTIONS)
+    for table in were_current:
+        warehouse.replace(table, rest(warehouse.read(table)), sources)
+
+
 def take_in(warehouse: Warehouse) -> None:
     """Add new intake batches to the typed transactions, and their totals to these.
 
@@ -33,3 +70,12 @@ def take_in(warehouse: Warehouse) -> None:
     if were_current and added is not None:
         months = activity.account_totals(added, "month")
         warehouse.append(TABLE, months, warehouse.built_from(SILVER_TRANSACTIONS))
+
+
+def _current_tables(warehouse: Warehouse) -> list[str]:
+    return [table for table in (TABLE, OVERALL) if warehouse.is_current(table, SILVER_TRANSACTIONS)]
+
+
+def _overall(months: DataFrame) -> DataFrame:
+    timed = F.isnotnull("month").alias("timed")
+    return activity.roll_up(months, "accountId", timed).drop("total_amount")

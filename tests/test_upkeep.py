@@ -19,6 +19,7 @@ from tellerlens.plans import (
     masters,
     publication,
     refresh,
+    totals,
 )
 from tellerlens.queries import upkeep_sql
 from tellerlens.queries.extract import RUN_DATE, Extract
@@ -53,6 +54,10 @@ def stopping_after(warehouse, table):
     return Warehouse(warehouse.spark, warehouse.namespace, stop)
 
 
+def scanned_parts_of_the_months(plans):
+    return sorted(re.findall(rf"FileScan \w+ \S+\.{totals.TABLE}__(v\d+)", "".join(plans)))
+
+
 def test_updates_survive_late_rows_and_stops_and_read_no_history(spark, data):
     warehouse = data.bronze_warehouse()
     refresh.run(warehouse, RUN_DATE)
@@ -186,6 +191,19 @@ def test_an_erasure_equals_a_refresh_of_the_rest_and_leaves_no_trace(data, wareh
     assert erasure.run(warehouse, RUN_DATE).where("rows_before != rows_after").isEmpty()
 
 
+def test_an_erasure_thins_out_the_totals_instead_of_adding_them_up_again(spark, data, warehouse):
+    warehouse.replace_all({table: data.raw(table) for table in tables.BRONZE.values()})
+    warehouse.attach_raw(data.folder, [tables.CUSTOMER_UPDATES])
+    refresh.run(warehouse, RUN_DATE)
+    with configured(spark, NO_BROADCASTS), executed_plans() as plans:
+        erasure.run(warehouse, RUN_DATE)
+    assert not re.search(r"hashpartitioning\(accountId#\w+, month", "".join(plans))
+    assert scanned_parts_of_the_months(plans) == ["v1", "v2"]
+    remaining = warehouse.read(tables.SILVER_TRANSACTIONS).groupBy("accountId").count()
+    for table in (totals.TABLE, totals.OVERALL):
+        assert_same_rows(warehouse.read(table).groupBy("accountId").sum("transactions"), remaining)
+
+
 def test_the_spend_forecast_beats_both_naive_ones(spark, sample_bank):
     data = Extract(spark, sample_bank)
     scored = spend_forecast.forecast(data.transactions, data.accounts, *CUT_OFFS)
