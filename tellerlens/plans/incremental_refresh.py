@@ -10,16 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tellerlens.plans import (
-    audit,
-    clustering,
-    csv_load,
-    gold,
-    intake,
-    segmentation,
-    totals,
-    upserts,
-)
+from tellerlens.plans import audit, csv_load, gold, intake, restatement, totals, upserts
 from tellerlens.runtime import concurrently
 from tellerlens.sources import tables
 from tellerlens.sources.warehouse import Warehouse
@@ -42,8 +33,7 @@ def run(
         feeds = {name: warehouse.read(name) for name in tables.FEEDS if warehouse.exists(name)}
     concurrently(warehouse.spark, lambda name: _take(warehouse, name, feeds[name], run_date), feeds)
     totals.take_in(warehouse)
-    gold.run(warehouse, run_date)
-    concurrently(warehouse.spark, lambda job: job.run(warehouse), [segmentation, clustering])
+    restatement.run(warehouse, run_date)
     return gold.stored_rows(warehouse, _REPORTED, "r_score", "f_score", "m_score", "segment")
 
 

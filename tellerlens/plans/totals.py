@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tellerlens.operators import activity
 from tellerlens.plans import silver
+from tellerlens.runtime import concurrently, materialize
 from tellerlens.sources.tables import SILVER_TRANSACTIONS
 from tellerlens.sources.warehouse import Warehouse
 
@@ -65,11 +66,15 @@ def take_in(warehouse: Warehouse) -> None:
 
     A stop in between leaves the totals out of date, which `current` notices.
     """
-    were_current = warehouse.is_current(TABLE, SILVER_TRANSACTIONS)
+    were_current = _current_tables(warehouse)
     added = silver.take_in(warehouse)
     if were_current and added is not None:
-        months = activity.account_totals(added, "month")
-        warehouse.append(TABLE, months, warehouse.built_from(SILVER_TRANSACTIONS))
+        months = materialize(activity.account_totals(added, "month"))
+        rows = {TABLE: months, OVERALL: _overall(months)}
+        sources = warehouse.built_from(SILVER_TRANSACTIONS)
+        concurrently(
+            warehouse.spark, lambda name: warehouse.append(name, rows[name], sources), were_current
+        )
 
 
 def _current_tables(warehouse: Warehouse) -> list[str]:

@@ -75,6 +75,19 @@ def test_updates_survive_late_rows_and_stops_and_read_no_history(spark, data):
     assert warehouse.version(tables.GOLD_CLUSTER_PROFILE) > clusters
 
 
+def test_an_update_reads_the_stored_months_only_for_the_trend(spark, data):
+    warehouse = data.bronze_warehouse()
+    refresh.run(warehouse, RUN_DATE)
+    warehouse.attach_raw(data.folder, [tables.NEW_TRANSACTIONS])
+    with configured(spark, NO_BROADCASTS), executed_plans() as plans:
+        incremental_refresh.run(warehouse, MAY)
+    assert scanned_parts_of_the_months(plans) == ["v1", "v2"]
+    assert_same_rows(
+        warehouse.read(totals.OVERALL).groupBy("accountId", "timed").sum("transactions"),
+        data.all_transactions.groupBy("accountId", F.isnotnull("txn_time")).count(),
+    )
+
+
 def test_a_loaded_export_reaches_the_trend_once(spark, small_bank):
     warehouse = Extract(spark, small_bank).bronze_warehouse()
     line = [("a.csv", 1, "103,,12.5,2030-01-02,,,,")]
